@@ -55,7 +55,8 @@ def flooding_employers(postings: DataFrame, share: float = FLOOD_SHARE, error: f
     partial = employers.groupBy("merge_group").agg(
         F.count("*").alias("n_rows"), F.expr(f"approx_top_k_accumulate(employer, {counters})").alias("sketch")
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input, where a global aggregate would fail for want of a sketch.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("n_rows").alias("n_total"),
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_reported})").alias("largest"),
     )

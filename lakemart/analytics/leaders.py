@@ -9,6 +9,7 @@ from lakemart.operators.ranking import least_per_key, rank_within, top_ranks, wi
 from lakemart.plans.aggregates import JOB, RANK, count_jobs, leading_jobs
 from lakemart.plans.rules import valid_postings
 from lakemart.sources.tables import load, spread
+from lakemart.sources.workspace import materialize
 
 LEADING_RANKS = 5
 
@@ -30,9 +31,12 @@ def rank_regions(postings: DataFrame, towns: DataFrame) -> DataFrame:
     listed = towns.select(upper_key("country").alias("join_country"), upper_key("town").alias("town"), "town_id", "region")
     placed = places.join(least_per_key(listed, place, ["town_id"]), place, "left")
     regions = placed.groupBy("join_country", "region").agg(F.sum("count").alias("n_postings"))
+    # With a count of 0 the null region ranks last, so it takes no place from the others.
     is_known = F.col("region").isNotNull()
-    ranked = rank_within(_with_share(regions).withColumn("is_known", is_known), ["join_country", "is_known"], "n_postings", RANK)
-    return ranked.withColumn(RANK, F.when(is_known, F.col(RANK))).drop("is_known")
+    shares = _with_share(materialize(regions, "regions"))
+    contest = shares.withColumn("n_ranked", F.when(is_known, F.col("n_postings")).otherwise(0))
+    ranked = rank_within(contest, ["join_country"], "n_ranked", RANK)
+    return ranked.withColumn(RANK, F.when(is_known, F.col(RANK))).drop("n_ranked")
 
 
 def _with_share(groups: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 LEADING_DATE = r"^ *((?!0000)\d{4}-\d{1,2}-\d{1,2})(?!\d)"
 WHOLE_NUMBER = r"^[+-]?\d++\z"
 DECIMAL_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-SALARY_RANGE = r"^ *\$(\d{1,6})K-\$(\d{1,6})K *\z"
+SALARY_RANGE = r"^ *\$\d{1,6}K-\$\d{1,6}K *\z"
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -18,7 +18,7 @@ def leading_date(text: Column | str) -> Column:
     Feeds send unpadded dates and dates with a time. Matching them here keeps the result independent of the
     session's time parser policy.
     """
-    return F.nullif(F.regexp_extract(text, LEADING_DATE, 1), F.lit("")).try_cast("date")
+    return F.regexp_extract(text, LEADING_DATE, 1).try_cast("date")
 
 
 def whole_number(text: Column, data_type: str = "bigint") -> Column:
@@ -34,8 +34,8 @@ def decimal_number(text: Column | str) -> Column:
 
 def salary_midpoint(text: Column | str) -> Column:
     """The middle of a range such as ``$41K-$58K``, in thousands. Reversed and open ranges are unreadable."""
-    low, high = (F.nullif(F.regexp_extract(text, SALARY_RANGE, end), F.lit("")).cast("int") for end in (1, 2))
-    return F.when(low <= high, (low + high) / 2)
+    low, high = (F.substring_index(F.substring_index(text, "K", end), "$", -1).try_cast("int") for end in (1, 2))
+    return F.when(F.regexp_like(text, F.lit(SALARY_RANGE)) & (low <= high), (low + high) / 2)
 
 
 def json_string(text: Column | str, key: str) -> Column:

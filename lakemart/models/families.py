@@ -10,15 +10,16 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.functions.text import list_items, lower_key, not_blank, upper_key, words
+from lakemart.functions.text import lower_key, not_blank, upper_key
 from lakemart.models.features import SEED, latest_captures, sparse_vector
+from lakemart.models.terms import count_terms
 from lakemart.operators.joins import attach
 from lakemart.operators.ranking import first_rows, rank_within, top_rows, with_total
 from lakemart.plans.aggregates import RANK
-from lakemart.sources.tables import load, spread
+from lakemart.sources.tables import load
 from lakemart.sources.workspace import materialize
 
 VOCABULARY_SIZE = 4_096
@@ -41,9 +42,10 @@ class JobFamilies:
         """One row for each family: its size, its share of demand, and its leading titles, skills and telling words."""
         sizes = self.titles.groupBy("family_id").agg(F.count("*").alias("n_titles"), F.sum("n_postings").alias("n_postings"))
         families = with_total(sizes, [], "n_postings", "n_all")
-        terms = attach(self.usage, self.titles, ["title"]).groupBy("family_id", "kind", "term", "usual_rate")
+        terms = attach(self.usage, self.titles, ["title"]).groupBy("family_id", "term", "usual_rate")
         rates = attach(terms.agg(F.sum("count").alias("count")), sizes, ["family_id"])
-        examples = rates.select("family_id", "kind", "term", _salience().alias("score")).union(
+        kind, text = (F.split("term", ":", 2)[part] for part in (0, 1))
+        examples = rates.select("family_id", kind.alias("kind"), text.alias("term"), _salience().alias("score")).union(
             self.titles.select("family_id", F.lit("title"), "title", "n_postings")
         )
         leading = top_rows(examples, ["family_id", "kind"], [F.desc("score"), "term"], n_examples)
@@ -64,12 +66,10 @@ def discover_families(postings: DataFrame, max_families: int = MAX_FAMILIES) ->
     Families are numbered from 1 by their postings, largest first. Titles whose postings say nothing distinctive
     form one family of their own.
     """
-    counts = materialize(_count_terms(postings), "terms")
-    titles = counts.where(F.col("kind") == "posting").select("title", F.col("count").alias("n_postings"))
-    usage = _common_usage(counts.where(F.col("kind") != "posting"), titles)
+    titles, _, usage = count_terms(postings, VOCABULARY_SIZE)
     telling = attach(usage, titles, ["title"]).where(_salience() > 0)
     vectors = telling.groupBy("title", "n_postings").agg(
-        sparse_vector(F.col("row_no") - 1, _salience(), VOCABULARY_SIZE).alias("salience")
+        sparse_vector(F.col("index"), F.sqrt(_salience()), VOCABULARY_SIZE).alias("salience")
     )
     profiles = Normalizer(inputCol="salience", outputCol="features").transform(vectors).drop("salience")
     grouped = _cluster(materialize(profiles.sortWithinPartitions("title"), "profiles"), max_families)
@@ -94,23 +94,7 @@ def join_similar(centres: np.ndarray, min_similarity: float = MIN_SIMILARITY) ->
         groups[groups == numbers[second]] = numbers[first]
 
 
-def _count_terms(postings: DataFrame) -> DataFrame:
-    """Postings by title and term. Each posting also counts once under the kind ``posting``, as the title's total."""
-    kinds = {"posting": F.array(F.lit("")), "skill": list_items("skills"), "word": words("job_description")}
-    lists = F.inline(F.array(*(F.struct(F.lit(kind).alias("kind"), terms.alias("terms")) for kind, terms in kinds.items())))
-    terms = postings.select("title", lists).select("title", "kind", F.explode("terms").alias("term"))
-    return terms.groupBy("title", "kind", "term").count()
-
-
-def _common_usage(counts: DataFrame, titles: DataFrame) -> DataFrame:
-    """The counts of the commonest terms, with each term's number and the fraction of all postings that use it."""
-    totals = counts.groupBy("kind", "term").agg(F.sum("count").alias("n_using"))
-    vocabulary = first_rows(totals, [F.desc("n_using"), "kind", "term"], VOCABULARY_SIZE)
-    rates = vocabulary.withColumn("usual_rate", F.col("n_using") / titles.agg(F.sum("n_postings")).scalar())
-    return counts.join(F.broadcast(rates.drop("n_using")), ["kind", "term"])
-
-
-def _salience():
+def _salience() -> Column:
     """How much a term tells about a group of postings: its part in their divergence from all postings."""
     rate = F.col("count") / F.col("n_postings")
     return rate * F.log(rate / F.col("usual_rate"))
@@ -122,14 +106,14 @@ def _cluster(profiles: DataFrame, k: int) -> DataFrame:
     if n_titles < 2:
         return profiles.select("title", F.lit(0).alias("group"))
     shaping = profiles.where(is_established) if n_established >= k else profiles
-    model = KMeans(k=k, seed=SEED, weightCol="weight").fit(shaping.withColumn("weight", F.sqrt("n_postings")))
+    model = KMeans(k=k, seed=SEED, solver="row", weightCol="weight").fit(shaping.withColumn("weight", F.sqrt("n_postings")))
     groups = F.lit(join_similar(np.array(model.clusterCenters())))
     return model.transform(profiles).select("title", F.get(groups, "prediction").alias("group"))
 
 
 def _titled_postings(spark: SparkSession, folder: str) -> DataFrame:
     columns = [lower_key("job_title").alias("title"), upper_key("country").alias("join_country"), "skills", "job_description"]
-    return spread(latest_captures(load(spark, folder, "job_postings"), columns)).where(not_blank("title"))
+    return latest_captures(load(spark, folder, "job_postings"), columns).where(not_blank("title"))
 
 
 def job_family_discovery(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -28,17 +28,9 @@ def collected_before(cutoff: date) -> Column:
     return F.col("collected_at") < F.lit(cutoff).cast("timestamp_ntz")
 
 
-def commonest(rows: DataFrame, value: Column, n: int) -> list[str]:
-    """The ``n`` most frequent values. Ties go to the smaller, so the same rows always give the same list."""
-    counts = rows.select(value.alias("value")).groupBy("value").count()
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(n)]
-
-
-def term_vectorizer(rows: DataFrame, terms: str, size: int, output: str) -> CountVectorizerModel:
-    """A transformer from an array of terms to a vector that marks which of the ``size`` commonest are present."""
-    vocabulary = commonest(rows, F.explode_outer(terms), size)
-    known = [term for term in vocabulary if term is not None] or [""]
-    return CountVectorizerModel.from_vocabulary(known, inputCol=terms, outputCol=output, binary=True)
+def term_vectorizer(vocabulary: Sequence[str], terms: str, output: str) -> CountVectorizerModel:
+    """A transformer from an array of terms to a vector that marks which of the vocabulary are present."""
+    return CountVectorizerModel.from_vocabulary(list(vocabulary) or [""], inputCol=terms, outputCol=output, binary=True)
 
 
 def sparse_vector(index: Column, value: Column, size: int) -> Column:

@@ -35,8 +35,8 @@ def cluster_markets(
     k = min(k, countries.select("fingerprint").distinct().count())
     members = countries.withColumn("cluster_id", F.lit(0))
     if k > 1:
-        start = KMeans(k=k, seed=SEED, tol=0.0, maxIter=MAX_ITERATIONS, predictionCol="cluster_id").fit(countries)
-        members = start.transform(countries)
+        k_means = KMeans(k=k, seed=SEED, solver="row", tol=TOLERANCE, maxIter=MAX_ITERATIONS, predictionCol="cluster_id")
+        members = k_means.fit(countries).transform(countries)
     while True:
         measured = materialize(_measure(mixes, members.drop("features"), max(k, 1)), "members")
         better = _better_assignment(measured, k)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakemart.functions.parsing import salary_midpoint
 from lakemart.functions.text import lower_key, words
 from lakemart.models.features import DEFAULT_CUTOFF, collected_before, latest_captures, term_vectorizer
-from lakemart.sources.tables import load, spread
+from lakemart.sources.tables import load
 
 CATEGORIES = ("job_title", "country", "work_type", "qualifications")
 PREDICTORS = (*CATEGORIES, "experience")
@@ -47,8 +47,10 @@ def fit_salary_model(training: DataFrame, vocabulary_size: int = VOCABULARY_SIZE
     if not n_rows:
         return None
     examples = _with_traits(training).withColumn("label", F.log1p("actual_k"))
+    counts = examples.select(F.explode_outer("traits").alias("trait")).groupBy("trait").count()
+    commonest = counts.orderBy(F.desc("count"), "trait").take(vocabulary_size)
     stages = [
-        term_vectorizer(examples, "traits", vocabulary_size, "trait_vector"),
+        term_vectorizer([row.trait for row in commonest], "traits", "trait_vector"),
         VectorAssembler(inputCols=["trait_vector", "years"], outputCol="features"),
         LinearRegression(solver="normal", regParam=RIDGE_POSTINGS / n_rows, standardization=False),
     ]
@@ -57,7 +59,7 @@ def fit_salary_model(training: DataFrame, vocabulary_size: int = VOCABULARY_SIZE
 
 def impute_salaries(postings: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Learn from the postings last captured before the cutoff with a readable salary, and estimate all others."""
-    latest = spread(latest_captures(postings, [*PREDICTORS, salary_midpoint("salary_range").alias("actual_k")]))
+    latest = latest_captures(postings, [*PREDICTORS, salary_midpoint("salary_range").alias("actual_k")])
     is_training = collected_before(cutoff) & F.col("actual_k").isNotNull()
     model, others = fit_salary_model(latest.where(is_training)), latest.where(~is_training)
     scored = model.predict(others) if model else others.withColumn("predicted_k", F.lit(None).cast("double"))

@@ -2,64 +2,66 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import ElementwiseProduct, IndexToString, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, IndexToString
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.functions.text import list_items, lower_key, words
-from lakemart.models.features import DEFAULT_CUTOFF, collected_before, commonest, latest_captures, term_vectorizer
-from lakemart.sources.tables import load, spread
+from lakemart.functions.text import lower_key
+from lakemart.models.features import DEFAULT_CUTOFF, collected_before, latest_captures, sparse_vector, term_vectorizer
+from lakemart.models.terms import SKILL, count_terms, posting_terms
+from lakemart.operators.ranking import first_rows
+from lakemart.sources.tables import load
 
 # The model has a weight for each title and term, so these fix its size, at 64 MB, whatever the size of the data.
 TITLES = 2_000
-SKILL_TERMS = 2_000
-WORD_TERMS = 2_000
+VOCABULARY_SIZE = 4_000
 # The words of a sentence come together, so at full weight they would outvote the skills, which say more.
 WORD_WEIGHT = 0.15
 SMOOTHING = 0.1
 
 
-def fit_title_model(training: DataFrame, n_titles: int = TITLES) -> PipelineModel | None:
-    """Learn to choose among the commonest values of ``actual_title``. Returns None if there are no rows."""
-    titles = commonest(training, F.col("actual_title"), n_titles)
+def fit_title_model(
+    training: DataFrame, n_titles: int = TITLES, vocabulary_size: int = VOCABULARY_SIZE
+) -> PipelineModel | None:
+    """Learn to choose among the commonest values of ``title``. Returns None if there are no rows.
+
+    Naive Bayes needs only counts, so the postings are read once and MLlib gets one weighted row for each title.
+    """
+    counts = count_terms(training, vocabulary_size)
+    classes = first_rows(counts.titles, [F.desc("n_postings"), "title"], n_titles)
+    titles = [row.title for row in classes.orderBy("row_no").take(n_titles)]
     if not titles:
         return None
-    labeller = StringIndexerModel.from_labels(titles, "actual_title", "label", handleInvalid="skip")
-    examples = _with_terms(training)
-    skills = term_vectorizer(examples, "skill_terms", SKILL_TERMS, "skill_vector")
-    description = term_vectorizer(examples, "word_terms", WORD_TERMS, "word_vector")
-    weights = Vectors.dense([1.0] * len(skills.vocabulary) + [WORD_WEIGHT] * len(description.vocabulary))
-    stages = [
-        skills,
-        description,
-        VectorAssembler(inputCols=["skill_vector", "word_vector"], outputCol="terms"),
-        ElementwiseProduct(scalingVec=weights, inputCol="terms", outputCol="features"),
-        NaiveBayes(smoothing=SMOOTHING, rawPredictionCol="", probabilityCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_title", labels=titles),
-    ]
-    return Pipeline(stages=stages).fit(labeller.transform(examples))
+    terms = [row.term for row in counts.vocabulary.orderBy("index").take(vocabulary_size)]
+    vectorizer = term_vectorizer(terms, "terms", "term_vector")
+    weights = Vectors.dense([1.0 if term.startswith(SKILL) else WORD_WEIGHT for term in vectorizer.vocabulary])
+    weigher = ElementwiseProduct(scalingVec=weights, inputCol="term_vector", outputCol="features")
+    usage = classes.join(counts.usage, "title", "left").fillna({"index": 0, "count": 0})
+    mean_postings = usage.groupBy((F.col("row_no") - 1).alias("label"), "n_postings").agg(
+        sparse_vector(F.col("index"), F.col("count") / F.col("n_postings"), len(weights)).alias("term_vector")
+    )
+    bayes = NaiveBayes(smoothing=SMOOTHING, weightCol="n_postings", rawPredictionCol="", probabilityCol="")
+    namer = IndexToString(inputCol="prediction", outputCol="predicted_title", labels=titles)
+    return PipelineModel([vectorizer, weigher, bayes.fit(weigher.transform(mean_postings)), namer])
 
 
-def predict_titles(model: PipelineModel, postings: DataFrame) -> DataFrame:
-    """Add ``predicted_title``, which depends on ``skills`` and ``job_description`` alone. Either may be null."""
-    return model.transform(_with_terms(postings)).select(*postings.columns, "predicted_title")
+def predict_titles(model: PipelineModel | None, postings: DataFrame) -> DataFrame:
+    """Add ``predicted_title``, from ``skills`` and ``job_description`` alone. It is null only without a model."""
+    if model is None:
+        return postings.withColumn("predicted_title", F.lit(None).cast("string"))
+    return model.transform(postings.withColumn("terms", posting_terms())).select(*postings.columns, "predicted_title")
 
 
 def recover_titles(postings: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Learn from the postings last captured before the cutoff with a title, and predict the title of all others."""
-    title = F.nullif(lower_key("job_title"), F.lit("")).alias("actual_title")
-    latest = spread(latest_captures(postings, [title, "skills", "job_description"]))
-    is_training = collected_before(cutoff) & F.col("actual_title").isNotNull()
-    model, others = fit_title_model(latest.where(is_training)), latest.where(~is_training)
-    scored = predict_titles(model, others) if model else others.withColumn("predicted_title", F.lit(None).cast("string"))
-    return scored.select("job_id", "actual_title", "predicted_title")
-
-
-def _with_terms(postings: DataFrame) -> DataFrame:
-    return postings.withColumns({"skill_terms": list_items("skills"), "word_terms": words("job_description")})
+    title = F.nullif(lower_key("job_title"), F.lit("")).alias("title")
+    latest = latest_captures(postings, [title, "skills", "job_description"])
+    is_training = collected_before(cutoff) & F.col("title").isNotNull()
+    scored = predict_titles(fit_title_model(latest.where(is_training)), latest.where(~is_training))
+    return scored.select("job_id", F.col("title").alias("actual_title"), "predicted_title")
 
 
 def title_recovery_model(spark: SparkSession, sf_dir: str) -> DataFrame:

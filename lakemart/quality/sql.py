@@ -47,9 +47,10 @@ FROM (SELECT join_country, country FROM valid UNION ALL BY NAME SELECT join_coun
 WHERE join_country <> '' GROUP BY join_country"""
 
 COLUMN_PROFILE_SQL = """WITH counts AS (
-    SELECT column_name, value, count(*) AS n
-    FROM (SELECT * EXCLUDE (job_id, collected_at, ingest_date, company_size) FROM job_postings)
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+    SELECT column_name, value, count(job_id) AS n
+    FROM (FROM job_postings UNION ALL BY NAME SELECT NULL AS job_id)
+    UNPIVOT INCLUDE NULLS (
+        value FOR column_name IN (COLUMNS(* EXCLUDE (job_id, collected_at, ingest_date, company_size))))
     GROUP BY column_name, value)
 SELECT column_name, coalesce(sum(n) FILTER (value IS NULL), 0)::BIGINT AS n_null,
        coalesce(sum(n) FILTER (trim(value, ' ') = ''), 0)::BIGINT AS n_blank,

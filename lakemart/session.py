@@ -1,13 +1,26 @@
-"""The Spark session of the command line. Library functions work with whichever session they are given."""
+"""Ready-made Spark sessions. Library functions work with whichever session they are given."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # The jobs share much of their generated code, and far more of it than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording the Python call site of every column expression doubles the calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session that takes everything not given here from ``spark-submit`` and the cluster's defaults."""
-    builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+
+def build_session(name: str) -> SparkSession:
+    """A session that takes all its settings from ``spark-submit`` and the cluster's defaults."""
+    return SparkSession.builder.appName(name).getOrCreate()
+
+
+def build_local_session(name: str, cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine, with one shuffle partition for each core."""
+    chosen = {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(cores), **(settings or {})}
+    return SparkSession.builder.appName(name).master(f"local[{cores}]").config(map=chosen).getOrCreate()

@@ -38,6 +38,6 @@ def spread(scan: DataFrame, *by: str) -> DataFrame:
     with enough files or splits for the cluster is returned as it is, so a large table is never shuffled here.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() < cores:
+    if scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores:
         return scan.repartition(cores, *by)
     return scan
