@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.functions.parsing import salary_midpoint
+from lakemart.functions.parsing import computed_once, salary_midpoint
 from lakemart.functions.text import not_blank, upper_key
 from lakemart.plans.rules import valid_postings
 from lakemart.sources.tables import load
@@ -40,9 +40,7 @@ def pay_levels(postings: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFr
 
 
 def _with_salary(postings: DataFrame) -> DataFrame:
-    # As the output of a generator the salary is parsed once, not once more inside the filter.
-    parsed = postings.withColumn("salary", F.explode(F.array(salary_midpoint("salary_range"))))
-    return parsed.where(F.col("salary").isNotNull())
+    return postings.withColumn("salary", computed_once(salary_midpoint("salary_range"))).dropna(subset="salary")
 
 
 def salary_benchmarks(spark: SparkSession, sf_dir: str) -> DataFrame:

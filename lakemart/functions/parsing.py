@@ -3,15 +3,28 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted spellings. ``\z`` is used because ``$`` would also accept a final line break.
+# The accepted spellings.
 LEADING_DATE = r"^ *((?!0000)\d{4}-\d{1,2}-\d{1,2})(?!\d)"
-WHOLE_NUMBER = r"^[+-]?\d++\z"
-DECIMAL_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-SALARY_RANGE = r"^ *\$\d{1,6}K-\$\d{1,6}K *\z"
+WHOLE_NUMBER = r"[+-]?\d++"
+DECIMAL_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+SALARY_RANGE = r" *\$\d{1,6}K-\$\d{1,6}K *"
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value that the optimiser will not compute again in each later filter on it.
+
+    The result is a generator of exactly one row, so it must be selected as a column of its own.
+    """
+    return F.explode(F.array(value))
+
+
+def matches(text: Column | str, pattern: str) -> Column:
+    """Whether the pattern matches the whole text. Unlike ``$``, this does not overlook a final line break."""
+    return F.regexp_like(text, F.lit(rf"^(?:{pattern})\z"))
+
+
 def leading_date(text: Column | str) -> Column:
     """The calendar date that the text starts with, written year-month-day; what follows it is ignored.
 
@@ -23,26 +36,25 @@ def leading_date(text: Column | str) -> Column:
 
 def whole_number(text: Column, data_type: str = "bigint") -> Column:
     """Digits with an optional sign, if they fit the type."""
-    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(data_type))
+    return F.when(matches(text, WHOLE_NUMBER), text.try_cast(data_type))
 
 
 def decimal_number(text: Column | str) -> Column:
     """A number with optional sign, point and exponent. Unlike a cast, this refuses ``12d`` and ``NaN``."""
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(DECIMAL_NUMBER), trimmed.try_cast("double"))
+    return F.when(matches(trimmed, DECIMAL_NUMBER), trimmed.try_cast("double"))
 
 
 def salary_midpoint(text: Column | str) -> Column:
     """The middle of a range such as ``$41K-$58K``, in thousands. Reversed and open ranges are unreadable."""
     low, high = (F.substring_index(F.substring_index(text, "K", end), "$", -1).try_cast("int") for end in (1, 2))
-    return F.when(F.regexp_like(text, F.lit(SALARY_RANGE)) & (low <= high), (low + high) / 2)
+    return F.when(matches(text, SALARY_RANGE) & (low <= high), (low + high) / 2)
 
 
 def json_string(text: Column | str, key: str) -> Column:
     """The string under a top-level key of a well-formed JSON object; null for any other input or value type.
 
-    The result is a generator of exactly one row, so it must be selected as a column of its own. That stops the
-    optimiser from copying the parse into every later filter.
+    Like :func:`computed_once`, it must be selected as a column of its own.
     """
     # Spark stops reading at the end of the first value. Inside an array, trailing text is an error too.
     wrapped = F.concat(F.lit("["), text, F.lit(",{}]"))

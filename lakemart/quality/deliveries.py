@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions import csv_text
-from lakemart.functions.parsing import DECIMAL_NUMBER, whole_number
+from lakemart.functions.parsing import DECIMAL_NUMBER, computed_once, matches, whole_number
 from lakemart.sources.csv_files import delivery_records
 from lakemart.sources.tables import load, spread
 
@@ -29,15 +29,13 @@ def infer_types(deliveries: DataFrame) -> DataFrame:
     fields = delivery_records(deliveries).select(
         "file_name", "record_no", F.posexplode(csv_text.fields("record")).alias("offset", "field")
     )
-    values = fields.withColumn("value", csv_text.unquote(F.col("field")))
-    is_value = (F.col("record_no") > 0) & (F.col("value") != "")
-    columns = (
-        values.withColumn("width", F.when(is_value, _type_width(F.col("value"))))
-        .groupBy("file_name", "offset")
-        .agg(F.min("record_no").alias("first_record"), F.count("width").alias("n_values"), F.max("width").alias("width"))
+    is_header, field = F.col("record_no") == 0, F.col("field")
+    widths = fields.withColumn("width", F.when(~is_header & ~csv_text.is_empty(field), _type_width(field)))
+    columns = widths.groupBy("file_name", "offset").agg(
+        F.bool_or(is_header).alias("is_named"), F.count("width").alias("n_values"), F.max("width").alias("width")
     )
     widest = F.coalesce("width", F.lit(INFERRED_TYPES.index("string")))
-    return columns.where(F.col("first_record") == 0).select(
+    return columns.where("is_named").select(
         "file_name",
         (F.col("offset") + 1).alias("field_no"),
         "n_values",
@@ -47,22 +45,27 @@ def infer_types(deliveries: DataFrame) -> DataFrame:
 
 def malformed_records(deliveries: DataFrame) -> DataFrame:
     """The records that loading would pad or cut, because they have not as many fields as their file's header."""
-    counted = delivery_records(deliveries).withColumns(
-        {"n_fields": F.size(csv_text.fields("record")), "n_expected": F.size(csv_text.fields("header"))}
+    n_expected = computed_once(F.size(csv_text.fields(csv_text.first_record("content"))))
+    records = delivery_records(deliveries.withColumn("n_expected", n_expected))
+    split = records.withColumn("fields", computed_once(csv_text.fields("record")))
+    first = F.col("fields")[0]
+    return split.where(F.size("fields") != F.col("n_expected")).select(
+        "file_name",
+        F.col("record_no").cast("long"),
+        F.size("fields").alias("n_fields"),
+        "n_expected",
+        F.when(~csv_text.is_empty(first), csv_text.unquote(first)).alias("first_field"),
     )
-    odd = counted.where(F.col("n_fields") != F.col("n_expected")).withColumn("first", csv_text.fields("record")[0])
-    first_field = F.nullif(csv_text.unquote(F.col("first")), F.lit("")).alias("first_field")
-    return odd.select("file_name", F.col("record_no").cast("long"), "n_fields", "n_expected", first_field)
 
 
-def _type_width(value: Column) -> Column:
-    """The place in ``INFERRED_TYPES`` of the narrowest type that holds the value."""
-    integer = whole_number(value)
+def _type_width(field: Column) -> Column:
+    """The place in ``INFERRED_TYPES`` of the narrowest type that holds a field, which may be quoted."""
+    integer = whole_number(F.btrim(field, F.lit('"')))
     return (
-        F.when(~value.rlike(DECIMAL_NUMBER), INFERRED_TYPES.index("string"))
-        .when(integer.isNull(), INFERRED_TYPES.index("double"))
+        F.when(~matches(field, rf'("?){DECIMAL_NUMBER}\1'), INFERRED_TYPES.index("string"))
         .when(integer.between(*INT_RANGE), INFERRED_TYPES.index("int"))
-        .otherwise(INFERRED_TYPES.index("bigint"))
+        .when(integer.isNotNull(), INFERRED_TYPES.index("bigint"))
+        .otherwise(INFERRED_TYPES.index("double"))
     )
 
 

@@ -13,14 +13,17 @@ from lakemart.sources.large_csv import read_large_csv
 from tests.support import assert_same, delivery, frame, ordered, rows_of, settings
 
 SCHEMA = "a string, b string, c string"
+PIECES = ["x", "é", "🙂", " ", "\t", ",", '"', '""', "\\", "\n", "\r\n", "\r", "#", "'", "null", "\x01"]
+RESERVED_PIECES = ["\0", "\ufeff", "\uffff"]
 
 
 def random_file(seed: int, n_records: int = 40) -> str:
     chance, text = random.Random(seed), io.StringIO()
-    writer = csv.writer(text, lineterminator=["\n", "\r\n"][seed % 2], quoting=[csv.QUOTE_MINIMAL, csv.QUOTE_ALL][seed % 3 == 0])
+    quoting = csv.QUOTE_MINIMAL if seed % 3 else csv.QUOTE_ALL
+    writer = csv.writer(text, lineterminator=["\n", "\r\n"][seed % 2], quoting=quoting)
     writer.writerow(["A", "B\n b", "C"])
-    pieces = ["x", "é", "🙂", " ", "\t", ",", '"', '""', "\\", "\n", "\r\n", "\r", "#", "'", "null", "\0", "￿"]
     for _ in range(n_records):
+        pieces = chance.choice([PIECES, PIECES + RESERVED_PIECES])
         writer.writerow("".join(chance.choices(pieces, k=chance.randint(0, 5))) for _ in range(chance.randint(0, 5)))
     return text.getvalue() + chance.choice(["", "\n", "last"])
 
@@ -39,7 +42,7 @@ def deliveries(spark, texts):
 
 
 def test_deliveries_lose_only_their_quoting(spark):
-    texts = [random_file(seed) for seed in range(60)] + ["", "only,a,header", "\n\n"]
+    texts = [random_file(seed) for seed in range(1_000)] + ["", "only,a,header", "\n\n"]
     assert rows_of(parse_deliveries(deliveries(spark, texts), SCHEMA)) == expected_rows(texts)
 
 
