@@ -8,16 +8,20 @@ from lakemart.functions.text import not_blank, upper_key
 from lakemart.operators.ranking import least_per_key, rank_within, top_ranks, with_total
 from lakemart.plans.aggregates import JOB, RANK, count_jobs, leading_jobs
 from lakemart.plans.rules import valid_postings
-from lakemart.sources.tables import load, spread
+from lakemart.sources.tables import load
 from lakemart.sources.workspace import materialize
 
 LEADING_RANKS = 5
 
 
 def leading_sectors(postings: DataFrame, max_rank: int = LEADING_RANKS) -> DataFrame:
-    """Each country's leading sectors, as the employers' JSON profiles name them, with their share of all sectors."""
-    named = valid_postings(postings).select("join_country", json_string("company_profile", "Sector").alias("sector"))
-    sectors = named.where(not_blank("sector")).groupBy("join_country", "sector").agg(F.count("*").alias("n_postings"))
+    """Each country's leading sectors, as the employers' JSON profiles name them, with their share of all sectors.
+
+    Postings are counted by profile first, so a profile is parsed once for each country and not for each posting.
+    """
+    profiles = valid_postings(postings).groupBy("join_country", "company_profile").count()
+    named = profiles.withColumn("sector", json_string("company_profile", "Sector")).where(not_blank("sector"))
+    sectors = named.groupBy("join_country", "sector").agg(F.sum("count").alias("n_postings"))
     return top_ranks(_with_share(sectors), ["join_country"], "n_postings", max_rank, RANK)
 
 
@@ -28,7 +32,7 @@ def rank_regions(postings: DataFrame, towns: DataFrame) -> DataFrame:
     """
     place = ["join_country", "town"]
     places = valid_postings(postings).groupBy("join_country", upper_key("location").alias("town")).count()
-    listed = towns.select(upper_key("country").alias("join_country"), upper_key("town").alias("town"), "town_id", "region")
+    listed = towns.withColumns({"join_country": upper_key("country"), "town": upper_key("town")})
     placed = places.join(least_per_key(listed, place, ["town_id"]), place, "left")
     regions = placed.groupBy("join_country", "region").agg(F.sum("count").alias("n_postings"))
     # With a count of 0 the null region ranks last, so it takes no place from the others.
@@ -53,7 +57,7 @@ def top_jobs_posting_grain(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_sectors_per_country(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five sectors that hire most in each country."""
-    return leading_sectors(spread(load(spark, sf_dir, "job_postings")))
+    return leading_sectors(load(spark, sf_dir, "job_postings"))
 
 
 def top_regions_per_country(spark: SparkSession, sf_dir: str) -> DataFrame:

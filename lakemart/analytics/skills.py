@@ -1,13 +1,12 @@
 """The skills that postings ask for, alone and in combination."""
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.text import list_items, lower_key, not_blank
+from lakemart.operators.itemsets import frequent_sets
 from lakemart.operators.ranking import top_rows
 from lakemart.sources.tables import load, spread
-from lakemart.sources.workspace import materialize
 
 SKILLS_PER_TITLE = 5
 # A combination is frequent if it is in at least this many rows, and in this share of the rows that list skills.
@@ -28,22 +27,11 @@ def leading_skills(postings: DataFrame, k: int = SKILLS_PER_TITLE) -> DataFrame:
 
 
 def skill_sets(postings: DataFrame, min_rows: int = MIN_SET_ROWS, min_support: float = MIN_SET_SUPPORT) -> DataFrame:
-    """Every frequent set of two or more skills, of any size.
-
-    FP-growth merges equal lists into prefix trees before its shuffle and never lists the subsets of a row.
-    """
-    lists = materialize(postings.select(list_items("skills").alias("items")), "skills").where(F.size("items") > 0)
-    n_lists = max(lists.count(), 1)
-    # Half a row of slack keeps rounding from losing the sets that lie exactly on the threshold.
-    threshold = (max(min_rows, min_support * n_lists) - 0.5) / n_lists
-    found = FPGrowth(minSupport=min(threshold, 1.0)).fit(lists).freqItemsets
-    sets = found.select(
-        F.array_join(F.sort_array("items"), ",").alias("skill_set"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("n_rows"),
-        (F.col("freq") / n_lists).alias("support"),
+    """Every frequent set of two or more skills, of any size, with its skills in order and joined by commas."""
+    found = frequent_sets(postings.select(list_items("skills").alias("items")), min_rows, min_support)
+    return found.where(F.size("items") > 1).select(
+        F.array_join("items", ",").alias("skill_set"), F.size("items").alias("set_size"), "n_rows", "support"
     )
-    return sets.where((F.col("set_size") > 1) & (F.col("n_rows") >= min_rows) & (F.col("support") >= min_support))
 
 
 def top_skills_per_title(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def market_tension(postings: DataFrame, series: DataFrame) -> DataFrame:
 
 
 def lagged_correlation(postings: DataFrame, series: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:
-    """Pearson's coefficient of a country's postings with its jobseekers some quarters later; null if one is constant."""
+    """Pearson's coefficient of a country's postings and its jobseekers some quarters later; null if one is flat."""
     lagged = _quarterly_demand(postings).withColumn("lag_quarters", F.explode(F.lit(list(lags))))
     later = lagged.withColumn("date_periode", quarter_label(F.col("quarter") + F.col("lag_quarters")))
     pairs = later.join(_quarterly_jobseekers(series), _COUNTRY_QUARTER)

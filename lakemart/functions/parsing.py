@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # The accepted spellings.
 LEADING_DATE = r"^ *((?!0000)\d{4}-\d{1,2}-\d{1,2})(?!\d)"
+SLASHED_DATE = r" *(\d{1,2})/(\d{1,2})/(\d{4}) *"
 WHOLE_NUMBER = r"[+-]?\d++"
 DECIMAL_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 SALARY_RANGE = r" *\$\d{1,6}K-\$\d{1,6}K *"
@@ -34,6 +35,12 @@ def leading_date(text: Column | str) -> Column:
     return F.regexp_extract(text, LEADING_DATE, 1).try_cast("date")
 
 
+def slashed_date(text: Column | str, day_first: bool) -> Column:
+    """The calendar date of a text written day/month/year, or else month/day/year."""
+    year_first = F.regexp_replace(text, SLASHED_DATE, "$3-$2-$1" if day_first else "$3-$1-$2")
+    return F.when(matches(text, SLASHED_DATE), leading_date(year_first))
+
+
 def whole_number(text: Column, data_type: str = "bigint") -> Column:
     """Digits with an optional sign, if they fit the type."""
     return F.when(matches(text, WHOLE_NUMBER), text.try_cast(data_type))

@@ -21,11 +21,14 @@ def lower_key(text: Column | str) -> Column:
 
 def list_items(text: Column | str) -> Column:
     """The different non-empty items of a comma-separated list, as lower-case keys. Null gives no items."""
-    items = F.transform(F.split(F.coalesce(text, F.lit("")), ","), lower_key)
-    return F.array_distinct(F.array_remove(items, ""))
+    return _different_matches(text, "[^, ](?:[^,]*[^, ])?")
 
 
 def words(text: Column | str) -> Column:
     """The different lower-case words of a text, in any script. Null gives no words."""
+    return _different_matches(text, r"(?U)\w+")
+
+
+def _different_matches(text: Column | str, pattern: str) -> Column:
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(pattern), 0))

@@ -1,16 +1,19 @@
 """What the order of captures tells: the versions of a posting, and the postings that repeat a vacancy."""
 
+import operator
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.periods import duration
-from lakemart.functions.text import upper_key
+from lakemart.functions.text import not_blank, upper_key
 from lakemart.history.current import CAPTURE_KEY, TRACKED
 from lakemart.operators.ordered import following, in_order, key_size, position, previous, running_max
 from lakemart.operators.ranking import least_per_key
 from lakemart.sources.tables import load
+from lakemart.sources.workspace import materialize
 
 # Postings that agree in these, but for case and outer spaces, advertise the same vacancy.
 VACANCY = ("company", "job_title", "country", "location")
@@ -19,9 +22,8 @@ REPOST_WITHIN = timedelta(days=30)
 
 def version_history(postings: DataFrame) -> DataFrame:
     """One row for each run of captures in which a posting's tracked values stay the same, with its period."""
-    captures = postings.select(*CAPTURE_KEY, *TRACKED).distinct()
     starts = (
-        in_order(captures, ["job_id"], ["collected_at"], census=postings)
+        in_order(postings.select(*CAPTURE_KEY, *TRACKED), ["job_id"], ["collected_at"], distinct=True)
         .scan(earlier=previous(*TRACKED), capture_no=position(), n_in_posting=key_size())
         .where(~F.struct(*TRACKED).eqNullSafe(F.col("earlier")))
         .scan(version_no=position(), successor=following("collected_at", "capture_no"))
@@ -39,11 +41,11 @@ def version_history(postings: DataFrame) -> DataFrame:
 
 def find_reposts(postings: DataFrame, within: timedelta = REPOST_WITHIN) -> DataFrame:
     """The postings first captured soon after another of the same vacancy, with that one and the start of the chain."""
-    keyed = postings.select(*CAPTURE_KEY, *(upper_key(name).alias(name) for name in VACANCY))
-    firsts = least_per_key(keyed, ["job_id"], ["collected_at"]).replace("", None).dropna()
+    keyed = postings.select(*CAPTURE_KEY, _vacancy().alias("vacancy"))
+    firsts = materialize(least_per_key(keyed, ["job_id"], ["collected_at"]).dropna(), "first_captures")
     is_repost = F.coalesce(F.col("collected_at") <= F.col("earlier.collected_at") + duration(within), F.lit(False))
     chains = (
-        in_order(firsts, VACANCY, ["collected_at", "job_id"], census=keyed)
+        in_order(firsts, ["vacancy"], ["collected_at", "job_id"])
         .scan(earlier=previous("collected_at", "job_id"))
         .scan(original=running_max(F.when(~is_repost, F.struct("collected_at", "job_id"))))
     )
@@ -51,6 +53,13 @@ def find_reposts(postings: DataFrame, within: timedelta = REPOST_WITHIN) -> Data
     return chains.rows().where(is_repost).select("job_id", *links)
 
 
+def _vacancy() -> Column:
+    """One text for each vacancy, which sorts faster than four columns would; null if any part is blank."""
+    is_complete = reduce(operator.and_, map(not_blank, VACANCY))
+    # An upper-case key cannot hold an "x", so that keeps the parts apart.
+    return F.when(is_complete, F.concat_ws("x", *map(upper_key, VACANCY)))
+
+
 def posting_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The versions of every posting, with periods of validity that neither overlap nor leave gaps."""
     return version_history(load(spark, sf_dir, "job_postings"))

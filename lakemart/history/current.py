@@ -1,4 +1,4 @@
-"""A table with one row for each posting, as last captured, kept up by upserts."""
+"""Stored captures without their copies, and a table of each posting as last captured, kept up by upserts."""
 
 import logging
 from datetime import date
@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemart.operators.ranking import least_per_key
 from lakemart.sources.tables import load
 from lakemart.sources.versions import VersionedTable
 from lakemart.sources.workspace import new_folder
@@ -20,33 +21,53 @@ TRACKED = ("job_title", "country", "work_type", "salary_range")
 _CAPTURE_SCHEMA = "job_id bigint, collected_at timestamp_ntz, " + ", ".join(f"{name} string" for name in TRACKED)
 
 
+def append_new_captures(ledger: VersionedTable, batch: DataFrame, version: int) -> int:
+    """Store, as one version, the captures of a batch that no earlier version holds. Returns their number.
+
+    Copies share their ``ingest_date``, so only the keys of the loads that the batch spans are looked at, however
+    long the ledger grows.
+    """
+    unseen = least_per_key(batch, CAPTURE_KEY, ["ingest_date"])
+    if version:
+        first, last = batch.agg(F.min("ingest_date"), F.max("ingest_date")).first()
+        seen = ledger.read(range(version)).where(F.col("ingest_date").between(first, last))
+        unseen = unseen.join(seen, list(CAPTURE_KEY), "left_anti")
+    return ledger.write(unseen, version)
+
+
 class CurrentPostings:
-    """The table keyed by ``job_id``, and beside it a ledger of the captures that it has absorbed.
+    """The table keyed by ``job_id``, and beside it a ledger of the captures that it was given.
 
     The ledger lets ``n_captures`` stay exact however batches are cut, ordered or repeated, without a list of
     times in each row. All of its versions are needed; of the table's, only the newest is.
+
+    The table is rewritten after every ``rewrite_every`` batches. In between, an upsert costs no more than its batch
+    and :meth:`read` folds the waiting captures in, which suits batches that are small beside the table.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, rewrite_every: int = 1):
         table_schema = f"{_CAPTURE_SCHEMA}, first_ingest_date date, n_captures bigint"
         self._table = VersionedTable(spark, f"{root}/current", table_schema)
         self._ledger = VersionedTable(spark, f"{root}/captures", f"{_CAPTURE_SCHEMA}, ingest_date date")
+        self._rewrite_every = rewrite_every
 
     def upsert(self, batch: DataFrame) -> int:
         """Apply a batch of raw postings and return how many of its captures were new. An older capture never wins."""
-        version = max(self._table.versions(), default=-1) + 1
-        captures = batch.select(*CAPTURE_KEY, *TRACKED, "ingest_date").distinct()
-        unseen = captures.join(self._ledger.read(range(version)), list(CAPTURE_KEY), "left_anti")
-        # A version of the ledger counts only once the table has one of the same number, so a crash here is harmless.
-        n_new = self._ledger.write(unseen, version)
-        if n_new:
-            self._table.write(_absorb(self._table.before(version), self._ledger.read([version])), version)
+        version = self._ledger.next_version()
+        n_new = append_new_captures(self._ledger, batch.select(*CAPTURE_KEY, *TRACKED, "ingest_date"), version)
+        if n_new and len(self._waiting()) >= self._rewrite_every:
+            self._table.write(self.read(), version)
         log.info("%d new captures upserted", n_new)
         return n_new
 
     def read(self) -> DataFrame:
-        """The stored table."""
-        return self._table.latest()
+        """One row for each posting, after all upserts so far."""
+        stored, waiting = self._table.latest(), self._waiting()
+        return _absorb(stored, self._ledger.read(waiting)) if waiting else stored
+
+    def _waiting(self) -> range:
+        """The versions of the ledger that the table lacks. A version of the table covers those up to its number."""
+        return range(self._table.next_version(), self._ledger.next_version())
 
 
 def _absorb(table: DataFrame, captures: DataFrame) -> DataFrame:

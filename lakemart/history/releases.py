@@ -47,7 +47,7 @@ class RevisedSeries:
         return self._table.latest()
 
     def _commit(self, rows: DataFrame) -> None:
-        self._table.write(rows, max(self._table.versions(), default=-1) + 1)
+        self._table.write(rows, self._table.next_version())
 
 
 def merge_releases(stored: DataFrame, releases: DataFrame) -> DataFrame:
@@ -68,8 +68,8 @@ def figures_as_published(postings: DataFrame, releases: DataFrame) -> DataFrame:
     """
     figure = F.struct("date_periode", *PRECEDENCE, "nb_demandeurs").alias("figure")
     facts = headline_figures(releases).select("join_country", F.col("published_at").alias("collected_at"), figure)
-    keyed = postings.select(*CAPTURE_KEY, upper_key("country").alias("join_country"))
-    joined = join_as_of(keyed.distinct(), facts, "join_country", "collected_at", "figure", census=keyed)
+    captures = postings.select(*CAPTURE_KEY, upper_key("country").alias("join_country")).distinct()
+    joined = join_as_of(captures, facts, "join_country", "collected_at", "figure")
     return joined.select(*CAPTURE_KEY, "figure.release_id", "figure.date_periode", "figure.nb_demandeurs")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.text import lower_key, not_blank, upper_key
 from lakemart.models.features import SEED, latest_captures, sparse_vector
-from lakemart.models.terms import count_terms
+from lakemart.models.terms import SKILL, count_terms
 from lakemart.operators.joins import attach
 from lakemart.operators.ranking import first_rows, rank_within, top_rows, with_total
 from lakemart.plans.aggregates import RANK
@@ -40,11 +40,14 @@ class JobFamilies:
 
     def describe(self, n_examples: int = EXAMPLES) -> DataFrame:
         """One row for each family: its size, its share of demand, and its leading titles, skills and telling words."""
-        sizes = self.titles.groupBy("family_id").agg(F.count("*").alias("n_titles"), F.sum("n_postings").alias("n_postings"))
+        sizes = self.titles.groupBy("family_id").agg(
+            F.count("*").alias("n_titles"), F.sum("n_postings").alias("n_postings")
+        )
         families = with_total(sizes, [], "n_postings", "n_all")
         terms = attach(self.usage, self.titles, ["title"]).groupBy("family_id", "term", "usual_rate")
         rates = attach(terms.agg(F.sum("count").alias("count")), sizes, ["family_id"])
-        kind, text = (F.split("term", ":", 2)[part] for part in (0, 1))
+        kind = F.when(F.col("term").startswith(SKILL), "skill").otherwise("word")
+        text = F.regexp_replace("term", f"^{SKILL}", "")
         examples = rates.select("family_id", kind.alias("kind"), text.alias("term"), _salience().alias("score")).union(
             self.titles.select("family_id", F.lit("title"), "title", "n_postings")
         )
@@ -59,6 +62,16 @@ class JobFamilies:
             *(F.col(kind).alias(f"top_{kind}s") for kind in ("title", "skill", "word")),
         )
 
+    def rank_by_country(self, postings: DataFrame) -> DataFrame:
+        """Count postings that have ``join_country`` and ``title`` by family, and rank the families in each country."""
+        most_posted = F.min_by("title", F.struct(-F.col("n_postings"), "title"))
+        names = self.titles.groupBy("family_id").agg(most_posted.alias("family_name"))
+        located = postings.where(not_blank("join_country")).groupBy("join_country", "title").count()
+        placed = attach(located, self.titles.select("title", "family_id"), ["title"])
+        demand = placed.groupBy("join_country", "family_id").agg(F.sum("count").alias("n_postings"))
+        named = attach(rank_within(demand, ["join_country"], "n_postings", RANK), names, ["family_id"])
+        return named.select("join_country", "family_id", "family_name", "n_postings", RANK)
+
 
 def discover_families(postings: DataFrame, max_families: int = MAX_FAMILIES) -> JobFamilies:
     """Group the titles of postings that have ``title``, ``skills`` and ``job_description``.
@@ -106,14 +119,16 @@ def _cluster(profiles: DataFrame, k: int) -> DataFrame:
     if n_titles < 2:
         return profiles.select("title", F.lit(0).alias("group"))
     shaping = profiles.where(is_established) if n_established >= k else profiles
-    model = KMeans(k=k, seed=SEED, solver="row", weightCol="weight").fit(shaping.withColumn("weight", F.sqrt("n_postings")))
+    weighted = shaping.withColumn("weight", F.sqrt("n_postings"))
+    model = KMeans(k=k, seed=SEED, solver="row", weightCol="weight").fit(weighted)
     groups = F.lit(join_similar(np.array(model.clusterCenters())))
     return model.transform(profiles).select("title", F.get(groups, "prediction").alias("group"))
 
 
 def _titled_postings(spark: SparkSession, folder: str) -> DataFrame:
-    columns = [lower_key("job_title").alias("title"), upper_key("country").alias("join_country"), "skills", "job_description"]
-    return latest_captures(load(spark, folder, "job_postings"), columns).where(not_blank("title"))
+    keys = [lower_key("job_title").alias("title"), upper_key("country").alias("join_country")]
+    latest = latest_captures(load(spark, folder, "job_postings"), [*keys, "skills", "job_description"])
+    return latest.where(not_blank("title"))
 
 
 def job_family_discovery(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -124,9 +139,4 @@ def job_family_discovery(spark: SparkSession, sf_dir: str) -> DataFrame:
 def job_family_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The families of jobs ranked within each country, each named after its most posted title."""
     postings = _titled_postings(spark, sf_dir)
-    titles = discover_families(postings).titles
-    names = titles.groupBy("family_id").agg(F.min_by("title", F.struct(-F.col("n_postings"), "title")).alias("family_name"))
-    located = postings.where(not_blank("join_country")).groupBy("join_country", "title").count()
-    demand = attach(located, titles.select("title", "family_id"), ["title"]).groupBy("join_country", "family_id")
-    ranked = rank_within(demand.agg(F.sum("count").alias("n_postings")), ["join_country"], "n_postings", RANK)
-    return attach(ranked, names, ["family_id"]).select("join_country", "family_id", "family_name", "n_postings", RANK)
+    return discover_families(postings).rank_by_country(postings)

@@ -20,7 +20,8 @@ SEED = 7
 
 def latest_captures(postings: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     """Some columns of each posting's last capture, stored, as fitting and predicting read them several times."""
-    return materialize(greatest_per_key(postings.select(*CAPTURE_KEY, *columns), ["job_id"], ["collected_at"]), "latest")
+    captures = postings.select(*CAPTURE_KEY, *columns)
+    return materialize(greatest_per_key(captures, ["job_id"], ["collected_at"]), "latest")
 
 
 def collected_before(cutoff: date) -> Column:
@@ -38,6 +39,9 @@ def sparse_vector(index: Column, value: Column, size: int) -> Column:
     entries = F.sort_array(F.collect_list(F.struct(index.alias("index"), value.alias("value"))))
     # No built-in function makes a sparse vector, but Spark reads one from the JSON of its storage layout.
     layout = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), entries["index"].alias("indices"), entries["value"].alias("values")
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        entries["index"].alias("indices"),
+        entries["value"].alias("values"),
     )
     return F.from_json(F.to_json(F.struct(layout.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

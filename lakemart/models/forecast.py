@@ -57,7 +57,8 @@ def forecast_demand(postings: DataFrame, cutoff: date = DEFAULT_CUTOFF, horizon:
     history, ahead = monthly.where(F.col("month") < first), range(first, first + horizon)
     totals = _ordinary_totals(history.where(F.col("month") >= first - MEMORY_MONTHS))
     expected = forecast_totals(totals, ahead) if totals else dict.fromkeys(ahead, 0.0)
-    forecasts = _recent_shares(history, totals, first).select("*", F.explode(_by_month(expected)).alias("month", "total"))
+    shares = _recent_shares(history, totals, first)
+    forecasts = shares.select("*", F.explode(_by_month(expected)).alias("month", "total"))
     return forecasts.join(monthly, ["join_country", "month"], "left").select(
         "join_country",
         month_start(F.col("month")).alias("month_start"),
@@ -87,7 +88,8 @@ def _recent_shares(history: DataFrame, totals: dict[int, int], first: int) -> Da
     def weighted(count: Column, month: Column) -> Column:
         return count * F.pow("decay", first - month)
 
-    everyone = F.aggregate(F.map_entries(_by_month(totals)), F.lit(0.0), lambda done, entry: done + weighted(entry.value, entry.key))
+    months = F.map_entries(_by_month(totals))
+    everyone = F.aggregate(months, F.lit(0.0), lambda so_far, month: so_far + weighted(month.value, month.key))
     share = F.coalesce(F.try_divide(F.sum(weighted(n_rows, F.col("month"))), everyone), F.lit(0.0))
     return history.withColumn("decay", decay).groupBy("join_country", "decay").agg(share.alias("share"))
 

@@ -35,8 +35,8 @@ def cluster_markets(
     k = min(k, countries.select("fingerprint").distinct().count())
     members = countries.withColumn("cluster_id", F.lit(0))
     if k > 1:
-        k_means = KMeans(k=k, seed=SEED, solver="row", tol=TOLERANCE, maxIter=MAX_ITERATIONS, predictionCol="cluster_id")
-        members = k_means.fit(countries).transform(countries)
+        k_means = KMeans(k=k, seed=SEED, solver="row", tol=TOLERANCE, maxIter=MAX_ITERATIONS)
+        members = k_means.setPredictionCol("cluster_id").fit(countries).transform(countries)
     while True:
         measured = materialize(_measure(mixes, members.drop("features"), max(k, 1)), "members")
         better = _better_assignment(measured, k)
@@ -91,7 +91,8 @@ def _better_assignment(measured: DataFrame, k: int) -> Column | None:
     if empty:
         return F.when(F.col("fingerprint") == farthest, min(empty)).otherwise(F.col("cluster_id"))
     if n_moving:
-        return F.when(should_move, (F.array_position("distances", nearest) - 1).cast("int")).otherwise(F.col("cluster_id"))
+        nearest_id = (F.array_position("distances", nearest) - 1).cast("int")
+        return F.when(should_move, nearest_id).otherwise(F.col("cluster_id"))
     return None
 
 

@@ -1,7 +1,8 @@
 """Estimating the salary of postings that state none, by ridge regression on its logarithm.
 
 Pay is close to a product of factors for the title, the country, the contract and seniority, so the logarithm is
-close to their sum. The normal equations are gathered in one pass; their size depends on the vocabulary alone.
+close to their sum. The postings are read once, to merge those with the same traits in the same year into one
+weighted example. The size of the normal equations depends on the vocabulary alone.
 """
 
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from lakemart.functions.parsing import salary_midpoint
 from lakemart.functions.text import lower_key, words
 from lakemart.models.features import DEFAULT_CUTOFF, collected_before, latest_captures, term_vectorizer
 from lakemart.sources.tables import load
+from lakemart.sources.workspace import materialize
 
 CATEGORIES = ("job_title", "country", "work_type", "qualifications")
 PREDICTORS = (*CATEGORIES, "experience")
@@ -43,16 +45,21 @@ class SalaryModel:
 
 def fit_salary_model(training: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> SalaryModel | None:
     """Learn ``actual_k`` from ``PREDICTORS`` and ``collected_at``. Returns None if there are no rows."""
-    n_rows, lowest_k, highest_k = training.agg(F.count("*"), F.min("actual_k"), F.max("actual_k")).first()
+    alike = _with_traits(training).groupBy("traits", F.floor("years").alias("year"))
+    merged = alike.agg(
+        F.count("*").alias("n_rows"), F.avg("years").alias("years"), F.avg(F.log1p("actual_k")).alias("label")
+    )
+    examples = materialize(merged, "examples")
+    pay = F.expm1("label")
+    n_rows, lowest_k, highest_k = examples.agg(F.sum("n_rows"), F.min(pay), F.max(pay)).first()
     if not n_rows:
         return None
-    examples = _with_traits(training).withColumn("label", F.log1p("actual_k"))
-    counts = examples.select(F.explode_outer("traits").alias("trait")).groupBy("trait").count()
-    commonest = counts.orderBy(F.desc("count"), "trait").take(vocabulary_size)
+    traits = examples.select("n_rows", F.explode("traits").alias("trait")).groupBy("trait")
+    commonest = traits.agg(F.sum("n_rows").alias("n_rows")).orderBy(F.desc("n_rows"), "trait").take(vocabulary_size)
     stages = [
         term_vectorizer([row.trait for row in commonest], "traits", "trait_vector"),
         VectorAssembler(inputCols=["trait_vector", "years"], outputCol="features"),
-        LinearRegression(solver="normal", regParam=RIDGE_POSTINGS / n_rows, standardization=False),
+        LinearRegression(solver="normal", weightCol="n_rows", regParam=RIDGE_POSTINGS / n_rows, standardization=False),
     ]
     return SalaryModel(Pipeline(stages=stages).fit(examples), lowest_k, highest_k)
 

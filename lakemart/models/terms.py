@@ -2,15 +2,15 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.text import list_items, words
 from lakemart.operators.ranking import first_rows
 from lakemart.sources.workspace import materialize
 
+# Terms that start with this are skills; no word can.
 SKILL = "skill:"
-WORD = "word:"
 
 
 class TermCounts(NamedTuple):
@@ -24,22 +24,23 @@ class TermCounts(NamedTuple):
     usage: DataFrame
 
 
-def posting_terms() -> Column:
-    """The different skills of a posting and words of its description, each prefixed with its kind."""
+def with_terms(postings: DataFrame) -> DataFrame:
+    """Add ``terms``: the different skills of each posting and the different words of its description."""
     skills = F.transform(list_items("skills"), lambda skill: F.concat(F.lit(SKILL), skill))
-    return F.concat(skills, F.transform(words("job_description"), lambda word: F.concat(F.lit(WORD), word)))
+    return postings.withColumn("terms", F.concat(skills, words("job_description")))
 
 
 def count_terms(postings: DataFrame, vocabulary_size: int) -> TermCounts:
     """Count the terms of postings that have ``title``, ``skills`` and ``job_description``, in one pass."""
     # Each posting also counts under a null term, which gives the title's total.
-    terms = postings.select("title", F.explode(F.array_append(posting_terms(), None)).alias("term"))
+    terms = with_terms(postings).select("title", F.explode(F.array_append("terms", None)).alias("term"))
     counts = materialize(terms.groupBy("title", "term").count(), "terms")
     titles = counts.where(F.col("term").isNull()).select("title", F.col("count").alias("n_postings"))
     totals = counts.where(F.col("term").isNotNull()).groupBy("term").agg(F.sum("count").alias("n_using"))
-    vocabulary = first_rows(totals, [F.desc("n_using"), "term"], vocabulary_size).select(
+    commonest = first_rows(totals, [F.desc("n_using"), "term"], vocabulary_size).select(
         "term",
         (F.col("row_no") - 1).alias("index"),
         (F.col("n_using") / titles.agg(F.sum("n_postings")).scalar()).alias("usual_rate"),
     )
-    return TermCounts(titles, vocabulary, counts.join(F.broadcast(vocabulary), "term"))
+    vocabulary = materialize(commonest, "vocabulary")
+    return TermCounts(titles, vocabulary, counts.join(vocabulary, "term"))

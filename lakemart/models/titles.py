@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.text import lower_key
 from lakemart.models.features import DEFAULT_CUTOFF, collected_before, latest_captures, sparse_vector, term_vectorizer
-from lakemart.models.terms import SKILL, count_terms, posting_terms
+from lakemart.models.terms import SKILL, count_terms, with_terms
 from lakemart.operators.ranking import first_rows
 from lakemart.sources.tables import load
 
@@ -52,7 +52,7 @@ def predict_titles(model: PipelineModel | None, postings: DataFrame) -> DataFram
     """Add ``predicted_title``, from ``skills`` and ``job_description`` alone. It is null only without a model."""
     if model is None:
         return postings.withColumn("predicted_title", F.lit(None).cast("string"))
-    return model.transform(postings.withColumn("terms", posting_terms())).select(*postings.columns, "predicted_title")
+    return model.transform(with_terms(postings)).select(*postings.columns, "predicted_title")
 
 
 def recover_titles(postings: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:

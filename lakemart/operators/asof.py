@@ -5,30 +5,27 @@ from pyspark.sql import functions as F
 
 from lakemart.operators.joins import broadcast_limit, row_bytes
 from lakemart.operators.ordered import in_order, running_max
+from lakemart.sources.workspace import materialize
 
 # Up to this many facts of a key, trying each period costs an event less than being sorted would.
 MAX_PERIODS_TO_TRY = 1_000
 
 
-def join_as_of(
-    events: DataFrame, facts: DataFrame, key: str, time: str, value: str, census: DataFrame | None = None
-) -> DataFrame:
+def join_as_of(events: DataFrame, facts: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Add to each event the greatest ``value`` of the facts with its ``key`` and a ``time`` at or before its own.
 
     Make the value a struct to say which fact is best. It is null for events without such a fact. Facts that are
     measured to be few are broadcast as periods of validity, and the events stay where they are. Otherwise facts
-    and events are scanned together in time order; ``census`` is then as for
-    :func:`lakemart.operators.ordered.in_order`.
+    and events are scanned together in time order.
     """
     known = facts.dropna(subset=[key, time, value]).groupBy(key, time).agg(F.max(value).alias(value))
     if _are_few(known, key):
         return _look_up_periods(events, known, key, time, value)
-    keys_seen = (events if census is None else census).select(key).union(known.select(key))
     both = events.withColumn("_is_event", F.lit(True)).unionByName(
         known.withColumnRenamed(value, "_fact").withColumn("_is_event", F.lit(False)), allowMissingColumns=True
     )
-    scanned = in_order(both, [key], [time, "_is_event"], keys_seen).scan(**{value: running_max(F.col("_fact"))})
-    return scanned.rows().where("_is_event").drop("_is_event", "_fact")
+    timelines = in_order(materialize(both, "timelines"), [key], [time, "_is_event"])
+    return timelines.scan(**{value: running_max(F.col("_fact"))}).rows().where("_is_event").drop("_is_event", "_fact")
 
 
 def _are_few(facts: DataFrame, key: str) -> bool:

@@ -5,7 +5,7 @@ in each slice. What a slice needs from the others is worked out from one summary
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,7 +16,6 @@ from lakemart.operators.skew import hot_key_condition, piece_count
 from lakemart.sources.workspace import materialize
 
 SLICE = "_slice"
-_WHOLE_KEY = -1
 
 
 class Running(NamedTuple):
@@ -89,52 +88,53 @@ def running_max(value: Column) -> Running:
 class OrderedRows:
     """Rows by key, in ascending order of the ``order`` columns. Made by :func:`in_order`."""
 
-    frame: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    # The rows of ordinary keys.
+    whole: DataFrame
+    # The rows of hot keys, each with its ``SLICE``.
+    sliced: DataFrame | None = None
 
     def scan(self, **running: Running) -> "OrderedRows":
         """Add a column for each running value."""
-        if SLICE not in self.frame.columns:
-            window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return self._holding(self.frame.withColumns({name: run.within(window) for name, run in running.items()}))
-        # Slices are ranges, so there are no more carries than slices plus hot keys, whatever the size of the data.
-        rows = attach(self.frame, F.broadcast(self._carries(running)), [*self.keys, SLICE])
-        window = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
-        results = {name: run.combine(run.within(window), F.col(name)) for name, run in running.items()}
-        return self._holding(rows.withColumns(results))
+        window = Window.partitionBy(*self.keys).orderBy(*self.order)
+        whole = self.whole.withColumns({name: run.within(window) for name, run in running.items()})
+        return replace(self, whole=whole, sliced=None if self.sliced is None else self._scan_slices(running))
 
     def where(self, condition: Column) -> "OrderedRows":
         """Keep some rows. Later scans see only those, and need no new shuffle."""
-        return self._holding(self.frame.where(condition))
+        sliced = None if self.sliced is None else self.sliced.where(condition)
+        return replace(self, whole=self.whole.where(condition), sliced=sliced)
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.frame.drop(SLICE)
+        return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(SLICE))
 
-    def _carries(self, running: dict[str, Running]) -> DataFrame:
-        sort_key = F.struct(*self.order)
-        slices = self.frame.where(F.col(SLICE) != _WHOLE_KEY).groupBy(*self.keys, SLICE)
+    def _scan_slices(self, running: dict[str, Running]) -> DataFrame:
+        slice_key, sort_key = [*self.keys, SLICE], F.struct(*self.order)
+        slices = self.sliced.groupBy(*slice_key)
         summaries = slices.agg(*(run.summary(sort_key).alias(name) for name, run in running.items()))
-        window = Window.partitionBy(*self.keys).orderBy(SLICE)
-        return summaries.withColumns({name: run.carry(F.col(name), window) for name, run in running.items()})
-
-    def _holding(self, frame: DataFrame) -> "OrderedRows":
-        return OrderedRows(frame, self.keys, self.order)
+        across = Window.partitionBy(*self.keys).orderBy(SLICE)
+        carries = summaries.withColumns({name: run.carry(F.col(name), across) for name, run in running.items()})
+        # Slices are ranges, so there are no more carries than slices plus hot keys, whatever the size of the data.
+        rows = attach(self.sliced, F.broadcast(carries), slice_key)
+        within = Window.partitionBy(*slice_key).orderBy(*self.order)
+        return rows.withColumns({name: run.combine(run.within(within), F.col(name)) for name, run in running.items()})
 
 
-def in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], census: DataFrame | None = None
-) -> OrderedRows:
-    """Prepare the rows for scans along ``order`` within each key.
+def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool = False) -> OrderedRows:
+    """Prepare the rows for scans along ``order`` within each key; with ``distinct``, copies count once.
 
-    Hot keys are looked for in ``census`` if it is given: a cheaper frame with at least as many rows of each key,
-    such as the input of the aggregation that made the rows.
+    The rows are read several times, so store them first if they are costly to compute.
     """
-    is_hot = hot_key_condition(rows if census is None else census, keys)
+    is_hot = hot_key_condition(rows, keys)
+    whole = rows if is_hot is None else rows.where(~is_hot)
+    if distinct:
+        # One shuffle then serves both the removal of copies and the scans.
+        whole = whole.repartition(*keys).distinct()
     if is_hot is None:
-        return OrderedRows(rows, keys, order)
-    ranges = rows.where(is_hot).repartitionByRange(piece_count(rows.sparkSession), *keys, *order)
+        return OrderedRows(keys, order, whole)
+    hot = rows.where(is_hot).distinct() if distinct else rows.where(is_hot)
+    ranges = hot.repartitionByRange(piece_count(rows.sparkSession), *keys, *order)
     # Range bounds are sampled, so the slices are stored: every reader and every retry must see the same ones.
-    sliced = materialize(ranges.withColumn(SLICE, F.spark_partition_id()), "slices")
-    return OrderedRows(rows.where(~is_hot).withColumn(SLICE, F.lit(_WHOLE_KEY)).unionByName(sliced), keys, order)
+    return OrderedRows(keys, order, whole, materialize(ranges.withColumn(SLICE, F.spark_partition_id()), "slices"))

@@ -30,7 +30,11 @@ def top_ranks(groups: DataFrame, partition: Sequence[str], count: str, k: int, n
 
 
 def top_rows(rows: DataFrame, partition: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first ``k`` rows of each partition in a total order, numbered in ``row_no``. Cut before the shuffle."""
+    """The first ``k`` rows of each partition in a total order, numbered in ``row_no``.
+
+    Spark plans the filter as a partial ``WindowGroupLimit``: each task sends on at most ``k`` rows of a partition,
+    so a hot one is never gathered.
+    """
     row_no = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
     return rows.withColumn("row_no", row_no).where(F.col("row_no") <= k)
 
@@ -50,14 +54,9 @@ def with_total(groups: DataFrame, partition: Sequence[str], count: str, name: st
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is last in the order. Each task picks its own before the shuffle."""
-    return _pick(rows, keys, order, F.max_by)
+    return top_rows(rows, keys, [F.desc(name) for name in order], 1).drop("row_no")
 
 
 def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is first in the order. Each task picks its own before the shuffle."""
-    return _pick(rows, keys, order, F.min_by)
-
-
-def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    return rows.groupBy(*keys).agg(choose(values, F.struct(*order)).alias("chosen")).select(*keys, "chosen.*")
+    return top_rows(rows, keys, order, 1).drop("row_no")

@@ -20,13 +20,16 @@ def piece_count(spark: SparkSession) -> int:
 def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on the key columns that holds for the hot keys, or None if there are none.
 
-    The sizes are estimated from a sample of the key columns. Only the hashes of the :func:`piece_count` largest
-    keys are fetched; any further key is smaller than one piece of the table, which a task can take whole.
+    A key is hot if it has ``HOT_KEY_SETTING`` rows and is larger than one piece of the table, so there are at most
+    :func:`piece_count` of them. The sizes are estimated from a sample of the key columns.
     """
     spark = rows.sparkSession
-    hot_rows = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_rows, n_pieces = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS))), piece_count(spark)
     fraction = min(1.0, SIGHTINGS / hot_rows)
     key_hash = F.xxhash64(*keys)
-    sizes = rows.sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()
-    largest = sizes.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(piece_count(spark))
-    return key_hash.isin([key.key_hash for key in largest]) if largest else None
+    # The rollup adds the size of the whole sample, under a null hash.
+    sizes = rows.sample(fraction, seed=0).select(key_hash.alias("key_hash")).rollup("key_hash").count()
+    largest = dict(sizes.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(n_pieces + 1))
+    n_sampled = largest.pop(None, 0)
+    hot_hashes = [key for key, size in largest.items() if size * n_pieces >= n_sampled]
+    return key_hash.isin(hot_hashes) if hot_hashes else None

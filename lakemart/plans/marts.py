@@ -28,10 +28,11 @@ def jobseeker_ratio(aggregates: DataFrame) -> DataFrame:
     The ratio is taken from the rounded mean, so that a reader can check it from the published columns.
     """
     countries = aggregates.where(F.col("n_figures") > 0).groupBy(upper_key("country").alias("country"))
-    totals = countries.agg(
-        F.sum("n_figures").alias("nb_offres_total"),
-        F.round(F.sum("sum_figures") / F.sum("n_figures"), 2).alias("avg_demandeurs"),
-    )
+    # Very large sums lose their last digits, which could tip a mean that lies on a half. Where all jobs have the
+    # same mean, as on any one day, that one is taken as it is.
+    lowest, highest = F.min("avg_demandeurs"), F.max("avg_demandeurs")
+    mean = F.when(lowest == highest, lowest).otherwise(F.sum("sum_figures") / F.sum("n_figures"))
+    totals = countries.agg(F.sum("n_figures").alias("nb_offres_total"), F.round(mean, 2).alias("avg_demandeurs"))
     ratio = guarded_ratio(F.col("nb_offres_total"), F.col("avg_demandeurs"))
     return totals.withColumn("ratio_offres_demandeurs", F.round(ratio, 4))
 

@@ -17,7 +17,8 @@ JOBSEEKER_CATEGORY = "A"
 TOTAL = "Total"
 
 QUARANTINE = "quarantine"
-_CHECKED_COLUMNS = ("job_id", "collected_at", "job_posting_date", "job_title", "country", "work_type", "salary_range")
+# A capture's key and the columns that the rules look at.
+CHECKED_COLUMNS = ("job_id", "collected_at", "job_posting_date", "job_title", "country", "work_type", "salary_range")
 
 
 def posting_rules() -> list[Rule]:
@@ -67,7 +68,7 @@ def write_quarantine(postings: DataFrame, store: TableStore) -> int:
 
 def validate_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The postings that pass the five rules, with their posting date parsed."""
-    return valid_postings(load(spark, sf_dir, "job_postings")).select(*_CHECKED_COLUMNS)
+    return valid_postings(load(spark, sf_dir, "job_postings")).select(*CHECKED_COLUMNS)
 
 
 def validation_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def quarantine_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Set the rejected postings aside and read them back, each with the first rule it fails and how many it fails."""
     store = ParquetStore(spark, new_folder(spark, "rejects"))
     write_quarantine(load(spark, sf_dir, "job_postings"), store)
-    return store.read(QUARANTINE).select(*_CHECKED_COLUMNS, "first_rule", "n_failed")
+    return store.read(QUARANTINE).select(*CHECKED_COLUMNS, "first_rule", "n_failed")
 
 
 def validate_series(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from lakemart.sources.tables import load, spread
 def profile_text_columns(rows: DataFrame) -> DataFrame:
     """Nulls, blanks, different values, greatest length and commonest value of every string column, from one scan."""
     names = [name for name, data_type in rows.dtypes if data_type == "string"]
-    values = rows.select(F.posexplode(F.array(*names)).alias("column_no", "value")).groupBy("column_no", "value").count()
+    cells = rows.select(F.posexplode(F.array(*names)).alias("column_no", "value"))
+    values = cells.groupBy("column_no", "value").count()
     # A count of no nulls for each column, so that an empty table is profiled too.
     no_nulls = rows.sparkSession.range(0, len(names), numPartitions=1).select("id", F.lit(None), F.lit(0))
     value, n_rows = F.col("value"), F.col("count")

@@ -1,6 +1,6 @@
 """Typos in job titles, found without comparing titles in pairs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.text import lower_key, not_blank
@@ -8,6 +8,9 @@ from lakemart.operators.joins import attach
 from lakemart.sources.tables import load
 from lakemart.sources.workspace import materialize
 
+# The two halves of a pattern's 128-bit digest.
+_DIGEST = ["high", "low"]
+
 
 def map_spellings(postings: DataFrame) -> DataFrame:
     """Map each title to the commonest of itself and the titles one insertion, deletion or replacement away."""
@@ -15,9 +18,9 @@ def map_spellings(postings: DataFrame) -> DataFrame:
     ordered = titles.agg(F.count("*").alias("n_rows")).orderBy(F.desc("n_rows"), "title")
     # The smallest id among candidates is the one to choose, so the search carries ids and no text.
     spellings = materialize(ordered.withColumn("id", F.monotonically_increasing_id()), "spellings")
-    patterns = _patterns(spellings)
-    shared = patterns.groupBy("pattern").agg(F.min("id").alias("best"), F.count("*").alias("n_titles"))
-    candidates = patterns.join(shared.where(F.col("n_titles") > 1), "pattern")
+    patterns = materialize(_patterns(spellings), "patterns")
+    shared = patterns.groupBy(*_DIGEST).agg(F.min("id").alias("best"), F.count("*").alias("n_titles"))
+    candidates = patterns.join(shared.where(F.col("n_titles") > 1), _DIGEST)
     choices = candidates.groupBy("id").agg(F.min("best").alias("best"))
     chosen = spellings.join(choices, "id", "left").withColumn("best", F.coalesce("best", "id"))
     canonical = spellings.toDF("canonical_title", "canonical_rows", "best")
@@ -28,16 +31,24 @@ def _patterns(spellings: DataFrame) -> DataFrame:
     """Digests of each title with a hole in it, which stands for one character or none.
 
     Two titles share a pattern exactly when they are one edit apart, and a pattern fits at most one title for each
-    character that there is.
+    character that there is. A digest is the XOR of a hash of each character and its place (Zobrist hashing), with
+    places counted from the start before the hole and from the end after it. So a title costs its length, not the
+    square of it.
     """
-    title, before, width = F.col("title"), F.col("before"), F.col("width")
-    holes = (
-        spellings.withColumn("length", F.length(title))
-        .withColumn("width", F.explode(F.lit([0, 1])))
-        .withColumn("before", F.explode(F.sequence(F.lit(0), F.col("length") - width)))
-    )
-    rest = F.concat(before.cast("string"), F.lit(":"), F.left(title, before), F.substr(title, before + width + 1))
-    return holes.select("id", F.unhex(F.md5(rest)).alias("pattern"))
+    # An empty first character gives the hole before the title something to follow.
+    characters = F.posexplode(F.array_prepend(F.split("title", ""), "")).alias("place", "character")
+    spelled = spellings.withColumn("end", F.length("title") + 1).repartition("id").select("id", "end", characters)
+    title = Window.partitionBy("id")
+    so_far = title.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hole_after, hole_instead = [], []
+    for half in _DIGEST:
+        from_start = F.xxhash64(F.lit(half), "place", "character")
+        from_end = F.xxhash64(F.lit(half), F.col("place") - F.col("end"), "character")
+        digest = F.bit_xor(from_end).over(title).bitwiseXOR(F.bit_xor(from_start.bitwiseXOR(from_end)).over(so_far))
+        hole_after.append(digest.alias(half))
+        hole_instead.append(digest.bitwiseXOR(from_start).alias(half))
+    both = spelled.select("id", F.array(F.struct(*hole_after), F.struct(*hole_instead)).alias("patterns"))
+    return both.select("id", F.inline("patterns"))
 
 
 def title_spelling_map(spark: SparkSession, sf_dir: str) -> DataFrame:

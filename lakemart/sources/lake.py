@@ -3,6 +3,7 @@
 The writers differ in what they replace: the whole table, the days that the rows name, or one given day.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,9 +53,15 @@ def replace_days(rows: DataFrame, table: str, day: Column | str) -> int:
     return _write_partitioned(rows, table, day, "dynamic")
 
 
-def replace_day(rows: DataFrame, table: str, day: date) -> int:
-    """Replace one day, also with no rows, and leave the other days' files alone. Returns the number of rows."""
-    return counted_write(rows.drop(*DAY_COLUMNS), lambda writer: writer.parquet(day_folder(table, day), "overwrite"))
+def replace_day(rows: DataFrame, table: str, day: date, options: Mapping[str, str] | None = None) -> int:
+    """Replace one day, also with no rows, and leave the other days' files alone. Returns the number of rows.
+
+    ``options`` go to the Parquet writer.
+    """
+    return counted_write(
+        rows.drop(*DAY_COLUMNS),
+        lambda writer: writer.options(**(options or {})).parquet(day_folder(table, day), "overwrite"),
+    )
 
 
 def read_days(

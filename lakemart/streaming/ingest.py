@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lakemart.history.current import CAPTURE_KEY
+from lakemart.history.current import CAPTURE_KEY, append_new_captures
 from lakemart.operators.validation import rejects
 from lakemart.plans.bronze import FEED_SCHEMA
 from lakemart.plans.rules import QUARANTINE, posting_rules, valid_postings
 from lakemart.sources import lake
 from lakemart.sources.csv_files import parse_deliveries
 from lakemart.sources.tables import SCHEMAS
+from lakemart.sources.versions import VersionedTable
 from lakemart.sources.workspace import new_folder
-from lakemart.streaming.runner import appended, replay
+from lakemart.streaming.runner import appended, checkpointed, replay
 
 BRONZE = "bronze"
 CAPTURES = "captures"
@@ -31,11 +32,23 @@ def ingest_deliveries(deliveries: DataFrame, root: str) -> list[DataStreamWriter
 def remove_copies(postings: DataFrame, root: str) -> list[DataStreamWriter]:
     """Append each capture to ``root/captures`` once, however far apart its copies arrive.
 
-    A stream removes duplicates only after its shuffle. Doing so first within each input split keeps a capture with
-    very many copies from landing on one task.
+    The stored table is the memory of what was seen. A state store would have to keep every key for good, and would
+    send all copies of a capture to one task; here each task drops its own copies before the shuffle.
     """
-    thinned = postings.withColumn("_split", F.spark_partition_id()).dropDuplicates([*CAPTURE_KEY, "_split"])
-    return [appended(thinned.drop("_split").dropDuplicates(list(CAPTURE_KEY)), root, CAPTURES)]
+
+    def append(batch: DataFrame, batch_no: int) -> None:
+        append_new_captures(_captures_table(batch.sparkSession, root), batch, batch_no)
+
+    return [checkpointed(postings, root, CAPTURES).foreachBatch(append)]
+
+
+def read_captures(spark: SparkSession, root: str) -> DataFrame:
+    """The captures that :func:`remove_copies` has passed on. Columns that the stream lacked are null."""
+    return _captures_table(spark, root).all()
+
+
+def _captures_table(spark: SparkSession, root: str) -> VersionedTable:
+    return VersionedTable(spark, f"{root}/{CAPTURES}", SCHEMAS["job_postings"])
 
 
 def route_postings(postings: DataFrame, root: str) -> list[DataStreamWriter]:
@@ -73,7 +86,7 @@ def stream_dedup_captures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove redelivered copies from the stream of postings, across a restart, and read the stored captures."""
     root, columns = new_folder(spark, "stream"), [*CAPTURE_KEY, "ingest_date", "job_title", "country", "work_type"]
     replay(spark, sf_dir, "job_postings", lambda postings: remove_copies(postings.select(columns), root))
-    return spark.read.schema(SCHEMAS["job_postings"]).parquet(f"{root}/{CAPTURES}").select(columns)
+    return read_captures(spark, root).select(columns)
 
 
 def stream_validate_and_route(spark: SparkSession, sf_dir: str) -> DataFrame:

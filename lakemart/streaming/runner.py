@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from functools import reduce
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,10 @@ from lakemart.sources.tables import SCHEMAS, table_path
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# The column, never null, that says when each row of a table arrived.
+ARRIVAL_COLUMNS = {"job_postings": "ingest_date", "posting_files": "delivered_at"}
+DEFAULT_RESTART = date(2024, 1, 1)
 # Spark lists no data file whose name starts with an underscore, so this pattern matches none.
 _NO_FILES = "_"
 
@@ -40,19 +44,16 @@ def run(spark: SparkSession, writers: Sequence[DataStreamWriter]) -> None:
             query.awaitTermination()
 
 
-def replay(spark: SparkSession, folder: str, name: str, job: Job, instalments: int = 2) -> None:
-    """Feed a whole stored table to a job in instalments, stopping it and resuming from its checkpoint in between.
+def replay(spark: SparkSession, folder: str, name: str, job: Job, restart_on: date = DEFAULT_RESTART) -> None:
+    """Feed a whole stored table to a job: what arrived before a day, and the rest after a stop and a restart.
 
-    This is how a new job catches up with history. Nothing is copied: each instalment is a stream over the table
-    itself that sees no files until it is due. Rows are dealt out by their place in the files, in no order of time.
+    Nothing is copied. Both parts are streams over the table itself, and the second sees no files until it is due.
     """
-    instalment = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(instalments))
-    for due in range(instalments):
-        arrivals = (
-            read_stream(spark, folder, name, pathGlobFilter="*" if n <= due else _NO_FILES).where(instalment == n)
-            for n in range(instalments)
-        )
-        run(spark, job(reduce(DataFrame.union, arrivals)))
+    is_later = F.col(ARRIVAL_COLUMNS[name]) >= F.lit(restart_on)
+    earlier = read_stream(spark, folder, name).where(~is_later)
+    for later_files in (_NO_FILES, "*"):
+        later = read_stream(spark, folder, name, pathGlobFilter=later_files).where(is_later)
+        run(spark, job(earlier.union(later)))
 
 
 def checkpointed(rows: DataFrame, root: str, name: str) -> DataStreamWriter:

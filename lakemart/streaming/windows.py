@@ -25,15 +25,16 @@ CAMPAIGN_GAP = timedelta(days=14)
 def count_rolling_demand(postings: DataFrame, root: str) -> list[DataStreamWriter]:
     """Count arriving postings by country in each four-week window."""
     window = F.window("collected_at", **ROLLING_WINDOW)
-    counts = postings.where(not_blank("country")).groupBy(upper_key("country").alias("join_country"), window).count()
-    rows = counts.select("join_country", F.col("window.start").cast("date").alias("window_start"), F.col("count").alias("n_rows"))
+    groups = postings.where(not_blank("country")).groupBy(upper_key("country").alias("join_country"), window)
+    counts = groups.agg(F.count("*").alias("n_rows"))
+    rows = counts.select("join_country", F.col("window.start").cast("date").alias("window_start"), "n_rows")
     return [_store_changes(rows, _rolling_table(postings.sparkSession, root), root, "rolling_demand")]
 
 
 def read_rolling_demand(spark: SparkSession, root: str) -> DataFrame:
     """The count of each country and window so far. Counts only grow, so the greatest stored is the newest."""
-    table = _rolling_table(spark, root)
-    return table.read(table.versions()).groupBy("join_country", "window_start").agg(F.max("n_rows").alias("n_rows"))
+    changes = _rolling_table(spark, root).all()
+    return changes.groupBy("join_country", "window_start").agg(F.max("n_rows").alias("n_rows"))
 
 
 def track_campaigns(postings: DataFrame, root: str) -> list[DataStreamWriter]:
@@ -53,9 +54,9 @@ def track_campaigns(postings: DataFrame, root: str) -> list[DataStreamWriter]:
 
 def read_campaigns(spark: SparkSession, root: str) -> DataFrame:
     """Each employer's campaigns so far, unfinished ones included."""
-    table = _activity_table(spark, root)
+    changes = _activity_table(spark, root).all()
     span = (F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-    stretches = table.read(table.versions()).groupBy("employer", "stretch").agg(*span, F.max("n_rows").alias("n_rows"))
+    stretches = changes.groupBy("employer", "stretch").agg(*span, F.max("n_rows").alias("n_rows"))
     calendar = Window.partitionBy("employer").orderBy("stretch")
     follows_silence = F.col("first_at") > F.lag("last_at").over(calendar) + duration(CAMPAIGN_GAP)
     marked = stretches.withColumn("follows_silence", follows_silence)
