@@ -1,6 +1,8 @@
 """What the exact queries of this package return, stated plainly in DuckDB SQL, for the tests to compare with."""
 
+from lakemart.history.sql import REPOSTS_SQL
 from lakemart.plans.sql import VALID_POSTINGS, VALID_SERIES
+from lakemart.quality.sql import SPELLING_MAP_SQL
 
 
 def _profile_string(key: str) -> str:
@@ -47,6 +49,15 @@ FROM (SELECT job_title, country, work_type, join_country, count(*) AS n_postings
 LEFT JOIN (SELECT join_country, avg(figure) AS avg_demandeurs FROM series GROUP BY ALL) USING (join_country)
 QUALIFY rank_in_country <= 5"""
 
+LEADING_VACANCIES_SQL = f"""WITH {VALID_POSTINGS},
+newest AS (FROM checked QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY collected_at DESC) = 1)
+SELECT upper(trim(country, ' ')) AS join_country, canonical_title AS title, count(*) AS n_postings,
+       count(DISTINCT coalesce(original_id, job_id)) AS n_vacancies,
+       rank() OVER (PARTITION BY join_country ORDER BY n_vacancies DESC)::INT AS rank_in_country
+FROM newest LEFT JOIN ({REPOSTS_SQL}) USING (job_id)
+JOIN ({SPELLING_MAP_SQL}) AS spellings ON spellings.title = lower(trim(job_title, ' '))
+WHERE first_rule IS NULL GROUP BY join_country, canonical_title QUALIFY rank_in_country <= 5"""
+
 _COUNTRY_SHARE = "count(*) AS n_postings, count(*) / sum(count(*)) OVER (PARTITION BY join_country) AS share"
 
 LEADING_SECTORS_SQL = f"""WITH {VALID_POSTINGS}

@@ -16,12 +16,15 @@ from lakemart.plans import serving
 from lakemart.plans.bronze import FEED_SCHEMA, Sources, run_bronze
 from lakemart.plans.gold import run_gold
 from lakemart.plans.medallion import Lakehouse
-from lakemart.plans.silver import preview, read_aggregates, run_silver
+from lakemart.plans.silver import backfill_aggregates, preview, read_aggregates, run_silver
 from lakemart.session import build_session
 from lakemart.sources import catalog
 from lakemart.sources.csv_files import parse_deliveries, read_csv
 from lakemart.sources.jdbc import Database
 from lakemart.sources.large_csv import read_large_csv
+from lakemart.sources.stores import ParquetStore
+from lakemart.sources.tables import load
+from lakemart.streaming import ingest, live_marts, runner, windows
 
 log = logging.getLogger("lakemart")
 
@@ -31,6 +34,15 @@ POSTING_READERS = {
     "deliveries": lambda spark, path: parse_deliveries(spark.read.parquet(path), FEED_SCHEMA),
     "parquet": lambda spark, path: spark.read.parquet(path),
 }
+STREAMS = {
+    "ingest": ingest.ingest_deliveries,
+    "dedup": ingest.remove_copies,
+    "route": ingest.route_postings,
+    "current-counts": live_marts.maintain_current_counts,
+    "rolling-demand": windows.count_rolling_demand,
+    "campaigns": windows.track_campaigns,
+}
+DEFAULT_BATCH_BYTES = 1 << 40
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -87,6 +99,27 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     _lakehouse(spark, args).run(_sources(spark, args), args.run_date, args.resume)
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the silver aggregates of past loads, each from its own postings."""
+    postings = load(spark, args.tables, "job_postings")
+    if args.days:
+        postings = postings.where(postings.ingest_date.isin(args.days))
+    series = load(spark, args.tables, "jobseeker_series")
+    backfill_aggregates(postings, series, Lakehouse.in_folder(spark, args.lake).silver)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Resume a streaming job, let it process the files that have arrived, and stop."""
+    table = "posting_files" if args.job == "ingest" else "job_postings"
+    rows, root = runner.read_stream(spark, args.tables, table, maxBytesPerTrigger=str(args.batch_bytes)), args.root
+
+    def top_jobs():
+        store = _database(spark, args.mart_database) if args.mart_database else ParquetStore(spark, f"{root}/gold")
+        return live_marts.maintain_top_jobs(rows, load(spark, args.tables, "jobseeker_series"), store, root)
+
+    runner.run(spark, top_jobs() if args.job == "top-jobs" else STREAMS[args.job](rows, root))
+
+
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a page of a mart, or the data of a chart, as JSON."""
     store = _lakehouse(spark, args).store
@@ -101,7 +134,7 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
         rows, totals = answer, {}
     else:
         rows = answer.rows
-        totals = {"page": answer.number, "page_size": answer.size, "total": answer.total, "total_pages": answer.total_pages}
+        totals = dict(page=answer.number, page_size=answer.size, total=answer.total, total_pages=answer.total_pages)
     print(json.dumps({**totals, "data": [row.asDict() for row in rows.orderBy("row_no").collect()]}))
 
 
@@ -137,8 +170,9 @@ def _database(spark: SparkSession, settings_file: Path) -> Database:
 
 def _parser() -> argparse.ArgumentParser:
     settings_help = "JSON file with the JDBC url and properties, such as user and password"
-    lake, day, sources, marts = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    lake, tables, day, sources, marts = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--lake", required=True, help="root folder of the bronze, silver and gold tables")
+    tables.add_argument("--tables", required=True, help="folder of the input tables")
     day.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
     sources.add_argument("--postings", required=True, help="path of the postings")
     sources.add_argument("--postings-format", choices=POSTING_READERS, default="csv")
@@ -165,13 +199,18 @@ def _parser() -> argparse.ArgumentParser:
     gold.add_argument("--until", type=date.fromisoformat, help="last silver day to read; default: the newest")
     daily = command("daily", _daily, lake, day, sources, marts)
     daily.add_argument("--resume", action="store_true", help="skip the steps that the last run finished")
+    backfill = command("backfill", _backfill, lake, tables)
+    backfill.add_argument("--days", nargs="+", type=date.fromisoformat, help="load days to rebuild; default: all")
+    stream = command("stream", _stream, tables, marts)
+    stream.add_argument("job", choices=[*STREAMS, "top-jobs"])
+    stream.add_argument("--root", required=True, help="folder of the job's checkpoints and tables")
+    stream.add_argument("--batch-bytes", type=int, default=DEFAULT_BATCH_BYTES, help="most input of one batch")
     serve = command("serve", _serve, lake, marts)
     serve.add_argument("view", choices=["top-jobs", "ratio", "profiles", "top-titles", "top-countries"])
     serve.add_argument("--page", type=int, default=FIRST_PAGE)
     serve.add_argument("--page-size", type=int, default=DEFAULT_PAGE_SIZE)
     serve.add_argument("--country", help="only this country's top jobs")
-    query = command("query", _query)
+    query = command("query", _query, tables)
     query.add_argument("name", help="for example analytics.demand.demand_cube")
-    query.add_argument("--tables", required=True, help="folder of the input tables")
     query.add_argument("--output", help="new Parquet folder for the result; default: print its first rows")
     return parser

@@ -39,6 +39,23 @@ SELECT ingest_date, job_portal, count(*) AS n_rows, count(first_rule) AS n_rejec
        count(first_rule) / count(*) AS reject_rate, 2 * count(first_rule) > count(*) AS failed
 FROM checked GROUP BY ingest_date, job_portal"""
 
+REPAIRED_POSTINGS_SQL = rf"""WITH {VALID_POSTINGS},
+slashed AS (
+    SELECT *, regexp_extract(job_posting_date, '^ *(\d{{1,2}}/\d{{1,2}}/\d{{4}}) *$', 1) AS text,
+           try_strptime(text, '%d/%m/%Y')::DATE AS day_first, try_strptime(text, '%m/%d/%Y')::DATE AS month_first
+    FROM checked WHERE first_rule IS NOT NULL),
+respelled AS (
+    SELECT *, CASE sign(count(day_first) OVER portal - count(month_first) OVER portal)
+                   WHEN 1 THEN day_first WHEN -1 THEN month_first ELSE if(day_first = month_first, day_first, NULL)
+              END AS read_date,
+           [name FOR name IN ['Full-Time', 'Part-Time', 'Contract', 'Temporary', 'Intern']
+            IF lower(name) = lower(trim(work_type, ' '))][1] AS read_type
+    FROM slashed WINDOW portal AS (PARTITION BY job_portal))
+SELECT job_id, collected_at, if(failures[2], read_date, posted) AS job_posting_date, job_title, country,
+       read_type AS work_type, salary_range, failures[2] AS date_repaired, failures[4] AS work_type_repaired
+FROM respelled
+WHERE NOT (failures[1] OR (failures[2] AND read_date IS NULL) OR failures[3] OR read_type IS NULL OR failures[5])"""
+
 JOIN_FANOUT_SQL = f"""WITH {VALID_POSTINGS}, {VALID_SERIES}
 SELECT join_country, count(country) AS n_postings, count(DISTINCT country) AS n_spellings,
        count(*) - count(country) AS n_series, count(figure) AS n_numeric,
