@@ -10,27 +10,40 @@ from tests.support import at, delivery
 BLANKS = [None, "", "  "]
 # The first value of each list is drawn for a third of all rows.
 COUNTRIES = ["Valdoria", " valdoria ", "Élovarre", "élovarre", "Élovarre", "\tValdoria", "Minus", "Nodata", "Alone"]
-TITLES = ["Nurse", "nurse ", "Nurxe", "Nurs", "Nursse", "Cook", "Café Cook", "Cafe Cook", "🙂 Host", "x Host", "\t", "ｚ"]
+NURSES = ["Nurse", "nurse ", "Nurxe", "Nurs", "Nursse"]
+TITLES = [*NURSES, "Cook", "Café Cook", "Cafe Cook", "🙂 Host", "x Host", "\t", "ｚ"]
 WORK_TYPES = ["Full-Time", *["Part-Time", "Contract", "Temporary", "Intern"] * 4, "full-time", "Intern ", None]
-SALARIES = ["$40K-$50K", " $1K-$4K ", "$7K-$7K", "$999999K-$999999K", "$1K-$1000000K", "$9K-$2K", "$4K-$5K\n", "\t", "$5K+"]
+SALARIES = [
+    *["$40K-$50K", " $1K-$4K ", "$7K-$7K", "$999999K-$999999K"],
+    *["$1K-$1000000K", "$9K-$2K", "$4K-$5K\n", "\t", "$5K+"],
+]
 DATES = [
     "2024-01-15",
     *(f"{year}-{month}-9" for year in (2023, 2024) for month in range(1, 13)),
-    *["  2024-02-29T08:00", "1970-01-01", "2099-12-31x", "2023-02-29", "2024-01-011", "09/04/2023", "\t2024-01-01", None],
+    *["  2024-02-29T08:00", "1970-01-01", "2099-12-31x"],
+    *["2023-02-29", "2024-01-011", "09/04/2023", "\t2024-01-01", None],
 ]
 PROFILES = [
     '{"Sector":"Care","Website":"hub.example"}',
     *(f'{{"Website": " Site{n}.example", "Sector": "S\\u0026{n % 7}"}}' for n in range(40)),
-    *['{"Sector":7,"Website":["a.example"]}', '{"Sector":" ","Website":""}', '{"x":{"Sector":"Deep"}}', "{}", "[]", None],
-    *['{"Sector":"Cut","Website":"a', '{"Sector":"Tail"} x', "{'Sector':'Single'}", '[{"Sector":"List"}]', '{"sector":"a"}'],
+    *['{"Sector":7,"Website":["a.example"]}', '{"Sector":" ","Website":""}', '{"x":{"Sector":"Deep"}}'],
+    *["{}", "[]", None, '{"Sector":"Cut","Website":"a', '{"Sector":"Tail"} x'],
+    *["{'Sector':'Single'}", '[{"Sector":"List"}]', '{"sector":"a"}'],
 ]
-SKILLS = ["a, b, c, d", "A ,a,, b", "b,c,é", "d , c,b", "e", " , ", "\ta,b", ",".join(f"rare{n}" for n in range(6)), None]
+RARE_SKILLS = ",".join(f"rare{n}" for n in range(6))
+SKILLS = ["a, b, c, d", "A ,a,, b", "b,c,é", "d , c,b", "e", " , ", "\ta,b", RARE_SKILLS, None]
 COUNTS = ["1200", " 7 ", "12.5", "1.2e+03", "-1", ".5", "+3.", "1 200", "3,5", "12d", "NaN", "n.d.", "5\n", *BLANKS]
 PERIODS = ["2024-T1", *(f"{year}-T{quarter}" for year in (2023, 2024) for quarter in range(1, 5)), "2024", None]
 LOADS = [date(2024, 6, 1), date(2023, 12, 31), date(2024, 1, 15), date(2024, 6, 2), date(2025, 1, 1)]
 TEXTS = ["plain", 'say "hi", twice', "two\nlines", "two\r\nlines", "back\\", " padded ", "#1", "経験 🙂", '"', ""]
 INTEGERS = ["7", "-7", "+7", "007", " 7", "7.0", "2147483648", "9223372036854775808", "1e3", "x", ""]
 HEADER = [" Job Id", "Job Posting\n Date", "Job (Title)", "Country", "{Work Type}", "Salary;", "a=b", "", "A B", "a_b"]
+TOWNS = [
+    ("Port", "Valdoria", "Coast"),
+    ("TWIN ", "valdoria", None),
+    ("Twin", "Valdoria", "Lost"),
+    ("Hill", "Alone", "Up"),
+]
 
 
 def tables(seed: int = 1) -> dict[str, list[dict]]:
@@ -82,7 +95,6 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
 
     keys = sorted({(pick(range(300)), 12 * pick(range(700))) for _ in range(700)})
     captures = [capture(*key) for key in keys]
-    towns = [("Port", "Valdoria", "Coast"), ("TWIN ", "valdoria", None), ("Twin", "Valdoria", "Lost"), ("Hill", "Alone", "Up")]
     return {
         "job_postings": captures + [pick(captures) for _ in range(100)],
         "posting_files": [
@@ -90,8 +102,10 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
             *(delivery(f"{n}.csv", content(n), at(days=n)) for n in (0, 1, 2, 3, 5, 20, 150)),
         ],
         "jobseeker_series": [cell() for _ in range(300)],
-        "series_releases": [{"release_id": n, "published_at": at(days=pick(range(0, 360, 15))), **cell()} for n in range(300)],
-        "towns": [dict(zip(["town_id", "town", "country", "region"], (n, *town))) for n, town in enumerate(towns)],
+        "series_releases": [
+            {"release_id": n, "published_at": at(days=pick(range(0, 360, 15))), **cell()} for n in range(300)
+        ],
+        "towns": [dict(zip(["town_id", "town", "country", "region"], (n, *town))) for n, town in enumerate(TOWNS)],
         "page_requests": [
             {
                 "request_id": n,

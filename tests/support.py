@@ -120,8 +120,11 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert got.num_rows == want.num_rows
     for got_row, want_row in zip(rows_of(got), rows_of(want)):
         if got_row != want_row:
-            close = (pytest.approx(value, rel=1e-9, abs=1e-12) if isinstance(value, float) else value for value in want_row)
-            assert got_row == tuple(close)
+            assert got_row == tuple(map(_close_to, want_row))
+
+
+def _close_to(value):
+    return pytest.approx(value, rel=1e-9, abs=1e-12) if isinstance(value, float) else value
 
 
 def final_plan(result: DataFrame) -> str:

@@ -5,9 +5,14 @@ import json
 import pytest
 
 from lakemart.cli import main
+from lakemart.plans import marts
+from lakemart.plans.medallion import Lakehouse
+from lakemart.plans.silver import read_aggregates
 from lakemart.sources.jdbc import embedded_database
 from lakemart.sources.workspace import unique_name
-from tests.support import figure, frame
+from lakemart.streaming.sql import LIVE_TOP_JOBS_SQL, ROLLING_DEMAND_SQL
+from lakemart.streaming.windows import read_rolling_demand
+from tests.support import assert_same, figure, frame, rows_of, run_sql
 
 FEED = "Job Id,Job Title,Country,Work Type,Salary Range,Job Posting Date,Benefits (all)\n" + (
     '1,Nurse,Valdoria,Intern,$1K-$2K,2024-04-24,"meals,\ntravel"\n' * 15 + "2,Cook,Valdoria,Intern,,2024-04-24,\n"
@@ -52,11 +57,26 @@ def test_stage_by_stage_into_a_database(spark, options, capsys):
 
 def test_a_whole_day_into_parquet(options, capsys):
     assert main(["daily", *options["lake"], *options["sources"], "--postings-format", "large-csv"]) == 0
-    assert served(capsys, "top-titles", *options["lake"]) == {"data": [{"row_no": 1, "job_title": "Nurse", "total_offres": 30}]}
+    top_titles = served(capsys, "top-titles", *options["lake"])
+    assert top_titles == {"data": [{"row_no": 1, "job_title": "Nurse", "total_offres": 30}]}
     assert served(capsys, "profiles", *options["lake"])["data"][0]["share_pct"] == 100.0
     assert served(capsys, "ratio", *options["lake"], "--page", "2")["data"] == []
 
 
+def test_a_backfill_builds_the_asked_days(spark, messy_tables, tmp_path):
+    assert main(["backfill", "--lake", str(tmp_path), "--tables", messy_tables, "--days", "2024-06-01"]) == 0
+    stored = read_aggregates(spark, Lakehouse.in_folder(spark, str(tmp_path)).silver)
+    assert set(rows_of(stored, "year", "month", "day")) == {(2024, 6, 1)}
+
+
+def test_a_stream_that_is_run_twice_counts_its_files_once(spark, messy_tables, tmp_path):
+    for job in ("top-jobs", "top-jobs", "rolling-demand"):
+        assert main(["stream", job, "--tables", messy_tables, "--root", str(tmp_path)]) == 0
+    mart = Lakehouse.in_folder(spark, str(tmp_path)).store.read(marts.TOP_JOBS)
+    assert_same(mart, run_sql(messy_tables, LIVE_TOP_JOBS_SQL))
+    assert_same(read_rolling_demand(spark, str(tmp_path)), run_sql(messy_tables, ROLLING_DEMAND_SQL))
+
+
 def test_a_query_writes_its_result(spark, messy_tables, tmp_path):
     output = str(tmp_path / "funnel")
     assert main(["query", "plans.rules.validation_funnel", "--tables", messy_tables, "--output", output]) == 0

@@ -48,7 +48,8 @@ def test_deliveries_lose_only_their_quoting(spark):
 
 def test_all_fields_of_all_records_are_found(spark):
     texts = [random_file(seed) for seed in range(30)]
-    fields = F.transform(csv_text.records("content"), lambda record: F.transform(csv_text.fields(record), csv_text.unquote))
+    records = csv_text.records("content")
+    fields = F.transform(records, lambda record: F.transform(csv_text.fields(record), csv_text.unquote))
     assert dict(deliveries(spark, texts).select("content", fields).collect()) == {text: parsed(text) for text in texts}
 
 

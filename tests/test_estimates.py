@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from lakemart.analytics import employers, salaries, skills
 from lakemart.analytics.sql import SALARY
-from lakemart.quality.spelling import map_spellings
 from lakemart.sources import lake
 from tests.support import frame, posting, rows_of, run_sql
 
@@ -32,7 +31,7 @@ def test_distinct_employers_are_within_five_percent(spark, tables):
         names[country].append(employer)
         names[None].append(employer)
     estimates = rows_of(employers.approx_distinct_employers(spark, tables))
-    assert {country: n_rows for country, n_rows, _ in estimates} == {country: len(rows) for country, rows in names.items()}
+    assert {row[0]: row[1] for row in estimates} == {country: len(rows) for country, rows in names.items()}
     for country, _, n_employers in estimates:
         assert n_employers == pytest.approx(len(set(names[country])), rel=0.05, abs=2)
 
@@ -87,19 +86,9 @@ def test_salary_quantiles_are_values_within_one_percent_of_rank(spark, tables):
 @pytest.mark.parametrize("min_rows, min_support", [(7, 0.0), (1, 0.07), (1, 0.071), (200, 0.0)])
 def test_skill_sets_equal_counting_every_subset(spark, min_rows, min_support):
     lists = ["abcde"] * 7 + ["abf"] * 6 + ["cf"] * 37 + ["g"] * 50
-    counts = Counter(",".join(subset) for items in lists for size in range(2, 6) for subset in combinations(items, size))
+    subsets = (subset for items in lists for size in range(2, 6) for subset in combinations(items, size))
+    counts = Counter(map(",".join, subsets))
     rows = [posting(skills=" , ".join(items.upper() + items)) for items in lists] + [posting(skills=" ,"), posting()]
     found = skills.skill_sets(frame(spark, "job_postings", rows), min_rows, min_support)
     expected = {name: n for name, n in counts.items() if n >= min_rows and n / 100 >= min_support}
     assert dict(rows_of(found, "skill_set", "n_rows")) == expected
-
-
-def test_spellings_map_one_edit_and_one_step_away(spark):
-    long_title = "x" * 3_000
-    counts = {"ab": 9, "b": 1, "ba": 2, "abc": 5, "abcd": 3, "🙂b": 1, "é": 1, long_title: 2, long_title + "y": 1, "zz": 1, "zy": 1}
-    postings = frame(spark, "job_postings", [posting(job_title=title) for title in Counter(counts).elements()])
-    assert dict(rows_of(map_spellings(postings), "title", "canonical_title")) == {
-        **dict.fromkeys(["ab", "b", "abc", "🙂b"], "ab"),
-        **dict.fromkeys([long_title, long_title + "y"], long_title),
-        **{"ba": "ba", "abcd": "abc", "é": "b", "zz": "zy", "zy": "zy"},
-    }

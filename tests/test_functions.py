@@ -39,8 +39,15 @@ def test_words_are_found_in_any_script(check):
 def test_leading_date(check):
     day = date(2022, 4, 4)
     accepted = ["2022-04-04", "2022-4-4", "  2022-04-04", "2022-04-04 10:00:00", "2022-04-04xyz", "2022-4-4\n"]
-    refused = ["2022-02-30", "2022-13-01", "2022-04-041", "04/04/2022", "\t2022-04-04", "22-4-4", "0000-01-01", "", None]
-    check(parsing.leading_date, dict.fromkeys(accepted, day) | dict.fromkeys(refused) | {"2024-2-29": date(2024, 2, 29)})
+    refused = ["2022-02-30", "2022-13-01", "2022-04-041", "04/04/2022", "\t2022-04-04", "22-4-4", "0000-01-01"]
+    others = {"2024-2-29": date(2024, 2, 29), "": None, None: None}
+    check(parsing.leading_date, dict.fromkeys(accepted, day) | dict.fromkeys(refused) | others)
+
+
+def test_slashed_date_in_either_order(check):
+    refused = dict.fromkeys(["31/02/2023", "4/5/23", "2023-04-05", "04/05/2023 x", None])
+    check(lambda text: parsing.slashed_date(text, True), {" 4/05/2023": date(2023, 5, 4), "1/13/2023": None} | refused)
+    check(lambda text: parsing.slashed_date(text, False), {"4/05/2023": date(2023, 4, 5), "13/1/2023": None} | refused)
 
 
 @pytest.mark.parametrize("policy", ["LEGACY", "CORRECTED", "EXCEPTION"])
@@ -68,8 +75,9 @@ def test_salary_midpoint(check):
 def test_json_string_needs_a_well_formed_object_and_a_string(check):
     accepted = {'{"k":"a\\u0026b"}': "a&b", ' {"x":1,"x":2,"k":""}\n': "", '{"k":"7"}': "7"}
     not_strings = ['{"k":7}', '{"k":null}', '{"k":["a"]}', '{"K":"a"}', '{"x":{"k":"a"}}']
-    not_objects = ['{"k":"a"', '{"k":"a"} x', '{"k":"a"},{}', '{"k":"a"}]', "{'k':'a'}", '[{"k":"a"}]', '"a"', "null", "", None]
-    check(lambda value: parsing.json_string(value, "k"), accepted | dict.fromkeys(not_strings + not_objects))
+    not_objects = ['{"k":"a"', '{"k":"a"} x', '{"k":"a"},{}', '{"k":"a"}]', "{'k':'a'}", '[{"k":"a"}]', '"a"', "null"]
+    refused = dict.fromkeys([*not_strings, *not_objects, "", None])
+    check(lambda value: parsing.json_string(value, "k"), accepted | refused)
 
 
 def test_headers_are_cleaned_alike_as_names_and_as_values(check):

@@ -45,16 +45,17 @@ def test_a_load_moves_jobs_into_and_out_of_the_mart(spark):
     ]
 
 
-def test_upserts_do_not_depend_on_the_cut_order_or_repetition_of_batches(spark, messy_tables, tmp_path):
+@pytest.mark.parametrize("rewrite_every", [1, 2, 10])
+def test_upserts_do_not_depend_on_the_cut_order_or_repetition_of_batches(spark, messy_tables, tmp_path, rewrite_every):
     rows = messy.tables()["job_postings"]
     random.Random(4).shuffle(rows)
-    current = CurrentPostings(spark, str(tmp_path))
+    current = CurrentPostings(spark, str(tmp_path), rewrite_every)
     new = [current.upsert(frame(spark, "job_postings", batch)) for batch in (rows[300:], rows[300:], rows[:400])]
     assert new[0] > 0 and new[1] == 0 and new[2] > 0
     assert_same(current.read(), run_sql(messy_tables, CURRENT_POSTINGS_SQL))
 
 
-def test_an_upsert_that_stopped_between_its_writes_can_be_repeated(spark, tmp_path, monkeypatch):
+def test_an_upsert_that_stopped_between_its_writes_is_neither_lost_nor_doubled(spark, tmp_path, monkeypatch):
     write = VersionedTable.write
 
     def write_ledger_only(table, rows, version):
@@ -66,8 +67,10 @@ def test_an_upsert_that_stopped_between_its_writes_can_be_repeated(spark, tmp_pa
     with monkeypatch.context() as broken, pytest.raises(OSError):
         broken.setattr(VersionedTable, "write", write_ledger_only)
         current.upsert(batch)
-    assert current.upsert(batch) == 1
     assert rows_of(current.read(), "job_id", "n_captures") == [(1, 1)]
+    assert current.upsert(batch) == 0
+    assert current.upsert(frame(spark, "job_postings", [posting(2)])) == 1
+    assert rows_of(current.read(), "job_id", "n_captures") == [(1, 1), (2, 1)]
 
 
 def test_returning_to_earlier_values_starts_a_new_version(spark):
@@ -86,12 +89,20 @@ def test_reposts_chain_for_exactly_thirty_days(spark):
     times = {2: at(0), 1: at(0), 3: at(30), 4: at(60, microseconds=1), 5: at(61)}
     rows = [posting(job_id, collected_at=time) for job_id, time in times.items()]
     first_seen_blank = [posting(6, collected_at=at(62), location=" "), posting(6, collected_at=at(63))]
-    assert rows_of(find_reposts(frame(spark, "job_postings", rows + first_seen_blank))) == [(2, 1, 1), (3, 2, 1), (5, 4, 4)]
+    reposts = find_reposts(frame(spark, "job_postings", rows + first_seen_blank))
+    assert rows_of(reposts) == [(2, 1, 1), (3, 2, 1), (5, 4, 4)]
+
+
+def test_vacancies_that_only_spell_the_same_when_run_together_stay_apart(spark):
+    parts = [("ax", "b"), ("a", "xb"), ("axb", "x"), ("a", "bxx")]
+    rows = [posting(n, company=company, job_title=title) for n, (company, title) in enumerate(parts)]
+    assert rows_of(find_reposts(frame(spark, "job_postings", rows))) == []
 
 
 def test_repeated_and_older_releases_change_nothing(spark, tmp_path):
     series = RevisedSeries(spark, str(tmp_path))
-    series.store(frame(spark, "jobseeker_series", [figure("1"), figure("2", champ=" valdoria"), figure("3", sexe=None)]))
+    stored = [figure("1"), figure("2", champ=" valdoria"), figure("3", sexe=None)]
+    series.store(frame(spark, "jobseeker_series", stored))
     first = [release(2, at(5), None), release(1, at(5), "8"), release(3, at(1), "9", date_periode="2024-T2")]
     for releases in (first, first, [release(9, at(4), "stale"), release(10, at(9), "ignored", sexe=None)]):
         series.merge(frame(spark, "series_releases", releases))

@@ -59,7 +59,9 @@ def test_held_out_titles_do_not_change_the_predictions(spark, messy_tables):
     assert_same(*(titles.recover_titles(rows).drop("actual_title") for rows in (postings, altered)))
 
 
-@pytest.mark.parametrize("training, expected", [([], (None, None)), ([posting()], (45.0, "nurse"))], ids=["none", "one"])
+@pytest.mark.parametrize(
+    "training, expected", [([], (None, None)), ([posting()], (45.0, "nurse"))], ids=["none", "one"]
+)
 def test_models_cope_with_hardly_any_training(spark, training, expected):
     unknown = {"job_id": 2, "collected_at": CUTOFF, "ingest_date": date(2024, 8, 1)}
     postings = frame(spark, "job_postings", [*training, unknown])
@@ -74,7 +76,8 @@ def forecast_error_ratio(postings) -> float:
     countries = {country for country, month in counts if month < CUTOFF.date()}
     result = rows_of(forecast.forecast_demand(postings))
     months = [date(2024, month, 1) for month in range(7, 13)]
-    assert [row[:3] for row in result] == [(name, month, counts[name, month]) for name in sorted(countries) for month in months]
+    actuals = [(name, month, counts[name, month]) for name in sorted(countries) for month in months]
+    assert [row[:3] for row in result] == actuals
     assert all(0 <= row[3] < math.inf for row in result)
     naive = sum(abs(actual - counts[name, month.replace(year=2023)]) for name, month, actual, _ in result)
     return sum(abs(actual - expected) for _, _, actual, expected in result) / naive
@@ -93,7 +96,9 @@ def test_the_future_does_not_change_the_forecast(spark, messy_tables):
     assert_same(*(forecast.forecast_demand(rows).drop("n_actual") for rows in (postings, altered)))
 
 
-@pytest.mark.parametrize("times, expected", [([], []), ([datetime(1990, 1, 1)], [0.0] * 6), ([datetime(2024, 6, 1)] * 4, [4.0] * 6)])
+@pytest.mark.parametrize(
+    "times, expected", [([], []), ([datetime(1990, 1, 1)], [0.0] * 6), ([datetime(2024, 6, 1)] * 4, [4.0] * 6)]
+)
 def test_the_forecast_copes_with_hardly_any_history(spark, times, expected):
     postings = frame(spark, "job_postings", [posting(collected_at=time) for time in [*times, CUTOFF]])
     assert [value for (value,) in rows_of(forecast.forecast_demand(postings), "n_forecast")] == expected
@@ -125,10 +130,16 @@ def test_market_clusters_are_settled(spark, request, tables):
 
 
 @pytest.mark.parametrize(
-    "n_cooks, hashed_length", [([5, 5], 64), ([0, 0, 9, 9, 30], 64), ([0, 1, 1, 5, 12, 13, 20, 30], 1)], ids=["one", "three", "blind"]
+    "n_cooks, hashed_length",
+    [([5, 5], 64), ([0, 0, 9, 9, 30], 64), ([0, 1, 1, 5, 12, 13, 20, 30], 1)],
+    ids=["one", "three", "blind"],
 )
 def test_market_clusters_with_equal_mixes_or_a_useless_start(spark, n_cooks, hashed_length):
-    rows = [posting(country=f"c{n}", job_title="Cook" if row < cooks else "Nurse") for n, cooks in enumerate(n_cooks) for row in range(30)]
+    rows = [
+        posting(country=f"c{n}", job_title="Cook" if row < cooks else "Nurse")
+        for n, cooks in enumerate(n_cooks)
+        for row in range(30)
+    ]
     postings = frame(spark, "job_postings", rows)
     assert_settled(postings, markets.cluster_markets(postings, hashed_length=hashed_length))
 
@@ -141,7 +152,8 @@ def test_planted_families_are_found_and_described(spark):
         for n in range(4)
         for _ in range(n_postings)
     ]
-    found = families.discover_families(frame(spark, "title string, skills string, job_description string", [*rows, ("mute", None, None)]))
+    postings = frame(spark, "title string, skills string, job_description string", [*rows, ("mute", None, None)])
+    found = families.discover_families(postings)
     expected = {f"{trade} {n}": number for number, trade in enumerate(trades, 1) for n in range(4)} | {"mute": 4}
     assert dict(rows_of(found.titles, "title", "family_id")) == expected
     largest = found.describe(n_examples=1).where("family_id = 1").first()
@@ -163,10 +175,11 @@ def test_family_demand_counts_each_located_posting_once(spark, messy_tables):
     label = f"CASE WHEN {TITLE} IS NOT NULL THEN nullif(upper(trim(country, ' ')), '') END"
     training, others = split_by_time(messy_tables, label)
     demand = families.job_family_demand(spark, messy_tables).collect()
-    assert Counter(row.join_country for row in demand for _ in range(row.n_postings)) == Counter(filter(None, [*training, *others.values()]))
+    counted = Counter(row.join_country for row in demand for _ in range(row.n_postings))
+    assert counted == Counter(filter(None, [*training, *others.values()]))
     for row in demand:
-        larger = [other for other in demand if other.join_country == row.join_country and other.n_postings > row.n_postings]
-        assert row.rank_in_country == 1 + len(larger)
+        rivals = [other.n_postings for other in demand if other.join_country == row.join_country]
+        assert row.rank_in_country == 1 + sum(n_postings > row.n_postings for n_postings in rivals)
 
 
 def test_no_postings_give_no_families(spark, empty_tables):

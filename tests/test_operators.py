@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from lakemart.operators import ordered as scans
 from lakemart.operators import paging, ranking, validation
 from lakemart.operators.asof import join_as_of
 from lakemart.operators.components import component_roots, link_by_shared_value
+from lakemart.operators.itemsets import frequent_sets
 from lakemart.operators.joins import attach, join_lookup
 from lakemart.operators.skew import hot_key_condition
 from tests.support import AS_IF_LARGE, assert_same, final_plan, frame, ordered, rows_of, settings
@@ -38,7 +40,8 @@ def test_every_row_is_either_valid_or_rejected(spark):
 
 def test_the_funnel_is_the_same_when_scanned_and_when_watched(spark):
     rows = frame(spark, "n int", [(1,), (None,), (-20,), (20,)])
-    assert rows_of(validation.funnel(rows, number_rules())) == [(0, "input", 4, 0), (1, "positive", 2, 2), (2, "small", 1, 1)]
+    funnel = validation.funnel(rows, number_rules())
+    assert rows_of(funnel) == [(0, "input", 4, 0), (1, "positive", 2, 2), (2, "small", 1, 1)]
     watched, left = validation.watch_funnel(rows, number_rules())
     assert_same(watched, rows)
     assert left() == {"input": 4, "positive": 2, "small": 1}
@@ -50,6 +53,11 @@ def test_only_large_keys_are_hot(spark):
     assert hot_key_condition(rows.dropna(), ["key"]) is None
 
 
+def test_a_key_is_not_hot_if_it_is_a_small_part_of_the_table(spark):
+    with settings(spark, AS_IF_LARGE):
+        assert hot_key_condition(spark.range(5_000).select(F.floor(F.col("id") / 50).alias("key")), ["key"]) is None
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_join_lookup_equals_a_plain_join(spark, any_size, how):
     facts = frame(spark, "key string, n int", [("hot", 1)] * 40 + [("cold", 2), ("alone", 3)] + [(None, 4)] * 15)
@@ -117,11 +125,18 @@ def test_scans_equal_a_walk_along_each_key(spark, any_size):
         assert row.peak == max((value for value in walk[: time + 1] if value is not None), default=None)
 
 
+def test_copies_can_count_once_in_a_scan(spark, any_size):
+    rows = [("hot", 1)] * 90 + [("hot", 2), ("hot", 3), ("hot", 3), ("cold", 5), ("cold", 5)]
+    distinct = scans.in_order(frame(spark, "key string, time int", rows), ["key"], ["time"], distinct=True)
+    numbered = distinct.scan(place=scans.position()).rows()
+    assert rows_of(numbered) == [("cold", 5, 1), ("hot", 1, 1), ("hot", 2, 2), ("hot", 3, 3)]
+
+
 def test_a_hot_key_is_cut_into_even_slices_even_at_one_instant(spark):
     rows = spark.range(90_000).select("id", F.greatest("id", F.lit(45_000)).alias("key"), F.lit(0).alias("time"))
-    sliced = scans.in_order(rows, ["key"], ["time", "id"]).frame
-    assert sliced.count() == 90_000
-    assert sliced.groupBy("key", scans.SLICE).count().agg(F.max("count")).first()[0] < 5_000
+    cut = scans.in_order(rows, ["key"], ["time", "id"])
+    assert (cut.whole.count(), cut.sliced.count()) == (44_999, 45_001)
+    assert cut.sliced.groupBy("key", scans.SLICE).count().agg(F.max("count")).first()[0] < 5_000
 
 
 def test_as_of_join_equals_a_search(spark, any_size):
@@ -145,7 +160,8 @@ def test_components_of_long_chains_cycles_and_stars(spark):
         *((399, n) for n in range(300, 399)),
         *[(500, 500), (0, 1), (1, 0), (None, 7)],
     ]
-    expected = [(node, first) for first, last in [(0, 60), (100, 199), (300, 399)] for node in range(first + 1, last + 1)]
+    components = [(0, 60), (100, 199), (300, 399)]
+    expected = [(node, first) for first, last in components for node in range(first + 1, last + 1)]
     assert rows_of(component_roots(frame(spark, "node int, other int", edges))) == expected
 
 
@@ -154,6 +170,16 @@ def test_a_shared_value_gives_one_edge_for_each_node(spark):
     assert rows_of(link_by_shared_value(pairs, "name", "site")) == [(n, 0) for n in range(50)]
 
 
+def test_frequent_sets_equal_counting_every_subset(spark, any_size):
+    chance = random.Random(11)
+    baskets = [chance.sample(range(8), chance.randint(0, 6)) for _ in range(100)] + [[9, 1, 5, 3]] * 50
+    counts = Counter(subset for items in baskets for n in range(1, 7) for subset in combinations(sorted(items), n))
+    rows = spark.createDataFrame([(items,) for items in [*baskets, list(range(100, 5_000)), None]], "items array<int>")
+    found = {tuple(items): (n_rows, support) for items, n_rows, support in rows_of(frequent_sets(rows, 8, 0.0))}
+    n_baskets = sum(map(bool, baskets)) + 1
+    assert found == {subset: (n, n / n_baskets) for subset, n in counts.items() if n >= 8}
+
+
 @pytest.mark.parametrize("shallow_rows", [paging.SHALLOW_ROWS, 0], ids=["shallow", "deep"])
 def test_pages_add_up_to_the_sorted_table(spark, any_size, monkeypatch, shallow_rows):
     monkeypatch.setattr(paging, "SHALLOW_ROWS", shallow_rows)

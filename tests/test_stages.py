@@ -7,8 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakemart.plans import marts, medallion, serving
-from lakemart.plans.aggregates import JOB, job_aggregates, joined_postings
-from lakemart.plans.bronze import Sources, count_days, count_postings_by_day, ingest, ingest_loads, ingest_relational, run_bronze
+from lakemart.plans.aggregates import JOB, JOB_SCHEMA, job_aggregates, joined_postings, with_series_measures
+from lakemart.plans.bronze import (
+    Sources,
+    count_days,
+    count_postings_by_day,
+    ingest,
+    ingest_loads,
+    ingest_relational,
+    run_bronze,
+)
 from lakemart.plans.gold import run_gold
 from lakemart.plans.medallion import STEPS, Lakehouse
 from lakemart.plans.rules import QUARANTINE, write_quarantine
@@ -24,7 +32,8 @@ MONDAY, TUESDAY = date(2025, 1, 13), date(2025, 1, 14)
 def postings(spark):
     valid = [posting(1)] * 10 + [posting(2, job_title="Cook"), posting(3, country=" valdoria ")]
     unmatched = [posting(4, country="Alone", work_type="Intern")] * 30
-    return frame(spark, "job_postings", [*valid, *unmatched, posting(5, salary_range=" "), posting(6, work_type="intern")])
+    invalid = [posting(5, salary_range=" "), posting(6, work_type="intern")]
+    return frame(spark, "job_postings", valid + unmatched + invalid)
 
 
 @pytest.fixture
@@ -49,7 +58,8 @@ def fail(*_):
 
 def test_offers_count_joined_rows_and_postings_count_once(postings, series):
     aggregates = job_aggregates(postings, series)
-    assert rows_of(aggregates, "country", "job_title", "n_postings", "nb_offres", "avg_demandeurs", "rank_in_country") == [
+    columns = ("country", "job_title", "n_postings", "nb_offres", "avg_demandeurs", "rank_in_country")
+    assert rows_of(aggregates, *columns) == [
         (" valdoria ", "Nurse", 1, 3, 150.5, 1),
         ("Alone", "Nurse", 30, 30, None, 1),
         ("Valdoria", "Cook", 1, 3, 150.5, 2),
@@ -67,9 +77,17 @@ def test_the_ratio_is_taken_from_the_rounded_mean(spark):
     assert rows_of(ratio) == [("MINUS", 1, -1.0, None), ("VALDORIA", 1, 0.01, 0.9901)]
 
 
+def test_a_mean_on_a_half_is_rounded_up_however_many_postings_there_are(spark):
+    counts = [(f"t{n}", "Valdoria", "Intern", 10**12 + 7**n) for n in range(14)]
+    series = frame(spark, "jobseeker_series", [figure("3000001")] + [figure("3000000")] * 7)
+    aggregates = with_series_measures(frame(spark, f"{JOB_SCHEMA}, n_postings bigint", counts), series)
+    assert rows_of(marts.jobseeker_ratio(aggregates), "avg_demandeurs") == [(3000000.13,)]
+
+
 def test_all_jobs_tied_at_the_cut_stay_in_the_mart(spark):
     counts = [3] * 19 + [2] * 4 + [1]
-    postings = frame(spark, "job_postings", [posting(job_title=f"t{n}") for n, count in enumerate(counts) for _ in range(count)])
+    rows = [posting(job_title=f"t{n}") for n, count in enumerate(counts) for _ in range(count)]
+    postings = frame(spark, "job_postings", rows)
     mart = marts.top_jobs(job_aggregates(postings, frame(spark, "jobseeker_series", [figure()] * 30)))
     assert rows_of(mart, "rank_in_country") == [(1,)] * 19 + [(20,)] * 4
 
@@ -122,7 +140,8 @@ def test_silver_replaces_its_own_day_and_logs_the_funnel(spark, house, sources,
 
 
 def test_the_funnel_is_logged_when_no_row_is_valid(spark, house, caplog):
-    postings, series = frame(spark, "job_postings", [posting(country="")]), frame(spark, "jobseeker_series", [figure(" ")])
+    postings = frame(spark, "job_postings", [posting(country="")])
+    series = frame(spark, "jobseeker_series", [figure(" ")])
     assert write_joined(postings, series, house.silver, MONDAY) == 0
     assert "{'input': 1, 'salary': 1, 'date': 1, 'country': 0," in caplog.text
     assert "{'input': 1, 'count': 0," in caplog.text
@@ -144,7 +163,7 @@ def test_gold_reads_all_days_unless_told_and_leaves_no_earlier_row(spark, house,
     run_gold(spark, house.silver, database, since=TUESDAY, until=TUESDAY)
     assert rows_of(database.read(marts.RATIO)) == [("VALDORIA", 24, 150.5, 0.1584)]
     assert "gold_top_jobs: 2 rows published" in caplog.text
-    totals = {country: serving.top_jobs_page(database, country=country).total for country in (None, "", "Alone", "alone")}
+    totals = {name: serving.top_jobs_page(database, country=name).total for name in (None, "", "Alone", "alone")}
     assert totals == {None: 2, "": 2, "Alone": 1, "alone": 0}
     assert rows_of(serving.top_jobs_page(database, 2, 1).rows, "row_no", "country") == [(2, "Valdoria")]
 

@@ -1,6 +1,7 @@
 """Streams fed file by file, out of order, with stops and with a batch that has to be run again."""
 
 import random
+from collections import Counter
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -57,14 +58,14 @@ def test_files_are_ingested_once(spark, messy_tables, root, deliver_with_a_crash
 
 def test_copies_are_recognised_across_restarts(spark, messy_tables, root, deliver_with_a_crash):
     deliver_with_a_crash(partial(ingest.remove_copies, root=root))
-    assert_same(spark.read.parquet(f"{root}/captures"), run_sql(messy_tables, "SELECT DISTINCT * FROM job_postings"))
+    assert_same(ingest.read_captures(spark, root), run_sql(messy_tables, "SELECT DISTINCT * FROM job_postings"))
 
 
 def test_rows_are_routed_once(spark, messy_tables, root, deliver_with_a_crash):
     deliver_with_a_crash(partial(ingest.route_postings, root=root))
     assert_same(ingest.count_outcomes(spark, root), run_sql(messy_tables, sql.ROUTED_COUNTS_SQL))
-    date_types = [dict(spark.read.parquet(f"{root}/{name}").dtypes)["job_posting_date"] for name in ("silver", "quarantine")]
-    assert date_types == ["date", "string"]
+    tables = [spark.read.parquet(f"{root}/{name}") for name in ("silver", "quarantine")]
+    assert [dict(table.dtypes)["job_posting_date"] for table in tables] == ["date", "string"]
 
 
 def test_the_live_mart_equals_the_batch_mart(spark, messy_tables, root, deliver_with_a_crash):
@@ -125,14 +126,18 @@ def test_a_late_row_joins_two_campaigns(spark, root, deliver):
     assert rows_of(windows.read_campaigns(spark, root)) == [("ACME", at(0), last, 4)]
 
 
-def test_a_replay_gives_each_instalment_its_own_batch(spark, messy_tables, root):
+def test_a_replay_gives_the_rows_before_and_after_its_restart_once_each(spark, messy_tables, root):
     sizes, stores = {}, set()
 
     def note(batch, batch_no):
         sizes[batch_no] = batch.count()
         stores.add(batch.sparkSession.conf.get(runner.STATE_STORE_SETTING))
 
-    runner.replay(spark, messy_tables, "job_postings", lambda rows: [runner.checkpointed(rows, root, "sizes").foreachBatch(note)], 3)
-    assert len(sizes) == 3 and min(sizes.values()) > 0
-    assert sum(sizes.values()) == len(messy.tables()["job_postings"])
+    def job(rows):
+        return [runner.checkpointed(rows, root, "sizes").foreachBatch(note)]
+
+    restart_on = date(2024, 6, 1)
+    runner.replay(spark, messy_tables, "job_postings", job, restart_on)
+    assert len(sizes) == 2
+    assert sizes == Counter(int(row["ingest_date"] >= restart_on) for row in messy.tables()["job_postings"])
     assert stores == {runner.ROCKSDB} and spark.conf.get(runner.STATE_STORE_SETTING, None) is None
