@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.ratios import guarded_ratio
 from lakemart.functions.text import upper_key
-from lakemart.plans.aggregates import RANK, RANKED_COLUMNS
+from lakemart.plans.aggregates import JOB_SCHEMA, RANK, RANKED_COLUMNS
 
 TOP_JOBS = "gold_top_jobs"
 RATIO = "gold_ratio"
 PROFILES = "gold_profiles"
+TOP_JOBS_SCHEMA = f"{JOB_SCHEMA}, nb_offres bigint, avg_demandeurs double, {RANK} int"
 
 # A job enters the top-jobs mart with at least this many joined rows and at most this rank.
 MIN_OFFERS = 30

@@ -5,6 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakemart.sources import files
 from lakemart.sources.counting import counted_write
 
 
@@ -32,3 +33,7 @@ class ParquetStore:
     def read(self, name: str) -> DataFrame:
         """The rows of the table."""
         return self.spark.read.parquet(f"{self.root}/{name}")
+
+    def holds(self, name: str) -> bool:
+        """Whether the table was ever written."""
+        return files.exists(self.spark, f"{self.root}/{name}")

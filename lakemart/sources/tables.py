@@ -31,6 +31,11 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. The limit tells the planner so, and joins and unions with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def spread(scan: DataFrame, *by: str) -> DataFrame:
     """Share a small scan among all cores, evenly or by some columns, ahead of work that is heavy for each row.
 

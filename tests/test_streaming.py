@@ -11,7 +11,7 @@ import pytest
 
 from lakemart.plans import marts
 from lakemart.sources.stores import ParquetStore
-from lakemart.sources.tables import load, table_path
+from lakemart.sources.tables import SCHEMAS, load, table_path
 from lakemart.streaming import ingest, live_marts, runner, sql, windows
 from tests import messy
 from tests.support import arrow_table, assert_same, at, figure, frame, posting, rows_of, run_sql
@@ -126,6 +126,25 @@ def test_a_late_row_joins_two_campaigns(spark, root, deliver):
     assert rows_of(windows.read_campaigns(spark, root)) == [("ACME", at(0), last, 4)]
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingest.stream_csv_to_bronze,
+        ingest.stream_dedup_captures,
+        ingest.stream_validate_and_route,
+        live_marts.stream_top_jobs_mart,
+        live_marts.stream_current_counts,
+        windows.stream_rolling_demand,
+        windows.stream_hiring_campaigns,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_a_stream_to_which_no_file_has_come_gives_no_rows(spark, tmp_path, query):
+    for name in SCHEMAS:
+        Path(table_path(str(tmp_path), name)).mkdir()
+    assert query(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_replay_gives_the_rows_before_and_after_its_restart_once_each(spark, messy_tables, root):
     sizes, stores = {}, set()
 
