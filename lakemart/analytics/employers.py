@@ -31,14 +31,17 @@ def store_employer_sketches(postings: DataFrame, table: str) -> int:
     sketches = named.groupBy("ingest_date", upper_key("country").alias("join_country")).agg(
         F.count("*").alias("n_rows"), F.hll_sketch_agg(upper_key("company"), SKETCH_PRECISION).alias("employers")
     )
-    return lake.replace_days(sketches.repartition("ingest_date"), table, "ingest_date")
+    return lake.replace_days(sketches.hint("rebalance", "ingest_date"), table, "ingest_date")
 
 
 def count_employers(sketches: DataFrame) -> DataFrame:
     """Estimated different employers in each country and, under a null country, overall, from any stored summaries."""
-    return sketches.rollup("join_country").agg(
-        F.sum("n_rows").alias("n_rows"), F.hll_sketch_estimate(F.hll_union_agg("employers")).alias("n_employers")
+    measures = (
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("employers")).alias("n_employers"),
     )
+    overall = sketches.agg(*measures)
+    return sketches.groupBy("join_country").agg(*measures).unionByName(overall, allowMissingColumns=True)
 
 
 def flooding_employers(postings: DataFrame, share: float = FLOOD_SHARE, error: float = FLOOD_ERROR) -> DataFrame:

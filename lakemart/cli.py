@@ -164,8 +164,9 @@ def _lakehouse(spark: SparkSession, args: argparse.Namespace) -> Lakehouse:
 
 def _database(spark: SparkSession, settings_file: Path) -> Database:
     """Connection settings come from a file, so that no password shows in a process list."""
-    properties = {name: str(value) for name, value in json.loads(settings_file.read_text(encoding="utf-8")).items()}
-    return Database(spark, properties.pop("url"), properties)
+    settings = json.loads(settings_file.read_text(encoding="utf-8"))
+    url, table_names = settings.pop("url"), settings.pop("table_names", {})
+    return Database(spark, url, {name: str(value) for name, value in settings.items()}, table_names=table_names)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,10 +1,11 @@
 """Recovering the title of a posting from its skills and its description, with naive Bayes."""
 
+import math
 from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import ElementwiseProduct, IndexToString
+from pyspark.ml.feature import ElementwiseProduct, IndexToString, StringIndexerModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from lakemart.functions.text import lower_key
 from lakemart.models.features import DEFAULT_CUTOFF, collected_before, latest_captures, sparse_vector, term_vectorizer
 from lakemart.models.terms import SKILL, count_terms, with_terms
-from lakemart.operators.ranking import first_rows
+from lakemart.operators.ranking import with_total
 from lakemart.sources.tables import load
 
-# The model has a weight for each title and term, so these fix its size, at 64 MB, whatever the size of the data.
-TITLES = 2_000
+# A title is learned if it has this share of the postings. Rarer ones are mostly typos, which would lose to their
+# proper spelling anyway. The model has a weight for each title and term, so these two keep it within 128 MB.
+MIN_TITLE_SHARE = 1 / 4_000
 VOCABULARY_SIZE = 4_000
 # The words of a sentence come together, so at full weight they would outvote the skills, which say more.
 WORD_WEIGHT = 0.15
@@ -24,28 +26,36 @@ SMOOTHING = 0.1
 
 
 def fit_title_model(
-    training: DataFrame, n_titles: int = TITLES, vocabulary_size: int = VOCABULARY_SIZE
+    training: DataFrame, min_share: float = MIN_TITLE_SHARE, vocabulary_size: int = VOCABULARY_SIZE
 ) -> PipelineModel | None:
-    """Learn to choose among the commonest values of ``title``. Returns None if there are no rows.
+    """Learn to choose among the established values of ``title``. Returns None if there are no rows.
 
-    Naive Bayes needs only counts, so the postings are read once and MLlib gets one weighted row for each title.
+    Naive Bayes needs only counts, so the texts are read once and MLlib gets one weighted row for each title.
     """
-    counts = count_terms(training, vocabulary_size)
-    classes = first_rows(counts.titles, [F.desc("n_postings"), "title"], n_titles)
-    titles = [row.title for row in classes.orderBy("row_no").take(n_titles)]
+    titles = _established_titles(training, min_share)
     if not titles:
         return None
+    labeller = StringIndexerModel.from_labels(titles, "title", "label", handleInvalid="skip")
+    counts = count_terms(labeller.transform(training), vocabulary_size)
     terms = [row.term for row in counts.vocabulary.orderBy("index").take(vocabulary_size)]
     vectorizer = term_vectorizer(terms, "terms", "term_vector")
     weights = Vectors.dense([1.0 if term.startswith(SKILL) else WORD_WEIGHT for term in vectorizer.vocabulary])
     weigher = ElementwiseProduct(scalingVec=weights, inputCol="term_vector", outputCol="features")
-    usage = classes.join(counts.usage, "title", "left").fillna({"index": 0, "count": 0})
-    mean_postings = usage.groupBy((F.col("row_no") - 1).alias("label"), "n_postings").agg(
+    usage = counts.titles.join(counts.usage, "title", "left").fillna({"index": 0, "count": 0})
+    mean_postings = usage.groupBy("title", "n_postings").agg(
         sparse_vector(F.col("index"), F.col("count") / F.col("n_postings"), len(weights)).alias("term_vector")
     )
     bayes = NaiveBayes(smoothing=SMOOTHING, weightCol="n_postings", rawPredictionCol="", probabilityCol="")
+    fitted = bayes.fit(weigher.transform(labeller.transform(mean_postings)))
     namer = IndexToString(inputCol="prediction", outputCol="predicted_title", labels=titles)
-    return PipelineModel([vectorizer, weigher, bayes.fit(weigher.transform(mean_postings)), namer])
+    return PipelineModel([vectorizer, weigher, fitted, namer])
+
+
+def _established_titles(training: DataFrame, min_share: float) -> list[str]:
+    """The titles with that share of the postings, commonest first; if there are none, the commonest alone."""
+    sizes = with_total(training.groupBy("title").count(), [], "count", "total")
+    commonest = sizes.orderBy(F.desc("count"), "title").take(math.ceil(1 / min_share))
+    return [title for place, (title, count, total) in enumerate(commonest) if not place or count >= min_share * total]
 
 
 def predict_titles(model: PipelineModel | None, postings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from lakemart.sources.tables import load
 from lakemart.sources.workspace import materialize
 
 # The two halves of a pattern's 128-bit digest.
-_DIGEST = ["high", "low"]
+_DIGEST = ("high", "low")
 
 
 def map_spellings(postings: DataFrame) -> DataFrame:
@@ -18,10 +18,8 @@ def map_spellings(postings: DataFrame) -> DataFrame:
     ordered = titles.agg(F.count("*").alias("n_rows")).orderBy(F.desc("n_rows"), "title")
     # The smallest id among candidates is the one to choose, so the search carries ids and no text.
     spellings = materialize(ordered.withColumn("id", F.monotonically_increasing_id()), "spellings")
-    patterns = materialize(_patterns(spellings), "patterns")
-    shared = patterns.groupBy(*_DIGEST).agg(F.min("id").alias("best"), F.count("*").alias("n_titles"))
-    candidates = patterns.join(shared.where(F.col("n_titles") > 1), _DIGEST)
-    choices = candidates.groupBy("id").agg(F.min("best").alias("best"))
+    candidates = _patterns(spellings).withColumn("best", F.min("id").over(Window.partitionBy(*_DIGEST)))
+    choices = candidates.where(F.col("best") < F.col("id")).groupBy("id").agg(F.min("best").alias("best"))
     chosen = spellings.join(choices, "id", "left").withColumn("best", F.coalesce("best", "id"))
     canonical = spellings.toDF("canonical_title", "canonical_rows", "best")
     return attach(chosen, canonical, ["best"]).drop("id", "best")

@@ -26,7 +26,7 @@ def column_values(folder: str, *expressions: str) -> list[tuple]:
 
 
 def test_distinct_employers_are_within_five_percent(spark, tables):
-    names = defaultdict(list)
+    names = defaultdict(list, {None: []})
     for country, employer in column_values(tables, "upper(trim(country, ' '))", "upper(trim(company, ' '))"):
         names[country].append(employer)
         names[None].append(employer)
