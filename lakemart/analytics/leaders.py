@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.parsing import json_string
 from lakemart.functions.text import not_blank, upper_key
-from lakemart.operators.ranking import least_per_key, rank_within, top_ranks, with_total
+from lakemart.operators.joins import attach
+from lakemart.operators.ranking import least_per_key, rank_within, top_ranks
 from lakemart.plans.aggregates import JOB, RANK, count_jobs, leading_jobs
 from lakemart.plans.rules import valid_postings
 from lakemart.sources.tables import load
@@ -22,7 +23,8 @@ def leading_sectors(postings: DataFrame, max_rank: int = LEADING_RANKS) -> DataF
     profiles = valid_postings(postings).groupBy("join_country", "company_profile").count()
     named = profiles.withColumn("sector", json_string("company_profile", "Sector")).where(not_blank("sector"))
     sectors = named.groupBy("join_country", "sector").agg(F.sum("count").alias("n_postings"))
-    return top_ranks(_with_share(sectors), ["join_country"], "n_postings", max_rank, RANK)
+    leading = top_ranks(sectors, ["join_country"], "n_postings", max_rank, RANK)
+    return _with_share(leading, sectors).select(*sectors.columns, "share", RANK)
 
 
 def rank_regions(postings: DataFrame, towns: DataFrame) -> DataFrame:
@@ -34,18 +36,16 @@ def rank_regions(postings: DataFrame, towns: DataFrame) -> DataFrame:
     places = valid_postings(postings).groupBy("join_country", upper_key("location").alias("town")).count()
     listed = towns.withColumns({"join_country": upper_key("country"), "town": upper_key("town")})
     placed = places.join(least_per_key(listed, place, ["town_id"]), place, "left")
-    regions = placed.groupBy("join_country", "region").agg(F.sum("count").alias("n_postings"))
-    # With a count of 0 the null region ranks last, so it takes no place from the others.
+    regions = materialize(placed.groupBy("join_country", "region").agg(F.sum("count").alias("n_postings")), "regions")
     is_known = F.col("region").isNotNull()
-    shares = _with_share(materialize(regions, "regions"))
-    contest = shares.withColumn("n_ranked", F.when(is_known, F.col("n_postings")).otherwise(0))
-    ranked = rank_within(contest, ["join_country"], "n_ranked", RANK)
-    return ranked.withColumn(RANK, F.when(is_known, F.col(RANK))).drop("n_ranked")
+    ranked = rank_within(regions.where(is_known), ["join_country"], "n_postings", RANK)
+    all_regions = ranked.unionByName(regions.where(~is_known), allowMissingColumns=True)
+    return _with_share(all_regions, regions).select(*regions.columns, "share", RANK)
 
 
-def _with_share(groups: DataFrame) -> DataFrame:
-    totals = with_total(groups, ["join_country"], "n_postings", "n_country")
-    return totals.select(*groups.columns, (F.col("n_postings") / F.col("n_country")).alias("share"))
+def _with_share(groups: DataFrame, all_groups: DataFrame) -> DataFrame:
+    countries = all_groups.groupBy("join_country").agg(F.sum("n_postings").alias("n_country"))
+    return attach(groups, countries, ["join_country"]).withColumn("share", F.col("n_postings") / F.col("n_country"))
 
 
 def top_jobs_posting_grain(spark: SparkSession, sf_dir: str) -> DataFrame:

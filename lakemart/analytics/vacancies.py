@@ -28,7 +28,7 @@ def leading_vacancies(postings: DataFrame, max_rank: int = LEADING_RANKS) -> Dat
     spellings = materialize(map_spellings(postings).select("title", "canonical_title"), "spelling_map")
     titles = join_lookup(traced, spellings, ["title"]).groupBy("join_country", F.col("canonical_title").alias("title"))
     counts = titles.agg(F.count("*").alias("n_postings"), F.count_distinct("vacancy_id").alias("n_vacancies"))
-    return top_ranks(counts, ["join_country"], "n_vacancies", max_rank, RANK)
+    return top_ranks(materialize(counts, "vacancies"), ["join_country"], "n_vacancies", max_rank, RANK)
 
 
 def top_vacancies_per_country(spark: SparkSession, sf_dir: str) -> DataFrame:

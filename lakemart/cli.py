@@ -16,7 +16,7 @@ from lakemart.plans import serving
 from lakemart.plans.bronze import FEED_SCHEMA, Sources, run_bronze
 from lakemart.plans.gold import run_gold
 from lakemart.plans.medallion import Lakehouse
-from lakemart.plans.silver import backfill_aggregates, preview, read_aggregates, run_silver
+from lakemart.plans.silver import backfill_aggregates, preview, read_aggregates, rerun_load, run_silver
 from lakemart.session import build_session
 from lakemart.sources import catalog
 from lakemart.sources.csv_files import parse_deliveries, read_csv
@@ -101,11 +101,13 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the silver aggregates of past loads, each from its own postings."""
-    postings = load(spark, args.tables, "job_postings")
+    postings, series = load(spark, args.tables, "job_postings"), load(spark, args.tables, "jobseeker_series")
+    silver = Lakehouse.in_folder(spark, args.lake).silver
     if args.days:
-        postings = postings.where(postings.ingest_date.isin(args.days))
-    series = load(spark, args.tables, "jobseeker_series")
-    backfill_aggregates(postings, series, Lakehouse.in_folder(spark, args.lake).silver)
+        for day in args.days:
+            rerun_load(postings, series, silver, day)
+    else:
+        backfill_aggregates(postings, series, silver)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -23,10 +23,13 @@ def rank_within(groups: DataFrame, partition: Sequence[str], count: str, name: s
 def top_ranks(groups: DataFrame, partition: Sequence[str], count: str, k: int, name: str) -> DataFrame:
     """The groups that :func:`rank_within` would rank ``k`` or better, ties included.
 
-    Each task drops all but its own leaders before the shuffle.
+    The ``k`` largest counts of each partition are found first, and then the groups that have them. Filtering on a
+    window's rank would instead let every task pass its ties on, and so gather a partition's long tail in one task.
+    The groups are read twice, which is cheap if they are stored or come straight from counting.
     """
-    rank = F.rank().over(Window.partitionBy(*partition).orderBy(F.desc(count)))
-    return groups.withColumn(name, rank).where(F.col(name) <= k)
+    largest = top_rows(groups.select(*partition, count), partition, [F.desc(count)], k)
+    ranks = largest.groupBy(*partition, count).agg(F.min("row_no").alias(name))
+    return attach(groups, ranks, [*partition, count], "inner")
 
 
 def top_rows(rows: DataFrame, partition: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

@@ -56,7 +56,7 @@ def test_the_version_history_needs_one_shuffle(postings):
 def test_leaders_and_newest_captures_are_picked_before_the_shuffle(postings):
     newest = greatest_per_key(postings, ["job_id"], ["collected_at"])
     for picked in (newest, top_ranks(count_jobs(postings), ["country"], "n_postings", 20, "rank")):
-        assert re.search(r"- Exchange .*\n.*WindowGroupLimit .*Partial", final_plan(picked))
+        assert re.search(r"- Exchange .*\n.*WindowGroupLimit .*row_number.*Partial", final_plan(picked))
 
 
 @pytest.mark.parametrize(

@@ -20,7 +20,14 @@ from lakemart.plans.bronze import (
 from lakemart.plans.gold import run_gold
 from lakemart.plans.medallion import STEPS, Lakehouse
 from lakemart.plans.rules import QUARANTINE, write_quarantine
-from lakemart.plans.silver import backfill_aggregates, read_aggregates, run_silver, write_aggregates, write_joined
+from lakemart.plans.silver import (
+    backfill_aggregates,
+    read_aggregates,
+    rerun_load,
+    run_silver,
+    write_aggregates,
+    write_joined,
+)
 from lakemart.sources import lake
 from lakemart.sources.jdbc import embedded_database
 from tests.support import assert_same, figure, frame, posting, rows_of
@@ -152,6 +159,8 @@ def test_a_backfill_of_one_day_keeps_the_others(spark, house, series):
     backfill_aggregates(loads, series, house.silver)
     backfill_aggregates(loads.where("job_id = 2").distinct(), series, house.silver)
     assert rows_of(read_aggregates(spark, house.silver), "day", "n_postings") == [(13, 2), (14, 1)]
+    assert rerun_load(loads.withColumn("country", F.lit("")), series, house.silver, MONDAY) == 0
+    assert rows_of(read_aggregates(spark, house.silver), "day", "n_postings") == [(14, 1)]
 
 
 def test_gold_reads_all_days_unless_told_and_leaves_no_earlier_row(spark, house, postings, series, caplog):
