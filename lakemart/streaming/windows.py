@@ -1,7 +1,7 @@
 """Postings grouped by the time of their capture: rolling windows, and hiring campaigns.
 
-There is no watermark, as a row may come at any time. The state stays small all the same, because it holds one
-row for a key and a stretch of the calendar. A batch stores the rows of state that it changed.
+There is no watermark, as a row may come at any time. What is kept stays small all the same, because it is at most
+one row for a key and a stretch of the calendar.
 """
 
 from datetime import timedelta
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lakemart.functions.periods import duration
 from lakemart.functions.text import not_blank, upper_key
-from lakemart.sources.versions import VersionedTable
+from lakemart.sources.versions import RESTATE_EVERY, ChangeLog, VersionedTable
 from lakemart.sources.workspace import new_folder
 from lakemart.streaming.runner import checkpointed, read_stream, run
 
@@ -23,12 +23,13 @@ CAMPAIGN_GAP = timedelta(days=14)
 
 
 def count_rolling_demand(postings: DataFrame, root: str) -> list[DataStreamWriter]:
-    """Count arriving postings by country in each four-week window."""
+    """Count arriving postings by country in each four-week window. A batch stores the counts that it changed."""
     window = F.window("collected_at", **ROLLING_WINDOW)
     groups = postings.where(not_blank("country")).groupBy(upper_key("country").alias("join_country"), window)
     counts = groups.agg(F.count("*").alias("n_rows"))
     rows = counts.select("join_country", F.col("window.start").cast("date").alias("window_start"), "n_rows")
-    return [_store_changes(rows, _rolling_table(postings.sparkSession, root), root, "rolling_demand")]
+    changes = _rolling_table(postings.sparkSession, root)
+    return [checkpointed(rows, root, "rolling_demand").outputMode("update").foreachBatch(changes.write)]
 
 
 def read_rolling_demand(spark: SparkSession, root: str) -> DataFrame:
@@ -37,44 +38,59 @@ def read_rolling_demand(spark: SparkSession, root: str) -> DataFrame:
     return changes.groupBy("join_country", "window_start").agg(F.max("n_rows").alias("n_rows"))
 
 
-def track_campaigns(postings: DataFrame, root: str) -> list[DataStreamWriter]:
-    """Keep each employer's first time, last time and count in every stretch of the calendar as long as the gap.
+def track_campaigns(postings: DataFrame, root: str, restate_every: int = RESTATE_EVERY) -> list[DataStreamWriter]:
+    """Group each batch's postings into campaigns and log them, now and then merging the log into one version.
 
-    No campaign can end inside such a stretch, so the campaigns follow from these alone. Unlike a session window,
-    this aggregates before the shuffle and spreads a large employer over many tasks.
+    Unlike a session window, this aggregates before the shuffle, so a large employer's rows never meet in one task.
     """
-    stretch = F.window("collected_at", f"{CAMPAIGN_GAP.days} days")
-    stretches = postings.where(not_blank("company")).groupBy(upper_key("company").alias("employer"), stretch)
-    activity = stretches.agg(
-        F.min("collected_at").alias("first_at"), F.max("collected_at").alias("last_at"), F.count("*").alias("n_rows")
-    )
-    rows = activity.withColumn("stretch", F.col("window.start")).drop("window")
-    return [_store_changes(rows, _activity_table(postings.sparkSession, root), root, "campaigns")]
 
+    def extend(batch: DataFrame, batch_no: int) -> None:
+        log = _campaign_log(batch.sparkSession, root, restate_every)
+        spans = _stretches(batch)
+        if log.restates(batch_no):
+            spans = spans.unionByName(log.leading_to(batch_no))
+        log.write(_merge_spans(spans), batch_no)
+
+    hires = postings.where(not_blank("company")).select(upper_key("company").alias("employer"), "collected_at")
+    return [checkpointed(hires, root, "campaigns").foreachBatch(extend)]
 
-def read_campaigns(spark: SparkSession, root: str) -> DataFrame:
-    """Each employer's campaigns so far, unfinished ones included."""
-    changes = _activity_table(spark, root).all()
-    span = (F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-    stretches = changes.groupBy("employer", "stretch").agg(*span, F.max("n_rows").alias("n_rows"))
-    calendar = Window.partitionBy("employer").orderBy("stretch")
-    follows_silence = F.col("first_at") > F.lag("last_at").over(calendar) + duration(CAMPAIGN_GAP)
-    marked = stretches.withColumn("follows_silence", follows_silence)
-    numbered = marked.withColumn("campaign", F.count_if("follows_silence").over(calendar))
-    return numbered.groupBy("employer", "campaign").agg(*span, F.sum("n_rows").alias("n_rows")).drop("campaign")
 
+def read_campaigns(spark: SparkSession, root: str, restate_every: int = RESTATE_EVERY) -> DataFrame:
+    """Each employer's campaigns so far, unfinished ones included. A late row may have joined two into one."""
+    log = _campaign_log(spark, root, restate_every)
+    n_batches = log.next_version()
+    logged = log.leading_to(n_batches)
+    return logged if log.restates(n_batches - 1) else _merge_spans(logged)
 
-def _store_changes(state: DataFrame, table: VersionedTable, root: str, name: str) -> DataStreamWriter:
-    return checkpointed(state, root, name).outputMode("update").foreachBatch(table.write)
+
+def _stretches(hires: DataFrame) -> DataFrame:
+    """Each employer's span of activity in every stretch of the calendar that is too short for a campaign to end in."""
+    stretch = F.floor(F.unix_date(F.col("collected_at").cast("date")) / CAMPAIGN_GAP.days).alias("stretch")
+    spans = hires.groupBy("employer", stretch).agg(
+        F.min("collected_at").alias("first_at"), F.max("collected_at").alias("last_at"), F.count("*").alias("n_rows")
+    )
+    return spans.drop("stretch")
+
+
+def _merge_spans(spans: DataFrame) -> DataFrame:
+    """Unite an employer's spans that overlap or lie no more than the gap apart."""
+    in_time = Window.partitionBy("employer").orderBy("first_at")
+    active_until = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("follows_silence", F.col("first_at") > active_until + duration(CAMPAIGN_GAP))
+    numbered = marked.withColumn("campaign", F.count_if("follows_silence").over(in_time))
+    campaigns = numbered.groupBy("employer", "campaign").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("n_rows").alias("n_rows")
+    )
+    return campaigns.drop("campaign")
 
 
 def _rolling_table(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, f"{root}/rolling_demand", "join_country string, window_start date, n_rows bigint")
 
 
-def _activity_table(spark: SparkSession, root: str) -> VersionedTable:
-    schema = "employer string, stretch timestamp_ntz, first_at timestamp_ntz, last_at timestamp_ntz, n_rows bigint"
-    return VersionedTable(spark, f"{root}/employer_activity", schema)
+def _campaign_log(spark: SparkSession, root: str, restate_every: int) -> ChangeLog:
+    schema = "employer string, first_at timestamp_ntz, last_at timestamp_ntz, n_rows bigint"
+    return ChangeLog(spark, f"{root}/campaigns", schema, restate_every)
 
 
 def stream_rolling_demand(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -113,9 +113,10 @@ def test_a_window_starts_on_monday_at_midnight(spark, root, deliver):
     assert (counts[0], counts[-1], len(counts)) == ((date(2023, 12, 4), 1), (date(2024, 1, 1), 1), 5)
 
 
-def test_campaigns_count_late_rows(spark, messy_tables, root, deliver_with_a_crash):
-    deliver_with_a_crash(partial(windows.track_campaigns, root=root))
-    assert_same(windows.read_campaigns(spark, root), run_sql(messy_tables, sql.HIRING_CAMPAIGNS_SQL))
+@pytest.mark.parametrize("restate_every", [1, 2, 50])
+def test_campaigns_count_late_rows(spark, messy_tables, root, deliver_with_a_crash, restate_every):
+    deliver_with_a_crash(partial(windows.track_campaigns, root=root, restate_every=restate_every))
+    assert_same(windows.read_campaigns(spark, root, restate_every), run_sql(messy_tables, sql.HIRING_CAMPAIGNS_SQL))
 
 
 def test_a_late_row_joins_two_campaigns(spark, root, deliver):
