@@ -7,7 +7,7 @@ alone, and shuffles partial counts. MLlib's FP-growth would gather all baskets o
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakemart.sources.workspace import materialize
@@ -31,9 +31,11 @@ def frequent_sets(rows: DataFrame, min_rows: int, min_support: float) -> DataFra
     levels = []
     while True:
         totals = candidates.groupBy("stem", "item").agg(F.sum("n_rows").alias("n_rows")).where(is_frequent)
-        levels.append(materialize(totals.withColumn("items", F.array_append("stem", F.col("item"))), "item_sets"))
+        found = Observation()
+        level = totals.withColumn("items", F.array_append("stem", F.col("item")))
+        levels.append(materialize(level.observe(found, F.count("*").alias("n_sets")), "item_sets"))
         # A set of k + 1 items has k + 1 subsets of k items.
-        if levels[-1].count() <= len(levels):
+        if found.get["n_sets"] <= len(levels):
             return reduce(DataFrame.union, levels).select("items", "n_rows", support.alias("support"))
         candidates = _extend(candidates, levels[-1], frequent_items=levels[0])
 

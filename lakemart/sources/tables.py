@@ -36,13 +36,15 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def spread(scan: DataFrame, *by: str) -> DataFrame:
-    """Share a small scan among all cores, evenly or by some columns, ahead of work that is heavy for each row.
+def spread(rows: DataFrame, *by: str, scan: DataFrame | None = None) -> DataFrame:
+    """Share a small table among all cores, evenly or by some columns, ahead of work that is heavy for each row.
 
-    A Parquet row group is read by one task, so a table of a few small files would leave most cores idle. A scan
-    with enough files or splits for the cluster is returned as it is, so a large table is never shuffled here.
+    A Parquet row group is read by one task, so a table of a few small files would leave most cores idle. A table
+    with enough files or splits for the cluster is returned as it is, so a large one is never shuffled here. For a
+    stream, give a batch ``scan`` of the same files to measure.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    scan = rows if scan is None else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     if scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores:
-        return scan.repartition(cores, *by)
-    return scan
+        return rows.repartition(cores, *by)
+    return rows

@@ -12,7 +12,7 @@ from lakemart.plans.bronze import FEED_SCHEMA
 from lakemart.plans.rules import QUARANTINE, posting_rules, valid_postings
 from lakemart.sources import lake
 from lakemart.sources.csv_files import parse_deliveries
-from lakemart.sources.tables import SCHEMAS
+from lakemart.sources.tables import SCHEMAS, load, spread
 from lakemart.sources.versions import VersionedTable
 from lakemart.sources.workspace import new_folder
 from lakemart.streaming.runner import appended, checkpointed, replay
@@ -77,8 +77,8 @@ def count_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_csv_to_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest the delivered files as a stream, across a restart, and count what bronze holds of each."""
-    root = new_folder(spark, "stream")
-    replay(spark, sf_dir, "posting_files", partial(ingest_deliveries, root=root))
+    root, stored = new_folder(spark, "stream"), load(spark, sf_dir, "posting_files")
+    replay(spark, sf_dir, "posting_files", lambda deliveries: ingest_deliveries(spread(deliveries, scan=stored), root))
     return count_ingested(spark, root)
 
 
