@@ -16,7 +16,8 @@ from lakemart.plans import serving
 from lakemart.plans.bronze import FEED_SCHEMA, Sources, run_bronze
 from lakemart.plans.gold import run_gold
 from lakemart.plans.medallion import Lakehouse
-from lakemart.plans.silver import backfill_aggregates, preview, read_aggregates, rerun_load, run_silver
+from lakemart.plans.rules import write_quarantine
+from lakemart.plans.silver import backfill_aggregates, preview, read_aggregates, read_bronze, rerun_load, run_silver
 from lakemart.session import build_session
 from lakemart.sources import catalog
 from lakemart.sources.csv_files import parse_deliveries, read_csv
@@ -82,6 +83,9 @@ def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate, join, count and rank what bronze holds, and print a preview."""
     lakehouse = Lakehouse.in_folder(spark, args.lake)
     run_silver(spark, lakehouse.bronze, lakehouse.silver, args.run_date)
+    if args.quarantine:
+        postings, _ = read_bronze(spark, lakehouse.bronze)
+        log.info("%d postings in quarantine", write_quarantine(postings, ParquetStore(spark, args.lake)))
     aggregates = read_aggregates(spark, lakehouse.silver, since=args.run_date, until=args.run_date)
     if args.catalog_table:
         catalog.publish_day(aggregates, args.catalog_table, args.run_date)
@@ -197,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     bronze.add_argument("--keep-other-days", action="store_true", help="replace the run's day, not the whole tables")
     silver = command("silver", _silver, lake, day)
     silver.add_argument("--catalog-table", help="also publish the aggregates under this name")
+    silver.add_argument("--quarantine", action="store_true", help="also store the rejected postings in the lake")
     gold = command("gold", _gold, lake, marts)
     gold.add_argument("--since", type=date.fromisoformat, help="first silver day to read; default: the oldest")
     gold.add_argument("--until", type=date.fromisoformat, help="last silver day to read; default: the newest")

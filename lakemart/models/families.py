@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.text import lower_key, not_blank, upper_key
 from lakemart.models.features import SEED, latest_captures, sparse_vector
-from lakemart.models.terms import SKILL, count_terms
+from lakemart.models.terms import MIN_TITLE_SHARE, SKILL, count_terms
 from lakemart.operators.joins import attach
 from lakemart.operators.ranking import first_rows, rank_within, top_rows, with_total
 from lakemart.plans.aggregates import RANK
@@ -24,7 +24,8 @@ from lakemart.sources.workspace import materialize
 
 VOCABULARY_SIZE = 4_096
 MAX_FAMILIES = 48
-# Titles with fewer postings are too noisy to shape the clusters. They are placed in the nearest one afterwards.
+# Only established titles with this many postings shape the clusters. The others are too noisy, and are placed in the
+# nearest cluster afterwards.
 MIN_SHAPING_POSTINGS = 5
 # Clusters are joined while the mean cosine between their centres is at least this.
 MIN_SIMILARITY = 0.35
@@ -114,11 +115,11 @@ def _salience() -> Column:
 
 
 def _cluster(profiles: DataFrame, k: int) -> DataFrame:
-    is_established = F.col("n_postings") >= MIN_SHAPING_POSTINGS
-    n_established, n_titles = profiles.agg(F.count_if(is_established), F.count("*")).first()
+    n_titles, n_postings = profiles.agg(F.count("*"), F.sum("n_postings")).first()
     if n_titles < 2:
         return profiles.select("title", F.lit(0).alias("group"))
-    shaping = profiles.where(is_established) if n_established >= k else profiles
+    established = profiles.where(F.col("n_postings") >= max(MIN_SHAPING_POSTINGS, MIN_TITLE_SHARE * n_postings))
+    shaping = established if established.count() >= k else profiles
     weighted = shaping.withColumn("weight", F.sqrt("n_postings"))
     model = KMeans(k=k, seed=SEED, solver="row", weightCol="weight").fit(weighted)
     groups = F.lit(join_similar(np.array(model.clusterCenters())))

@@ -11,6 +11,8 @@ from lakemart.sources.workspace import materialize
 
 # Terms that start with this are skills; no word can.
 SKILL = "skill:"
+# A title is established if it has this share of the postings. Rarer ones are mostly typos.
+MIN_TITLE_SHARE = 1 / 4_000
 
 
 class TermCounts(NamedTuple):

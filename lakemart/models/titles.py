@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.text import lower_key
 from lakemart.models.features import DEFAULT_CUTOFF, collected_before, latest_captures, sparse_vector, term_vectorizer
-from lakemart.models.terms import SKILL, count_terms, with_terms
+from lakemart.models.terms import MIN_TITLE_SHARE, SKILL, count_terms, with_terms
 from lakemart.operators.ranking import with_total
 from lakemart.sources.tables import load
 
-# A title is learned if it has this share of the postings. Rarer ones are mostly typos, which would lose to their
-# proper spelling anyway. The model has a weight for each title and term, so these two keep it within 128 MB.
-MIN_TITLE_SHARE = 1 / 4_000
+# The model has a weight for each established title and term, so it stays within 128 MB whatever the size of the data.
 VOCABULARY_SIZE = 4_000
 # The words of a sentence come together, so at full weight they would outvote the skills, which say more.
 WORD_WEIGHT = 0.15

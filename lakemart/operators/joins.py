@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.operators.skew import hot_key_condition, piece_count
+from lakemart.operators.skew import find_hot_keys
 
 BROADCAST_SETTING = "spark.lakemart.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -31,13 +31,12 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     The lookup is measured. If it is small it is broadcast and the facts are not shuffled at all. Otherwise the
     facts of hot keys are salted and only the lookup rows of those keys are repeated.
     """
-    spark = facts.sparkSession
-    if (lookup.agg(F.sum(row_bytes(lookup))).first()[0] or 0) <= broadcast_limit(spark):
+    if (lookup.agg(F.sum(row_bytes(lookup))).first()[0] or 0) <= broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    is_hot = hot_key_condition(facts, keys)
-    if is_hot is None:
+    hot = find_hot_keys(facts, keys)
+    if hot is None:
         return facts.join(lookup, list(keys), how)
-    n_salts = F.when(is_hot, piece_count(spark)).otherwise(1)
+    n_salts = F.when(hot.condition, hot.n_pieces).otherwise(1)
     # The input partition parts even exact copies and, unlike a random number, is the same when a task is retried.
     salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakemart.operators.joins import attach
-from lakemart.operators.skew import hot_key_condition, piece_count
+from lakemart.operators.skew import find_hot_keys
 from lakemart.sources.workspace import materialize
 
 SLICE = "_slice"
@@ -127,14 +127,15 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinc
 
     The rows are read several times, so store them first if they are costly to compute.
     """
-    is_hot = hot_key_condition(rows, keys)
-    whole = rows if is_hot is None else rows.where(~is_hot)
+    hot = find_hot_keys(rows, keys)
+    whole = rows if hot is None else rows.where(~hot.condition)
     if distinct:
         # One shuffle then serves both the removal of copies and the scans.
         whole = whole.repartition(*keys).distinct()
-    if is_hot is None:
+    if hot is None:
         return OrderedRows(keys, order, whole)
-    hot = rows.where(is_hot).distinct() if distinct else rows.where(is_hot)
-    ranges = hot.repartitionByRange(piece_count(rows.sparkSession), *keys, *order)
+    hot_rows = rows.where(hot.condition)
+    ranges = (hot_rows.distinct() if distinct else hot_rows).repartitionByRange(hot.n_pieces, *keys, *order)
     # Range bounds are sampled, so the slices are stored: every reader and every retry must see the same ones.
-    return OrderedRows(keys, order, whole, materialize(ranges.withColumn(SLICE, F.spark_partition_id()), "slices"))
+    sliced = materialize(ranges.withColumn(SLICE, F.spark_partition_id()).coalesce(hot.n_tasks), "slices")
+    return OrderedRows(keys, order, whole, sliced)

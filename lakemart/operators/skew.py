@@ -1,35 +1,47 @@
 """Finding the keys that are too large for one task. This decides how work is divided, never what it returns."""
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_SETTING = "spark.lakemart.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 # How often a key of the smallest hot size is expected in the sample.
 SIGHTINGS = 20
+# Several pieces go to each shuffle partition, so that hashing them evens out.
 PIECES_PER_PARTITION = 4
 
 
-def piece_count(spark: SparkSession) -> int:
-    """Into how many pieces hot keys are cut: several for each shuffle partition, so that hashing evens out."""
-    return PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+class HotKeys(NamedTuple):
+    """The hot keys of a table, and how to divide their rows."""
 
+    # Holds for the rows of hot keys; it looks only at the key columns.
+    condition: Column
+    # Into how many pieces to cut those rows.
+    n_pieces: int
+    # How many tasks they are enough to fill.
+    n_tasks: int
 
-def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on the key columns that holds for the hot keys, or None if there are none.
 
-    A key is hot if it has ``HOT_KEY_SETTING`` rows and is larger than one piece of the table, so there are at most
-    :func:`piece_count` of them. The sizes are estimated from a sample of the key columns.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The hot keys, as estimated from a sample of the key columns, or None if there are none.
+
+    A key is hot if it has ``HOT_KEY_SETTING`` rows and would fill more than a piece of a shuffle partition. So their
+    number is bounded by that of the partitions, whatever the size of the table.
     """
-    spark = rows.sparkSession
-    hot_rows, n_pieces = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS))), piece_count(spark)
-    fraction = min(1.0, SIGHTINGS / hot_rows)
+    settings = rows.sparkSession.conf
+    hot_rows = int(settings.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    n_pieces = PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    sightings = min(SIGHTINGS, hot_rows)
     key_hash = F.xxhash64(*keys)
     # The rollup adds the size of the whole sample, under a null hash.
-    sizes = rows.sample(fraction, seed=0).select(key_hash.alias("key_hash")).rollup("key_hash").count()
-    largest = dict(sizes.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(n_pieces + 1))
+    sizes = rows.sample(sightings / hot_rows, seed=0).select(key_hash.alias("key_hash")).rollup("key_hash").count()
+    largest = dict(sizes.where(F.col("count") >= sightings).orderBy(F.desc("count")).take(n_pieces + 1))
     n_sampled = largest.pop(None, 0)
-    hot_hashes = [key for key, size in largest.items() if size * n_pieces >= n_sampled]
-    return key_hash.isin(hot_hashes) if hot_hashes else None
+    hot = {key: size for key, size in largest.items() if size * n_pieces >= n_sampled}
+    if not hot:
+        return None
+    return HotKeys(key_hash.isin(list(hot)), n_pieces, math.ceil(sum(hot.values()) / sightings))

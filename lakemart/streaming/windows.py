@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lakemart.functions.periods import duration
 from lakemart.functions.text import not_blank, upper_key
-from lakemart.sources.versions import RESTATE_EVERY, ChangeLog, VersionedTable
+from lakemart.sources.versions import RESTATE_EVERY, ChangeLog
 from lakemart.sources.workspace import new_folder
 from lakemart.streaming.runner import checkpointed, read_stream, run
 
@@ -22,20 +22,27 @@ ROLLING_WINDOW = {"windowDuration": "28 days", "slideDuration": "7 days", "start
 CAMPAIGN_GAP = timedelta(days=14)
 
 
-def count_rolling_demand(postings: DataFrame, root: str) -> list[DataStreamWriter]:
-    """Count arriving postings by country in each four-week window. A batch stores the counts that it changed."""
+def count_rolling_demand(postings: DataFrame, root: str, restate_every: int = RESTATE_EVERY) -> list[DataStreamWriter]:
+    """Count arriving postings by country in each four-week window. A batch logs the counts that it changed."""
+
+    def store(changed: DataFrame, batch_no: int) -> None:
+        _rolling_log(changed.sparkSession, root, restate_every).append(changed, batch_no, _newest_counts)
+
     window = F.window("collected_at", **ROLLING_WINDOW)
     groups = postings.where(not_blank("country")).groupBy(upper_key("country").alias("join_country"), window)
     counts = groups.agg(F.count("*").alias("n_rows"))
     rows = counts.select("join_country", F.col("window.start").cast("date").alias("window_start"), "n_rows")
-    changes = _rolling_table(postings.sparkSession, root)
-    return [checkpointed(rows, root, "rolling_demand").outputMode("update").foreachBatch(changes.write)]
+    return [checkpointed(rows, root, "rolling_demand").outputMode("update").foreachBatch(store)]
+
+
+def read_rolling_demand(spark: SparkSession, root: str, restate_every: int = RESTATE_EVERY) -> DataFrame:
+    """The count of each country and window so far."""
+    return _rolling_log(spark, root, restate_every).merged(_newest_counts)
 
 
-def read_rolling_demand(spark: SparkSession, root: str) -> DataFrame:
-    """The count of each country and window so far. Counts only grow, so the greatest stored is the newest."""
-    changes = _rolling_table(spark, root).all()
-    return changes.groupBy("join_country", "window_start").agg(F.max("n_rows").alias("n_rows"))
+def _newest_counts(counts: DataFrame) -> DataFrame:
+    """Counts only grow, so the greatest of a window is its newest."""
+    return counts.groupBy("join_country", "window_start").agg(F.max("n_rows").alias("n_rows"))
 
 
 def track_campaigns(postings: DataFrame, root: str, restate_every: int = RESTATE_EVERY) -> list[DataStreamWriter]:
@@ -45,11 +52,7 @@ def track_campaigns(postings: DataFrame, root: str, restate_every: int = RESTATE
     """
 
     def extend(batch: DataFrame, batch_no: int) -> None:
-        log = _campaign_log(batch.sparkSession, root, restate_every)
-        spans = _stretches(batch)
-        if log.restates(batch_no):
-            spans = spans.unionByName(log.leading_to(batch_no))
-        log.write(_merge_spans(spans), batch_no)
+        _campaign_log(batch.sparkSession, root, restate_every).append(_stretches(batch), batch_no, _merge_spans)
 
     hires = postings.where(not_blank("company")).select(upper_key("company").alias("employer"), "collected_at")
     return [checkpointed(hires, root, "campaigns").foreachBatch(extend)]
@@ -57,10 +60,7 @@ def track_campaigns(postings: DataFrame, root: str, restate_every: int = RESTATE
 
 def read_campaigns(spark: SparkSession, root: str, restate_every: int = RESTATE_EVERY) -> DataFrame:
     """Each employer's campaigns so far, unfinished ones included. A late row may have joined two into one."""
-    log = _campaign_log(spark, root, restate_every)
-    n_batches = log.next_version()
-    logged = log.leading_to(n_batches)
-    return logged if log.restates(n_batches - 1) else _merge_spans(logged)
+    return _campaign_log(spark, root, restate_every).merged(_merge_spans)
 
 
 def _stretches(hires: DataFrame) -> DataFrame:
@@ -84,8 +84,9 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     return campaigns.drop("campaign")
 
 
-def _rolling_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{root}/rolling_demand", "join_country string, window_start date, n_rows bigint")
+def _rolling_log(spark: SparkSession, root: str, restate_every: int) -> ChangeLog:
+    schema = "join_country string, window_start date, n_rows bigint"
+    return ChangeLog(spark, f"{root}/rolling_demand", schema, restate_every)
 
 
 def _campaign_log(spark: SparkSession, root: str, restate_every: int) -> ChangeLog:

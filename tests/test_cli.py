@@ -40,10 +40,11 @@ def served(capsys, *argv):
     return json.loads(capsys.readouterr().out)
 
 
-def test_stage_by_stage_into_a_database(spark, options, capsys):
+def test_stage_by_stage_into_a_database(spark, options, capsys, tmp_path):
     day, table = ["--run-date", "2025-01-15"], unique_name("aggregates")
     assert main(["bronze", *options["lake"], *options["sources"], *day]) == 0
-    assert main(["silver", *options["lake"], *day, "--catalog-table", table]) == 0
+    assert main(["silver", *options["lake"], *day, "--catalog-table", table, "--quarantine"]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "lake/quarantine")), "Job_Id", "outcome") == [(2, "salary")]
     assert "Nurse" in capsys.readouterr().out and spark.table(table).count() == 1
     assert main(["gold", *options["lake"], *options["marts"]]) == 0
     assert served(capsys, "top-jobs", *options["lake"], *options["marts"]) == {

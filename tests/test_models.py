@@ -69,6 +69,15 @@ def test_models_cope_with_hardly_any_training(spark, training, expected):
     assert rows_of(titles.recover_titles(postings)) == [(2, None, expected[1])]
 
 
+@pytest.mark.parametrize("min_share, expected", [(0.1, "cook"), (0.5, "nurse"), (0.9, "nurse")])
+def test_only_established_titles_are_predicted_and_at_least_one_is(spark, min_share, expected):
+    schema = "title string, skills string, job_description string"
+    training = frame(spark, schema, [("nurse", "triage", None)] * 3 + [("cook", "pastry", None)])
+    model = titles.fit_title_model(training, min_share)
+    predicted = titles.predict_titles(model, frame(spark, schema, [(None, "pastry", None)]))
+    assert rows_of(predicted, "predicted_title") == [(expected,)]
+
+
 def forecast_error_ratio(postings) -> float:
     """The forecast's absolute error over that of repeating the year before."""
     rows = rows_of(postings.select(F.upper(F.trim("country")), "collected_at"))

@@ -13,7 +13,7 @@ from lakemart.operators.asof import join_as_of
 from lakemart.operators.components import component_roots, link_by_shared_value
 from lakemart.operators.itemsets import frequent_sets
 from lakemart.operators.joins import attach, join_lookup
-from lakemart.operators.skew import hot_key_condition
+from lakemart.operators.skew import find_hot_keys
 from tests.support import AS_IF_LARGE, assert_same, final_plan, frame, ordered, rows_of, settings
 
 
@@ -49,13 +49,13 @@ def test_the_funnel_is_the_same_when_scanned_and_when_watched(spark):
 
 def test_only_large_keys_are_hot(spark):
     rows = spark.range(150_000).select(F.when(F.col("id") >= 50_000, F.col("id")).alias("key"))
-    assert rows_of(rows.where(hot_key_condition(rows, ["key"])).distinct()) == [(None,)]
-    assert hot_key_condition(rows.dropna(), ["key"]) is None
+    assert rows_of(rows.where(find_hot_keys(rows, ["key"]).condition).distinct()) == [(None,)]
+    assert find_hot_keys(rows.dropna(), ["key"]) is None
 
 
 def test_a_key_is_not_hot_if_it_is_a_small_part_of_the_table(spark):
     with settings(spark, AS_IF_LARGE):
-        assert hot_key_condition(spark.range(5_000).select(F.floor(F.col("id") / 50).alias("key")), ["key"]) is None
+        assert find_hot_keys(spark.range(5_000).select(F.floor(F.col("id") / 50).alias("key")), ["key"]) is None
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])

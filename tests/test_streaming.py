@@ -102,9 +102,10 @@ def test_a_newer_capture_withdraws_a_posting_and_an_older_one_does_not_restore_i
         assert rows_of(live_marts.read_current_counts(spark, root), "work_type", "n_postings") == expected
 
 
-def test_rolling_windows_count_late_rows(spark, messy_tables, root, deliver_with_a_crash):
-    deliver_with_a_crash(partial(windows.count_rolling_demand, root=root))
-    assert_same(windows.read_rolling_demand(spark, root), run_sql(messy_tables, sql.ROLLING_DEMAND_SQL))
+@pytest.mark.parametrize("restate_every", [2, 50])
+def test_rolling_windows_count_late_rows(spark, messy_tables, root, deliver_with_a_crash, restate_every):
+    deliver_with_a_crash(partial(windows.count_rolling_demand, root=root, restate_every=restate_every))
+    assert_same(windows.read_rolling_demand(spark, root, restate_every), run_sql(messy_tables, sql.ROLLING_DEMAND_SQL))
 
 
 def test_a_window_starts_on_monday_at_midnight(spark, root, deliver):
