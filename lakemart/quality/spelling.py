@@ -36,8 +36,9 @@ def _patterns(spellings: DataFrame) -> DataFrame:
     # An empty first character gives the hole before the title something to follow.
     characters = F.posexplode(F.array_prepend(F.split("title", ""), "")).alias("place", "character")
     spelled = spellings.withColumn("end", F.length("title") + 1).repartition("id").select("id", "end", characters)
-    title = Window.partitionBy("id")
-    so_far = title.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.partitionBy("id").orderBy("place")
+    title = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hole_after, hole_instead = [], []
     for half in _DIGEST:
         from_start = F.xxhash64(F.lit(half), "place", "character")
