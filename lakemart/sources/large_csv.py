@@ -1,76 +1,93 @@
 """Reading a large CSV file on many tasks although its quoted fields hold line breaks.
 
 A line ends a record exactly when an even number of quotes lies before its end. A first pass counts the quotes of
-each block of the file, which tells every block whether it starts inside a field. Blocks then join their own lines
-into records, and only the records that cross from one block into another are put together afterwards.
+each block of the file, which tells every block whether it starts inside a field. In a second pass each task joins its
+own lines into records. Only the pieces of records that cross from one batch of lines into the next are shuffled.
 
 This relies on proper quoting: a field that holds a quote must itself be quoted.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemart.operators.joins import join_lookup
 from lakemart.sources.csv_files import parse_records, read_csv
 from lakemart.sources.workspace import materialize
 
-_BLOCK = ["file", "block"]
+_BLOCK = ["file", "start"]
+_PIECES_SCHEMA = "block bigint, line_no bigint, text string, opens boolean, closes boolean, is_header boolean"
 
 
 def read_large_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read uncompressed CSV files that each start with a header, in as many tasks as they have blocks.
 
-    A schema names and types the fields by position. Without one they are text, named by the clean header. The
-    session's split size must stay the same until the result has been read.
+    A schema names and types the fields by position. Without one they are text, named by the clean header.
     """
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("text"),
-        (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
     )
-    pieces = _join_lines(join_lookup(lines, _quotes_before_blocks(lines), _BLOCK))
+    blocks = _measure_blocks(lines)
+    pieces = materialize(_join_lines(join_lookup(lines, blocks, _BLOCK)), "pieces")
     is_whole = F.col("opens") & F.col("closes")
-    records = pieces.where(is_whole).select("text", "is_header").union(_join_pieces(pieces.where(~is_whole)))
-    body = records.where(~F.col("is_header") & ~F.col("text").isin("", "\r"))
-    without_line_end = body.select(F.regexp_replace("text", r"\r\z", "").alias("record"))
-    return parse_records(without_line_end, schema or read_csv(spark, path, infer_types=False).schema.toDDL())
+    crossing = _join_pieces(pieces.where(~is_whole).join(blocks, "block"))
+    records = pieces.where(is_whole).select(crossing.columns).union(crossing)
+    text = F.col("text")
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    body = records.where(~F.col("is_header") & ~text.isin("", "\r")).select(record.alias("record"))
+    return parse_records(body, schema or read_csv(spark, path, infer_types=False).schema.toDDL())
 
 
-def _quotes_before_blocks(lines: DataFrame) -> DataFrame:
-    blocks = lines.groupBy(*_BLOCK).agg(F.sum("quotes").alias("quotes"))
-    so_far = F.sum("quotes").over(Window.partitionBy("file").orderBy("block"))
-    return materialize(blocks.select(*_BLOCK, (so_far - F.col("quotes")).alias("quotes_before")), "blocks")
+def _measure_blocks(lines: DataFrame) -> DataFrame:
+    """A number for each ``block``, and the ``quotes_before`` it in its file."""
+    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
+    counted = lines.groupBy(*_BLOCK).agg(F.sum(quotes).alias("quotes"))
+    quotes_before = F.sum("quotes").over(Window.partitionBy("file").orderBy("start")) - F.col("quotes")
+    blocks = counted.select(*_BLOCK, quotes_before.alias("quotes_before"))
+    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
-    """The pieces of records that each block holds, and whether each ``opens`` and ``closes`` its record."""
-    so_far = Window.partitionBy(*_BLOCK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before_block = F.coalesce("quotes_before", F.raise_error("the files were split differently in the two passes"))
-    counted = lines.withColumn("quotes_through", before_block + F.sum("quotes").over(so_far))
-    marked = counted.withColumns(
-        {"opens": _is_even(F.col("quotes_through") - F.col("quotes")), "closes": _is_even(F.col("quotes_through"))}
-    )
-    pieces = marked.withColumn("piece", F.count_if("opens").over(so_far)).groupBy(*_BLOCK, "piece")
-    return pieces.agg(
-        _text_in_order("line_no"),
-        F.bool_or("opens").alias("opens"),
-        F.bool_or("closes").alias("closes"),
-        ((F.col("block") == 0) & (F.col("piece") == 1)).alias("is_header"),
-    )
+    """The pieces of records that each batch of lines holds, and whether each ``opens`` and ``closes`` its record."""
+
+    # A local function is sent to the executors whole, so they need not have this package.
+    def join(batches):
+        quotes_so_far = {}
+        for batch in batches:
+            for block in pc.unique(batch["block"]).to_pylist():
+                part = batch.filter(pc.equal(batch["block"], block))
+                starts_file = part["start"][0].as_py() == 0 and block not in quotes_so_far
+                quotes = pc.count_substring(part["text"], '"').to_numpy()
+                through = quotes_so_far.get(block, part["quotes_before"][0].as_py()) + quotes.cumsum()
+                quotes_so_far[block] = through[-1]
+                opens, closes = (through - quotes) % 2 == 0, through % 2 == 0
+                firsts = np.flatnonzero(np.append(True, opens[1:]))
+                bounds = np.append(firsts, len(part))
+                yield pa.record_batch(
+                    {
+                        "block": part["block"].take(firsts),
+                        "line_no": part["line_no"].take(firsts),
+                        "text": pc.binary_join(pa.ListArray.from_arrays(bounds, part["text"]), "\n"),
+                        "opens": opens[firsts],
+                        "closes": closes[bounds[1:] - 1],
+                        "is_header": (firsts == 0) & starts_file,
+                    }
+                )
+
+    known_block = F.coalesce("block", F.raise_error("the files were split differently in the two passes"))
+    numbered = lines.select(known_block.alias("block"), "start", "quotes_before", "line_no", "text")
+    # With too many blocks to broadcast, the join has shuffled the lines.
+    return numbered.sortWithinPartitions("line_no").mapInArrow(join, _PIECES_SCHEMA)
 
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:
-    """The records that cross blocks. A block has at most two pieces of such records."""
-    record_no = F.count_if("opens").over(Window.partitionBy("file").orderBy("block", "piece"))
+    """The records that cross batches. A batch has at most two pieces of such records for each block in it."""
+    record_no = F.count_if("opens").over(Window.partitionBy("file").orderBy("start", "line_no"))
     records = pieces.withColumn("record_no", record_no).groupBy("file", "record_no")
-    return records.agg(_text_in_order("block"), F.bool_or("is_header").alias("is_header")).select("text", "is_header")
-
-
-def _text_in_order(order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "\n").alias("text")
-
-
-def _is_even(count: Column) -> Column:
-    return count.bitwiseAND(1) == 0
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("start", "line_no", "text")))["text"], "\n")
+    return records.agg(text.alias("text"), F.bool_or("is_header").alias("is_header")).select("text", "is_header")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from lakemart.functions import csv_text
 from lakemart.sources.csv_files import clean_column_names, delivery_records, parse_deliveries, read_csv
 from lakemart.sources.large_csv import read_large_csv
-from tests.support import assert_same, delivery, frame, ordered, rows_of, settings
+from tests.support import AS_IF_LARGE, assert_same, delivery, frame, ordered, rows_of, settings
 
 SCHEMA = "a string, b string, c string"
+SHUFFLED_IN_SMALL_BATCHES = {**AS_IF_LARGE, "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
 PIECES = ["x", "é", "🙂", " ", "\t", ",", '"', '""', "\\", "\n", "\r\n", "\r", "#", "'", "null", "\x01"]
 RESERVED_PIECES = ["\0", "\ufeff", "\uffff"]
 
@@ -90,12 +91,14 @@ def test_clashing_headers_are_refused_by_name(spark):
 
 
 @pytest.mark.parametrize("block_bytes", ["16", "200", "128m"])
-def test_large_files_give_the_same_records_wherever_they_are_cut(spark, tmp_path, block_bytes):
+@pytest.mark.parametrize("others", [{}, SHUFFLED_IN_SMALL_BATCHES], ids=["in_place", "shuffled"])
+def test_large_files_give_the_same_records_wherever_they_are_cut(spark, tmp_path, block_bytes, others):
     texts = [random_file(1), random_file(2), random_file(3, 3), 'h\n"' + "many lines\n" * 30 + '",b\n', "h", ""]
     for n, text in enumerate(texts):
         (tmp_path / f"{n}.csv").write_bytes(text.encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
-        assert rows_of(read_large_csv(spark, str(tmp_path), SCHEMA)) == expected_rows(texts)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes, **others}):
+        rows = read_large_csv(spark, str(tmp_path), SCHEMA)
+    assert rows_of(rows) == expected_rows(texts)
 
 
 def test_large_files_are_named_by_their_header(spark, tmp_path):
