@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI that Spark takes the path to mean, for code that opens it by other means."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toUri().toASCIIString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file rather than a folder."""
     store, location = _locate(spark, path)
