@@ -28,7 +28,7 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 def unpacked(rows: DataFrame, fields: Column) -> DataFrame:
     """The caller's columns, which were set aside in the struct ``row``, with each of ``fields`` added."""
     name = unique_name("fields")
-    return _spread_fields(rows.select("row.*", fields.alias(name)), name)
+    return _spread_fields(rows.withColumn(name, fields).select("row.*", name), name)
 
 
 def with_lookup(rows: DataFrame, key: Column, lookup: DataFrame, fields: Column) -> DataFrame:
