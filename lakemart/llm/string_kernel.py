@@ -104,10 +104,17 @@ class KernelSvm(NamedTuple):
         return margins
 
 
-def fit_svm(words: list[str], votes: np.ndarray, landmarks: Landmarks, penalty: float) -> KernelSvm:
-    """Fit to words whose class is the sign of their vote, and whose weight is its size."""
-    whitening = landmarks.whitening()
-    rows = np.column_stack([landmarks.kernel(words) @ whitening, np.ones(len(words))])
-    rows *= np.sign(votes)[:, None]
-    solution = fit_linear(rows, np.abs(votes), squared_hinge_loss, penalty)
+class Example(NamedTuple):
+    """What is asked for a word: a margin at least this far from 0, on the side of its class, and how firmly."""
+
+    margin: float
+    weight: float
+
+
+def fit_svm(examples: dict[str, Example], landmarks: Landmarks, penalty: float) -> KernelSvm:
+    """Minimise the squared hinge loss of the words in the space that the landmarks span."""
+    whitening, (margins, weights) = landmarks.whitening(), np.array(list(examples.values())).T
+    rows = np.column_stack([landmarks.kernel(list(examples)) @ whitening, np.ones(len(examples))])
+    rows /= margins[:, None]
+    solution = fit_linear(rows, weights * margins**2, squared_hinge_loss, penalty)
     return KernelSvm(landmarks.codes, landmarks.combined(whitening @ solution[:-1]), float(solution[-1]))

@@ -8,8 +8,6 @@ word of a clean text is a negative example. A toxic text is represented by its w
 are most peculiar to toxic texts. See Andrews et al., "Support Vector Machines for Multiple-Instance Learning", 2002.
 """
 
-import random
-import string
 from functools import partial
 from typing import NamedTuple
 
@@ -22,7 +20,7 @@ from pyspark.sql import functions as F
 from lakemart.llm.arrays import Texts, Words, as_lists, as_matrix, bounds_of
 from lakemart.llm.columns import whole_text, with_fields
 from lakemart.llm.fragments import FragmentCache
-from lakemart.llm.string_kernel import KernelSvm, Landmarks, fit_svm
+from lakemart.llm.string_kernel import Example, KernelSvm, Landmarks, fit_svm
 from lakemart.llm.training import fit_linear, logistic_loss, sample_each_label, sigmoid, texts_of
 from lakemart.llm.workers import batch_udf, struct_of
 from lakemart.operators.joins import attach
@@ -33,13 +31,16 @@ MAX_TEXTS_PER_LABEL = 3_000
 N_LANDMARKS = 512
 # The most witnesses that the machine is fitted on, and the most clean words that each search adds.
 MAX_WITNESSES, MAX_CLEAN_WORDS, SEARCHES = 400, 2_000, 2
-# A stem speaks for as many clean texts more than it was seen in, so that rare stems prove little.
+# Every stem is taken to begin this many more words of clean texts than it does, so that rare stems prove little.
 DOUBT = 3
 WITNESSES_PER_TEXT, MIN_STEM_LETTERS = 4, 4
 # A longer run of letters is read as several words, and this many single letters in a row as one.
 MAX_WORD_LETTERS, MIN_SPELLED_OUT = 64, 3
+# A plain insult explains this share of the toxic texts, and no clean text has its stem. It must reach this margin
+# instead of 1. One such word can then make a text toxic, while it takes several of those that have harmless uses too.
+PLAIN_INSULT_SHARE, PLAIN_INSULT_MARGIN = 0.01, 2.0
 POOLED_WORDS = 3
-_N_POOLED_FEATURES = POOLED_WORDS + 2
+_N_POOLED_FEATURES = POOLED_WORDS + 3
 
 
 class ToxicityModel(NamedTuple):
@@ -63,11 +64,11 @@ def fit_toxicity(
     sample = materialize(texts_of(texts, sample_each_label(labels, max_per_label)), "sample")
     n_sampled, n_labelled = (dict(rows.groupBy("label").count().collect()) for rows in (sample, labels))
     if 1 not in n_sampled:
-        return ToxicityModel(KernelSvm(), np.append(np.zeros(_N_POOLED_FEATURES - 1), -5.0))
+        return ToxicityModel(KernelSvm(), -5 * np.eye(_N_POOLED_FEATURES)[-1])
     sample = spread(sample)
     distinct_words = batch_udf(texts.sparkSession, _distinct_words, "array<string>")
     bags = materialize(sample.select("doc_id", "label", distinct_words("text").alias("words")), "bags")
-    witnesses = _witnesses(bags, clean_weight=max(n_sampled[1] / n_sampled.get(0, 1), 0.5))
+    witnesses = _witnesses(bags, n_sampled)
     svm = _fit_words(witnesses, bags.where("label = 0"), n_landmarks, penalty) if witnesses else KernelSvm()
 
     margins = _remembered_margins(svm)
@@ -76,8 +77,7 @@ def fit_toxicity(
     is_toxic = pooled["label"].to_numpy()
     # The weights undo the balance of the sample.
     weights = np.array([n_labelled[label] / n_sampled[label] for label in is_toxic])
-    rows = as_matrix(pooled["features"], _N_POOLED_FEATURES) * (2 * is_toxic - 1)[:, None]
-    return ToxicityModel(svm, fit_linear(rows, weights / weights.mean(), logistic_loss, 1.0))
+    return ToxicityModel(svm, _fit_pooling(as_matrix(pooled["features"], _N_POOLED_FEATURES), is_toxic, weights))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -90,50 +90,61 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(docs, batch_udf(docs.sparkSession, score, "score double, worst_word string")(whole_text()))
 
 
-def _witnesses(bags: DataFrame, clean_weight: float) -> dict[str, int]:
-    """The words that best explain toxic texts, each with the number of those texts, commonest first."""
+def _witnesses(bags: DataFrame, n_sampled: dict[int, int]) -> dict[str, Example]:
+    """The words that best explain toxic texts, commonest first."""
 
     def stems(word: Column) -> Column:
         lengths = F.sequence(F.least(F.lit(MIN_STEM_LETTERS), F.length(word) + 1), F.length(word) + 1)
         return F.transform(lengths, lambda length: F.xxhash64(F.left(F.concat(word, F.lit("$")), length)))
 
-    held = bags.select("label", F.explode(F.array_distinct(F.flatten(F.transform("words", stems)))).alias("stem"))
+    held = bags.select("label", F.explode(F.flatten(F.transform("words", stems))).alias("stem"))
     n_toxic, n_clean = F.sum("label"), F.sum(1 - F.col("label"))
-    rated = held.groupBy("stem").agg((n_toxic / (n_toxic + clean_weight * n_clean + DOUBT)).alias("purity"))
+    clean_weight = max(n_sampled[1] / n_sampled.get(0, 1), 0.5)
+    purity = (n_toxic / (n_toxic + clean_weight * n_clean + DOUBT)).alias("purity")
+    rated = held.groupBy("stem").agg(purity, (n_clean == 0).alias("never_clean"))
     words = bags.where("label = 1").select("doc_id", F.explode("words").alias("word"))
     stemmed = words.withColumn("stem", F.explode(stems(F.col("word"))))
     suspects = attach(stemmed, rated.where("purity >= 0.5"), ["stem"], "inner")
     in_text = Window.partitionBy("doc_id").orderBy(F.desc("purity"), "word")
-    ranked = suspects.groupBy("doc_id", "word").agg(F.max("purity").alias("purity"))
+    purest = suspects.groupBy("doc_id", "word").agg(F.max(F.struct("purity", "never_clean")).alias("stem"))
+    ranked = purest.select("doc_id", "word", "stem.*")
     ranked = ranked.withColumns({"rank": F.row_number().over(in_text), "best": F.first("purity").over(in_text)})
     chosen = ranked.where((F.col("rank") <= WITNESSES_PER_TEXT) & (F.col("purity") >= 0.85 * F.col("best")))
-    return dict(chosen.groupBy("word").count().orderBy(F.desc("count"), "word").take(MAX_WITNESSES))
+    commonest = chosen.groupBy("word", "never_clean").count().orderBy(F.desc("count"), "word").take(MAX_WITNESSES)
+    enough = max(DOUBT, PLAIN_INSULT_SHARE * n_sampled[1])
+    return {
+        word: Example(PLAIN_INSULT_MARGIN if never_clean and n_texts >= enough else 1.0, n_texts**0.5)
+        for word, never_clean, n_texts in commonest
+    }
 
 
-def _fit_words(witnesses: dict[str, int], clean_bags: DataFrame, n_landmarks: int, penalty: float) -> KernelSvm:
+def _fit_words(witnesses: dict[str, Example], clean_bags: DataFrame, n_landmarks: int, penalty: float) -> KernelSvm:
     """Fit against the commonest clean words, then again with those that the machine finds most insulting."""
     counted = clean_bags.select(F.explode("words").alias("word")).groupBy("word").count()
     clean = spread(materialize(counted.where(~F.col("word").isin(list(witnesses))), "clean_words"))
-    positives = {**_padded_spellings(witnesses), **{word: n_texts**0.5 for word, n_texts in witnesses.items()}}
-    negatives, concern = {}, F.col("count")
+    positives, negatives, concern = witnesses | _padded_spellings(witnesses), {}, F.col("count")
     for _ in range(SEARCHES + 1):
         found = clean.withColumn("concern", concern).orderBy(F.desc("concern"), "word").take(MAX_CLEAN_WORDS)
-        negatives = {row.word: -(row["count"] ** 0.5) for row in found} | negatives
-        votes = positives | negatives
+        negatives = {word: Example(-1.0, n_texts**0.5) for word, n_texts, _ in found} | negatives
         landmarks = Landmarks([*list(witnesses)[: n_landmarks // 2], *negatives][:n_landmarks])
-        svm = fit_svm(list(votes), np.array(list(votes.values())), landmarks, penalty)
+        svm = fit_svm(positives | negatives, landmarks, penalty)
         concern = batch_udf(clean.sparkSession, partial(_margins, svm=svm), "double")("word")
     return svm
 
 
-def _padded_spellings(witnesses: dict[str, int]) -> dict[str, float]:
-    """Each witness with a letter put in at each place, as lighter examples that widen the margin around it."""
-    letters = random.Random(0)
-    return {
-        word[:at] + letters.choice(string.ascii_lowercase) + word[at:]: n_texts**0.5 / len(word)
-        for word, n_texts in witnesses.items()
-        for at in range(1, len(word))
-    }
+def _fit_pooling(features: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Logistic regression. The length is centred for it, so that it cannot stand in for the constant."""
+    usual_length = features[:, -2].mean()
+    rows = (features - usual_length * np.eye(_N_POOLED_FEATURES)[-2]) * (2 * is_toxic - 1)[:, None]
+    pooling = fit_linear(rows, weights / weights.mean(), logistic_loss, 1.0)
+    pooling[-1] -= usual_length * pooling[-2]
+    return pooling
+
+
+def _padded_spellings(witnesses: dict[str, Example]) -> dict[str, Example]:
+    """Each plain insult with a character that matches nothing put in at each place, so that any other will do."""
+    plain = {word: example for word, example in witnesses.items() if example.margin == PLAIN_INSULT_MARGIN}
+    return {f"{word[:at]}_{word[at:]}": example for word, example in plain.items() for at in range(1, len(word))}
 
 
 def _read_words(strings: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -173,14 +184,16 @@ def _remembered_margins(svm: KernelSvm) -> FragmentCache:
 
 
 def _pool(strings: pa.Array, margins: FragmentCache) -> tuple[np.ndarray, list[str | None]]:
-    """For each text its highest margins, its length and a constant; and its worst word."""
+    """For each text the highest margins of its different words, its length and a constant; and its worst word."""
     spellings, numbers, bounds = _read_words(strings)
     highest, worst = np.full((len(strings), POOLED_WORDS), -1.0), [None] * len(strings)
     for row, values in enumerate(np.split(margins(spellings).to_numpy()[numbers], bounds[1:-1])):
-        highest[row, : len(values)] = np.sort(values)[: -POOLED_WORDS - 1 : -1]
+        different = np.unique(values)[: -POOLED_WORDS - 1 : -1]
+        highest[row, : len(different)] = different
         if highest[row, 0] > 0:
             worst[row] = spellings[numbers[bounds[row] + values.argmax()]].as_py()
-    return np.column_stack([np.tanh(2 * highest), np.log1p(np.diff(bounds)), np.ones(len(strings))]), worst
+    is_plain = 4 * sigmoid(8 * (highest[:, 0] - (1 + PLAIN_INSULT_MARGIN) / 2))
+    return np.column_stack([is_plain, np.tanh(2 * highest), np.log1p(np.diff(bounds)), np.ones(len(strings))]), worst
 
 
 def _score(strings: pa.Array, margins: FragmentCache, pooling: np.ndarray) -> pa.StructArray:
