@@ -13,7 +13,7 @@ from lakemart.models.features import SEED, sparse_vector
 from lakemart.operators.joins import attach
 from lakemart.operators.ranking import with_total
 from lakemart.sources.tables import load
-from lakemart.sources.workspace import materialize
+from lakemart.sources.workspace import materialize, release, supersede
 
 N_CLUSTERS = 5
 MIN_COUNTRY_ROWS = 30
@@ -37,12 +37,13 @@ def cluster_markets(
     if k > 1:
         k_means = KMeans(k=k, seed=SEED, solver="row", tol=TOLERANCE, maxIter=MAX_ITERATIONS)
         members = k_means.setPredictionCol("cluster_id").fit(countries).transform(countries)
-    while True:
-        measured = materialize(_measure(mixes, members.drop("features"), max(k, 1)), "members")
-        better = _better_assignment(measured, k)
-        if better is None:
-            return measured.select("join_country", "n_rows", "cluster_id", "distance")
-        members = measured.withColumn("cluster_id", better).drop("distances", "distance")
+    measured = _measure(mixes, members.drop("features"), max(k, 1))
+    while (better := _better_assignment(measured, k)) is not None:
+        earlier = measured
+        measured = _measure(mixes, earlier.withColumn("cluster_id", better).drop("distances", "distance"), k)
+        release(earlier)
+    release(mixes, countries)
+    return measured.select("join_country", "n_rows", "cluster_id", "distance")
 
 
 def _mixes(postings: DataFrame, min_rows: int) -> DataFrame:
@@ -65,7 +66,7 @@ def _hashed(mixes: DataFrame, length: int) -> DataFrame:
 
 
 def _measure(mixes: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Add each country's exact ``distances`` from all centres and its ``distance`` from its own."""
+    """Store the countries with their exact ``distances`` from all centres and their ``distance`` from their own."""
     sized = with_total(members.withColumn("one", F.lit(1)), ["cluster_id"], "one", "n_members")
     fraction = F.col("fraction")
     parts = attach(mixes, sized.select("join_country", "cluster_id", "n_members"), ["join_country"])
@@ -77,7 +78,7 @@ def _measure(mixes: DataFrame, members: DataFrame, k: int) -> DataFrame:
     squares = (length + F.sum(fraction * (fraction - 2 * c)) for c, length in zip(centre, squared_lengths))
     distances = F.array(*(F.sqrt(F.greatest(square, F.lit(0.0))) for square in squares)).alias("distances")
     measured = members.join(attach(mixes, centres, ["title"]).groupBy("join_country").agg(distances), "join_country")
-    return measured.withColumn("distance", F.get("distances", "cluster_id"))
+    return supersede(centres, measured.withColumn("distance", F.get("distances", "cluster_id")), "members")
 
 
 def _better_assignment(measured: DataFrame, k: int) -> Column | None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.operators.joins import attach
-from lakemart.sources.workspace import materialize
+from lakemart.sources.workspace import materialize, supersede
 
 
 def link_by_shared_value(pairs: DataFrame, node: str, value: str) -> DataFrame:
@@ -24,7 +24,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     )
     links = materialize(downward.distinct(), "links")
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = supersede(links, _small_star(_large_star(links)), "links")
     return links.withColumnRenamed("parent", "root")
 
 

@@ -25,13 +25,18 @@ def row_bytes(rows: DataFrame) -> Column:
     return reduce(operator.add, lengths) + BYTES_PER_VALUE * len(rows.columns)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, measured now, are within :func:`broadcast_limit`."""
+    return (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= broadcast_limit(rows.sparkSession)
+
+
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Left- or inner-join a large table to a lookup table that may have several rows for a key.
 
     The lookup is measured. If it is small it is broadcast and the facts are not shuffled at all. Otherwise the
     facts of hot keys are salted and only the lookup rows of those keys are repeated.
     """
-    if (lookup.agg(F.sum(row_bytes(lookup))).first()[0] or 0) <= broadcast_limit(facts.sparkSession):
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     hot = find_hot_keys(facts, keys)
     if hot is None:

@@ -139,3 +139,9 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinc
     # Range bounds are sampled, so the slices are stored: every reader and every retry must see the same ones.
     sliced = materialize(ranges.withColumn(SLICE, F.spark_partition_id()).coalesce(hot.n_tasks), "slices")
     return OrderedRows(keys, order, whole, sliced)
+
+
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add the place of each row in an ascending order of the whole table, from 1. No task sorts a large table alone."""
+    keyed = rows.withColumns({"_all": F.lit(0), "_order": F.struct(*order)})
+    return in_order(keyed, ["_all"], ["_order"]).scan(**{name: position()}).rows().drop("_all", "_order")

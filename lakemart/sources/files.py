@@ -32,8 +32,27 @@ def touch(spark: SparkSession, path: str) -> None:
     store.createNewFile(location)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder another, unused path in the same store."""
+    store, location = _locate(spark, target)
+    store.mkdirs(location.getParent())
+    if store.exists(location) or not store.rename(_locate(spark, path)[1], location):
+        raise OSError(f"{path} cannot be moved to {target}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder. This is only for those that the running job has itself made."""
+    store, location = _locate(spark, folder)
+    store.delete(location, True)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that fit a pattern with ``*`` and ``{a,b}``."""
+    store, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in store.globStatus(location) or []]
+
+
 def numbered_folders(spark: SparkSession, root: str, prefix: str, marker: str) -> list[int]:
     """The numbers ``n``, ascending, for which the file ``root/<prefix><n>/<marker>`` exists."""
-    store, pattern = _locate(spark, f"{root}/{prefix}*/{marker}")
-    found = store.globStatus(pattern) or []
-    return sorted(int(status.getPath().getParent().getName().removeprefix(prefix)) for status in found)
+    found = matching(spark, f"{root}/{prefix}*/{marker}")
+    return sorted(int(path.split("/")[-2].removeprefix(prefix)) for path in found)

@@ -4,12 +4,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from lakemart.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder behind each working table that this process has written.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may go without one."""
@@ -41,7 +47,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, label)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _written[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete working tables that nothing will read again. A frame that :func:`materialize` did not return is left."""
+    for table in tables:
+        if table in _written:
+            files.remove(table.sparkSession, _written.pop(table))
+
+
+def supersede(old: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    """One pass of an iteration: store its rows, then release the table of the pass before."""
+    stored = materialize(rows, label)
+    release(old)
+    return stored
 
 
 @contextmanager
