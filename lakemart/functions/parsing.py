@@ -1,5 +1,7 @@
 """Typed values from dirty text. Text that cannot be read gives null, with ANSI mode on or off."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,12 +65,15 @@ def json_string(text: Column | str, key: str) -> Column:
 
     Like :func:`computed_once`, it must be selected as a column of its own.
     """
-    # Spark stops reading at the end of the first value. Inside an array, trailing text is an error too.
-    wrapped = F.concat(F.lit("["), text, F.lit(",{}]"))
+    # Spark stops reading at the end of the first value. So the text goes into an array, whose last element is one
+    # that no text can supply and that is read only if nothing trails the object.
+    sentinel = uuid.uuid4().hex
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{key}": "{sentinel}"}}]'))
     parsed = F.from_json(wrapped, f"array<struct<`{key}`: variant>>", STRICT_JSON)
 
     def string_value(objects: Column) -> Column:
         value = F.get(objects, 0)[key]
-        return F.when((F.size(objects) == 2) & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
+        is_alone = F.get(objects, 1)[key].cast("string") == sentinel
+        return F.when(is_alone & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
 
     return F.explode(F.transform(F.array(parsed), string_value))

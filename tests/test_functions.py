@@ -76,7 +76,8 @@ def test_json_string_needs_a_well_formed_object_and_a_string(check):
     accepted = {'{"k":"a\\u0026b"}': "a&b", ' {"x":1,"x":2,"k":""}\n': "", '{"k":"7"}': "7"}
     not_strings = ['{"k":7}', '{"k":null}', '{"k":["a"]}', '{"K":"a"}', '{"x":{"k":"a"}}']
     not_objects = ['{"k":"a"', '{"k":"a"} x', '{"k":"a"},{}', '{"k":"a"}]', "{'k':'a'}", '[{"k":"a"}]', '"a"', "null"]
-    refused = dict.fromkeys([*not_strings, *not_objects, "", None])
+    closing_an_array = ['{"k":"a"},{}] junk', '{"k":"a"},{"k":"b"}]']
+    refused = dict.fromkeys([*not_strings, *not_objects, *closing_an_array, "", None])
     check(lambda value: parsing.json_string(value, "k"), accepted | refused)
 
 
