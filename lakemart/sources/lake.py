@@ -1,16 +1,18 @@
 """Parquet tables partitioned by day, in folders such as ``year=2025/month=01/day=15``.
 
-The writers differ in what they replace: the whole table, the days that the rows name, or one given day.
+The writers differ in what they replace: the whole table, the days that the rows name, or one given day. Days are
+written aside and swapped in when the write is complete, so one that fails leaves the earlier rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.sources import files
 from lakemart.sources.counting import counted_write
+from lakemart.sources.tables import no_rows
 
 DAY_COLUMNS = ("year", "month", "day")
 DAY_SCHEMA = "year int, month int, day int"
@@ -32,36 +34,59 @@ def with_day(rows: DataFrame, day: Column | str) -> DataFrame:
     )
 
 
-def _write_partitioned(rows: DataFrame, table: str, day: Column | str, scope: str) -> int:
-    return counted_write(
-        with_day(rows, day),
-        lambda writer: writer.option("partitionOverwriteMode", scope).parquet(table, "overwrite", list(DAY_COLUMNS)),
-    )
+def days_of(rows: DataFrame, day: Column | str) -> list[date]:
+    """The dates that a column holds, in order."""
+    return sorted(rows.agg(F.collect_set(day)).first()[0])
+
+
+def stored_days(spark: SparkSession, table: str) -> list[date]:
+    """The days that a table has a folder for, in order. No file is opened."""
+    folders = files.matching(spark, f"{table}/year=*/month=*/day=*")
+    return sorted(date(*(int(part.split("=")[1]) for part in folder.split("/")[-3:])) for folder in folders)
 
 
 def replace_table(rows: DataFrame, table: str, day: date) -> int:
     """Make the rows the only day of the table. Returns their number."""
-    n_rows = _write_partitioned(rows, table, F.lit(day), "static")
-    if not files.exists(rows.sparkSession, day_folder(table, day)):
-        # A partitioned write of no rows leaves no file, and so no schema for the next stage to read.
-        replace_day(rows.limit(0), table, day)
+    n_rows = _overwrite(with_day(rows, F.lit(day)), table, DAY_COLUMNS, "static")
+    if not n_rows:
+        _write_no_rows(rows.drop(*DAY_COLUMNS), day_folder(table, day))
     return n_rows
 
 
-def replace_days(rows: DataFrame, table: str, day: Column | str) -> int:
-    """File each row under its own day, replacing the days that occur and no others. Returns the number of rows."""
-    return _write_partitioned(rows, table, day, "dynamic")
-
-
-def replace_day(rows: DataFrame, table: str, day: date, options: Mapping[str, str] | None = None) -> int:
-    """Replace one day, also with no rows, and leave the other days' files alone. Returns the number of rows.
+def replace_days(
+    rows: DataFrame,
+    table: str,
+    day: Column | str | None,
+    covering: Iterable[date] = (),
+    options: Mapping[str, str] | None = None,
+) -> int:
+    """File each row under its own day, replacing the days that occur and no others. Returns the number of rows.
 
+    ``day`` is None for rows that :func:`with_day` has stamped. The days in ``covering`` that get no row are emptied.
     ``options`` go to the Parquet writer.
     """
-    return counted_write(
-        rows.drop(*DAY_COLUMNS),
-        lambda writer: writer.options(**(options or {})).parquet(day_folder(table, day), "overwrite"),
-    )
+    dated, seen = rows if day is None else with_day(rows, day), Observation()
+    watched = dated.observe(seen, F.collect_set(F.make_date(*DAY_COLUMNS)).alias("days")) if covering else dated
+    n_rows = _overwrite(watched, table, DAY_COLUMNS, "dynamic", options)
+    for emptied in set(covering).difference(seen.get["days"] if covering and n_rows else ()):
+        _write_no_rows(rows.drop(*DAY_COLUMNS), day_folder(table, emptied))
+    return n_rows
+
+
+def replace_day(rows: DataFrame, table: str, day: date, options: Mapping[str, str] | None = None) -> int:
+    """Replace one day, also with no rows, and leave the other days' files alone. Returns the number of rows."""
+    return replace_partition(rows, table, dict(part.split("=") for part in day_folder("", day).split("/")[1:]), options)
+
+
+def replace_partition(
+    rows: DataFrame, table: str, values: Mapping[str, str], options: Mapping[str, str] | None = None
+) -> int:
+    """Replace the one folder of a table that has these values of its partition columns. Returns the number of rows."""
+    stamped = rows.withColumns({name: F.lit(value) for name, value in values.items()})
+    n_rows = _overwrite(stamped, table, values, "dynamic", options)
+    if not n_rows:
+        _write_no_rows(rows.drop(*values), "/".join([table, *(f"{name}={value}" for name, value in values.items())]))
+    return n_rows
 
 
 def read_days(
@@ -71,11 +96,36 @@ def read_days(
 
     ``schema`` declares the columns other than the day's; without it they are taken from the files.
     """
-    reader = spark.read.schema(f"{schema}, {DAY_SCHEMA}") if schema else spark.read
-    rows = reader.parquet(table)
+    rows = _reader(spark, schema).parquet(table)
     stored_on = F.make_date(*DAY_COLUMNS)
     if since:
         rows = rows.where(stored_on >= F.lit(since))
     if until:
         rows = rows.where(stored_on <= F.lit(until))
     return rows
+
+
+def read_stored_days(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """:func:`read_days` for a table that may never have been written."""
+    return read_days(spark, table, schema) if files.exists(spark, table) else no_rows(spark, f"{schema}, {DAY_SCHEMA}")
+
+
+def read_only_days(spark: SparkSession, table: str, days: Iterable[date], schema: str | None = None) -> DataFrame:
+    """Read one or more stored days, without listing or opening any other, not even for its columns."""
+    return _reader(spark, schema).option("basePath", table).parquet(*(day_folder(table, day) for day in days))
+
+
+def _reader(spark: SparkSession, schema: str | None):
+    return spark.read.schema(f"{schema}, {DAY_SCHEMA}") if schema else spark.read
+
+
+def _overwrite(
+    rows: DataFrame, table: str, partitions: Iterable[str], scope: str, options: Mapping[str, str] | None = None
+) -> int:
+    chosen = {"partitionOverwriteMode": scope, **(options or {})}
+    return counted_write(rows, lambda writer: writer.options(**chosen).parquet(table, "overwrite", list(partitions)))
+
+
+def _write_no_rows(rows: DataFrame, folder: str) -> None:
+    """A partitioned write of no rows replaces nothing, and leaves no schema for the next stage to read."""
+    rows.sparkSession.createDataFrame([], rows.schema).limit(0).write.parquet(folder, "overwrite")

@@ -4,36 +4,54 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakemart.sources import files
-from lakemart.sources.counting import counted_write
+from lakemart.sources.lake import replace_partition
 
 
 class TableStore(Protocol):
     """What :class:`ParquetStore` and :class:`lakemart.sources.jdbc.Database` have in common."""
 
     def replace(self, name: str, rows: DataFrame) -> int:
-        """Make the rows the whole content of the table and return their number."""
+        """Make the rows the whole content of the table and return their number. A failure leaves the earlier rows."""
 
     def read(self, name: str) -> DataFrame:
         """The rows of the table."""
 
+    def read_matching(self, name: str, column: str, text: str) -> DataFrame:
+        """The rows in which a column holds exactly this text."""
+
+    def holds(self, name: str) -> bool:
+        """Whether the table was ever written."""
+
 
 @dataclass(frozen=True)
 class ParquetStore:
-    """One Parquet folder for each table, under a common root."""
+    """One Parquet folder for each table, under a common root.
+
+    The rows lie in the single partition ``edition=current``, since Spark swaps a partition in when it is written,
+    but empties a whole table before it begins.
+    """
 
     spark: SparkSession
     root: str
 
     def replace(self, name: str, rows: DataFrame) -> int:
-        """Make the rows the whole content of the table and return their number."""
-        return counted_write(rows, lambda writer: writer.parquet(f"{self.root}/{name}", "overwrite"))
+        """Make the rows the whole content of the table and return their number. A failure leaves the earlier rows."""
+        return replace_partition(rows, f"{self.root}/{name}", {"edition": "current"})
 
     def read(self, name: str) -> DataFrame:
         """The rows of the table."""
-        return self.spark.read.parquet(f"{self.root}/{name}")
+        return self.spark.read.parquet(self._folder(name))
+
+    def read_matching(self, name: str, column: str, text: str) -> DataFrame:
+        """The rows in which a column holds exactly this text."""
+        return self.read(name).where(F.col(column) == text)
 
     def holds(self, name: str) -> bool:
         """Whether the table was ever written."""
-        return files.exists(self.spark, f"{self.root}/{name}")
+        return files.exists(self.spark, self._folder(name))
+
+    def _folder(self, name: str) -> str:
+        return f"{self.root}/{name}/edition=current"

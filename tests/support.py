@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakemart.sources.tables import SCHEMAS, table_path
 
@@ -81,6 +82,29 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> Dat
     return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """The rows, followed by a task that fails."""
+    fault = (F.raise_error(F.lit("failed on purpose")).cast(field.dataType) for field in rows.schema)
+    return rows.union(rows.sparkSession.range(0, 1, 1, 1).select(*fault))
+
+
+def data_files(folder: Path | str, pattern: str = "**") -> dict[Path, bytes]:
+    """The Parquet files under the subfolders that fit a pattern, with their content."""
+    return {path: path.read_bytes() for path in Path(folder).glob(f"{pattern}/*.parquet")}
+
+
+@contextmanager
+def unreadable(contents: dict[Path, bytes]) -> Iterator[None]:
+    """Spoil some files for a while, so that a job which opens one fails. They must still be there afterwards."""
+    assert contents
+    for path in contents:
+        path.write_text("spoiled")
+    yield
+    for path, content in contents.items():
+        assert path.read_text() == "spoiled"
+        path.write_bytes(content)
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Write all input tables into a folder; those not named are empty."""
     folder.mkdir(exist_ok=True)
