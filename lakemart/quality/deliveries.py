@@ -1,17 +1,14 @@
 """Checks of delivered CSV files, to be run before they are loaded."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions import csv_text
-from lakemart.functions.parsing import DECIMAL_NUMBER, computed_once, matches, whole_number
+from lakemart.functions.parsing import computed_once
+from lakemart.sources.csv_columns import INFERRED_TYPES, type_width
 from lakemart.sources.csv_files import delivery_records
 from lakemart.sources.tables import load, spread
 
-# From narrowest to widest: each can hold every value of those before it.
-INFERRED_TYPES = ("int", "bigint", "double", "string")
-INT_RANGE = (-(2**31), 2**31 - 1)
-
 
 def audit_headers(deliveries: DataFrame) -> DataFrame:
     """Each header field's raw and clean name, and whether another field of its file would get the same name."""
@@ -29,8 +26,9 @@ def infer_types(deliveries: DataFrame) -> DataFrame:
     fields = delivery_records(deliveries).select(
         "file_name", "record_no", F.posexplode(csv_text.fields("record")).alias("offset", "field")
     )
-    is_header, field = F.col("record_no") == 0, F.col("field")
-    widths = fields.withColumn("width", F.when(~is_header & ~csv_text.is_empty(field), _type_width(field)))
+    is_header = F.col("record_no") == 0
+    values = fields.withColumn("value", F.when(~is_header, csv_text.value(F.col("field"))))
+    widths = values.withColumn("width", type_width(F.col("value")))
     columns = widths.groupBy("file_name", "offset").agg(
         F.bool_or(is_header).alias("is_named"), F.count("width").alias("n_values"), F.max("width").alias("width")
     )
@@ -48,24 +46,12 @@ def malformed_records(deliveries: DataFrame) -> DataFrame:
     n_expected = computed_once(F.size(csv_text.fields(csv_text.first_record("content"))))
     records = delivery_records(deliveries.withColumn("n_expected", n_expected))
     split = records.withColumn("fields", computed_once(csv_text.fields("record")))
-    first = F.col("fields")[0]
     return split.where(F.size("fields") != F.col("n_expected")).select(
         "file_name",
         F.col("record_no").cast("long"),
         F.size("fields").alias("n_fields"),
         "n_expected",
-        F.when(~csv_text.is_empty(first), csv_text.unquote(first)).alias("first_field"),
-    )
-
-
-def _type_width(field: Column) -> Column:
-    """The place in ``INFERRED_TYPES`` of the narrowest type that holds a field, which may be quoted."""
-    integer = whole_number(F.btrim(field, F.lit('"')))
-    return (
-        F.when(~matches(field, rf'("?){DECIMAL_NUMBER}\1'), INFERRED_TYPES.index("string"))
-        .when(integer.between(*INT_RANGE), INFERRED_TYPES.index("int"))
-        .when(integer.isNotNull(), INFERRED_TYPES.index("bigint"))
-        .otherwise(INFERRED_TYPES.index("double"))
+        csv_text.value(F.col("fields")[0]).alias("first_field"),
     )
 
 

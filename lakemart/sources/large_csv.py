@@ -1,93 +1,217 @@
-"""Reading a large CSV file on many tasks although its quoted fields hold line breaks.
+"""Reading CSV files on many tasks although their quoted fields hold line breaks.
 
-A line ends a record exactly when an even number of quotes lies before its end. A first pass counts the quotes of
-each block of the file, which tells every block whether it starts inside a field. In a second pass each task joins its
-own lines into records. Only the pieces of records that cross from one batch of lines into the next are shuffled.
-
-This relies on proper quoting: a field that holds a quote must itself be quoted.
+A block of a file starts either between records or inside a quoted field, and cannot tell which. A first pass reads
+each block both ways, and notes how it would end and the lines before its first boundary. Chaining those notes gives
+every block its true state and the text that completes its last record. The second pass then splits the blocks
+independently. No text is shuffled or stored but those few lines.
 """
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakemart.operators.joins import join_lookup
-from lakemart.sources.csv_files import parse_records, read_csv
-from lakemart.sources.workspace import materialize
+from lakemart.operators.joins import fits_broadcast
+from lakemart.sources.csv_columns import by_header, with_schema
+from lakemart.sources.lake import DAY_COLUMNS
+from lakemart.sources.workspace import materialize, supersede
+
+# The first pass keeps the opening lines of a block up to this length. If longer ones turn out to be needed, it is
+# run again with sixteen times the room.
+OPENING_BYTES = 1 << 18
 
-_BLOCK = ["file", "start"]
-_PIECES_SCHEMA = "block bigint, line_no bigint, text string, opens boolean, closes boolean, is_header boolean"
+_OPENING = pa.struct({"text": pa.binary(), "is_closed": pa.bool_(), "ends_inside": pa.bool_()})
+_OPENING_TYPE = "struct<text: binary, is_closed: boolean, ends_inside: boolean>"
+_NOTES_SCHEMA = f"file_name string, start bigint, first_line bigint, outside {_OPENING_TYPE}, inside {_OPENING_TYPE}"
+_PLAN = ("starts_inside", "skips_opening", "completion")
+_QUOTE, _COMMA, _CARRIAGE_RETURN, _LINE_FEED = b'",\r\n'
+
+# The functions below then travel to the executors whole, so those need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def read_large_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read uncompressed CSV files that each start with a header, in as many tasks as they have blocks.
+    """Read CSV files in as many tasks as they have blocks, each file by its own header.
+
+    The columns are text, as :func:`lakemart.sources.csv_columns.by_header` finds them. A schema picks some by name
+    and gives them types.
+    """
+    rows, _ = by_header(*split_files(spark, path), reserved=DAY_COLUMNS)
+    return with_schema(rows, schema) if schema else rows
+
+
+def split_files(spark: SparkSession, path: str, opening_bytes: int = OPENING_BYTES) -> tuple[DataFrame, DataFrame]:
+    """Rows ``(file_name, record)`` of all non-empty records after the headers, and rows ``(file_name, header)``.
 
-    A schema names and types the fields by position. Without one they are text, named by the clean header.
+    A quote opens a field only at the field's start. A file that ends inside quotes is refused.
     """
+    lines = _read_lines(spark, path)
+    blocks = _plan_blocks(lines, opening_bytes)
+    # A block that is not listed starts between records, with the header if it is its file's first.
+    unusual = blocks.where("starts_inside OR completion IS NOT NULL OR skips_opening != (start = 0)")
+    plan = unusual.selectExpr("file_name AS file", "start AS block", "first_line", *_PLAN)
+    on_first_line = F.expr("file_name = file AND start = block AND line_no <= first_line")
+    if fits_broadcast(plan):
+        planned = lines.join(F.broadcast(plan), on_first_line, "left")
+    else:
+        planned = lines.join(plan, on_first_line, "left").sortWithinPartitions("line_no")
+    records = planned.select(*lines.columns, *_PLAN).mapInArrow(_split_blocks, "file_name string, record binary")
+    record, header = (_without_line_end(F.col(name)).alias(name) for name in ("record", "header"))
+    return records.select("file_name", record).where("record != ''"), blocks.select("file_name", header).dropna()
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("text"),
+        F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("text"),
+    )
+    # Each query would cut the files anew, by the settings and executors of its moment. The JVM's RDD keeps one cut.
+    return DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema()), spark)
+
+
+def _without_line_end(data: Column) -> Column:
+    is_crlf = F.endswith(data, F.lit(b"\r\n"))
+    return F.substring(data, 1, F.length(data) - F.when(is_crlf, 2).otherwise(1)).cast("string")
+
+
+def _plan_blocks(lines: DataFrame, opening_bytes: int) -> DataFrame:
+    notes = materialize(lines.mapInArrow(partial(_note_blocks, room=opening_bytes), _NOTES_SCHEMA), "notes")
+    blocks = supersede(notes, _chain(notes), "blocks")
+    unclosed, lacks_text = blocks.selectExpr("min(file_name) FILTER (WHERE is_unclosed)", "any(lacks_text)").first()
+    if unclosed:
+        raise ValueError(f"{unclosed} ends inside a quoted field")
+    return _plan_blocks(lines, 16 * opening_bytes) if lacks_text else blocks
+
+
+def _chain(notes: DataFrame) -> DataFrame:
+    """Each block's true state, the ``completion`` of its last record, and the ``header`` if it starts in the block."""
+    in_file = Window.partitionBy("file_name").orderBy("start")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    # A block either keeps the state, or flips it, or ends the same way whatever it started in.
+    flips = F.col("outside.ends_inside").cast("int")
+    resets = F.col("outside.ends_inside") == F.col("inside.ends_inside")
+    counted = notes.withColumn("n_flips", F.coalesce(F.sum(flips).over(before), F.lit(0)))
+    at_reset = F.coalesce(F.last(F.when(resets, F.col("n_flips")), ignorenulls=True).over(before), F.lit(0))
+    states = counted.withColumn("starts_inside", (F.col("n_flips") - at_reset) % 2 == 1)
+    true = states.withColumn("own", F.when(F.col("starts_inside"), F.col("inside")).otherwise(F.col("outside")))
+    has_record = F.col("own.text").isNull() | (F.length("own.text") > 0)
+    blocks = true.select("file_name", "start", "first_line", "starts_inside", "own.*", has_record.alias("has_record"))
+
+    # The blocks that finish one record form a run, which the block before them needs.
+    opens_run = ~F.col("starts_inside") | F.lag(F.col("is_closed") | ~F.col("starts_inside"), 1, True).over(in_file)
+    marked = blocks.withColumns(
+        {"opens_run": opens_run, "has_header": F.col("has_record") & (F.count_if("has_record").over(in_file) == 1)}
+    )
+    runs = marked.withColumn("run", F.count_if("opens_run").over(in_file))
+    in_run = Window.partitionBy("file_name", "run").orderBy("start")
+    whole_run = in_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    texts = F.collect_list(F.col("text").cast("string")).over(whole_run)
+    joined = runs.withColumn("rest", F.when(F.col("opens_run") & F.col("starts_inside"), F.array_join(texts, "")))
+    completion = F.lead(F.col("rest").cast("binary")).over(in_file)
+    header = F.when(F.col("is_closed"), F.col("text")).otherwise(F.concat("text", completion))
+    skips_opening = F.col("starts_inside") | F.col("has_header")
+    return joined.select(
+        "file_name",
+        "start",
+        "first_line",
+        "starts_inside",
+        skips_opening.alias("skips_opening"),
+        completion.alias("completion"),
+        F.when(F.col("has_header"), header).alias("header"),
+        (skips_opening & F.col("text").isNull()).alias("lacks_text"),
+        (F.col("ends_inside") & F.lead("start").over(in_file).isNull()).alias("is_unclosed"),
     )
-    blocks = _measure_blocks(lines)
-    pieces = materialize(_join_lines(join_lookup(lines, blocks, _BLOCK)), "pieces")
-    is_whole = F.col("opens") & F.col("closes")
-    crossing = _join_pieces(pieces.where(~is_whole).join(blocks, "block"))
-    records = pieces.where(is_whole).select(crossing.columns).union(crossing)
-    text = F.col("text")
-    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    body = records.where(~F.col("is_header") & ~text.isin("", "\r")).select(record.alias("record"))
-    return parse_records(body, schema or read_csv(spark, path, infer_types=False).schema.toDDL())
-
-
-def _measure_blocks(lines: DataFrame) -> DataFrame:
-    """A number for each ``block``, and the ``quotes_before`` it in its file."""
-    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
-    counted = lines.groupBy(*_BLOCK).agg(F.sum(quotes).alias("quotes"))
-    quotes_before = F.sum("quotes").over(Window.partitionBy("file").orderBy("start")) - F.col("quotes")
-    blocks = counted.select(*_BLOCK, quotes_before.alias("quotes_before"))
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """The pieces of records that each batch of lines holds, and whether each ``opens`` and ``closes`` its record."""
-
-    # A local function is sent to the executors whole, so they need not have this package.
-    def join(batches):
-        quotes_so_far = {}
+
+
+def _by_block(batches: Iterator[pa.RecordBatch]):
+    """Group consecutive lines by ``(file_name, start)``."""
+
+    def pieces():
         for batch in batches:
-            for block in pc.unique(batch["block"]).to_pylist():
-                part = batch.filter(pc.equal(batch["block"], block))
-                starts_file = part["start"][0].as_py() == 0 and block not in quotes_so_far
-                quotes = pc.count_substring(part["text"], '"').to_numpy()
-                through = quotes_so_far.get(block, part["quotes_before"][0].as_py()) + quotes.cumsum()
-                quotes_so_far[block] = through[-1]
-                opens, closes = (through - quotes) % 2 == 0, through % 2 == 0
-                firsts = np.flatnonzero(np.append(True, opens[1:]))
-                bounds = np.append(firsts, len(part))
-                yield pa.record_batch(
-                    {
-                        "block": part["block"].take(firsts),
-                        "line_no": part["line_no"].take(firsts),
-                        "text": pc.binary_join(pa.ListArray.from_arrays(bounds, part["text"]), "\n"),
-                        "opens": opens[firsts],
-                        "closes": closes[bounds[1:] - 1],
-                        "is_header": (firsts == 0) & starts_file,
-                    }
-                )
-
-    known_block = F.coalesce("block", F.raise_error("the files were split differently in the two passes"))
-    numbered = lines.select(known_block.alias("block"), "start", "quotes_before", "line_no", "text")
-    # With too many blocks to broadcast, the join has shuffled the lines.
-    return numbered.sortWithinPartitions("line_no").mapInArrow(join, _PIECES_SCHEMA)
-
-
-def _join_pieces(pieces: DataFrame) -> DataFrame:
-    """The records that cross batches. A batch has at most two pieces of such records for each block in it."""
-    record_no = F.count_if("opens").over(Window.partitionBy("file").orderBy("start", "line_no"))
-    records = pieces.withColumn("record_no", record_no).groupBy("file", "record_no")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("start", "line_no", "text")))["text"], "\n")
-    return records.agg(text.alias("text"), F.bool_or("is_header").alias("is_header")).select("text", "is_header")
+            files, starts = batch["file_name"].dictionary_encode().indices.to_numpy(), batch["start"].to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(files) | np.diff(starts)) + 1), len(batch)]
+            yield from (batch[first:after] for first, after in zip(edges, edges[1:]))
+
+    return groupby(pieces(), lambda piece: (piece["file_name"][0].as_py(), piece["start"][0].as_py()))
+
+
+def _bytes_of(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    lines = lines.cast(pa.large_binary())
+    offsets = np.frombuffer(lines.buffers()[1], np.int64, len(lines) + 1, 8 * lines.offset)
+    return np.frombuffer(lines.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _ends_inside(data: np.ndarray, offsets: np.ndarray, starts_inside: bool) -> np.ndarray:
+    """Whether each line ends inside a quoted field.
+
+    Only a run of an odd number of quotes matters. At the start of a field it opens or closes. Anywhere else it closes
+    or is plain text, so that the state after it is outside either way.
+    """
+    quotes = np.flatnonzero(data == _QUOTE)
+    firsts = np.flatnonzero(np.diff(quotes, prepend=-2) != 1)
+    odd_runs = quotes[firsts[np.diff(firsts, append=len(quotes)) % 2 == 1]]
+    flips = (data[odd_runs - 1] == _COMMA) | (data[odd_runs - 1] == _LINE_FEED)
+    n_flips = np.cumsum(np.append(starts_inside, flips))
+    at_reset = np.maximum.accumulate(np.where(np.append(True, flips), 0, n_flips))
+    return ((n_flips - at_reset) % 2 == 1)[np.searchsorted(odd_runs, offsets[1:])]
+
+
+def _note_blocks(batches: Iterator[pa.RecordBatch], room: int) -> Iterator[pa.RecordBatch]:
+    for (file_name, start), pieces in _by_block(batches):
+        first_line, ways = None, [{"text": b"", "is_closed": False, "ends_inside": inside} for inside in (False, True)]
+        for piece in pieces:
+            first_line = piece["line_no"][0].as_py() if first_line is None else first_line
+            for way in ways:
+                _read_on(way, *_bytes_of(piece["text"]), room)
+        columns = [[file_name], [start], [first_line], *(pa.array([way], _OPENING) for way in ways)]
+        yield pa.record_batch(columns, ["file_name", "start", "first_line", "outside", "inside"])
+
+
+def _read_on(way: dict, data: np.ndarray, offsets: np.ndarray, room: int) -> None:
+    """Continue one way of reading a block. Empty lines before its first record are passed over."""
+    inside = _ends_inside(data, offsets, way["ends_inside"])
+    for line in range(len(inside)):
+        if way["is_closed"] or way["text"] is None:
+            break
+        text = data[offsets[line] : offsets[line + 1]].tobytes()
+        if inside[line] or text not in (b"\n", b"\r\n"):
+            way["text"] = way["text"] + text if len(way["text"]) + len(text) <= room else None
+            way["is_closed"] = not inside[line]
+    way["ends_inside"] = bool(inside[-1])
+
+
+def _split_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (file_name, start), pieces in _by_block(batches):
+        for records in _split_block(pieces, start):
+            yield pa.record_batch([pa.repeat(file_name, len(records)), records], ["file_name", "record"])
+
+
+def _split_block(pieces: Iterator[pa.RecordBatch], start: int) -> Iterator[pa.Array]:
+    """The records that start in a block. Its first line carries the plan for it, if it needs one."""
+    unfinished, completion = [], None
+    for number, piece in enumerate(pieces):
+        if not number:
+            plan = piece[:1].to_pylist()[0]
+            is_inside, completion = bool(plan["starts_inside"]), plan["completion"]
+            skips = start == 0 if plan["skips_opening"] is None else plan["skips_opening"]
+        data, offsets = _bytes_of(piece["text"])
+        inside = _ends_inside(data, offsets, is_inside)
+        is_empty = np.diff(offsets) == 1 + (data[offsets[:-1]] == _CARRIAGE_RETURN)
+        precedes_header = skips & np.logical_and.accumulate(is_empty)
+        ends, is_inside = offsets[1:][~inside & ~precedes_header].astype(np.int32), inside[-1]
+        if len(ends):
+            if not skips:
+                yield pa.array([b"".join([*unfinished, data[: ends[0]]])])
+            yield pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data)])
+            unfinished, skips, data = [], False, data[ends[-1] :]
+        unfinished.append(data.tobytes())
+    if is_inside and not skips:
+        yield pa.array([b"".join([*unfinished, completion])])

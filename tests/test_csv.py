@@ -8,8 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakemart.functions import csv_text
-from lakemart.sources.csv_files import clean_column_names, delivery_records, parse_deliveries, read_csv
-from lakemart.sources.large_csv import read_large_csv
+from lakemart.sources import large_csv
+from lakemart.sources.csv_columns import by_position
+from lakemart.sources.csv_files import (
+    clean_column_names,
+    delivery_records,
+    parse_deliveries,
+    parse_deliveries_by_header,
+    read_csv,
+)
+from lakemart.sources.large_csv import read_large_csv, split_files
 from tests.support import AS_IF_LARGE, assert_same, delivery, frame, ordered, rows_of, settings
 
 SCHEMA = "a string, b string, c string"
@@ -65,6 +73,11 @@ def test_a_stray_quote_does_not_swallow_later_records(spark):
     assert rows_of(rows, "a") == [("1",), ("2",), ("3",)]
 
 
+def test_a_field_is_read_the_same_in_a_short_and_a_long_record(spark):
+    rows = parse_deliveries(deliveries(spark, [f'h\n"a" "b",{"x" * length}' for length in (1, 50_000)]), SCHEMA)
+    assert len(set(rows_of(rows, "a"))) == 1
+
+
 def test_fields_that_do_not_fit_their_type_are_null(spark):
     rows = parse_deliveries(deliveries(spark, ["h\n7,1.5\n 7,x\n3000000000,"]), "n int, x double")
     assert rows_of(rows) == [(None, None), (None, None), (7, 1.5)]
@@ -73,7 +86,7 @@ def test_fields_that_do_not_fit_their_type_are_null(spark):
 def test_a_large_delivery_is_dealt_out(spark):
     files = deliveries(spark, ["h\n" + "x\n" * 10_000, "h\ny"])
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        dealt_out = delivery_records(files, large_file_bytes=100)
+        dealt_out = delivery_records(files, deal_out=True)
         assert dealt_out.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 6_000
     assert_same(dealt_out, delivery_records(files))
 
@@ -97,10 +110,65 @@ def test_large_files_give_the_same_records_wherever_they_are_cut(spark, tmp_path
     for n, text in enumerate(texts):
         (tmp_path / f"{n}.csv").write_bytes(text.encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes, **others}):
-        rows = read_large_csv(spark, str(tmp_path), SCHEMA)
-    assert rows_of(rows) == expected_rows(texts)
+        records, headers = split_files(spark, str(tmp_path), opening_bytes=20)
+    assert rows_of(by_position(records, SCHEMA)) == expected_rows(texts)
+    assert sorted(parsed(row.header) for row in headers.collect()) == sorted(parsed(text)[:1] for text in texts if text)
 
 
 def test_large_files_are_named_by_their_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text('Job Id,"Pay, (k)",x.y\n1,2,3\n')
     assert read_large_csv(spark, str(tmp_path)).first().asDict() == {"Job_Id": "1", "Pay,_k": "2", "x.y": "3"}
+
+
+@pytest.mark.parametrize("block_bytes", ["300", "5000", "128m"])
+def test_stray_quotes_in_large_files_lose_no_record(spark, tmp_path, block_bytes):
+    titles = ['27" screen fitter', "cook", '"two\nlines"', 'a "big" one', '"say ""no"""', 'x""']
+    text = "\n" * 700 + "a,b,c\n" + "".join(f"{n},{titles[n * n % 11 % 6]},end\n" for n in range(1_000))
+    (tmp_path / "a.csv").write_text(text)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.openCostInBytes": "1"}):
+        assert rows_of(read_large_csv(spark, str(tmp_path))) == expected_rows([text])
+
+
+def test_a_file_that_ends_inside_quotes_is_refused(spark, tmp_path):
+    (tmp_path / "cut.csv").write_text('a,b\n1,"open\n' + "2,x\n" * 100)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}), pytest.raises(ValueError, match="cut.csv ends"):
+        read_large_csv(spark, str(tmp_path))
+
+
+def test_only_the_edges_of_blocks_are_stored(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("a,b\n" + "".join(f'{n},"line {n}\nline"\n' for n in range(20_000)))
+    materialize, sizes = large_csv.materialize, []
+
+    def measure(rows, label):
+        sizes.append(rows.toArrow().nbytes)
+        return materialize(rows, label)
+
+    monkeypatch.setattr(large_csv, "materialize", measure)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        assert read_large_csv(spark, str(tmp_path)).count() == 20_000 and sum(sizes) < 5_000
+
+
+@pytest.mark.parametrize("read", [read_csv, read_large_csv])
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, caplog, read):
+    (tmp_path / "a.csv").write_text("Job Id,Job Title,Country\nx1,Nurse,Valdoria,surplus\n")
+    header = "job id,Country,Job Title,Benefits,(Benefits),Year"
+    (tmp_path / "b.csv").write_text(f"{header}\nx2,Valdoria,Cook,meals,bus,MMX\n")
+    (tmp_path / "c.csv").write_text("Country,Job Id\nAlone,x3\n")
+    columns = ("Job_Id", "Job_Title", "Country", "Benefits", "Benefits_2", "Year_2")
+    assert rows_of(read(spark, str(tmp_path)), *columns) == [
+        ("x1", "Nurse", "Valdoria", None, None, None),
+        ("x2", "Cook", "Valdoria", "meals", "bus", "MMX"),
+        ("x3", None, "Alone", None, None, None),
+    ]
+    assert "'Benefits' clashes in 1 files" in caplog.text and "b.csv" in caplog.text
+    picked = read(spark, str(tmp_path), "job_title string, absent int")
+    assert rows_of(picked) == [(None, None), ("Cook", None), ("Nurse", None)]
+
+
+def test_a_column_gets_the_type_that_fits_it_in_all_deliveries(spark):
+    texts = ["n,big,x,.,,none\n+1,1,1,1,u,", 'x,big,n,.\n"1e3",3000000000,-2, 1']
+    rows, _ = parse_deliveries_by_header(deliveries(spark, texts))
+    assert dict(rows.dtypes[2:]) == {"n": "int", "big": "bigint", "x": "double"} | dict.fromkeys(
+        [".", "unnamed", "none"], "string"
+    )
+    assert rows_of(rows, "n", "big", "x", ".") == [(-2, 3_000_000_000, 1000.0, " 1"), (1, 1, 1.0, "1")]
