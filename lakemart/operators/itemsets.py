@@ -1,16 +1,17 @@
 """Frequent item sets, grown one item at a time.
 
 A set can be frequent only if the set without its last item is (Agrawal and Srikant, "Fast Algorithms for Mining
-Association Rules", VLDB 1994). Each pass extends just those sets of a basket that proved frequent, by frequent items
-alone, and shuffles partial counts. MLlib's FP-growth would gather all baskets of an item into one task's tree.
+Association Rules", VLDB 1994). The baskets are pruned to their frequent items once. Each pass then stores, for every
+set that proved frequent, only the items that follow it, and merges the rows that have become equal. MLlib's FP-growth
+would gather all baskets of an item into one task's tree.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lakemart.sources.workspace import materialize
+from lakemart.sources.workspace import materialize, release, supersede
 
 
 def frequent_sets(rows: DataFrame, min_rows: int, min_support: float) -> DataFrame:
@@ -20,29 +21,39 @@ def frequent_sets(rows: DataFrame, min_rows: int, min_support: float) -> DataFra
     ``n_rows`` and its ``support``.
     """
     counted = rows.groupBy(F.sort_array("items").alias("basket")).agg(F.count("*").alias("n_rows"))
-    baskets = materialize(counted, "baskets")
+    baskets = materialize(counted.withColumn("basket_no", F.monotonically_increasing_id()), "baskets")
     n_baskets = baskets.where(F.size("basket") > 0).agg(F.sum("n_rows")).first()[0] or 1
     support = F.col("n_rows") / n_baskets
     is_frequent = (F.col("n_rows") >= min_rows) & (support >= min_support)
 
-    # A candidate is a frequent set of a basket, its ``stem``, and an ``item`` from further on in that basket.
-    singles = baskets.select("*", F.posexplode("basket").alias("place", "item"))
-    candidates = singles.withColumn("stem", F.array().cast(baskets.schema["basket"].dataType))
-    levels = []
-    while True:
-        totals = candidates.groupBy("stem", "item").agg(F.sum("n_rows").alias("n_rows")).where(is_frequent)
-        found = Observation()
-        level = totals.withColumn("items", F.array_append("stem", F.col("item")))
-        levels.append(materialize(level.observe(found, F.count("*").alias("n_sets")), "item_sets"))
-        # A set of k + 1 items has k + 1 subsets of k items.
-        if found.get["n_sets"] <= len(levels):
-            return reduce(DataFrame.union, levels).select("items", "n_rows", support.alias("support"))
-        candidates = _extend(candidates, levels[-1], frequent_items=levels[0])
-
-
-def _extend(candidates: DataFrame, frequent: DataFrame, frequent_items: DataFrame) -> DataFrame:
-    """The next candidates. The frequent sets are stored, so the planner broadcasts them only while they are small."""
-    proven = candidates.join(frequent.drop("n_rows"), ["stem", "item"])
-    stems = proven.select("basket", "n_rows", F.col("items").alias("stem"), F.col("place").alias("stem_end"))
-    later = stems.select("*", F.posexplode("basket").alias("place", "item")).where(F.col("place") > F.col("stem_end"))
-    return later.join(frequent_items.select("item"), "item", "left_semi").drop("stem_end")
+    singles = baskets.select("basket_no", "n_rows", F.explode("basket").alias("item"))
+    singles = singles.withColumn("items", F.array("item"))
+    level, n_sets = _frequent(singles, is_frequent)
+    pruned = singles.join(level, "items", "left_semi").groupBy("basket_no", "n_rows")
+    pruned = pruned.agg(F.array().alias("items"), F.sort_array(F.collect_list("item")).alias("rest"))
+    levels, stems, candidates = [level], baskets, _extend(pruned)
+    # A set of k + 1 items has k + 1 subsets of k items.
+    while n_sets > len(levels):
+        # The frequent sets are stored, so the planner broadcasts them only while they are small.
+        proven = candidates.where(F.size("rest") > 0).join(level, "items", "left_semi")
+        stems = supersede(stems, proven.groupBy("items", "rest").agg(F.sum("n_rows").alias("n_rows")), "stems")
+        candidates = _extend(stems)
+        level, n_sets = _frequent(candidates, is_frequent)
+        levels.append(level)
+    release(stems)
+    return reduce(DataFrame.union, levels).select("items", "n_rows", support.alias("support"))
+
+
+def _frequent(candidates: DataFrame, is_frequent: Column) -> tuple[DataFrame, int]:
+    totals, found = candidates.groupBy("items").agg(F.sum("n_rows").alias("n_rows")), Observation()
+    level = materialize(totals.where(is_frequent).observe(found, F.count("*").alias("n_sets")), "item_sets")
+    return level, found.get["n_sets"]
+
+
+def _extend(stems: DataFrame) -> DataFrame:
+    """Each set of ``items`` with one more from the ``rest`` of its basket, and what is left after that one."""
+    return stems.select("*", F.posexplode("rest").alias("place", "item")).select(
+        F.concat("items", F.array("item")).alias("items"),
+        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+        "n_rows",
+    )

@@ -6,10 +6,12 @@ import pytest
 
 from lakemart.analytics import demand, leaders, salaries, skills, tension
 from lakemart.history.captures import version_history
+from lakemart.operators import itemsets
 from lakemart.operators.ranking import greatest_per_key, top_ranks
 from lakemart.plans import rules
 from lakemart.plans.aggregates import count_jobs, job_aggregates, joined_postings
-from lakemart.quality import loads, profile
+from lakemart.plans.bronze import delivered_sources
+from lakemart.quality import deliveries, loads, profile
 from lakemart.sources.tables import load
 from tests.support import final_plan, settings
 
@@ -78,3 +80,21 @@ def test_the_postings_are_scanned_once(spark, messy_tables, query):
     plan = final_plan(query(spark, messy_tables))
     assert len(posting_scans(plan)) == 1
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan)
+
+
+def test_deliveries_are_scanned_once(spark, messy_tables):
+    audits = (deliveries.csv_schema_inference, deliveries.csv_malformed_records)
+    for rows in (delivered_sources(spark, messy_tables).postings(), *(audit(spark, messy_tables) for audit in audits)):
+        assert final_plan(rows).count("FileScan") == 1
+
+
+def test_every_level_of_frequent_sets_takes_one_join(spark, monkeypatch):
+    supersede, n_joins = itemsets.supersede, []
+
+    def count_joins(old, rows, label):
+        n_joins.append(rows._jdf.queryExecution().optimizedPlan().toString().count("Join"))
+        return supersede(old, rows, label)
+
+    monkeypatch.setattr(itemsets, "supersede", count_joins)
+    assert itemsets.frequent_sets(spark.sql("SELECT sequence(1, 6) AS items"), 1, 0).count() == 2**6 - 1
+    assert n_joins[1:] == [1] * 4
