@@ -1,34 +1,31 @@
 """Families of related jobs, found from what postings say rather than from what they are called.
 
-Each title is described by the skills and words that its postings use more than postings in general. K-means cuts
-the titles into more clusters than there should be families, and clusters with similar centres are joined, so the
-number of families comes from the data. Only the first step reads the postings; the iterations run on titles.
+Every title starts as a family of its own. A family joins a larger one if its postings use that one's telling terms
+nearly as its own postings do, and this is repeated until no family moves. So the number of families comes from the
+data alone. A family is compared only with those that lead in one of its terms, never with all others. Only the first
+step reads the postings; the passes run on counts.
 """
 
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.text import lower_key, not_blank, upper_key
-from lakemart.models.features import SEED, latest_captures, sparse_vector
-from lakemart.models.terms import MIN_TITLE_SHARE, SKILL, count_terms
+from lakemart.models.features import latest_captures
+from lakemart.models.terms import SKILL, count_terms, log_lift
+from lakemart.operators.components import component_roots
 from lakemart.operators.joins import attach
-from lakemart.operators.ranking import first_rows, rank_within, top_rows, with_total
+from lakemart.operators.ordered import numbered
+from lakemart.operators.ranking import greatest_per_key, rank_within, top_rows, with_total
 from lakemart.plans.aggregates import RANK
 from lakemart.sources.tables import load
-from lakemart.sources.workspace import materialize
-
-VOCABULARY_SIZE = 4_096
-MAX_FAMILIES = 48
-# Only established titles with this many postings shape the clusters. The others are too noisy, and are placed in the
-# nearest cluster afterwards.
-MIN_SHAPING_POSTINGS = 5
-# Clusters are joined while the mean cosine between their centres is at least this.
-MIN_SIMILARITY = 0.35
+from lakemart.sources.workspace import materialize, release, supersede
+
+# The affinity of postings to a family is 1 if they use its telling terms as its own do, and 0 if as all postings do.
+MIN_AFFINITY = 0.3
+# How many of the larger families that it shares most with are tried for a family in one pass.
+TRIED_FAMILIES = 3
 EXAMPLES = 5
 
 
@@ -74,56 +71,57 @@ class JobFamilies:
         return named.select("join_country", "family_id", "family_name", "n_postings", RANK)
 
 
-def discover_families(postings: DataFrame, max_families: int = MAX_FAMILIES) -> JobFamilies:
-    """Group the titles of postings that have ``title``, ``skills`` and ``job_description``.
+def discover_families(postings: DataFrame, min_affinity: float = MIN_AFFINITY) -> JobFamilies:
+    """Group all titles of postings that have ``title``, ``skills`` and ``job_description``, by all their terms.
 
-    Families are numbered from 1 by their postings, largest first. Titles whose postings say nothing distinctive
-    form one family of their own.
+    Families are numbered from 1 by their postings, largest first. Titles that have no telling term and are like no
+    family form one family of their own.
     """
-    titles, _, usage = count_terms(postings, VOCABULARY_SIZE)
-    telling = attach(usage, titles, ["title"]).where(_salience() > 0)
-    vectors = telling.groupBy("title", "n_postings").agg(
-        sparse_vector(F.col("index"), F.sqrt(_salience()), VOCABULARY_SIZE).alias("salience")
+    counts = count_terms(postings)
+    members = counts.titles.withColumn("family", F.col("title"))
+    usage = counts.usage.withColumnRenamed("title", "family")
+    while not (moves := component_roots(_moves(usage, counts.is_telling(), min_affinity))).isEmpty():
+        members = supersede(members, _moved(members, moves), "members")
+        merged = _moved(usage, moves).groupBy("family", "term", "usual_rate").agg(F.sum("count").alias("count"))
+        sizes = members.groupBy("family").agg(F.sum("n_postings").alias("n_postings"))
+        usage = supersede(usage, attach(merged, sizes, ["family"]), "usage")
+        release(moves)
+    distinct = usage.where(counts.is_telling()).select("family", F.col("family").alias("group")).distinct()
+    placed = attach(members, distinct, ["family"])
+    sizes = materialize(placed.groupBy("group").agg(F.sum("n_postings").alias("size")), "sizes")
+    numbers = numbered(sizes, [-F.col("size"), "group"], "place").select("group", F.col("place").cast("int"))
+    families = attach(placed, numbers, ["group"]).select("title", "n_postings", F.col("place").alias("family_id"))
+    return JobFamilies(materialize(families, "families"), counts.usage.drop("n_postings"))
+
+
+def _moves(usage: DataFrame, is_telling: Column, min_affinity: float) -> DataFrame:
+    """Links ``(node, other)`` from a family to the larger one that it has most affinity to, if that is enough."""
+    rate, standing = F.col("count") / F.col("n_postings"), F.struct("n_postings", "family")
+    own = usage.select("family", "term", rate.alias("rate"), standing.alias("standing"))
+    telling = usage.where(is_telling).withColumns({"weight": _salience(), "other_standing": standing})
+    telling = telling.withColumnRenamed("family", "other")
+    scales = telling.groupBy("other").agg(
+        F.sum(F.col("weight") * F.col("usual_rate")).alias("of_all"), F.sum(F.col("weight") * rate).alias("of_own")
     )
-    profiles = Normalizer(inputCol="salience", outputCol="features").transform(vectors).drop("salience")
-    grouped = _cluster(materialize(profiles.sortWithinPartitions("title"), "profiles"), max_families)
-    placed = titles.join(grouped, "title", "left")
-    sizes = placed.groupBy("group").agg(F.sum("n_postings").alias("size"), F.min("title").alias("first_title"))
-    numbers = first_rows(sizes, [F.desc("size"), "first_title"], max_families + 1)
-    numbered = attach(placed, numbers.select("group", F.col("row_no").alias("family_id")), ["group"]).drop("group")
-    return JobFamilies(materialize(numbered, "families"), usage)
-
-
-def join_similar(centres: np.ndarray, min_similarity: float = MIN_SIMILARITY) -> list[int]:
-    """A group number for each cluster centre, by average linkage of their cosines."""
-    directions = centres / np.linalg.norm(centres, axis=1, keepdims=True)
-    groups = np.arange(len(centres))
-    while True:
-        numbers = np.unique(groups)
-        means = np.array([directions[groups == number].mean(axis=0) for number in numbers])
-        similarity = np.triu(means @ means.T, 1)
-        if similarity.max() < min_similarity:
-            return groups.tolist()
-        first, second = np.unravel_index(similarity.argmax(), similarity.shape)
-        groups[groups == numbers[second]] = numbers[first]
+    weights, score = telling.select("term", "other", "weight", "other_standing"), F.sum(F.col("rate") * F.col("weight"))
+    led = own.join(greatest_per_key(weights, ["term"], ["other_standing"]), "term").where("standing < other_standing")
+    shared = led.groupBy("family", "other").agg(F.round(score, 9).alias("score"))
+    tried = top_rows(shared, ["family"], [F.desc("score"), "other"], TRIED_FAMILIES).select("family", "other")
+    scored = own.join(tried, "family").join(weights, ["term", "other"]).groupBy("family", "other")
+    affinity = F.round((F.col("score") - F.col("of_all")) / (F.col("of_own") - F.col("of_all")), 9)
+    rated = attach(scored.agg(score.alias("score")), scales, ["other"]).withColumn("affinity", affinity)
+    best = greatest_per_key(rated.where(F.col("affinity") >= min_affinity), ["family"], ["affinity", "other"])
+    return best.select(F.col("family").alias("node"), "other")
+
+
+def _moved(rows: DataFrame, moves: DataFrame) -> DataFrame:
+    rooted = attach(rows, moves.withColumnRenamed("node", "family"), ["family"])
+    return rooted.withColumn("family", F.coalesce("root", "family")).drop("root")
 
 
 def _salience() -> Column:
     """How much a term tells about a group of postings: its part in their divergence from all postings."""
-    rate = F.col("count") / F.col("n_postings")
-    return rate * F.log(rate / F.col("usual_rate"))
-
-
-def _cluster(profiles: DataFrame, k: int) -> DataFrame:
-    n_titles, n_postings = profiles.agg(F.count("*"), F.sum("n_postings")).first()
-    if n_titles < 2:
-        return profiles.select("title", F.lit(0).alias("group"))
-    established = profiles.where(F.col("n_postings") >= max(MIN_SHAPING_POSTINGS, MIN_TITLE_SHARE * n_postings))
-    shaping = established if established.count() >= k else profiles
-    weighted = shaping.withColumn("weight", F.sqrt("n_postings"))
-    model = KMeans(k=k, seed=SEED, solver="row", weightCol="weight").fit(weighted)
-    groups = F.lit(join_similar(np.array(model.clusterCenters())))
-    return model.transform(profiles).select("title", F.get(groups, "prediction").alias("group"))
+    return F.col("count") / F.col("n_postings") * log_lift()
 
 
 def _titled_postings(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakemart.history.current import CAPTURE_KEY
+from lakemart.operators.joins import fits_broadcast
 from lakemart.operators.ranking import greatest_per_key
+from lakemart.sources.tables import spread
 from lakemart.sources.workspace import materialize
 
 # The ready-made queries learn from what was collected before this day and are tried on the rest.
@@ -19,9 +20,17 @@ SEED = 7
 
 
 def latest_captures(postings: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
-    """Some columns of each posting's last capture, stored, as fitting and predicting read them several times."""
-    captures = postings.select(*CAPTURE_KEY, *columns)
-    return materialize(greatest_per_key(captures, ["job_id"], ["collected_at"]), "latest")
+    """Some columns of each posting's last capture, in a form that is cheap to read several times.
+
+    Few postings have several rows. They are found from the ids alone, and if they can be broadcast, only their
+    rows are shuffled and stored.
+    """
+    captures = spread(postings.select(*CAPTURE_KEY, *columns))
+    repeated = materialize(postings.groupBy("job_id").count().where("count > 1").select("job_id"), "repeated")
+    if not fits_broadcast(repeated):
+        return materialize(greatest_per_key(captures, ["job_id"], ["collected_at"]), "latest")
+    single, several = (captures.join(F.broadcast(repeated), "job_id", how) for how in ("left_anti", "left_semi"))
+    return single.union(materialize(greatest_per_key(several, ["job_id"], ["collected_at"]), "latest"))
 
 
 def collected_before(cutoff: date) -> Column:
@@ -29,19 +38,15 @@ def collected_before(cutoff: date) -> Column:
     return F.col("collected_at") < F.lit(cutoff).cast("timestamp_ntz")
 
 
-def term_vectorizer(vocabulary: Sequence[str], terms: str, output: str) -> CountVectorizerModel:
-    """A transformer from an array of terms to a vector that marks which of the vocabulary are present."""
-    return CountVectorizerModel.from_vocabulary(list(vocabulary) or [""], inputCol=terms, outputCol=output, binary=True)
-
-
 def sparse_vector(index: Column, value: Column, size: int) -> Column:
     """An aggregate that gathers a group's at most ``size`` entries, each with its own index, into a vector."""
     entries = F.sort_array(F.collect_list(F.struct(index.alias("index"), value.alias("value"))))
+    return vector_of(entries["index"], entries["value"], size)
+
+
+def vector_of(indices: Column, values: Column, size: int) -> Column:
+    """A sparse vector from an array of ascending indices and one of their values."""
     # No built-in function makes a sparse vector, but Spark reads one from the JSON of its storage layout.
-    layout = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        entries["index"].alias("indices"),
-        entries["value"].alias("values"),
-    )
+    header = (F.lit(0).alias("type"), F.lit(size).alias("size"))
+    layout = F.struct(*header, indices.alias("indices"), values.alias("values"))
     return F.from_json(F.to_json(F.struct(layout.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

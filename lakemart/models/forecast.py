@@ -1,6 +1,7 @@
 """Forecasting each country's monthly postings as its recent share of a forecast for all countries together.
 
 Most countries have too few postings to show a season or a trend, so both are learned from the monthly totals.
+Every month counts. One that the season and the trend do not explain, such as a flood or an outage, counts less.
 """
 
 from datetime import date
@@ -16,9 +17,11 @@ from lakemart.sources.tables import load
 from lakemart.sources.workspace import materialize
 
 HORIZON_MONTHS = 6
-MEMORY_MONTHS = 60
-# A month whose total is this many times above or below the usual is a flood or an outage, and is not learned from.
-OUTLIER_FACTOR = 3.0
+# A month this far from the fit, as a logarithm, keeps a quarter of its weight.
+USUAL_RESIDUAL = 0.4
+REWEIGHTINGS = 30
+# Each month back counts this much less towards the season and the trend.
+FIT_DECAY = 0.98
 # Each month back counts this much less towards the current level of the total.
 LEVEL_DECAY = 0.75
 TREND_DAMPING = 0.8
@@ -29,23 +32,31 @@ SHARE_DRIFT = 0.07
 SHARE_FORGETTING = (0.05, 0.5)
 
 
-def forecast_totals(totals: dict[int, int], ahead: range) -> dict[int, float]:
-    """Continue monthly totals, by month index, with a log-linear trend and a factor for each month of the year."""
+def forecast_totals(totals: dict[int, int], ahead: range) -> tuple[dict[int, float], dict[int, float]]:
+    """Continue monthly totals, by month index, with a log-linear trend and a factor for each month of the year.
+
+    Also returns how far each known month was trusted, from 0 to 1.
+    """
     months, counts = np.array(list(totals)), np.array(list(totals.values()), dtype=float)
     last = months.max()
+    # Less than a year cannot tell a trend from a season.
+    has_trend = float(len(months) > 12)
 
     def design(index: np.ndarray, trend: float) -> np.ndarray:
-        return np.column_stack([np.ones(len(index)), trend * (index - last) / 12, np.eye(12)[index % 12]])
+        return np.column_stack([np.ones(len(index)), has_trend * trend * (index - last) / 12, np.eye(12)[index % 12]])
 
-    # Less than a year cannot tell a trend from a season.
-    has_trend = float(last - months.min() >= 12)
-    known = design(months, has_trend)
+    known, trust = design(months, 1), np.ones(len(months))
     penalty = np.diag([0.0] + [RIDGE] * (known.shape[1] - 1))
-    effects = np.linalg.solve(known.T @ known + penalty, known.T @ np.log(counts))
-    recency = LEVEL_DECAY ** (last - months)
-    level = (recency @ counts) / (recency @ np.exp(known @ effects))
-    future = level * np.exp(design(np.array(ahead), has_trend * TREND_DAMPING) @ effects)
-    return dict(zip(ahead, future.tolist()))
+    # The tolerance narrows step by step, so that the season is fitted before any month is doubted.
+    for tolerance in np.geomspace(10 * USUAL_RESIDUAL, USUAL_RESIDUAL, REWEIGHTINGS):
+        weighted = known.T * trust * FIT_DECAY ** (last - months)
+        effects = np.linalg.solve(weighted @ known + penalty, weighted @ np.log(counts))
+        trust = (1 + ((np.log(counts) - known @ effects) / tolerance) ** 2) ** -2
+    # The months since the last one with postings count as zero.
+    silent, recency = np.arange(last + 1, ahead[0]), trust * LEVEL_DECAY ** (ahead[0] - months)
+    usual = recency @ np.exp(known @ effects) + LEVEL_DECAY ** (ahead[0] - silent) @ np.exp(design(silent, 0) @ effects)
+    future = recency @ counts / usual * np.exp(design(np.array(ahead), 0 if len(silent) else TREND_DAMPING) @ effects)
+    return dict(zip(ahead, future.tolist())), dict(zip(totals, trust.tolist()))
 
 
 def forecast_demand(postings: DataFrame, cutoff: date = DEFAULT_CUTOFF, horizon: int = HORIZON_MONTHS) -> DataFrame:
@@ -55,9 +66,9 @@ def forecast_demand(postings: DataFrame, cutoff: date = DEFAULT_CUTOFF, horizon:
     monthly = materialize(located.groupBy(upper_key("country").alias("join_country"), month).count(), "monthly")
     first = cutoff.year * 12 + cutoff.month - 1
     history, ahead = monthly.where(F.col("month") < first), range(first, first + horizon)
-    totals = _ordinary_totals(history.where(F.col("month") >= first - MEMORY_MONTHS))
-    expected = forecast_totals(totals, ahead) if totals else dict.fromkeys(ahead, 0.0)
-    shares = _recent_shares(history, totals, first)
+    totals = dict(sorted(history.groupBy("month").agg(F.sum("count")).collect()))
+    expected, trust = forecast_totals(totals, ahead) if totals else ({}, {})
+    shares = _recent_shares(history, totals, trust, first)
     forecasts = shares.select("*", F.explode(_by_month(expected)).alias("month", "total"))
     return forecasts.join(monthly, ["join_country", "month"], "left").select(
         "join_country",
@@ -67,20 +78,9 @@ def forecast_demand(postings: DataFrame, cutoff: date = DEFAULT_CUTOFF, horizon:
     )
 
 
-def _ordinary_totals(recent: DataFrame) -> dict[int, int]:
-    """The totals of the at most ``MEMORY_MONTHS`` recent months, but for those far from the months around them."""
-    totals = dict(recent.groupBy("month").agg(F.sum("count")).orderBy("month").take(MEMORY_MONTHS))
-
-    def is_ordinary(month: int) -> bool:
-        usual = np.median([total for other, total in totals.items() if abs(other - month) <= 6])
-        return usual / OUTLIER_FACTOR <= totals[month] <= usual * OUTLIER_FACTOR
-
-    return {month: total for month, total in totals.items() if is_ordinary(month)}
-
-
-def _recent_shares(history: DataFrame, totals: dict[int, int], first: int) -> DataFrame:
-    """Each country's share of the totals, with recent months weighing more."""
-    n_rows = F.when(F.col("month").isin(list(totals)), F.col("count")).otherwise(0)
+def _recent_shares(history: DataFrame, totals: dict[int, int], trust: dict[int, float], first: int) -> DataFrame:
+    """Each country's share of the totals, with recent and trusted months weighing more."""
+    n_rows = F.col("count") * _by_month(trust)[F.col("month")]
     monthly_mean = F.sum(n_rows).over(Window.partitionBy("join_country")) / max(len(totals), 1)
     least, most = map(F.lit, SHARE_FORGETTING)
     decay = 1 - F.greatest(least, F.least(most, SHARE_DRIFT * F.sqrt(monthly_mean)))
@@ -88,7 +88,7 @@ def _recent_shares(history: DataFrame, totals: dict[int, int], first: int) -> Da
     def weighted(count: Column, month: Column) -> Column:
         return count * F.pow("decay", first - month)
 
-    months = F.map_entries(_by_month(totals))
+    months = F.map_entries(_by_month({month: total * trust[month] for month, total in totals.items()}))
     everyone = F.aggregate(months, F.lit(0.0), lambda so_far, month: so_far + weighted(month.value, month.key))
     share = F.coalesce(F.try_divide(F.sum(weighted(n_rows, F.col("month"))), everyone), F.lit(0.0))
     return history.withColumn("decay", decay).groupBy("join_country", "decay").agg(share.alias("share"))

@@ -2,66 +2,71 @@
 
 Pay is close to a product of factors for the title, the country, the contract and seniority, so the logarithm is
 close to their sum. The postings are read once, to merge those with the same traits in the same year into one
-weighted example. The size of the normal equations depends on the vocabulary alone.
+weighted example. Every trait is hashed to a factor, so none is left out however many there are.
 """
 
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.parsing import salary_midpoint
 from lakemart.functions.text import lower_key, words
-from lakemart.models.features import DEFAULT_CUTOFF, collected_before, latest_captures, term_vectorizer
+from lakemart.models.features import DEFAULT_CUTOFF, collected_before, latest_captures, vector_of
 from lakemart.sources.tables import load
-from lakemart.sources.workspace import materialize
+from lakemart.sources.workspace import materialize, supersede
 
 CATEGORIES = ("job_title", "country", "work_type", "qualifications")
 PREDICTORS = (*CATEGORIES, "experience")
-# How many traits get a factor of their own. A rarer title is still estimated from its words.
-VOCABULARY_SIZE = 768
+# There are this many factors for each trait, so that few traits share one. The most keeps a gradient within 32 MB.
+SLOTS_PER_TRAIT, MAX_SLOTS = 64, 1 << 22
 # The penalty, in postings: a trait seen this often gets half of its apparent effect.
 RIDGE_POSTINGS = 1.0
+TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
 class SalaryModel:
     """A fitted model, and the range of the salaries that it learned from, which estimates never leave."""
 
-    regression: PipelineModel
+    regression: LinearRegressionModel
+    # The mean logarithm, from which the regression measures.
+    usual: float
     lowest_k: float
     highest_k: float
 
     def predict(self, postings: DataFrame) -> DataFrame:
         """Add ``predicted_k``, the estimated salary in thousands. Null and unseen values are fine."""
-        estimate = F.greatest(F.lit(self.lowest_k), F.least(F.lit(self.highest_k), F.expm1("prediction")))
-        scored = self.regression.transform(_with_traits(postings))
+        unbounded = F.expm1(F.col("prediction") + self.usual)
+        estimate = F.greatest(F.lit(self.lowest_k), F.least(F.lit(self.highest_k), unbounded))
+        scored = self.regression.transform(_with_features(_with_traits(postings), self.regression.numFeatures))
         return scored.select(*postings.columns, F.round(estimate, 3).alias("predicted_k"))
 
 
-def fit_salary_model(training: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> SalaryModel | None:
+def fit_salary_model(training: DataFrame) -> SalaryModel | None:
     """Learn ``actual_k`` from ``PREDICTORS`` and ``collected_at``. Returns None if there are no rows."""
     alike = _with_traits(training).groupBy("traits", F.floor("years").alias("year"))
     merged = alike.agg(
         F.count("*").alias("n_rows"), F.avg("years").alias("years"), F.avg(F.log1p("actual_k")).alias("label")
     )
     examples = materialize(merged, "examples")
-    pay = F.expm1("label")
-    n_rows, lowest_k, highest_k = examples.agg(F.sum("n_rows"), F.min(pay), F.max(pay)).first()
-    if not n_rows:
+    pay, mean = F.expm1("label"), F.sum(F.col("label") * F.col("n_rows")) / F.sum("n_rows")
+    usual, lowest_k, highest_k = examples.agg(mean, F.min(pay), F.max(pay)).first()
+    if usual is None:
         return None
-    traits = examples.select("n_rows", F.explode("traits").alias("trait")).groupBy("trait")
-    commonest = traits.agg(F.sum("n_rows").alias("n_rows")).orderBy(F.desc("n_rows"), "trait").take(vocabulary_size)
-    stages = [
-        term_vectorizer([row.trait for row in commonest], "traits", "trait_vector"),
-        VectorAssembler(inputCols=["trait_vector", "years"], outputCol="features"),
-        LinearRegression(solver="normal", weightCol="n_rows", regParam=RIDGE_POSTINGS / n_rows, standardization=False),
-    ]
-    return SalaryModel(Pipeline(stages=stages).fit(examples), lowest_k, highest_k)
+    # The penalty is one more example for each factor, which says that it has no effect. MLlib's own would depend on
+    # the spread of the salaries, and stalls its solver when a column is constant.
+    traits = examples.select(F.explode("traits").alias("trait")).distinct()
+    trend = traits.limit(1).selectExpr("array()", "1D")
+    factors = traits.selectExpr("array(trait) AS traits", "0D AS years").union(trend)
+    doubts = factors.withColumns({"n_rows": F.lit(RIDGE_POSTINGS), "label": F.lit(0.0)})
+    rows = examples.withColumn("label", F.col("label") - usual).drop("year").unionByName(doubts)
+    n_slots = min(SLOTS_PER_TRAIT << traits.count().bit_length(), MAX_SLOTS)
+    regression = LinearRegression(solver="l-bfgs", weightCol="n_rows", fitIntercept=False, tol=TOLERANCE)
+    vectors = supersede(examples, _with_features(rows, n_slots), "vectors")
+    return SalaryModel(regression.fit(vectors), usual, lowest_k, highest_k)
 
 
 def impute_salaries(postings: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -80,6 +85,13 @@ def _with_traits(postings: DataFrame) -> DataFrame:
     return postings.withColumns({"traits": F.concat(categories, words("job_title")), "years": years})
 
 
+def _with_features(rows: DataFrame, n_slots: int) -> DataFrame:
+    """The last slot holds the years, and the others mark the traits that hash to them."""
+    slots = F.sort_array(F.array_distinct(F.transform("traits", lambda trait: F.pmod(F.hash(trait), n_slots - 1))))
+    values = F.array_append(F.array_repeat(F.lit(1.0), F.size(slots)), F.col("years"))
+    return rows.withColumn("features", vector_of(F.array_append(slots, n_slots - 1), values, n_slots))
+
+
 def salary_imputation_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated salaries of the recent postings and of those without a readable one, beside the stated salary."""
     return impute_salaries(load(spark, sf_dir, "job_postings"))

@@ -1,48 +1,61 @@
-"""What postings say, as terms, and how often each title's postings use each term."""
+"""What postings say, as terms, and which terms set a group of postings apart. No term is left out in advance."""
 
+import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.text import list_items, words
-from lakemart.operators.ranking import first_rows
-from lakemart.sources.workspace import materialize
+from lakemart.operators.joins import attach
+from lakemart.sources.workspace import materialize, supersede
 
 # Terms that start with this are skills; no word can.
 SKILL = "skill:"
-# A title is established if it has this share of the postings. Rarer ones are mostly typos.
-MIN_TITLE_SHARE = 1 / 4_000
+# A term is telling only if a group uses it at least this many times as often as the other postings do.
+MIN_LIFT = 2
+SMOOTHING = 0.1
 
 
 class TermCounts(NamedTuple):
     """All that the text models need to know of the postings."""
 
+    n_postings: int
     # ``title`` and its ``n_postings``.
     titles: DataFrame
-    # The commonest terms: ``term``, its ``index`` from 0, and the ``usual_rate`` at which all postings use it.
-    vocabulary: DataFrame
-    # ``title``, the columns of the vocabulary, and the ``count`` of the title's postings that use the term.
+    # Those two with a ``term``, the ``count`` of the title's postings that use it, and its ``usual_rate`` in all.
     usage: DataFrame
 
+    def lift_over_others(self) -> Column:
+        """For a row like those of ``usage``, how many times as often its postings use the term as all others do."""
+        other_uses = F.col("usual_rate") * self.n_postings - F.col("count")
+        other_rate = (other_uses + SMOOTHING) / (self.n_postings - F.col("n_postings") + SMOOTHING)
+        return F.col("count") / F.col("n_postings") / other_rate
 
-def with_terms(postings: DataFrame) -> DataFrame:
-    """Add ``terms``: the different skills of each posting and the different words of its description."""
+    def is_telling(self) -> Column:
+        """Whether such a row shows more than chance, by the Bayesian information criterion."""
+        is_proven = F.col("count") * log_lift() > math.log(max(self.n_postings, 1)) / 2
+        return is_proven & (self.lift_over_others() >= MIN_LIFT)
+
+
+def log_lift() -> Column:
+    """The logarithm of how much more often a group's postings use a term than all postings do."""
+    return F.log(F.col("count") / F.col("n_postings") / F.col("usual_rate"))
+
+
+def terms() -> Column:
+    """The different skills of a posting and the different words of its description."""
     skills = F.transform(list_items("skills"), lambda skill: F.concat(F.lit(SKILL), skill))
-    return postings.withColumn("terms", F.concat(skills, words("job_description")))
+    return F.concat(skills, words("job_description"))
 
 
-def count_terms(postings: DataFrame, vocabulary_size: int) -> TermCounts:
+def count_terms(postings: DataFrame) -> TermCounts:
     """Count the terms of postings that have ``title``, ``skills`` and ``job_description``, in one pass."""
     # Each posting also counts under a null term, which gives the title's total.
-    terms = with_terms(postings).select("title", F.explode(F.array_append("terms", None)).alias("term"))
-    counts = materialize(terms.groupBy("title", "term").count(), "terms")
-    titles = counts.where(F.col("term").isNull()).select("title", F.col("count").alias("n_postings"))
-    totals = counts.where(F.col("term").isNotNull()).groupBy("term").agg(F.sum("count").alias("n_using"))
-    commonest = first_rows(totals, [F.desc("n_using"), "term"], vocabulary_size).select(
-        "term",
-        (F.col("row_no") - 1).alias("index"),
-        (F.col("n_using") / titles.agg(F.sum("n_postings")).scalar()).alias("usual_rate"),
-    )
-    vocabulary = materialize(commonest, "vocabulary")
-    return TermCounts(titles, vocabulary, counts.join(vocabulary, "term"))
+    used = postings.select("title", F.explode(F.array_append(terms(), None)).alias("term"))
+    counts = materialize(used.groupBy("title", "term").count(), "terms")
+    titles = materialize(counts.where("term IS NULL").select("title", F.col("count").alias("n_postings")), "titles")
+    n_postings, named = titles.agg(F.sum("n_postings")).first()[0] or 0, counts.where("term IS NOT NULL")
+    rates = named.groupBy("term").agg((F.sum("count") / n_postings).alias("usual_rate"))
+    usage = supersede(counts, attach(attach(named, rates, ["term"]), titles, ["title"]), "usage")
+    return TermCounts(n_postings, titles, usage)

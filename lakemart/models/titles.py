@@ -1,66 +1,55 @@
-"""Recovering the title of a posting from its skills and its description, with naive Bayes."""
+"""Recovering the title of a posting from its skills and its description, with naive Bayes.
+
+The model is a table with a weight for each title and each term that is telling for it. Every title is learned, and a
+title is taken to use all other terms as often as postings do in general. Predicting is a join with that table, so
+no task or process ever holds all titles or all terms.
+"""
 
-import math
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import ElementwiseProduct, IndexToString, StringIndexerModel
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.text import lower_key
-from lakemart.models.features import DEFAULT_CUTOFF, collected_before, latest_captures, sparse_vector, term_vectorizer
-from lakemart.models.terms import MIN_TITLE_SHARE, SKILL, count_terms, with_terms
-from lakemart.operators.ranking import with_total
+from lakemart.models.features import DEFAULT_CUTOFF, collected_before, latest_captures
+from lakemart.models.terms import SKILL, count_terms, terms
+from lakemart.operators.joins import attach, join_lookup
+from lakemart.operators.ranking import top_rows
 from lakemart.sources.tables import load
+from lakemart.sources.workspace import materialize
 
-# The model has a weight for each established title and term, so it stays within 128 MB whatever the size of the data.
-VOCABULARY_SIZE = 4_000
 # The words of a sentence come together, so at full weight they would outvote the skills, which say more.
 WORD_WEIGHT = 0.15
-SMOOTHING = 0.1
+# Every posting has this term. It nominates the title that is likeliest when no other term speaks for any.
+_ANY_POSTING = ""
+
+
+def fit_title_model(training: DataFrame) -> DataFrame:
+    """Rows ``(term, title, base, weight)``. A title scores its ``base`` plus the weights of a posting's terms."""
+    counts = count_terms(training)
+    trust = F.when(F.col("term").startswith(SKILL), 1.0).otherwise(WORD_WEIGHT)
+    telling = counts.usage.where(counts.is_telling())
+    # A title's telling terms make a posting that lacks them less likely, by their surplus over the usual rates.
+    surplus = F.sum(_whole(trust * (F.col("count") / F.col("n_postings") - F.col("usual_rate")))).alias("surplus")
+    sized = counts.titles.join(telling.groupBy("title").agg(surplus), "title", "left").fillna({"surplus": 0})
+    bases = sized.select("title", (_whole(F.log("n_postings")) - F.col("surplus")).alias("base"))
+    weight = _whole(trust * F.log(counts.lift_over_others())).alias("weight")
+    weights = attach(telling.select("term", "title", weight), bases, ["title"])
+    fallback = bases.orderBy(F.desc("base"), "title").limit(1)
+    fallback = fallback.withColumns({"term": F.lit(_ANY_POSTING), "weight": F.lit(0)})
+    return materialize(weights.unionByName(fallback), "weights")
 
 
-def fit_title_model(
-    training: DataFrame, min_share: float = MIN_TITLE_SHARE, vocabulary_size: int = VOCABULARY_SIZE
-) -> PipelineModel | None:
-    """Learn to choose among the established values of ``title``. Returns None if there are no rows.
+def predict_titles(model: DataFrame, postings: DataFrame) -> DataFrame:
+    """Replace ``skills`` and ``job_description`` by the ``predicted_title``, which is null only for an empty model.
 
-    Naive Bayes needs only counts, so the texts are read once and MLlib gets one weighted row for each title.
+    The other columns must tell the postings apart.
     """
-    titles = _established_titles(training, min_share)
-    if not titles:
-        return None
-    labeller = StringIndexerModel.from_labels(titles, "title", "label", handleInvalid="skip")
-    counts = count_terms(labeller.transform(training), vocabulary_size)
-    terms = [row.term for row in counts.vocabulary.orderBy("index").take(vocabulary_size)]
-    vectorizer = term_vectorizer(terms, "terms", "term_vector")
-    weights = Vectors.dense([1.0 if term.startswith(SKILL) else WORD_WEIGHT for term in vectorizer.vocabulary])
-    weigher = ElementwiseProduct(scalingVec=weights, inputCol="term_vector", outputCol="features")
-    usage = counts.titles.join(counts.usage, "title", "left").fillna({"index": 0, "count": 0})
-    mean_postings = usage.groupBy("title", "n_postings").agg(
-        sparse_vector(F.col("index"), F.col("count") / F.col("n_postings"), len(weights)).alias("term_vector")
-    )
-    bayes = NaiveBayes(smoothing=SMOOTHING, weightCol="n_postings", rawPredictionCol="", probabilityCol="")
-    fitted = bayes.fit(weigher.transform(labeller.transform(mean_postings)))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_title", labels=titles)
-    return PipelineModel([vectorizer, weigher, fitted, namer])
-
-
-def _established_titles(training: DataFrame, min_share: float) -> list[str]:
-    """The titles with that share of the postings, commonest first; if there are none, the commonest alone."""
-    sizes = with_total(training.groupBy("title").count(), [], "count", "total")
-    commonest = sizes.orderBy(F.desc("count"), "title").take(math.ceil(1 / min_share))
-    return [title for place, (title, count, total) in enumerate(commonest) if not place or count >= min_share * total]
-
-
-def predict_titles(model: PipelineModel | None, postings: DataFrame) -> DataFrame:
-    """Add ``predicted_title``, from ``skills`` and ``job_description`` alone. It is null only without a model."""
-    if model is None:
-        return postings.withColumn("predicted_title", F.lit(None).cast("string"))
-    return model.transform(with_terms(postings)).select(*postings.columns, "predicted_title")
+    others = [name for name in postings.columns if name not in ("skills", "job_description")]
+    used = postings.select(*others, F.explode(F.array_append(terms(), _ANY_POSTING)).alias("term"))
+    votes = join_lookup(used, model.withColumnRenamed("title", "predicted_title"), ["term"])
+    scores = votes.groupBy(*others, "predicted_title").agg((F.max("base") + F.sum("weight")).alias("score"))
+    return top_rows(scores, others, [F.desc("score"), "predicted_title"], 1).select(*others, "predicted_title")
 
 
 def recover_titles(postings: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -68,8 +57,13 @@ def recover_titles(postings: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFr
     title = F.nullif(lower_key("job_title"), F.lit("")).alias("title")
     latest = latest_captures(postings, [title, "skills", "job_description"])
     is_training = collected_before(cutoff) & F.col("title").isNotNull()
-    scored = predict_titles(fit_title_model(latest.where(is_training)), latest.where(~is_training))
-    return scored.select("job_id", F.col("title").alias("actual_title"), "predicted_title")
+    scored = predict_titles(fit_title_model(latest.where(is_training)), latest.where(~is_training).drop("collected_at"))
+    return scored.withColumnRenamed("title", "actual_title")
+
+
+def _whole(score: Column) -> Column:
+    """Scores are whole millionths, so that the order of summing cannot decide between titles."""
+    return F.round(score * 1e6).cast("long")
 
 
 def title_recovery_model(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from lakemart.sources.tables import load
 from tests.support import assert_same, frame, posting, rows_of, run_sql
 
 CUTOFF = datetime(2024, 7, 1)
+TEXTS_SCHEMA = "title string, skills string, job_description string"
 TITLE = "nullif(lower(trim(job_title, ' ')), '')"
 
 
@@ -69,13 +70,25 @@ def test_models_cope_with_hardly_any_training(spark, training, expected):
     assert rows_of(titles.recover_titles(postings)) == [(2, None, expected[1])]
 
 
-@pytest.mark.parametrize("min_share, expected", [(0.1, "cook"), (0.5, "nurse"), (0.9, "nurse")])
-def test_only_established_titles_are_predicted_and_at_least_one_is(spark, min_share, expected):
-    schema = "title string, skills string, job_description string"
-    training = frame(spark, schema, [("nurse", "triage", None)] * 3 + [("cook", "pastry", None)])
-    model = titles.fit_title_model(training, min_share)
-    predicted = titles.predict_titles(model, frame(spark, schema, [(None, "pastry", None)]))
-    assert rows_of(predicted, "predicted_title") == [(expected,)]
+def test_the_rarest_title_is_learned_and_the_commonest_is_the_default(spark):
+    training = frame(spark, TEXTS_SCHEMA, [("nurse", "triage", None)] * 5_000 + [("cook", "pastry", None)])
+    asked = frame(spark, TEXTS_SCHEMA, [("cook", "pastry", None), ("nurse", "unheard of", None)])
+    assert rows_of(titles.predict_titles(titles.fit_title_model(training), asked)) == [("cook",) * 2, ("nurse",) * 2]
+
+
+def test_thousands_of_equally_common_titles_are_all_learned(spark):
+    rows = [(f"title {n}", f"skill {n}, teamwork", "Join our team") for n in range(4_100)]
+    model = titles.fit_title_model(frame(spark, TEXTS_SCHEMA, rows * 3))
+    predicted = titles.predict_titles(model, frame(spark, TEXTS_SCHEMA, rows))
+    assert predicted.where("title = predicted_title").count() == 4_100
+
+
+def test_a_rare_country_gets_its_own_pay_level_beside_thousands_of_commoner_traits(spark):
+    common = [posting(n, job_title=f"title{n % 2_000}") for n in range(24_000)]
+    rare = [posting(-n, job_title=f"title{n}", country="Rare", salary_range="$130K-$140K") for n in range(1, 10)]
+    asked = [posting(10**6 + n, collected_at=CUTOFF, country=name) for n, name in enumerate(["Valdoria", "Rare"])]
+    estimates = rows_of(salary.impute_salaries(frame(spark, "job_postings", common + rare + asked)))
+    assert [row[2] for row in estimates] == [pytest.approx(45, rel=0.05), pytest.approx(135, rel=0.15)]
 
 
 def forecast_error_ratio(postings) -> float:
@@ -99,6 +112,14 @@ def test_the_forecast_beats_repeating_last_year_even_after_a_flood(spark, sample
     assert forecast_error_ratio(postings.union(flood)) <= 0.85
 
 
+def test_a_tenfold_seasonal_peak_is_forecast(spark):
+    months = [datetime(2022 + n // 12, n % 12 + 1, 5) for n in range(36)]
+    sizes = [round(200 * 1.1 ** (n / 12) * (10 if month.month == 9 else 1)) for n, month in enumerate(months)]
+    rows = [posting(collected_at=month) for month, size in zip(months, sizes) for _ in range(size)]
+    stray = posting(collected_at=datetime(1970, 1, 1))
+    assert forecast_error_ratio(frame(spark, "job_postings", [*rows, stray])) <= 0.7
+
+
 def test_the_future_does_not_change_the_forecast(spark, messy_tables):
     postings = load(spark, messy_tables, "job_postings")
     altered = hide_after_cutoff(postings, "country", "Leak")
@@ -161,7 +182,7 @@ def test_planted_families_are_found_and_described(spark):
         for n in range(4)
         for _ in range(n_postings)
     ]
-    postings = frame(spark, "title string, skills string, job_description string", [*rows, ("mute", None, None)])
+    postings = frame(spark, TEXTS_SCHEMA, [*rows, ("mute", None, None)])
     found = families.discover_families(postings)
     expected = {f"{trade} {n}": number for number, trade in enumerate(trades, 1) for n in range(4)} | {"mute": 4}
     assert dict(rows_of(found.titles, "title", "family_id")) == expected
@@ -169,6 +190,18 @@ def test_planted_families_are_found_and_described(spark):
     assert (largest.n_titles, largest.n_postings, largest.top_titles, largest.top_words) == (4, 240, "care 0", "care")
 
 
+def test_there_are_as_many_families_as_the_data_holds(spark):
+    chance = random.Random(3)
+    rows = [
+        (f"{trade} {n}", ",".join(f"skill {trade} {k}" for k in chance.sample(range(8), 3)), "Join our team")
+        for trade in range(80)
+        for n in range(3)
+        for _ in range(10)
+    ]
+    found = rows_of(families.discover_families(frame(spark, TEXTS_SCHEMA, rows)).titles, "title", "family_id")
+    assert len({(title.split()[0], family) for title, family in found}) == len({family for _, family in found}) == 80
+
+
 def test_families_cover_all_titled_postings_and_keep_related_titles_together(spark, sample_tables):
     training, others = split_by_time(sample_tables, TITLE)
     described = families.job_family_discovery(spark, sample_tables).collect()
