@@ -31,10 +31,13 @@ AGGREGATES_SCHEMA = (
 )
 
 
-def joined_postings(postings: DataFrame, series: DataFrame) -> DataFrame:
-    """Each valid posting with each valid series row of its country, or once with nulls if there is none."""
-    figures = valid_series(series).select("join_country", "nb_demandeurs", "date_periode", "tranche_age")
-    return join_lookup(valid_postings(postings), figures, ["join_country"])
+def joined_postings(postings: DataFrame, series: DataFrame, same: Sequence[str] = ()) -> DataFrame:
+    """Each valid posting with each valid series row of its country, or once with nulls if there is none.
+
+    The two must also agree in the columns ``same``, here and below. That keeps snapshots of the series apart.
+    """
+    figures = valid_series(series).select(*same, "join_country", "nb_demandeurs", "date_periode", "tranche_age")
+    return join_lookup(valid_postings(postings), figures, ["join_country", *same])
 
 
 def count_jobs(postings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -42,11 +45,11 @@ def count_jobs(postings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return valid_postings(postings).groupBy(*per, *JOB).agg(F.count("*").alias("n_postings"))
 
 
-def summarize_series(series: DataFrame) -> DataFrame:
+def summarize_series(series: DataFrame, same: Sequence[str] = ()) -> DataFrame:
     """For each ``join_country``, its valid series rows, how many of them hold a number, and the sum of those."""
     return (
         valid_series(series)
-        .groupBy("join_country")
+        .groupBy("join_country", *same)
         .agg(
             F.count("*").alias("n_series"),
             F.count("nb_demandeurs").alias("n_numeric"),
@@ -55,7 +58,7 @@ def summarize_series(series: DataFrame) -> DataFrame:
     )
 
 
-def with_series_measures(jobs: DataFrame, series: DataFrame) -> DataFrame:
+def with_series_measures(jobs: DataFrame, series: DataFrame, same: Sequence[str] = ()) -> DataFrame:
     """Add to counted jobs what aggregating their joined rows would give.
 
     ``nb_offres`` is the number of joined rows and ``avg_demandeurs`` their mean figure. ``n_figures`` and
@@ -63,7 +66,7 @@ def with_series_measures(jobs: DataFrame, series: DataFrame) -> DataFrame:
     """
     keyed = jobs.withColumn("join_country", upper_key("country"))
     n_postings = F.col("n_postings")
-    return attach(keyed, summarize_series(series), ["join_country"]).select(
+    return attach(keyed, summarize_series(series, same), ["join_country", *same]).select(
         *jobs.columns,
         (n_postings * F.coalesce("n_series", F.lit(1))).alias("nb_offres"),
         F.try_divide("sum_numeric", "n_numeric").alias("avg_demandeurs"),
@@ -72,9 +75,9 @@ def with_series_measures(jobs: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
-def rank_jobs(jobs: DataFrame, series: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def rank_jobs(jobs: DataFrame, series: DataFrame, per: Sequence[str] = (), same: Sequence[str] = ()) -> DataFrame:
     """All counted jobs with their rank in their country and their series measures."""
-    return with_series_measures(rank_within(jobs, [*per, "country"], "n_postings", RANK), series)
+    return with_series_measures(rank_within(jobs, [*per, "country"], "n_postings", RANK), series, same)
 
 
 def job_aggregates(postings: DataFrame, series: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,7 @@
 """The three marts. Each is built from the silver aggregates alone, of one day or of several side by side."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,12 @@ MIN_OFFERS = 30
 MAX_RANK = 20
 
 
-def top_jobs(aggregates: DataFrame, min_offers: int = MIN_OFFERS, max_rank: int = MAX_RANK) -> DataFrame:
+def top_jobs(
+    aggregates: DataFrame, min_offers: int = MIN_OFFERS, max_rank: int = MAX_RANK, keep: Sequence[str] = ()
+) -> DataFrame:
     """The most demanded jobs of each country. Ranks are those before the cut, and ties at the cut all stay."""
     kept = aggregates.where((F.col("nb_offres") >= min_offers) & (F.col(RANK) <= max_rank))
-    return kept.select(*RANKED_COLUMNS).withColumn("avg_demandeurs", F.round("avg_demandeurs", 2))
+    return kept.select(*RANKED_COLUMNS, *keep).withColumn("avg_demandeurs", F.round("avg_demandeurs", 2))
 
 
 def jobseeker_ratio(aggregates: DataFrame) -> DataFrame:

@@ -60,6 +60,11 @@ _JOIN = f"{VALID_SERIES}, joined AS (FROM valid LEFT JOIN series USING (join_cou
 JOINED = f"{VALID_POSTINGS}, {_JOIN}"
 
 
+def joined_from(postings: str) -> str:
+    """The tables of ``JOINED`` for the postings that a statement gives."""
+    return f"raw_postings AS ({postings}), {_RULES}, {_JOIN}"
+
+
 def ranked_jobs(condition: str = "true", per: str = "") -> str:
     """The ranked aggregates of the ``joined`` rows that meet a condition; ``per`` lists further keys, with a comma."""
     return f"""
@@ -205,3 +210,34 @@ WORK_TYPE_SHARES_SQL = f"""WITH {MARTS}
 SELECT row_number() OVER (ORDER BY avg_offres_par_metier DESC, work_type)::INT AS row_no, * EXCLUDE (avg_rank),
        {_half_up("100 * nb_combinaisons / sum(nb_combinaisons) OVER ()", 1)} AS share_pct
 FROM profiles"""
+
+DATABASE_PAGES_SQL = f"""WITH {MARTS},
+requests(request_no, page, wanted) AS (VALUES (1, 1, 'Valdoria'), (2, 1, 'Côte d''Ulmeray'), (3, 2, NULL))
+SELECT request_no,
+       row_number() OVER (PARTITION BY request_no ORDER BY country, rank_in_country, job_title, work_type) AS row_no,
+       top_jobs.*, count(*) OVER (PARTITION BY request_no) AS total, ceil(total / 20)::BIGINT AS total_pages
+FROM requests JOIN top_jobs ON wanted IS NULL OR wanted = country
+QUALIFY row_no BETWEEN 20 * page - 19 AND 20 * page"""
+
+DELIVERED_VALUES_SQL = rf"""WITH {CSV_RECORDS},
+cells AS (
+    SELECT file_name, record_no, unnest(fields) AS field, generate_subscripts(fields, 1) AS place FROM csv_records),
+names AS (
+    SELECT file_name, place,
+           replace(regexp_replace(field, '^\s+|\s+$', '', 'g'), ' ', '_') AS joined_name,
+           lower(regexp_replace(joined_name, '[\r\n;{{}}()=]', '', 'g')) AS column_name,
+           row_number() OVER (PARTITION BY file_name, column_name ORDER BY place)::INT AS occurrence
+    FROM cells WHERE record_no = 0),
+typed AS (
+    SELECT *, CASE WHEN bool_and(try_cast(digits AS INT) IS NOT NULL) OVER same THEN 'int'
+                   WHEN bool_and(try_cast(digits AS BIGINT) IS NOT NULL) OVER same THEN 'bigint'
+                   WHEN bool_and(regexp_full_match(field, {DECIMAL_NUMBER})) OVER same THEN 'double'
+                   ELSE 'string' END AS column_type
+    FROM (SELECT *, regexp_extract(field, '^[+-]?\d+$') AS digits FROM cells WHERE record_no > 0 AND field <> '')
+         JOIN names USING (file_name, place)
+    WINDOW same AS (PARTITION BY column_name, occurrence))
+SELECT file_name, record_no, column_name, occurrence, column_type,
+       CASE WHEN column_type LIKE '%int' THEN try_cast(field AS BIGINT) END AS integer_value,
+       CASE WHEN column_type = 'double' THEN try_cast(field AS DOUBLE) END AS double_value,
+       CASE WHEN column_type = 'string' THEN field END AS text_value
+FROM typed"""

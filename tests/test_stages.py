@@ -17,12 +17,15 @@ from lakemart.plans.bronze import (
     ingest_relational,
     run_bronze,
 )
+from lakemart.plans.database_pages import publish_paged
+from lakemart.plans.gated_release import GatedRelease
 from lakemart.plans.gold import run_gold
 from lakemart.plans.medallion import STEPS, Lakehouse
 from lakemart.plans.rules import QUARANTINE, write_quarantine
 from lakemart.plans.silver import (
     backfill_aggregates,
     read_aggregates,
+    rebuild_history,
     rerun_load,
     run_silver,
     write_aggregates,
@@ -30,7 +33,7 @@ from lakemart.plans.silver import (
 )
 from lakemart.sources import lake
 from lakemart.sources.jdbc import embedded_database
-from tests.support import assert_same, figure, frame, posting, rows_of
+from tests.support import assert_same, data_files, failing, figure, frame, posting, rows_of, unreadable
 
 MONDAY, TUESDAY = date(2025, 1, 13), date(2025, 1, 14)
 
@@ -146,6 +149,78 @@ def test_silver_replaces_its_own_day_and_logs_the_funnel(spark, house, sources,
     assert "{'input': 44, 'salary': 43, 'date': 43, 'country': 43, 'work_type': 42, 'title': 42}" in caplog.text
 
 
+def test_silver_opens_only_the_bronze_day_of_its_run(spark, house, sources, postings, series):
+    for day in (MONDAY, TUESDAY):
+        run_bronze(sources, house.bronze, day, keep_other_days=True)
+    with unreadable(data_files(house.root, "bronze/**/day=13")):
+        assert run_silver(spark, house.bronze, house.silver, TUESDAY) == {"joined": 66, "aggregates": 4}
+    assert_same(read_aggregates(spark, house.silver).drop(*lake.DAY_COLUMNS), job_aggregates(postings, series))
+    with pytest.raises(ValueError, match="no day up to"):
+        run_silver(spark, house.bronze, house.silver, date(2020, 1, 1))
+
+
+def test_history_is_rebuilt_day_by_day_and_one_day_alone_can_be(spark, house, postings, series):
+    for day, figures in ((MONDAY, series), (TUESDAY, series.where("nb_demandeurs = '100'"))):
+        run_bronze(Sources(lambda: postings, lambda: figures), house.bronze, day, keep_other_days=True)
+    assert rebuild_history(spark, house.bronze, house.silver) == {"joined": 66 + 42, "aggregates": 8}
+    cooks = read_aggregates(spark, house.silver).where("job_title = 'Cook'")
+    assert rows_of(cooks, "day", "nb_offres", "avg_demandeurs") == [(13, 3, 150.5), (14, 1, 100.0)]
+    ingest(lambda: postings.where("job_id >= 5"), house.bronze.postings, TUESDAY, keep_other_days=True)
+    with unreadable(data_files(house.root, "**/day=13")):
+        assert rebuild_history(spark, house.bronze, house.silver, [TUESDAY]) == {"joined": 0, "aggregates": 0}
+    assert all(set(rows_of(lake.read_days(spark, table), "day")) == {(13,)} for table in house.silver)
+
+
+def test_a_repeated_backfill_empties_a_day_that_lost_its_valid_postings(spark, house, series):
+    for second in (posting(2, ingest_date=TUESDAY), posting(2, ingest_date=TUESDAY, country="")):
+        loads = frame(spark, "job_postings", [posting(ingest_date=MONDAY), second])
+        backfill_aggregates(loads, series, house.silver, joined=True)
+    assert [rows_of(lake.read_days(spark, table), "day") for table in house.silver] == [[(13,)] * 3, [(13,)]]
+
+
+def test_the_database_pages_exactly_as_spark_does(spark, house):
+    countries = ["A", "A ", "A\t", "a", "d'U", "\uffff", "🙂"]
+    rows = [(f"t{n % 3}", country, f"w{n}", 30, None, n // 2) for country in countries for n in range(5)]
+    mart, database = frame(spark, marts.TOP_JOBS_SCHEMA, rows), embedded_database(spark)
+    house.store.replace(marts.TOP_JOBS, mart)
+    publish_paged(database, marts.TOP_JOBS, mart)
+    for request in [(1, 100, None), (3, 4, ""), (2, 3, "A"), (1, 9, "d'U"), (1, 5, "' OR ''='"), (2**31, 100, "a")]:
+        fetched, read = (serving.top_jobs_page(store, *request) for store in (database, house.store))
+        assert fetched.total == read.total
+        assert_same(fetched.rows, read.rows)
+    for request in [(0, 20), (1, 0), (1, 101)]:
+        with pytest.raises(ValueError, match="page"):
+            serving.top_jobs_page(database, *request)
+
+
+def test_gold_can_publish_marts_that_the_database_pages(spark, house, postings, series):
+    database = embedded_database(spark)
+    write_aggregates(postings, series, house.silver, MONDAY)
+    run_gold(spark, house.silver, database, paged=True)
+    assert rows_of(serving.ratio_page(database).with_totals()) == [(1, "VALDORIA", 24, 150.5, 0.1584, 1, 1)]
+
+
+def test_a_profile_mart_of_any_length_is_served_whole(spark, house):
+    schema = "work_type string, nb_combinaisons bigint, avg_offres_par_metier double"
+    house.store.replace(marts.PROFILES, frame(spark, schema, [(f"type {n}", 1, float(n)) for n in range(8)]))
+    assert rows_of(serving.ranked_profiles(house.store)) == [(n, f"type {8 - n}", 1, 8 - n, 12.5) for n in range(1, 9)]
+
+
+def test_readers_see_the_last_good_release(spark, house, postings, series):
+    release = GatedRelease(spark, embedded_database(spark), house.root)
+    days = [date(2024, 3, day) for day in (1, 2, 3, 4)]
+    broken = frame(spark, "job_postings", [posting(ingest_date=days[1], job_portal="p.example", country="")] * 10)
+    assert release.read().isEmpty() and release.attempt(postings, series, days[0])
+    assert not release.attempt(postings.union(broken), series, days[1])
+    with pytest.raises(Exception, match="on purpose"):
+        release.attempt(postings, failing(series), days[2])
+    assert rows_of(release.read(), "release_date") == [(days[0],)] * 2
+    assert release.attempt(postings.union(broken), series, days[3])
+    assert rows_of(release.read(), "release_date") == [(days[3],)] * 2
+    _, _, outcomes, reasons = zip(*rows_of(release.attempts()))
+    assert outcomes == ("released", "refused", "failed", "released") and "p.example" in reasons[1]
+
+
 def test_the_funnel_is_logged_when_no_row_is_valid(spark, house, caplog):
     postings = frame(spark, "job_postings", [posting(country="")])
     series = frame(spark, "jobseeker_series", [figure(" ")])
