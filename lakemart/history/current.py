@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.operators.ranking import least_per_key
@@ -17,21 +17,33 @@ log = logging.getLogger(__name__)
 CAPTURE_KEY = ("job_id", "collected_at")
 # What may differ between the captures of a posting.
 TRACKED = ("job_title", "country", "work_type", "salary_range")
+# Tables keyed by ``job_id`` are stored in parts that each take runs of this many ids in turn. Ids grow with time, so
+# a batch touches few parts.
+IDS_PER_RUN = 1 << 22
+N_ID_PARTS = 256
 
 _CAPTURE_SCHEMA = "job_id bigint, collected_at timestamp_ntz, " + ", ".join(f"{name} string" for name in TRACKED)
 
 
+def id_part(ids_per_run: int = IDS_PER_RUN, n_parts: int = N_ID_PARTS) -> Column:
+    """The part of a stored table that holds a row's ``job_id``. It must stay the same for the life of the table."""
+    return F.pmod(F.expr(f"job_id DIV {ids_per_run}"), F.lit(n_parts))
+
+
+def capture_ledger(spark: SparkSession, root: str, schema: str) -> VersionedTable:
+    """A table for :func:`append_new_captures`, with a part for each ``ingest_date``."""
+    return VersionedTable(spark, root, schema, part=F.unix_date("ingest_date"))
+
+
 def append_new_captures(ledger: VersionedTable, batch: DataFrame, version: int) -> int:
     """Store, as one version, the captures of a batch that no earlier version holds. Returns their number.
 
-    Copies share their ``ingest_date``, so only the keys of the loads that the batch spans are looked at, however
-    long the ledger grows.
+    Copies share their ``ingest_date``, so only the files of the batch's own loads are opened, however long the
+    ledger grows.
     """
     unseen = least_per_key(batch, CAPTURE_KEY, ["ingest_date"])
     if version:
-        first, last = batch.agg(F.min("ingest_date"), F.max("ingest_date")).first()
-        seen = ledger.read(range(version)).where(F.col("ingest_date").between(first, last))
-        unseen = unseen.join(seen, list(CAPTURE_KEY), "left_anti")
+        unseen = unseen.join(ledger.read(range(version), ledger.parts_of(batch)), list(CAPTURE_KEY), "left_anti")
     return ledger.write(unseen, version)
 
 
@@ -39,30 +51,31 @@ class CurrentPostings:
     """The table keyed by ``job_id``, and beside it a ledger of the captures that it was given.
 
     The ledger lets ``n_captures`` stay exact however batches are cut, ordered or repeated, without a list of
-    times in each row. All of its versions are needed; of the table's, only the newest is.
+    times in each row. All of its versions are needed; of the table's, only the newest of each ``part`` is.
 
-    The table is rewritten after every ``rewrite_every`` batches. In between, an upsert costs no more than its batch
-    and :meth:`read` folds the waiting captures in, which suits batches that are small beside the table.
+    After every ``rewrite_every`` batches, the parts of the table that they touched are rewritten, and no others. In
+    between, :meth:`read` folds the waiting captures in.
     """
 
-    def __init__(self, spark: SparkSession, root: str, rewrite_every: int = 1):
+    def __init__(self, spark: SparkSession, root: str, rewrite_every: int = 1, part: Column | None = None):
         table_schema = f"{_CAPTURE_SCHEMA}, first_ingest_date date, n_captures bigint"
-        self._table = VersionedTable(spark, f"{root}/current", table_schema)
-        self._ledger = VersionedTable(spark, f"{root}/captures", f"{_CAPTURE_SCHEMA}, ingest_date date")
+        self._table = VersionedTable(spark, f"{root}/current", table_schema, part=id_part() if part is None else part)
+        self._ledger = capture_ledger(spark, f"{root}/captures", f"{_CAPTURE_SCHEMA}, ingest_date date")
         self._rewrite_every = rewrite_every
 
     def upsert(self, batch: DataFrame) -> int:
         """Apply a batch of raw postings and return how many of its captures were new. An older capture never wins."""
         version = self._ledger.next_version()
         n_new = append_new_captures(self._ledger, batch.select(*CAPTURE_KEY, *TRACKED, "ingest_date"), version)
-        if n_new and len(self._waiting()) >= self._rewrite_every:
-            self._table.write(self.read(), version)
+        if n_new and len(waiting := self._waiting()) >= self._rewrite_every:
+            captures = self._ledger.read(waiting)
+            self._table.write(_absorb(self._table.newest_parts(self._table.parts_of(captures)), captures), version)
         log.info("%d new captures upserted", n_new)
         return n_new
 
     def read(self) -> DataFrame:
         """One row for each posting, after all upserts so far."""
-        stored, waiting = self._table.latest(), self._waiting()
+        stored, waiting = self._table.newest_parts(), self._waiting()
         return _absorb(stored, self._ledger.read(waiting)) if waiting else stored
 
     def _waiting(self) -> range:

@@ -1,6 +1,6 @@
 """What the queries of this package return, stated in DuckDB SQL as full rebuilds, for the tests to compare with."""
 
-from lakemart.plans.sql import FIGURE, MARTS, ranked_jobs
+from lakemart.plans.sql import FIGURE, MARTS, VALID_POSTINGS, ranked_jobs
 
 _NEWEST_LOAD = "(SELECT max(ingest_date) FROM job_postings)"
 
@@ -74,3 +74,8 @@ SELECT job_id, collected_at, release_id, date_periode, figure AS nb_demandeurs
 FROM captures LEFT JOIN figures ON join_country = upper(trim(champ, ' ')) AND published_at <= collected_at
 QUALIFY row_number() OVER (
     PARTITION BY job_id, collected_at ORDER BY date_periode DESC, published_at DESC, release_id DESC) = 1"""
+
+WAREHOUSE_FACTS_SQL = f"""WITH {VALID_POSTINGS}
+SELECT DISTINCT job_id, collected_at, posted AS posting_date, work_type, upper(trim(job_title, ' ')) AS title,
+       nullif(upper(trim(company, ' ')), '') AS employer, join_country, nullif(upper(trim(location, ' ')), '') AS town
+FROM valid"""

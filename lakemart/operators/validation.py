@@ -33,21 +33,26 @@ def first_failure(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*(F.when(rule.failed, number) for number, rule in enumerate(rules, 1)))
 
 
-def rejects(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The rows that :func:`keep_valid` drops, unchanged.
+def with_outcome(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add how each row fares.
 
-    ``first_rule`` and ``outcome`` are the number and the name of the first rule that a row fails, and ``n_failed``
-    is how many it fails.
+    ``first_rule`` and ``outcome`` are the number and the name of the first rule that it fails, or null, and
+    ``n_failed`` is how many it fails.
     """
-    failing = rows.withColumn("first_rule", first_failure(rules)).where(F.col("first_rule").isNotNull())
-    return failing.withColumns(
+    failures = reduce(operator.add, (rule.failed.cast("int") for rule in rules))
+    return rows.withColumn("first_rule", first_failure(rules)).withColumns(
         {
-            "outcome": F.element_at(F.lit([rule.name for rule in rules]), F.col("first_rule")),
-            "n_failed": reduce(operator.add, (rule.failed.cast("int") for rule in rules)),
+            "outcome": F.get(F.lit(_step_names(rules)), "first_rule"),
+            "n_failed": F.when(F.col("first_rule").isNull(), 0).otherwise(failures),
         }
     )
 
 
+def rejects(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that :func:`keep_valid` drops, unchanged but for the columns of :func:`with_outcome`."""
+    return with_outcome(rows, rules).where(F.col("first_rule").isNotNull())
+
+
 def funnel(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows left and dropped after each rule in turn, from one scan. Rule 0 is the input."""
     left = rows.select(first_failure(rules).alias("first_rule")).agg(_survivors(rules))

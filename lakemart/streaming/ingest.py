@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lakemart.history.current import CAPTURE_KEY, append_new_captures
-from lakemart.operators.validation import rejects
+from lakemart.functions.parsing import leading_date
+from lakemart.functions.text import upper_key
+from lakemart.history.current import CAPTURE_KEY, append_new_captures, capture_ledger
+from lakemart.operators.validation import with_outcome
 from lakemart.plans.bronze import FEED_SCHEMA
-from lakemart.plans.rules import QUARANTINE, posting_rules, valid_postings
+from lakemart.plans.rules import QUARANTINE, posting_rules
 from lakemart.sources import lake
 from lakemart.sources.csv_files import parse_deliveries
 from lakemart.sources.tables import SCHEMAS, load, spread
@@ -20,6 +22,8 @@ from lakemart.streaming.runner import appended, checkpointed, replay
 BRONZE = "bronze"
 CAPTURES = "captures"
 SILVER = "silver"
+ROUTED = "routed"
+_OUTCOME_SCHEMA = "first_rule int, outcome string, n_failed int"
 
 
 def ingest_deliveries(deliveries: DataFrame, root: str) -> list[DataStreamWriter]:
@@ -48,15 +52,40 @@ def read_captures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _captures_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{root}/{CAPTURES}", SCHEMAS["job_postings"])
+    return capture_ledger(spark, f"{root}/{CAPTURES}", SCHEMAS["job_postings"])
 
 
 def route_postings(postings: DataFrame, root: str) -> list[DataStreamWriter]:
-    """Append valid postings to ``root/silver``, and the others, raw and with their outcome, to ``root/quarantine``."""
-    return [
-        appended(valid_postings(postings), root, SILVER),
-        appended(rejects(postings, posting_rules()), root, QUARANTINE),
-    ]
+    """Append valid postings to the silver table, and the others, raw and with their outcome, to the quarantine.
+
+    The two tables are the folders ``route=silver`` and ``route=quarantine`` of ``root/routed``. So a batch is read
+    and validated once, and one commit shows it in both.
+    """
+    is_valid = F.col("first_rule").isNull()
+    routed = with_outcome(postings, posting_rules()).withColumns(
+        {
+            "posting_date": F.when(is_valid, leading_date("job_posting_date")),
+            "route": F.when(is_valid, SILVER).otherwise(QUARANTINE),
+        }
+    )
+    return [appended(routed, root, ROUTED).partitionBy("route")]
+
+
+def read_silver(spark: SparkSession, root: str) -> DataFrame:
+    """The valid postings that :func:`route_postings` stored, with their date parsed and their ``join_country``."""
+    stored = _read_route(spark, root, SILVER, "posting_date date")
+    parsed = stored.withColumns({"job_posting_date": F.col("posting_date"), "join_country": upper_key("country")})
+    return parsed.drop("posting_date")
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The other postings, as they came and with the rules that they failed."""
+    return _read_route(spark, root, QUARANTINE, _OUTCOME_SCHEMA)
+
+
+def _read_route(spark: SparkSession, root: str, route: str, own_columns: str) -> DataFrame:
+    routed = spark.read.schema(f"{SCHEMAS['job_postings']}, {own_columns}, route string").parquet(f"{root}/{ROUTED}")
+    return routed.where(F.col("route") == route).drop("route")
 
 
 def count_ingested(spark: SparkSession, root: str) -> DataFrame:
@@ -70,8 +99,8 @@ def count_ingested(spark: SparkSession, root: str) -> DataFrame:
 
 def count_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """The rows that :func:`route_postings` stored, by load and outcome."""
-    valid = spark.read.schema("ingest_date date").parquet(f"{root}/{SILVER}").withColumn("outcome", F.lit("valid"))
-    rejected = spark.read.schema("ingest_date date, outcome string").parquet(f"{root}/{QUARANTINE}")
+    valid = read_silver(spark, root).select("ingest_date", F.lit("valid").alias("outcome"))
+    rejected = read_quarantine(spark, root).select("ingest_date", "outcome")
     return valid.union(rejected).groupBy("ingest_date", "outcome").agg(F.count("*").alias("n_rows"))
 
 

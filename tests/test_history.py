@@ -6,14 +6,15 @@ from datetime import date
 import pytest
 
 from lakemart.history.captures import find_reposts, version_history
-from lakemart.history.current import CurrentPostings
+from lakemart.history.current import CurrentPostings, id_part
 from lakemart.history.refresh import RunningAggregates, newest_load_changes
 from lakemart.history.releases import RevisedSeries, figures_as_published
-from lakemart.history.sql import CURRENT_POSTINGS_SQL
+from lakemart.history.sql import CURRENT_POSTINGS_SQL, WAREHOUSE_FACTS_SQL
+from lakemart.history.warehouse import DIMENSIONS, Warehouse, warehouse_star_load
 from lakemart.plans.aggregates import job_aggregates
 from lakemart.sources.versions import VersionedTable
 from tests import messy
-from tests.support import assert_same, at, figure, frame, posting, release, rows_of, run_sql
+from tests.support import assert_same, at, data_files, figure, frame, posting, release, rows_of, run_sql, unreadable
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
@@ -73,6 +74,39 @@ def test_an_upsert_that_stopped_between_its_writes_is_neither_lost_nor_doubled(s
     assert rows_of(current.read(), "job_id", "n_captures") == [(1, 1), (2, 1)]
 
 
+def test_a_small_upsert_neither_opens_nor_rewrites_unrelated_parts(spark, tmp_path):
+    current = CurrentPostings(spark, str(tmp_path), part=id_part(ids_per_run=10))
+    for job_id, day in ((0, JANUARY), (10, FEBRUARY), (20, MARCH)):
+        current.upsert(frame(spark, "job_postings", [posting(job_id, ingest_date=day)]))
+    batch = [posting(0, ingest_date=JANUARY), posting(20, collected_at=at(1), ingest_date=MARCH)]
+    february = (FEBRUARY - date(1970, 1, 1)).days
+    with unreadable(data_files(tmp_path, f"captures/*/part={february}") | data_files(tmp_path, "current/*/part=[01]")):
+        assert current.upsert(frame(spark, "job_postings", batch)) == 1
+    assert [path.parent.name for path in data_files(tmp_path, "current/version-3/*")] == ["part=2"]
+    assert rows_of(current.read(), "job_id", "n_captures") == [(0, 1), (10, 1), (20, 2)]
+
+
+@pytest.mark.parametrize("tables", ["sample_tables", "messy_tables", "empty_tables"])
+def test_the_warehouse_holds_each_valid_capture_and_one_key_for_each_member(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    facts = warehouse_star_load(spark, folder, second_load=date(2024, 6, 1))
+    assert_same(facts.drop(*DIMENSIONS), run_sql(folder, WAREHOUSE_FACTS_SQL))
+    for key, member in DIMENSIONS.items():
+        pairs = set(rows_of(facts, key, *member))
+        assert len(pairs) == len({pair[0] for pair in pairs}) == len({pair[1:] for pair in pairs})
+
+
+def test_a_later_load_only_adds_keys_and_a_repeated_one_nothing(spark, tmp_path):
+    warehouse, first = Warehouse(spark, str(tmp_path)), [posting(1, company=" "), posting(2, job_title="Vet")]
+    second = frame(spark, "job_postings", [*first, posting(3, job_title="Cook", company=None)])
+    assert [warehouse.load(batch) for batch in (frame(spark, "job_postings", first), second, second)] == [2, 1, 0]
+    assert rows_of(warehouse.read(), "job_id", "title_key", "employer_key") == [(1, 1, 1), (2, 2, 2), (3, 3, 1)]
+    warehouse.check()
+    warehouse.dimensions["title_key"].write(frame(spark, "title_key bigint, title string", [(2, "TWIN")]), 9)
+    with pytest.raises(RuntimeError, match="title_key 2 has 2 members"):
+        warehouse.check()
+
+
 def test_returning_to_earlier_values_starts_a_new_version(spark):
     nothing = dict.fromkeys(["job_title", "country", "work_type"])
     salaries = [None, None, "", None]

@@ -9,12 +9,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from lakemart.history.current import id_part
 from lakemart.plans import marts
 from lakemart.sources.stores import ParquetStore
 from lakemart.sources.tables import SCHEMAS, load, table_path
 from lakemart.streaming import ingest, live_marts, runner, sql, windows
 from tests import messy
-from tests.support import arrow_table, assert_same, at, figure, frame, posting, rows_of, run_sql
+from tests.support import arrow_table, assert_same, at, data_files, figure, frame, posting, rows_of, run_sql, unreadable
 
 
 @pytest.fixture
@@ -64,8 +65,9 @@ def test_copies_are_recognised_across_restarts(spark, messy_tables, root, delive
 def test_rows_are_routed_once(spark, messy_tables, root, deliver_with_a_crash):
     deliver_with_a_crash(partial(ingest.route_postings, root=root))
     assert_same(ingest.count_outcomes(spark, root), run_sql(messy_tables, sql.ROUTED_COUNTS_SQL))
-    tables = [spark.read.parquet(f"{root}/{name}") for name in ("silver", "quarantine")]
+    tables = [read(spark, root) for read in (ingest.read_silver, ingest.read_quarantine)]
     assert [dict(table.dtypes)["job_posting_date"] for table in tables] == ["date", "string"]
+    assert len(list(Path(root).glob("checkpoints/*"))) == 1
 
 
 def test_the_live_mart_equals_the_batch_mart(spark, messy_tables, root, deliver_with_a_crash):
@@ -102,6 +104,20 @@ def test_a_newer_capture_withdraws_a_posting_and_an_older_one_does_not_restore_i
         assert rows_of(live_marts.read_current_counts(spark, root), "work_type", "n_postings") == expected
 
 
+def test_a_batch_opens_only_the_standings_and_the_loads_that_it_touches(spark, root, deliver):
+    def job(rows):
+        counts = live_marts.maintain_current_counts(rows, root, part=id_part(ids_per_run=10))
+        return [*counts, *ingest.remove_copies(rows, root)]
+
+    for n in range(3):
+        deliver(job, [posting(10 * n, ingest_date=date(1970, 1, 1 + n))])
+    late = [posting(0, ingest_date=date(1970, 1, 1)), posting(20, collected_at=at(1), work_type="Intern")]
+    with unreadable(data_files(root, "*/*/part=1")):
+        deliver(job, late)
+    counts = rows_of(live_marts.read_current_counts(spark, root), "work_type", "n_postings")
+    assert counts == [("Full-Time", 2), ("Intern", 1)] and ingest.read_captures(spark, root).count() == 4
+
+
 @pytest.mark.parametrize("restate_every", [2, 50])
 def test_rolling_windows_count_late_rows(spark, messy_tables, root, deliver_with_a_crash, restate_every):
     deliver_with_a_crash(partial(windows.count_rolling_demand, root=root, restate_every=restate_every))
