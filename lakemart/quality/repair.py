@@ -21,7 +21,7 @@ def repair_rejects(rejected: DataFrame) -> DataFrame:
     respelled = _with_slashed_date(rejected).withColumns(
         {
             "job_posting_date": F.coalesce(as_sent, "slashed_date").cast("string"),
-            "work_type": _proper_work_type(),
+            "work_type": proper_work_type(),
             "date_repaired": as_sent.isNull(),
             "work_type_repaired": ~F.col("work_type").isin(*WORK_TYPES),
         }
@@ -41,7 +41,8 @@ def _with_slashed_date(postings: DataFrame) -> DataFrame:
     return attach(postings, portals, ["job_portal"]).withColumn("slashed_date", chosen).drop("_lead")
 
 
-def _proper_work_type() -> Column:
+def proper_work_type() -> Column:
+    """The legal spelling of a contract type that differs from it only in case or padding; else null."""
     return F.coalesce(*(F.when(lower_key("work_type") == name.lower(), name) for name in WORK_TYPES))
 
 
