@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.parsing import computed_once, salary_midpoint
+from lakemart.functions.periods import quarter_index, quarter_label
 from lakemart.functions.text import not_blank, upper_key
 from lakemart.plans.rules import valid_postings
 from lakemart.sources.tables import load
@@ -12,6 +13,7 @@ QUARTILES = {"p25_k": 0.25, "median_k": 0.5, "p75_k": 0.75}
 PAY_LEVELS = {"p10_k": 0.1, "p50_k": 0.5, "p90_k": 0.9}
 # An estimated quantile is off by at most one part in this many of a country's salaries.
 QUANTILE_ACCURACY = 2_000
+_SUMS = ("n", "pay")
 
 
 def salary_quartiles(postings: DataFrame) -> DataFrame:
@@ -39,6 +41,30 @@ def pay_levels(postings: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFr
     )
 
 
+def yearly_pay_growth(postings: DataFrame) -> DataFrame:
+    """Mean pay by country and quarter over that of a year earlier, raw and with the earlier year's mix of jobs.
+
+    The second is a Laspeyres index over the ``n_jobs`` pairs of title and contract type that both quarters have.
+    """
+    job, quarter = ("job_title", "work_type"), quarter_index("job_posting_date").alias("quarter")
+    cells = _with_salary(valid_postings(postings)).groupBy("join_country", *job, quarter)
+    cells = cells.agg(F.struct(F.count("*").alias("n"), F.sum("salary").alias("pay")).alias("own"))
+    # Each cell also stands as the base of its quarter a year on, which spares joining the cells to themselves.
+    roles = F.expr("stack(2, quarter, own, NULL, quarter + 4, NULL, own) AS (quarter, now, base)")
+    jobs = cells.select("join_country", *job, roles).groupBy("join_country", "quarter", *job)
+    jobs = jobs.agg(*(F.sum(f"{when}.{part}").alias(f"{when}_{part}") for when in ("now", "base") for part in _SUMS))
+    repriced = F.col("base_n") * F.col("now_pay") / F.col("now_n")
+    mean_now, mean_base = (F.sum(f"{when}_pay") / F.sum(f"{when}_n") for when in ("now", "base"))
+    quarters = jobs.groupBy("join_country", quarter_label(F.col("quarter")).alias("date_periode")).agg(
+        F.sum("now_n").alias("n_salaries"),
+        F.try_divide(mean_now, mean_base).alias("raw_ratio"),
+        F.count(repriced).alias("n_jobs"),
+        F.try_divide(F.sum(repriced), F.expr("sum(base_pay) FILTER (WHERE now_n > 0)")).alias("like_for_like_ratio"),
+        F.sum("base_n").alias("n_base"),
+    )
+    return quarters.dropna(subset=["n_salaries", "n_base"]).drop("n_base")
+
+
 def _with_salary(postings: DataFrame) -> DataFrame:
     return postings.withColumn("salary", computed_once(salary_midpoint("salary_range"))).dropna(subset="salary")
 
@@ -51,3 +77,8 @@ def salary_benchmarks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_salary_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The estimated 10th, 50th and 90th percentile of advertised salaries in each country."""
     return pay_levels(load(spark, sf_dir, "job_postings"))
+
+
+def salary_growth_like_for_like(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The yearly growth of advertised pay by country and quarter, with and without the change in the mix of jobs."""
+    return yearly_pay_growth(load(spark, sf_dir, "job_postings"))

@@ -134,3 +134,32 @@ SELECT employer, group_name, count(*) OVER (PARTITION BY group_name) AS group_si
        sum(n_rows) OVER (PARTITION BY group_name)::BIGINT AS group_rows
 FROM (SELECT employer, min(other) AS group_name FROM reached GROUP BY employer)
 JOIN (SELECT employer, sum(n_rows) AS n_rows FROM sightings GROUP BY employer) USING (employer)"""
+
+VACANCY_STOCK_SQL = """WITH
+sightings AS (
+    SELECT [upper(trim(part, ' ')) FOR part IN [country, company, job_title, location]] AS vacancy, collected_at
+    FROM job_postings WHERE len([part FOR part IN vacancy IF part <> '']) = 4),
+open AS (
+    SELECT DISTINCT vacancy, collected_at::DATE + later::INT AS stock_date FROM sightings, range(30) AS days(later)),
+today AS (SELECT *, 1 AS is_open FROM open),
+yesterday AS (SELECT vacancy, stock_date + 1 AS stock_date, 1 AS was_open FROM open)
+SELECT vacancy[1] AS join_country, stock_date, count(is_open) AS n_open,
+       count(*) FILTER (was_open IS NULL) AS n_opened, count(*) FILTER (is_open IS NULL) AS n_closed
+FROM today FULL JOIN yesterday USING (vacancy, stock_date) GROUP BY ALL"""
+
+PAY_GROWTH_SQL = f"""WITH {VALID_POSTINGS},
+paid AS (SELECT *, year(posted) AS y, quarter(posted) AS q, {SALARY} AS pay FROM valid WHERE pay IS NOT NULL),
+quarters AS (SELECT join_country, y, q, count(*) AS n, avg(pay) AS pay FROM paid GROUP BY join_country, y, q),
+jobs AS (
+    SELECT join_country, y, q, job_title, work_type, count(*) AS n, avg(pay) AS pay
+    FROM paid GROUP BY join_country, y, q, job_title, work_type),
+matched AS (
+    SELECT join_country, now.y, q, count(*) AS n_jobs,
+           sum(base.n * now.pay) / nullif(sum(base.n * base.pay), 0) AS ratio
+    FROM jobs now JOIN jobs base USING (join_country, q, job_title, work_type) WHERE now.y = base.y + 1 GROUP BY ALL),
+compared AS (
+    SELECT join_country, now.y, q, now.n AS n_salaries, now.pay / nullif(base.pay, 0) AS raw_ratio
+    FROM quarters now JOIN quarters base USING (join_country, q) WHERE now.y = base.y + 1)
+SELECT join_country, y || '-T' || q AS date_periode, n_salaries, raw_ratio, coalesce(n_jobs, 0) AS n_jobs,
+       ratio AS like_for_like_ratio
+FROM compared LEFT JOIN matched USING (join_country, y, q)"""

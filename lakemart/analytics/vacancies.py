@@ -1,10 +1,10 @@
 """Demand without its echoes: copies, later captures, reposts and typos all inflate or split the raw counts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemart.analytics.leaders import LEADING_RANKS
-from lakemart.functions.text import lower_key
+from lakemart.functions.text import lower_key, not_blank, upper_key
 from lakemart.history.captures import find_reposts
 from lakemart.operators.joins import join_lookup
 from lakemart.operators.ranking import greatest_per_key, top_ranks
@@ -14,6 +14,9 @@ from lakemart.quality.spelling import map_spellings
 from lakemart.sources.tables import load
 from lakemart.sources.workspace import materialize
 
+# A capture keeps its vacancy open for this many days, its own included.
+OPEN_DAYS = 30
+
 
 def leading_vacancies(postings: DataFrame, max_rank: int = LEADING_RANKS) -> DataFrame:
     """Each country's leading titles by different vacancies, beside the postings that advertise them.
@@ -31,6 +34,36 @@ def leading_vacancies(postings: DataFrame, max_rank: int = LEADING_RANKS) -> Dat
     return top_ranks(materialize(counts, "vacancies"), ["join_country"], "n_vacancies", max_rank, RANK)
 
 
+def vacancy_stock(postings: DataFrame, open_days: int = OPEN_DAYS) -> DataFrame:
+    """The vacancies that are open, have opened and have closed in each country on each day that has any.
+
+    A vacancy is an employer's title in a town. Only its openings and closings are listed, not its days, and the
+    stock is their running sum. Both windows run over distinct dates, so the calendar bounds them.
+    """
+    parts = {"join_country": "country", "employer": "company", "title": "job_title", "town": "location"}
+    keys = (F.when(not_blank(raw), upper_key(raw)).alias(name) for name, raw in parts.items())
+    sightings = postings.select(*keys, F.col("collected_at").cast("date").alias("seen")).dropna().distinct()
+    seen, in_turn = F.col("seen"), Window.partitionBy(*parts).orderBy("seen")
+    continues = F.datediff(seen, F.lag(seen).over(in_turn)) <= open_days
+    is_renewed = F.datediff(F.lead(seen).over(in_turn), seen) <= open_days
+    ends = F.array(F.when(continues, None).otherwise(seen), F.when(is_renewed, None).otherwise(seen + open_days))
+    events = sightings.withColumn("ends", ends).select("join_country", F.posexplode("ends").alias("closes", "day"))
+    changes = events.dropna().groupBy("join_country", "day")
+    changes = changes.agg(F.sum(1 - F.col("closes")).alias("n_opened"), F.sum("closes").alias("n_closed"))
+
+    day, so_far = F.col("day"), Window.partitionBy("join_country").orderBy("day")
+    stock = changes.withColumn("n_open", F.sum(F.col("n_opened") - F.col("n_closed")).over(so_far))
+    lasting = stock.withColumn("until", F.when(F.col("n_open") > 0, F.lead(day).over(so_far) - 1).otherwise(day))
+    days = lasting.withColumn("stock_date", F.explode(F.sequence(day, "until")))
+    flows = (F.when(F.col("stock_date") == day, F.col(name)).otherwise(0).alias(name) for name in changes.columns[2:])
+    return days.select("join_country", "stock_date", "n_open", *flows)
+
+
+def open_vacancies_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The daily stock of open vacancies in each country, with openings and closings."""
+    return vacancy_stock(load(spark, sf_dir, "job_postings"))
+
+
 def top_vacancies_per_country(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five titles with the most different vacancies in each country."""
     return leading_vacancies(load(spark, sf_dir, "job_postings"))
