@@ -11,16 +11,29 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakemart.history.warehouse import Warehouse
+from lakemart.maintenance.compaction import TARGET_FILE_BYTES, compact
+from lakemart.maintenance.erasure import PostingLayers
+from lakemart.maintenance.replay import Quarantine
 from lakemart.operators.paging import DEFAULT_PAGE_SIZE, FIRST_PAGE
 from lakemart.plans import serving
 from lakemart.plans.bronze import FEED_SCHEMA, Sources, run_bronze
+from lakemart.plans.gated_release import GatedRelease
 from lakemart.plans.gold import run_gold
 from lakemart.plans.medallion import Lakehouse
 from lakemart.plans.rules import write_quarantine
-from lakemart.plans.silver import backfill_aggregates, preview, read_aggregates, read_bronze, rerun_load, run_silver
+from lakemart.plans.silver import (
+    backfill_aggregates,
+    preview,
+    read_aggregates,
+    read_bronze,
+    rebuild_history,
+    rerun_load,
+    run_silver,
+)
 from lakemart.session import build_session
 from lakemart.sources import catalog
-from lakemart.sources.csv_files import parse_deliveries, read_csv
+from lakemart.sources.csv_files import parse_deliveries, parse_deliveries_by_header, read_csv
 from lakemart.sources.jdbc import Database
 from lakemart.sources.large_csv import read_large_csv
 from lakemart.sources.stores import ParquetStore
@@ -33,6 +46,8 @@ POSTING_READERS = {
     "csv": read_csv,
     "large-csv": read_large_csv,
     "deliveries": lambda spark, path: parse_deliveries(spark.read.parquet(path), FEED_SCHEMA),
+    "large-deliveries": lambda spark, path: parse_deliveries(spark.read.parquet(path), FEED_SCHEMA, deal_out=True),
+    "deliveries-by-header": lambda spark, path: parse_deliveries_by_header(spark.read.parquet(path))[0],
     "parquet": lambda spark, path: spark.read.parquet(path),
 }
 STREAMS = {
@@ -80,11 +95,11 @@ def _bronze(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Validate, join, count and rank what bronze holds, and print a preview."""
+    """Validate, join, count and rank the newest bronze day up to the run date, and print a preview."""
     lakehouse = Lakehouse.in_folder(spark, args.lake)
     run_silver(spark, lakehouse.bronze, lakehouse.silver, args.run_date)
     if args.quarantine:
-        postings, _ = read_bronze(spark, lakehouse.bronze)
+        postings, _ = read_bronze(spark, lakehouse.bronze, args.run_date)
         log.info("%d postings in quarantine", write_quarantine(postings, ParquetStore(spark, args.lake)))
     aggregates = read_aggregates(spark, lakehouse.silver, since=args.run_date, until=args.run_date)
     if args.catalog_table:
@@ -95,7 +110,7 @@ def _silver(spark: SparkSession, args: argparse.Namespace) -> None:
 def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the three marts from stored silver."""
     lakehouse = _lakehouse(spark, args)
-    run_gold(spark, lakehouse.silver, lakehouse.store, args.since, args.until)
+    run_gold(spark, lakehouse.silver, lakehouse.store, args.since, args.until, paged=args.paged)
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -105,13 +120,55 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the silver aggregates of past loads, each from its own postings."""
-    postings, series = load(spark, args.tables, "job_postings"), load(spark, args.tables, "jobseeker_series")
+    postings, series = _inputs(spark, args)
     silver = Lakehouse.in_folder(spark, args.lake).silver
     if args.days:
         for day in args.days:
-            rerun_load(postings, series, silver, day)
+            rerun_load(postings, series, silver, day, args.joined)
     else:
-        backfill_aggregates(postings, series, silver)
+        backfill_aggregates(postings, series, silver, args.joined)
+
+
+def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild both silver tables for past days of bronze, each from its own day."""
+    lakehouse = Lakehouse.in_folder(spark, args.lake)
+    rebuild_history(spark, lakehouse.bronze, lakehouse.silver, args.days)
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Release the top-jobs mart of all loads through the run date, unless a delivery of that day is broken."""
+    release = GatedRelease(spark, _lakehouse(spark, args).store, f"{args.lake}/releases")
+    if not release.attempt(*_inputs(spark, args), args.run_date):
+        raise ValueError(f"the load of {args.run_date} did not pass the check")
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the postings that the star schema lacks, and check its keys."""
+    warehouse = Warehouse(spark, f"{args.lake}/warehouse")
+    warehouse.load(load(spark, args.tables, "job_postings"))
+    warehouse.check()
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of each day of a table."""
+    compact(spark, args.table, args.target_bytes)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase employers from the raw and valid postings, the aggregates and the top-jobs mart."""
+    layers, (postings, series) = PostingLayers(spark, args.lake), _inputs(spark, args)
+    if args.store:
+        layers.store(postings, series)
+    layers.erase(args.employers, series)
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the quarantined postings that can be mended into their silver days."""
+    quarantine = Quarantine(spark, f"{args.lake}/quarantined_loads", Lakehouse.in_folder(spark, args.lake).silver)
+    postings, series = _inputs(spark, args)
+    if args.store:
+        quarantine.store(postings, series)
+    quarantine.replay(series)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -153,6 +210,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    return load(spark, args.tables, "job_postings"), load(spark, args.tables, "jobseeker_series")
+
+
 def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
     def series() -> DataFrame:
         if args.source_database:
@@ -205,10 +266,23 @@ def _parser() -> argparse.ArgumentParser:
     gold = command("gold", _gold, lake, marts)
     gold.add_argument("--since", type=date.fromisoformat, help="first silver day to read; default: the oldest")
     gold.add_argument("--until", type=date.fromisoformat, help="last silver day to read; default: the newest")
+    gold.add_argument("--paged", action="store_true", help="add the columns with which the database pages by itself")
     daily = command("daily", _daily, lake, day, sources, marts)
     daily.add_argument("--resume", action="store_true", help="skip the steps that the last run finished")
     backfill = command("backfill", _backfill, lake, tables)
     backfill.add_argument("--days", nargs="+", type=date.fromisoformat, help="load days to rebuild; default: all")
+    backfill.add_argument("--joined", action="store_true", help="also write the joined table")
+    rebuild = command("rebuild", _rebuild, lake)
+    rebuild.add_argument("--days", nargs="+", type=date.fromisoformat, help="bronze days to rebuild; default: all")
+    command("release", _release, lake, tables, day, marts)
+    command("warehouse", _warehouse, lake, tables)
+    compaction = command("compact", _compact)
+    compaction.add_argument("table", help="path of a table that is partitioned by day")
+    compaction.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="size of the merged files")
+    erasure, replay = command("erase", _erase, lake, tables), command("replay", _replay, lake, tables)
+    erasure.add_argument("employers", nargs="*", help="names, in any case")
+    for job in (erasure, replay):
+        job.add_argument("--store", action="store_true", help="first fill the job's tables from the input tables")
     stream = command("stream", _stream, tables, marts)
     stream.add_argument("job", choices=[*STREAMS, "top-jobs"])
     stream.add_argument("--root", required=True, help="folder of the job's checkpoints and tables")

@@ -70,6 +70,23 @@ def test_a_backfill_builds_the_asked_days(spark, messy_tables, tmp_path):
     assert set(rows_of(stored, "year", "month", "day")) == {(2024, 6, 1)}
 
 
+def test_stored_loads_are_erased_from_compacted_and_replayed(spark, messy_tables, tmp_path):
+    places, bronze = ["--lake", str(tmp_path), "--tables", messy_tables], str(tmp_path / "bronze/postings")
+    assert main(["erase", "ACME", *places, "--store"]) == main(["compact", bronze]) == 0
+    others = "SELECT job_id FROM job_postings WHERE upper(trim(company)) IS DISTINCT FROM 'ACME'"
+    assert_same(spark.read.parquet(bronze).select("job_id"), run_sql(messy_tables, others))
+    assert main(["replay", *places, "--store"]) == 0
+    assert not spark.read.parquet(str(tmp_path / "quarantined_loads/recovered/version-0")).isEmpty()
+
+
+def test_bronze_days_are_rebuilt_into_silver(spark, options, tmp_path):
+    for day in ("2025-01-14", "2025-01-15"):
+        assert main(["bronze", *options["lake"], *options["sources"], "--run-date", day, "--keep-other-days"]) == 0
+    assert main(["rebuild", *options["lake"]]) == 0
+    stored = read_aggregates(spark, Lakehouse.in_folder(spark, str(tmp_path / "lake")).silver)
+    assert rows_of(stored, "day", "nb_offres") == [(14, 30), (15, 30)]
+
+
 def test_a_stream_that_is_run_twice_counts_its_files_once(spark, messy_tables, tmp_path):
     for job in ("top-jobs", "top-jobs", "rolling-demand"):
         assert main(["stream", job, "--tables", messy_tables, "--root", str(tmp_path)]) == 0
