@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.llm.arrays import (
@@ -32,6 +32,8 @@ from lakemart.llm.crf import LabelledChains, viterbi
 from lakemart.llm.shape import N_SHAPE_FEATURES, shape_features
 from lakemart.llm.training import minimise, sample_each_label, texts_of
 from lakemart.llm.workers import Batches, batch_udf, map_batches, struct_of
+from lakemart.operators.joins import attach
+from lakemart.sources.workspace import materialize
 
 MIN_WORDS = 20
 REPEAT_WINDOW_WORDS = 8
@@ -106,9 +108,11 @@ def label_lines_by_document(
     sample = texts_of(docs, sample_each_label(labels, max_per_label))
     distinct = sample.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
     lines = distinct.select("doc_id", "label", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    n_holders = F.size(F.collect_set("doc_id").over(Window.partitionBy("line")))
-    is_stock = (F.length("line") <= STOCK_LINE_CHARS) & (n_holders >= STOCK_LINE_DOCUMENTS)
-    marked = lines.withColumn("is_content", (F.col("label") == 1) & ~is_stock).groupBy("doc_id")
+    lines = materialize(lines, "lines")
+    holders = lines.where(F.length("line") <= STOCK_LINE_CHARS).select("line", "doc_id").distinct().groupBy("line")
+    stock = holders.count().where(F.col("count") >= STOCK_LINE_DOCUMENTS)
+    is_content = (F.col("label") == 1) & F.col("count").isNull()
+    marked = attach(lines, stock, ["line"]).withColumn("is_content", is_content).groupBy("doc_id")
     whole = marked.agg(F.sort_array(F.collect_list(F.struct("line_no", "line", "is_content"))).alias("lines"))
     return whole.select(F.array_join("lines.line", "\n").alias("text"), F.col("lines.is_content").alias("is_content"))
 
