@@ -33,7 +33,8 @@ def shape_features(words: Words, numbers: np.ndarray) -> np.ndarray:
     """A row for each text, given the numbers of :meth:`Words.numbered`.
 
     It holds the share of each kind of byte; the shares of words that are short, long, equal to the word before, or
-    the start of a run that the text has had before; and the logarithm of the number of words.
+    the start of a run that the text has had before; and the logarithm of the number of words. The shares are given as
+    square roots, so that small and large ones vary about equally by chance.
     """
     texts, n_kinds = words.texts, len(CHARACTER_KINDS) + 1
     cells = owners_of(texts.offsets)
@@ -49,7 +50,8 @@ def shape_features(words: Words, numbers: np.ndarray) -> np.ndarray:
         starts = window_starts(words.owners, size)
         counts.append(count_repeats(window_hashes(hashes, size)[starts], words.owners[starts], len(texts)))
     byte_shares = kinds / (np.diff(texts.offsets) + _EXTRA_BYTES)[:, None]
-    return np.column_stack([byte_shares, *(count / (n_words + _EXTRA_WORDS) for count in counts), np.log1p(n_words)])
+    shares = np.column_stack([byte_shares, *(count / (n_words + _EXTRA_WORDS) for count in counts)])
+    return np.column_stack([np.sqrt(shares), np.log1p(n_words)])
 
 
 def count_repeats(hashes: np.ndarray, owners: np.ndarray, n_texts: int) -> np.ndarray:
