@@ -25,15 +25,18 @@ from lakemart.llm.training import fit_linear, logistic_loss, sample_each_label,
 from lakemart.llm.workers import batch_udf, struct_of
 from lakemart.operators.joins import attach
 from lakemart.sources.tables import spread
-from lakemart.sources.workspace import materialize
+from lakemart.sources.workspace import materialize, release
 
 MAX_TEXTS_PER_LABEL = 3_000
 N_LANDMARKS = 512
-# The most witnesses that the machine is fitted on, and the most clean words that each search adds.
-MAX_WITNESSES, MAX_CLEAN_WORDS, SEARCHES = 400, 2_000, 2
+# How often all clean words are searched for those that the machine gets most wrong, and how many each search adds.
+SEARCHES, WORDS_PER_SEARCH = 2, 2_000
 # Every stem is taken to begin this many more words of clean texts than it does, so that rare stems prove little.
 DOUBT = 3
-WITNESSES_PER_TEXT, MIN_STEM_LETTERS = 4, 4
+MIN_STEM_LETTERS = 4
+# A witness's stem is at least this toxic, both outright and as a share of the most toxic stem of its text.
+MIN_PURITY, MIN_RELATIVE_PURITY = 0.5, 0.85
+WITNESSES_PER_TEXT = 4
 # A longer run of letters is read as several words, and this many single letters in a row as one.
 MAX_WORD_LETTERS, MIN_SPELLED_OUT = 64, 3
 # A plain insult explains this share of the toxic texts, and no clean text has its stem. It must reach this margin
@@ -77,6 +80,7 @@ def fit_toxicity(
     is_toxic = pooled["label"].to_numpy()
     # The weights undo the balance of the sample.
     weights = np.array([n_labelled[label] / n_sampled[label] for label in is_toxic])
+    release(bags)
     return ToxicityModel(svm, _fit_pooling(as_matrix(pooled["features"], _N_POOLED_FEATURES), is_toxic, weights))
 
 
@@ -91,7 +95,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _witnesses(bags: DataFrame, n_sampled: dict[int, int]) -> dict[str, Example]:
-    """The words that best explain toxic texts, commonest first."""
+    """The words that best explain toxic texts, commonest first; a few for each text of the bounded sample."""
 
     def stems(word: Column) -> Column:
         lengths = F.sequence(F.least(F.lit(MIN_STEM_LETTERS), F.length(word) + 1), F.length(word) + 1)
@@ -104,13 +108,13 @@ def _witnesses(bags: DataFrame, n_sampled: dict[int, int]) -> dict[str, Example]
     rated = held.groupBy("stem").agg(purity, (n_clean == 0).alias("never_clean"))
     words = bags.where("label = 1").select("doc_id", F.explode("words").alias("word"))
     stemmed = words.withColumn("stem", F.explode(stems(F.col("word"))))
-    suspects = attach(stemmed, rated.where("purity >= 0.5"), ["stem"], "inner")
+    suspects = attach(stemmed, rated.where(F.col("purity") >= MIN_PURITY), ["stem"], "inner")
     in_text = Window.partitionBy("doc_id").orderBy(F.desc("purity"), "word")
     purest = suspects.groupBy("doc_id", "word").agg(F.max(F.struct("purity", "never_clean")).alias("stem"))
     ranked = purest.select("doc_id", "word", "stem.*")
     ranked = ranked.withColumns({"rank": F.row_number().over(in_text), "best": F.first("purity").over(in_text)})
-    chosen = ranked.where((F.col("rank") <= WITNESSES_PER_TEXT) & (F.col("purity") >= 0.85 * F.col("best")))
-    commonest = chosen.groupBy("word", "never_clean").count().orderBy(F.desc("count"), "word").take(MAX_WITNESSES)
+    chosen = ranked.where(f"rank <= {WITNESSES_PER_TEXT} AND purity >= {MIN_RELATIVE_PURITY} * best")
+    commonest = chosen.groupBy("word", "never_clean").count().orderBy(F.desc("count"), "word").collect()
     enough = max(DOUBT, PLAIN_INSULT_SHARE * n_sampled[1])
     return {
         word: Example(PLAIN_INSULT_MARGIN if never_clean and n_texts >= enough else 1.0, n_texts**0.5)
@@ -124,7 +128,7 @@ def _fit_words(witnesses: dict[str, Example], clean_bags: DataFrame, n_landmarks
     clean = spread(materialize(counted.where(~F.col("word").isin(list(witnesses))), "clean_words"))
     positives, negatives, concern = witnesses | _padded_spellings(witnesses), {}, F.col("count")
     for _ in range(SEARCHES + 1):
-        found = clean.withColumn("concern", concern).orderBy(F.desc("concern"), "word").take(MAX_CLEAN_WORDS)
+        found = clean.withColumn("concern", concern).orderBy(F.desc("concern"), "word").take(WORDS_PER_SEARCH)
         negatives = {word: Example(-1.0, n_texts**0.5) for word, n_texts, _ in found} | negatives
         landmarks = Landmarks([*list(witnesses)[: n_landmarks // 2], *negatives][:n_landmarks])
         svm = fit_svm(positives | negatives, landmarks, penalty)
