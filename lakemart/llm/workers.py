@@ -39,9 +39,12 @@ def _send(spark: SparkSession, function: Callable) -> Broadcast:
 
 
 def batch_udf(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
-    """A column function that hands ``function`` one Arrow array for each argument."""
+    """A column function that hands ``function`` one Arrow array for each argument.
+
+    Spark would copy a deterministic function into every filter on its result, and so run it twice.
+    """
     sent = _send(spark, function)
-    return F.arrow_udf(lambda *arrays: sent.value(*arrays), result_type)
+    return F.arrow_udf(lambda *arrays: sent.value(*arrays), result_type).asNondeterministic()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
