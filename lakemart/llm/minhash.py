@@ -65,6 +65,10 @@ class Similarity:
                 sets.append(ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])])
         return sets
 
+    def shingles(self, strings: pa.Array) -> pa.ListArray:
+        """:meth:`shingle_sets` as a column."""
+        return pa.array([each.view(np.int64) for each in self.shingle_sets(strings)])
+
     def bands(self, strings: pa.Array) -> pa.StructArray:
         """Of ``BANDS_TYPE``: each set's size, a digest of all of it, and a bucket for each band of its minima."""
         sets, rows = self.shingle_sets(strings), self.band_rows()

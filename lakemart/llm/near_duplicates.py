@@ -7,34 +7,34 @@ A bucket may hold a third of the corpus, so its pairs are never listed:
 
 1. Each member is compared with one pivot, the member whose buckets are fullest. That unites a family of copies at
    a cost in proportion to its size.
-2. What this leaves outside a bucket's largest group is compared with the members of the other groups, in tiles of
-   bounded size. Pairs within a group cannot change the result, so no link that matters is lost.
+2. Where that leaves a bucket with several groups, its members are dealt anew into the far smaller buckets of
+   :mod:`lakemart.llm.rare_shingles`, which part no alike pair, and compared there across groups. Pairs within a group
+   cannot change the result, so no link that matters is lost.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.llm.columns import whole_text
 from lakemart.llm.minhash import BANDS_TYPE, SIGNATURE_TYPE, Similarity, estimated_similarity
+from lakemart.llm.rare_shingles import rare_shingle_buckets
 from lakemart.llm.workers import Batches, batch_udf, map_batches
 from lakemart.operators.components import component_roots
 from lakemart.operators.joins import attach, join_lookup
 from lakemart.sources.tables import spread
-from lakemart.sources.workspace import materialize
+from lakemart.sources.workspace import materialize, release
 
-TILE_DOCUMENTS = 1024
+HOSTS_PER_BLOCK = 1024
 LINKS_PER_TASK = 1_000_000
 # A document's likeliest partners are confirmed first, since one link often settles all its others.
 FIRST_PARTNERS = 16
 
 
-def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile: int = TILE_DOCUMENTS
-) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Rows ``(doc_id, n_shingles, component_id, kept)``, one for each row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` that a chain of alike texts reaches, and that document is ``kept``.
@@ -45,7 +45,7 @@ def near_duplicate_groups(
     bands = batch_udf(docs.sparkSession, similarity.bands, BANDS_TYPE)
     sketches = materialize(texts.select("doc_id", bands("text").alias("of")).select("doc_id", "of.*"), "sketches")
     originals, copies = _fold_equal_sets(sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)))
-    roots = _roots(_links(texts, originals, similarity, tile).union(copies))
+    roots = _group(texts, originals, copies, similarity)
     rooted = sketches.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     component = F.coalesce("root", "doc_id").alias("component_id")
     return rooted.select("doc_id", "n_shingles", component, F.col("root").isNull().alias("kept"))
@@ -72,13 +72,13 @@ def _fold_equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first document of each distinct set, and links ``(node, other)`` from its copies to it."""
     firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = attach(sketches.select("doc_id", "digest"), firsts.where("first < last"), ["digest"], "inner")
-    copies = materialize(shared.where("doc_id > first").drop("last"), "copies")
+    copies = materialize(shared.where("doc_id > first").drop("last").distinct(), "copies")
     originals = join_lookup(sketches, copies, ["doc_id", "digest"]).where(F.col("first").isNull())
     return originals, copies.select(F.col("doc_id").alias("node"), F.col("first").alias("other"))
 
 
-def _links(texts: DataFrame, originals: DataFrame, similarity: Similarity, tile: int) -> DataFrame:
-    """Links ``(node, other)`` that connect whatever all alike pairs of a bucket would."""
+def _group(texts: DataFrame, originals: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows ``(node, root)`` of the groups that the copies and all alike pairs of a bucket form."""
     entries = originals.select("doc_id", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize(attach(entries, shared, ["bucket"], "inner"), "members")
@@ -89,50 +89,49 @@ def _links(texts: DataFrame, originals: DataFrame, similarity: Similarity, tile:
 
     pivot = F.min_by("doc_id", F.struct(-F.col("reach"), "doc_id")).alias("other")
     pivots = members.join(reach, "doc_id").groupBy("bucket").agg(pivot)
-    spokes = materialize(attach(members, pivots, ["bucket"]).where("doc_id != other"), "spokes")
+    spokes = materialize(attach(members.drop("size"), pivots, ["bucket"]).where("doc_id != other"), "spokes")
     signed = _with_both(spokes.select(F.col("doc_id").alias("node"), "other").distinct(), candidates, "signature")
-    roots = _roots(_confirmed(signed.where(similarity.plausible("of_node", "of_other")), candidates, similarity))
-
-    pending = _pairs_across_groups(spokes.where("size > 2"), roots, candidates, similarity, tile)
-    return _confirm_likeliest_first(pending, roots, candidates, similarity)
-
-
-def _pairs_across_groups(
-    members: DataFrame, roots: DataFrame, candidates: DataFrame, similarity: Similarity, tile: int
-) -> DataFrame:
-    """The plausible pairs ``(node, other, estimate)`` that share a bucket but no group yet."""
-    grouped = _with_group(members.select("bucket", "doc_id"), roots, "doc_id", "grp")
-    buckets = (
-        grouped.groupBy("bucket", "grp")
-        .agg(F.count("*").alias("n"))
-        .groupBy("bucket")
-        .agg(
-            F.max_by("grp", F.struct("n", "grp")).alias("largest"),
-            F.sum("n").alias("n_all"),
-            (F.sum("n") - F.max("n")).alias("n_outside"),
-        )
+    by_pivot = _roots(_confirmed(signed.where(similarity.plausible("of_node", "of_other")), candidates, similarity))
+
+    mixed = _in_mixed_buckets(spokes.withColumn("is_host", F.lit(True)), by_pivot).select("doc_id").distinct()
+    unsettled = materialize(candidates.drop("signature").join(mixed, "doc_id", "left_semi"), "unsettled")
+    thinned = materialize(_in_mixed_buckets(rare_shingle_buckets(unsettled, similarity), by_pivot), "thinned")
+    pending = _pairs_across_groups(thinned, candidates, similarity)
+    roots = _roots(_confirm_likeliest_first(pending, by_pivot, candidates, similarity).union(copies))
+    release(members, reach, candidates, spokes, by_pivot, unsettled, thinned)
+    return roots
+
+
+def _in_mixed_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of buckets that have a host and several groups, with the ``main`` group among the hosts."""
+    grouped = _with_group(members, roots, "doc_id", "grp")
+    groups = grouped.groupBy("bucket", "grp").agg(F.count_if("is_host").alias("n_hosts"))
+    buckets = groups.groupBy("bucket").agg(
+        F.count("*").alias("n_groups"),
+        F.max_by("grp", F.struct("n_hosts", "grp")).alias("main"),
+        F.ceil(F.max("n_hosts") / HOSTS_PER_BLOCK).alias("main_blocks"),
+        F.ceil((F.sum("n_hosts") - F.max("n_hosts")) / HOSTS_PER_BLOCK).alias("side_blocks"),
     )
-    unsettled = materialize(attach(grouped, buckets.where("n_outside > 0"), ["bucket"], "inner"), "unsettled")
-    signed = unsettled.join(candidates.select("doc_id", "signature"), "doc_id")
+    return attach(grouped, buckets.where("n_groups > 1 AND main_blocks > 0").drop("n_groups"), ["bucket"], "inner")
 
-    def own_block(size: str) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(size) / tile))
 
-    def every_block(size: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(size) / tile) - 1))
+def _pairs_across_groups(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The plausible pairs ``(node, other, estimate)`` of a member and a smaller host from another group.
 
-    outside = signed.where("grp != largest").select(
-        "bucket", own_block("n_outside"), every_block("n_all"), "doc_id", "grp", "signature"
-    )
-    everyone = signed.select(
-        "bucket", every_block("n_outside"), own_block("n_all"), "doc_id", "grp", "signature", "largest"
-    )
-    tiles = ["bucket", "tile_row", "tile_column"]
-    met = outside.toDF(*tiles, "node", "node_grp", "of_node").join(
-        everyone.toDF(*tiles, "other", "other_grp", "of_other", "largest"), tiles
+    The hosts of a bucket are dealt into blocks. Those of its main group have negative numbers, and only members of
+    other groups visit them.
+    """
+    signed = members.join(candidates.select("doc_id", "signature"), "doc_id")
+    own_block = "IF(grp = main, -1 - pmod(xxhash64(doc_id), main_blocks), pmod(xxhash64(doc_id), side_blocks))"
+    blocks = "explode(sequence(IF(grp = main, 0, -main_blocks), side_blocks - 1))"
+    hosts = signed.where("is_host").selectExpr("bucket", own_block, "doc_id", "grp", "signature")
+    visitors = signed.where("grp != main OR side_blocks > 0").selectExpr("bucket", blocks, "doc_id", "grp", "signature")
+    met = visitors.toDF("bucket", "block", "node", "node_grp", "of_node").join(
+        hosts.toDF("bucket", "block", "other", "other_grp", "of_other"), ["bucket", "block"]
     )
-    pairs = met.where("other_grp = largest OR node_grp < other_grp").where(similarity.plausible("of_node", "of_other"))
-    return pairs.groupBy("node", "other").agg(F.max(estimated_similarity("of_node", "of_other")).alias("estimate"))
+    apart = met.where("node_grp != other_grp AND (of_other.n_shingles, other) < (of_node.n_shingles, node)")
+    pairs = apart.where(similarity.plausible("of_node", "of_other")).groupBy("node", "other")
+    return pairs.agg(F.max(estimated_similarity("of_node", "of_other")).alias("estimate"))
 
 
 def _confirm_likeliest_first(
@@ -172,7 +171,9 @@ def _roots(links: DataFrame) -> DataFrame:
     """Rows ``(node, root)``. Each task first resolves a bounded share of the links, which saves most passes."""
     stored = materialize(links, "links")
     shares = stored.repartition(math.ceil(stored.count() / LINKS_PER_TASK) or 1)
-    return component_roots(map_batches(shares, _contract, "node bigint, other bigint"))
+    roots = component_roots(map_batches(shares, _contract, "node bigint, other bigint"))
+    release(stored)
+    return roots
 
 
 def _contract(batches: Batches) -> Batches:
