@@ -18,7 +18,7 @@ from lakemart.llm.quality_ranker import quantile_cut, with_strength, with_verdic
 from lakemart.llm.queries import PIECE_MODEL, tokenizer_file, trained_ranker
 from lakemart.llm.tables import load
 from lakemart.sources.tables import spread
-from lakemart.sources.workspace import materialize
+from lakemart.sources.workspace import supersede
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,8 +70,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored as Parquet and read back by the next."""
+    """Apply all stages to the folder's documents. Each result is stored as Parquet until the next has read it."""
     docs = load(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = supersede(docs, stage(spark, docs, sf_dir), name)
     return docs
