@@ -15,18 +15,20 @@ from pyspark.sql import functions as F
 
 from lakemart.sources import files, lake
 from lakemart.sources.csv_columns import column
+from lakemart.sources.tables import no_rows
 from lakemart.sources.workspace import unique_name
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 << 20
 _RUNS, _FINISHED = "_compaction", "finished"
-_LISTING_SCHEMA = f"path string, modificationTime timestamp, length bigint, content binary, {lake.DAY_SCHEMA}"
 
 
 def day_files(spark: SparkSession, table: str) -> DataFrame:
     """The ``n_files`` and ``n_bytes`` of each day, from the listing alone."""
-    listing = spark.read.format("binaryFile").schema(_LISTING_SCHEMA).load(table)
+    listing = spark.read.format("binaryFile").load(table)
+    if "day" not in listing.columns:
+        listing = no_rows(spark, f"length bigint, {lake.DAY_SCHEMA}")
     return listing.groupBy(*lake.DAY_COLUMNS).agg(F.count("*").alias("n_files"), F.sum("length").alias("n_bytes"))
 
 
