@@ -51,7 +51,8 @@ def preferences_from_labels(
     """
     sample = sample_each_label(labels, max_per_label).collect()
     losers, winners = (sorted(row.doc_id for row in sample if row.label == label) for label in (0, 1))
-    n_pairs, random = partners * max(len(winners), len(losers)) if winners and losers else 0, np.random.RandomState(0)
+    n_pairs = partners * max(len(winners), len(losers)) if winners and losers else 0
+    random = np.random.RandomState(0)
     sides = [random.permutation(np.resize(np.array(ids, np.int64), n_pairs)) for ids in (winners, losers)]
     return labels.sparkSession.createDataFrame(pa.table(sides, ["winner", "loser"]))
 

@@ -196,6 +196,7 @@ def _pool(strings: pa.Array, margins: FragmentCache) -> tuple[np.ndarray, list[s
         highest[row, : len(different)] = different
         if highest[row, 0] > 0:
             worst[row] = spellings[numbers[bounds[row] + values.argmax()]].as_py()
+    # A smooth step between the two margins that witnesses must reach. It is tall, so that the penalty spares it.
     is_plain = 4 * sigmoid(8 * (highest[:, 0] - (1 + PLAIN_INSULT_MARGIN) / 2))
     return np.column_stack([is_plain, np.tanh(2 * highest), np.log1p(np.diff(bounds)), np.ones(len(strings))]), worst
 
