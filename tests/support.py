@@ -95,7 +95,7 @@ def data_files(folder: Path | str, pattern: str = "**") -> dict[Path, bytes]:
 
 @contextmanager
 def unreadable(contents: dict[Path, bytes]) -> Iterator[None]:
-    """Spoil some files for a while, so that a job which opens one fails. They must still be there afterwards."""
+    """Give files made-up content for a while, so that a job which opens one fails. They must be left as they are."""
     assert contents
     for path in contents:
         path.write_text("spoiled")
