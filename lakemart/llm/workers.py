@@ -4,6 +4,7 @@ A function travels in a broadcast together with the code of this package that it
 not have the package, and each Python worker loads a model once instead of once for each task.
 """
 
+import gc
 import pickle
 import sys
 from collections.abc import Callable, Iterator
@@ -15,27 +16,36 @@ from pyspark.sql import functions as F
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The working arrays of a batch take some twenty times its text.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
-class _WithCode:
-    """Makes a broadcast, which uses plain pickling, carry a function's code."""
+class _OnArrival:
+    """Unpickles as what a call returns."""
 
-    def __init__(self, function: Callable):
-        self.function = function
+    def __init__(self, call: Callable, *arguments):
+        self._recipe = (call, arguments)
 
     def __reduce__(self):
-        return pickle.loads, (cloudpickle.dumps(self.function),)
+        return self._recipe
+
+
+def _after_tidying(function: Callable) -> Callable:
+    """Workers are reused, and would otherwise keep the models and caches of earlier functions for a long time."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    return function
 
 
 def _send(spark: SparkSession, function: Callable) -> Broadcast:
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
-    return spark.sparkContext.broadcast(_WithCode(function))
+    # A broadcast uses plain pickling, which would leave the code out.
+    with_code = cloudpickle.dumps(_OnArrival(_after_tidying, function))
+    return spark.sparkContext.broadcast(_OnArrival(pickle.loads, with_code))
 
 
 def batch_udf(spark: SparkSession, function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
