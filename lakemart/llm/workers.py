@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The working arrays of a batch take some twenty times its text.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 3 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
