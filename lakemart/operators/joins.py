@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.operators.skew import find_hot_keys
+from lakemart.operators.skew import HotKeys, find_hot_keys
 
 BROADCAST_SETTING = "spark.lakemart.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -38,7 +38,16 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    hot = find_hot_keys(facts, keys)
+    return join_salted(facts, lookup, keys, find_hot_keys(facts, keys), how)
+
+
+def join_salted(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys | None, how: str = "inner"
+) -> DataFrame:
+    """Left- or inner-join, with the facts of the ``hot`` keys dealt among many tasks.
+
+    The caller finds the hot keys, and so can do that on narrow, stored rows where the facts are costly to make.
+    """
     if hot is None:
         return facts.join(lookup, list(keys), how)
     n_salts = F.when(hot.condition, hot.n_pieces).otherwise(1)
