@@ -6,7 +6,7 @@ band. Bit counts over packed signatures sift the candidates, and full shingle se
 A bucket may hold a third of the corpus, so its pairs are never listed:
 
 1. Each member is compared with one pivot, the member whose buckets are fullest. That unites a family of copies at
-   a cost in proportion to its size.
+   a cost in proportion to its size, and the partners of a busy pivot are dealt among many tasks.
 2. Where that leaves a bucket with several groups, its members are dealt anew into the far smaller buckets of
    :mod:`lakemart.llm.rare_shingles`, which part no alike pair, and compared there across groups. Pairs within a group
    cannot change the result, so no link that matters is lost.
@@ -24,9 +24,10 @@ from lakemart.llm.minhash import BANDS_TYPE, SIGNATURE_TYPE, Similarity, estimat
 from lakemart.llm.rare_shingles import rare_shingle_buckets
 from lakemart.llm.workers import Batches, batch_udf, map_batches
 from lakemart.operators.components import component_roots
-from lakemart.operators.joins import attach, join_lookup
+from lakemart.operators.joins import attach, join_lookup, join_salted
+from lakemart.operators.skew import find_hot_keys
 from lakemart.sources.tables import spread
-from lakemart.sources.workspace import materialize, release
+from lakemart.sources.workspace import materialize, release, supersede
 
 HOSTS_PER_BLOCK = 1024
 LINKS_PER_TASK = 1_000_000
@@ -90,8 +91,7 @@ def _group(texts: DataFrame, originals: DataFrame, copies: DataFrame, similarity
     pivot = F.min_by("doc_id", F.struct(-F.col("reach"), "doc_id")).alias("other")
     pivots = members.join(reach, "doc_id").groupBy("bucket").agg(pivot)
     spokes = materialize(attach(members.drop("size"), pivots, ["bucket"]).where("doc_id != other"), "spokes")
-    signed = _with_both(spokes.select(F.col("doc_id").alias("node"), "other").distinct(), candidates, "signature")
-    by_pivot = _roots(_confirmed(signed.where(similarity.plausible("of_node", "of_other")), candidates, similarity))
+    by_pivot = _roots_by_pivot(spokes, candidates, similarity)
 
     mixed = _in_mixed_buckets(spokes.withColumn("is_host", F.lit(True)), by_pivot).select("doc_id").distinct()
     unsettled = materialize(candidates.drop("signature").join(mixed, "doc_id", "left_semi"), "unsettled")
@@ -102,6 +102,16 @@ def _group(texts: DataFrame, originals: DataFrame, copies: DataFrame, similarity
     return roots
 
 
+def _roots_by_pivot(spokes: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows ``(node, root)`` of the groups that members form with the pivots of their buckets."""
+    pairs = materialize(spokes.select(F.col("doc_id").alias("node"), "other").distinct(), "pairs")
+    likely = _with_both(pairs, candidates, "signature").where(similarity.plausible("of_node", "of_other"))
+    likely = supersede(pairs, likely.select("node", "other"), "pairs")
+    roots = _roots(_confirmed(likely, candidates, similarity))
+    release(likely)
+    return roots
+
+
 def _in_mixed_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of buckets that have a host and several groups, with the ``main`` group among the hosts."""
     grouped = _with_group(members, roots, "doc_id", "grp")
@@ -152,9 +162,12 @@ def _confirm_likeliest_first(
 
 
 def _with_both(pairs: DataFrame, candidates: DataFrame, column: str) -> DataFrame:
+    """Add to stored pairs a column of each end, as ``of_node`` and ``of_other``. Ends of very many pairs are salted."""
+    joined = pairs
     for end in ("node", "other"):
-        pairs = pairs.join(candidates.select(F.col("doc_id").alias(end), F.col(column).alias(f"of_{end}")), end)
-    return pairs
+        values = candidates.select(F.col("doc_id").alias(end), F.col(column).alias(f"of_{end}"))
+        joined = join_salted(joined, values, [end], find_hot_keys(pairs, [end]))
+    return joined
 
 
 def _with_group(rows: DataFrame, roots: DataFrame, member: str, name: str) -> DataFrame:

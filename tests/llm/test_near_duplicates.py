@@ -2,7 +2,7 @@
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +57,17 @@ def test_a_large_family_of_edited_copies_loses_no_link(spark, monkeypatch):
     assert groups == all_pairs_groups(list(enumerate(texts)))
 
 
+def test_the_partners_of_a_busy_pivot_are_dealt_among_tasks_without_adaptive_execution(spark):
+    pairs = spark.range(1, 4_000).selectExpr("id AS node", "id DIV 3900 AS other")
+    candidates = spark.range(4_000).selectExpr("id AS doc_id", "string(id) AS text")
+    unaided = {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with settings(spark, unaided):
+        joined = near_duplicates._with_both(pairs, candidates, "text").withColumn("task", F.spark_partition_id())
+        rows = joined.collect()
+    assert sorted((int(row.of_node), int(row.of_other)) for row in rows) == rows_of(pairs)
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 3
+
+
 @pytest.mark.parametrize("percent", [50, 80])
 def test_rare_shingles_part_no_alike_pair(spark, percent):
     chance, words = random.Random(0), [f"w{n}" for n in range(40)]
