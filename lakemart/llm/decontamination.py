@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from lakemart.llm.arrays import Texts, Words, plain_spelling, string_hashes, window_hashes, window_starts
 from lakemart.llm.columns import document_key, whole_text, with_lookup
 from lakemart.llm.workers import Batches, batch_udf, map_batches
-from lakemart.operators.joins import attach, join_lookup
+from lakemart.operators.joins import attach, join_lookup, join_salted
+from lakemart.operators.skew import find_hot_keys
 from lakemart.sources.tables import spread
-from lakemart.sources.workspace import materialize
+from lakemart.sources.workspace import materialize, release, supersede
 
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
@@ -58,7 +59,7 @@ def benchmark_matches(
 
     ``key`` is the document's :func:`lakemart.llm.columns.document_key`, and the tiles count tokens. The ``n_items``
     items with one text are tiled once, under their smallest id. An item of fewer than ``min_match`` tokens, and so
-    a null or empty one, matches nothing.
+    a null or empty one, matches nothing. A seed or an item that very many documents hold is dealt among many tasks.
     """
     spark = docs.sparkSession
     texts = spread(docs.select(document_key().alias("key"), whole_text().alias("text")))
@@ -66,15 +67,17 @@ def benchmark_matches(
         F.min("item_id").alias("item_id"), F.count_distinct(F.struct("item_id")).alias("n_items")
     )
     items = materialize(items.withColumn("item", F.monotonically_increasing_id()), "items")
-    seeds = materialize(_item_seeds(items, min_coverage, min_match), "seeds")
-    hits = _seeds(texts, min_match, _sieve(seeds)).select("key", "seed")
-    shared = hits.join(seeds, "seed").groupBy("key", "item", "needed").agg(F.sum("weight").alias("found"))
+    seeds = _item_seeds(items, min_coverage, min_match)
+    hits = materialize(_seeds(texts, min_match, _sieve(seeds)).select("key", "seed"), "hits")
+    met = join_lookup(hits, seeds, ["seed"], "inner")
+    shared = met.groupBy("key", "item", "needed").agg(F.sum("weight").alias("found"))
     pairs = materialize(shared.where("found >= needed").select("key", "item"), "pairs")
 
     tile = batch_udf(spark, partial(_tile_pairs, min_match=min_match), f"coverage double, tiles {_TILES_TYPE}")
-    paired = join_lookup(texts, pairs, ["key"], "inner").join(items, "item")
+    paired = join_salted(join_lookup(texts, pairs, ["key"], "inner"), items, ["item"], find_hot_keys(pairs, ["item"]))
     tiled = paired.select("key", "item", "item_id", "n_items", tile("item_text", "text").alias("of"))
     found = materialize(tiled.select("key", "item", "item_id", "n_items", "of.*"), "tiles")
+    release(items, seeds, hits, pairs)
     return found.where(F.col("coverage") >= min_coverage).dropDuplicates(["key", "item"]).drop("item")
 
 
@@ -111,7 +114,8 @@ def _item_seeds(items: DataFrame, min_coverage: float, min_match: int) -> DataFr
     so_far = F.sum("weight").over(own.orderBy(F.desc("n_holders"), "seed"))
     marked = counted.withColumn("assumed", (F.col("n_holders") > 1) & (2 * so_far <= target))
     needed = target - F.sum(F.col("weight") * F.col("assumed").cast("int")).over(own)
-    return marked.withColumn("needed", needed).where("NOT assumed").select("item", "seed", "weight", "needed")
+    sought = marked.withColumn("needed", needed).where("NOT assumed")
+    return supersede(seeds, sought.select("item", "seed", "weight", "needed"), "seeds")
 
 
 def _sieve(seeds: DataFrame) -> np.ndarray:

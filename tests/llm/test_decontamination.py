@@ -69,6 +69,15 @@ def test_reordered_and_respelled_items_are_caught_but_a_repeated_scrap_is_not(sp
     assert rows_of(flagged, "doc_id", "contaminated", "item_id", "coverage") == expected
 
 
+def test_an_item_that_a_third_of_the_documents_quote_is_found_in_each(spark):
+    items = [prose(n, 30) for n in range(5)]
+    rows = [(n, f"{prose(100 + n, 20)} {'' if n % 3 else items[2]}") for n in range(600)]
+    with settings(spark, AS_IF_LARGE):
+        flagged = flag_contamination(documents(spark, rows), frame(spark, SCHEMAS["benchmark"], enumerate(items)))
+        found = rows_of(flagged, "doc_id", "n_items", "item_id")
+    assert found == [(n, 0, None) if n % 3 else (n, 1, 2) for n in range(600)]
+
+
 def test_odd_rows_on_both_sides(spark):
     item = prose(1, 30)
     items = [(5, item), (5, item), (4, item), (None, None), (1, "word"), (2, "")]
