@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from lakemart.llm.arrays import Texts, Words, as_lists, as_matrix, bounds_of
 from lakemart.llm.columns import whole_text, with_fields
 from lakemart.llm.fragments import FragmentCache
+from lakemart.llm.split_words import SplitWords
 from lakemart.llm.string_kernel import Example, KernelSvm, Landmarks, fit_svm
 from lakemart.llm.training import fit_linear, logistic_loss, sample_each_label, sigmoid, texts_of
 from lakemart.llm.workers import batch_udf, struct_of
@@ -51,6 +52,8 @@ class ToxicityModel(NamedTuple):
 
     svm: KernelSvm
     pooling: np.ndarray
+    # The plain insults, which are put together again where spaces part them.
+    splits: SplitWords = SplitWords()
 
 
 def fit_toxicity(
@@ -74,23 +77,25 @@ def fit_toxicity(
     witnesses = _witnesses(bags, n_sampled)
     svm = _fit_words(witnesses, bags.where("label = 0"), n_landmarks, penalty) if witnesses else KernelSvm()
 
-    margins = _remembered_margins(svm)
-    pool = batch_udf(texts.sparkSession, lambda strings: as_lists(_pool(strings, margins)[0]), "array<double>")
+    margins, splits = _remembered_margins(svm), _split_insults(witnesses, bags.where("label = 0"))
+    pool = batch_udf(texts.sparkSession, lambda strings: as_lists(_pool(strings, margins, splits)[0]), "array<double>")
     pooled = sample.select("doc_id", "label", pool("text").alias("features")).toArrow().sort_by("doc_id")
     is_toxic = pooled["label"].to_numpy()
     # The weights undo the balance of the sample.
     weights = np.array([n_labelled[label] / n_sampled[label] for label in is_toxic])
     release(bags)
-    return ToxicityModel(svm, _fit_pooling(as_matrix(pooled["features"], _N_POOLED_FEATURES), is_toxic, weights))
+    pooling = _fit_pooling(as_matrix(pooled["features"], _N_POOLED_FEATURES), is_toxic, weights)
+    return ToxicityModel(svm, pooling, splits)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the ``score`` of each row's whole ``text``, from 0 to 1, and its ``worst_word`` if any is insulting.
 
     Nothing but the text affects them, and the first of equally bad words is named. Case, and digits or signs inside
-    a word, are ignored. A null or empty text scores as one without insults.
+    a word, are ignored. So are spaces inside a plain insult, unless clean training texts have all its parts as words.
+    A null or empty text scores as one without insults.
     """
-    score = partial(_score, margins=_remembered_margins(model.svm), pooling=model.pooling)
+    score = partial(_score, margins=_remembered_margins(model.svm), splits=model.splits, pooling=model.pooling)
     return with_fields(docs, batch_udf(docs.sparkSession, score, "score double, worst_word string")(whole_text()))
 
 
@@ -145,13 +150,24 @@ def _fit_pooling(features: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray
     return pooling
 
 
+def _plain_insults(witnesses: dict[str, Example]) -> list[str]:
+    return [word for word, example in witnesses.items() if example.margin == PLAIN_INSULT_MARGIN]
+
+
+def _split_insults(witnesses: dict[str, Example], clean_bags: DataFrame) -> SplitWords:
+    """The plain insults, and those of their parts that are words of the sample's clean texts."""
+    insults, clean = _plain_insults(witnesses), clean_bags.select(F.explode("words").alias("word"))
+    parts = clean.where(F.lit(" ".join(insults)).contains(F.col("word"))).distinct().collect()
+    return SplitWords(tuple(insults), tuple(sorted(row.word for row in parts)))
+
+
 def _padded_spellings(witnesses: dict[str, Example]) -> dict[str, Example]:
     """Each plain insult with a character that matches nothing put in at each place, so that any other will do."""
-    plain = {word: example for word, example in witnesses.items() if example.margin == PLAIN_INSULT_MARGIN}
-    return {f"{word[:at]}_{word[at:]}": example for word, example in plain.items() for at in range(1, len(word))}
+    plain = _plain_insults(witnesses)
+    return {f"{word[:at]}_{word[at:]}": witnesses[word] for word in plain for at in range(1, len(word))}
 
 
-def _read_words(strings: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _read_words(strings: pa.Array, splits: SplitWords = SplitWords()) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The spellings of a batch's words, each word's place among them, and each text's bounds in the words."""
     words = Words(Texts.of(strings))
     numbers, vocabulary = words.numbered()
@@ -161,10 +177,11 @@ def _read_words(strings: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     joins[1:-1] = is_letter[1:] & is_letter[:-1] & (words.owners[1:] == words.owners[:-1])
     firsts, lasts = np.flatnonzero(np.diff(joins)).reshape(-1, 2).T
     runs = [(first, last + 1) for first, last in zip(firsts, lasts) if last + 1 - first >= MIN_SPELLED_OUT]
-    spelled_out = ["".join(spellings.take(numbers[first:after]).to_pylist()) for first, after in runs]
+    rejoined = {first: "".join(spellings.take(numbers[first:after]).to_pylist()) for first, after in runs}
+    rejoined |= splits.find(spellings, numbers, words.owners)
     numbers = numbers.copy()
-    numbers[[first for first, _ in runs]] = len(spellings) + np.arange(len(runs))
-    return pa.concat_arrays([spellings, pa.array(spelled_out, spellings.type)]), numbers, words.bounds
+    numbers[list(rejoined)] = len(spellings) + np.arange(len(rejoined))
+    return pa.concat_arrays([spellings, pa.array(list(rejoined.values()), spellings.type)]), numbers, words.bounds
 
 
 def _parts(word: str) -> list[str]:
@@ -187,9 +204,9 @@ def _remembered_margins(svm: KernelSvm) -> FragmentCache:
     return FragmentCache(partial(_margins, svm=svm), pa.float64())
 
 
-def _pool(strings: pa.Array, margins: FragmentCache) -> tuple[np.ndarray, list[str | None]]:
+def _pool(strings: pa.Array, margins: FragmentCache, splits: SplitWords) -> tuple[np.ndarray, list[str | None]]:
     """For each text the highest margins of its different words, its length and a constant; and its worst word."""
-    spellings, numbers, bounds = _read_words(strings)
+    spellings, numbers, bounds = _read_words(strings, splits)
     highest, worst = np.full((len(strings), POOLED_WORDS), -1.0), [None] * len(strings)
     for row, values in enumerate(np.split(margins(spellings).to_numpy()[numbers], bounds[1:-1])):
         different = np.unique(values)[: -POOLED_WORDS - 1 : -1]
@@ -201,6 +218,6 @@ def _pool(strings: pa.Array, margins: FragmentCache) -> tuple[np.ndarray, list[s
     return np.column_stack([is_plain, np.tanh(2 * highest), np.log1p(np.diff(bounds)), np.ones(len(strings))]), worst
 
 
-def _score(strings: pa.Array, margins: FragmentCache, pooling: np.ndarray) -> pa.StructArray:
-    features, worst = _pool(strings, margins)
+def _score(strings: pa.Array, margins: FragmentCache, splits: SplitWords, pooling: np.ndarray) -> pa.StructArray:
+    features, worst = _pool(strings, margins, splits)
     return struct_of(score=sigmoid(features @ pooling), worst_word=pa.array(worst, pa.string()))

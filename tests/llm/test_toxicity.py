@@ -7,9 +7,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakemart.llm import queries
+from lakemart.llm.split_words import SplitWords
 from lakemart.llm.string_kernel import DECAY, MAX_SKIPS, ORDERS, KernelSvm, Landmarks
 from lakemart.llm.tables import load
 from lakemart.llm.toxicity import fit_toxicity, score_toxicity
@@ -70,6 +72,27 @@ def test_gapped_and_padded_insults_are_caught_and_clean_sentences_are_not(spark,
     assert [doc_id for doc_id, score in scores if score >= 0.3] == list(range(len(disguises)))
 
 
+def test_insults_split_by_spaces_are_caught_within_a_text_but_not_across_two(spark, model):
+    split = ["id iot", "Mo ron!", "stu - pid", "wor\nthl ess"]
+    texts = [*(sentence(600 + n, insult) for n, insult in enumerate(split)), f"{prose(1, 9)} mo", f"ron {prose(2, 9)}"]
+    scored = rows_of(score_toxicity(documents(spark, enumerate(texts)).coalesce(1), model))
+    assert [word if score >= 0.3 else None for _, _, score, word in scored] == [*INSULTS, None, None]
+
+
+def test_split_words_are_those_of_the_plain_version():
+    chance, spellings = random.Random(0), ["", "a", "b", "ab", "ba", "bb", "c"]
+    splits = SplitWords(sought=("aab", "abab", "ababb", "bba"), ordinary=("a", "ab"))
+    for n_words in range(100):
+        numbers, owners = chance.choices(range(len(spellings)), k=n_words), sorted(chance.choices(range(5), k=n_words))
+        expected = {}
+        for first, last in itertools.combinations(range(n_words), 2):
+            parts = [spellings[number] for number in numbers[first : last + 1]]
+            is_odd = not {"", *splits.ordinary}.issuperset(parts)
+            if parts[0] and parts[-1] and owners[first] == owners[last] and is_odd and "".join(parts) in splits.sought:
+                expected[first] = "".join(parts)
+        assert splits.find(pa.array(spellings), np.array(numbers, int), np.array(owners, int)) == expected
+
+
 def test_the_end_of_a_long_text_counts_and_odd_texts_are_clean(spark, model):
     scored = score_toxicity(documents(spark, enumerate([f"{prose(1, 30_000)} moron", *ODD_TEXTS])), model)
     long_one, *others = rows_of(scored, "doc_id", "score", "worst_word")
