@@ -2,10 +2,12 @@
 
 Every title starts as a family of its own. A family joins a larger one if its postings use that one's telling terms
 nearly as its own postings do, and this is repeated until no family moves. So the number of families comes from the
-data alone. A family is compared only with those that lead in one of its terms, never with all others. Only the first
-step reads the postings; the passes run on counts.
+data alone. A pass first tries the families that lead in a term, which is cheap and settles most titles. If none moves,
+each is compared with every larger family of which it uses a telling term, so no pair with enough affinity stays apart.
+Only the first step reads the postings; the passes run on counts.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +17,7 @@ from lakemart.functions.text import lower_key, not_blank, upper_key
 from lakemart.models.features import latest_captures
 from lakemart.models.terms import SKILL, count_terms, log_lift
 from lakemart.operators.components import component_roots
-from lakemart.operators.joins import attach
+from lakemart.operators.joins import attach, join_lookup
 from lakemart.operators.ordered import numbered
 from lakemart.operators.ranking import greatest_per_key, rank_within, top_rows, with_total
 from lakemart.plans.aggregates import RANK
@@ -24,7 +26,7 @@ from lakemart.sources.workspace import materialize, release, supersede
 
 # The affinity of postings to a family is 1 if they use its telling terms as its own do, and 0 if as all postings do.
 MIN_AFFINITY = 0.3
-# How many of the larger families that it shares most with are tried for a family in one pass.
+# How many of the leaders that it shares most with are tried for a family before all larger families are.
 TRIED_FAMILIES = 3
 EXAMPLES = 5
 
@@ -80,7 +82,7 @@ def discover_families(postings: DataFrame, min_affinity: float = MIN_AFFINITY) -
     counts = count_terms(postings)
     members = counts.titles.withColumn("family", F.col("title"))
     usage = counts.usage.withColumnRenamed("title", "family")
-    while not (moves := component_roots(_moves(usage, counts.is_telling(), min_affinity))).isEmpty():
+    while (moves := _next_moves(usage, counts.is_telling(), min_affinity)) is not None:
         members = supersede(members, _moved(members, moves), "members")
         merged = _moved(usage, moves).groupBy("family", "term", "usual_rate").agg(F.sum("count").alias("count"))
         sizes = members.groupBy("family").agg(F.sum("n_postings").alias("n_postings"))
@@ -94,8 +96,18 @@ def discover_families(postings: DataFrame, min_affinity: float = MIN_AFFINITY) -
     return JobFamilies(materialize(families, "families"), counts.usage.drop("n_postings"))
 
 
-def _moves(usage: DataFrame, is_telling: Column, min_affinity: float) -> DataFrame:
-    """Links ``(node, other)`` from a family to the larger one that it has most affinity to, if that is enough."""
+def _next_moves(usage: DataFrame, is_telling: Column, min_affinity: float) -> DataFrame | None:
+    """Rows ``(node, root)`` of the families that merge next, or None if none has enough affinity to a larger one."""
+    for pair in (_pair_with_leaders, _pair_with_all):
+        if not (moves := component_roots(_moves(usage, is_telling, min_affinity, pair))).isEmpty():
+            return moves
+    return None
+
+
+def _moves(
+    usage: DataFrame, is_telling: Column, min_affinity: float, pair: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Links ``(node, other)`` from a family to the paired one that it has most affinity to, if that is enough."""
     rate, standing = F.col("count") / F.col("n_postings"), F.struct("n_postings", "family")
     own = usage.select("family", "term", rate.alias("rate"), standing.alias("standing"))
     telling = usage.where(is_telling).withColumns({"weight": _salience(), "other_standing": standing})
@@ -103,17 +115,31 @@ def _moves(usage: DataFrame, is_telling: Column, min_affinity: float) -> DataFra
     scales = telling.groupBy("other").agg(
         F.sum(F.col("weight") * F.col("usual_rate")).alias("of_all"), F.sum(F.col("weight") * rate).alias("of_own")
     )
-    weights, score = telling.select("term", "other", "weight", "other_standing"), F.sum(F.col("rate") * F.col("weight"))
-    led = own.join(greatest_per_key(weights, ["term"], ["other_standing"]), "term").where("standing < other_standing")
-    shared = led.groupBy("family", "other").agg(F.round(score, 9).alias("score"))
-    tried = top_rows(shared, ["family"], [F.desc("score"), "other"], TRIED_FAMILIES).select("family", "other")
-    scored = own.join(tried, "family").join(weights, ["term", "other"]).groupBy("family", "other")
+    weights = telling.select("term", "other", "weight", "other_standing")
+    scored = pair(own, weights).groupBy("family", "other")
     affinity = F.round((F.col("score") - F.col("of_all")) / (F.col("of_own") - F.col("of_all")), 9)
-    rated = attach(scored.agg(score.alias("score")), scales, ["other"]).withColumn("affinity", affinity)
+    rated = attach(scored.agg(_score().alias("score")), scales, ["other"]).withColumn("affinity", affinity)
     best = greatest_per_key(rated.where(F.col("affinity") >= min_affinity), ["family"], ["affinity", "other"])
     return best.select(F.col("family").alias("node"), "other")
 
 
+def _pair_with_leaders(own: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each family's terms with their weights in a few larger families, each the largest that some term tells of."""
+    led = own.join(greatest_per_key(weights, ["term"], ["other_standing"]), "term").where("standing < other_standing")
+    shared = led.groupBy("family", "other").agg(F.round(_score(), 9).alias("score"))
+    tried = top_rows(shared, ["family"], [F.desc("score"), "other"], TRIED_FAMILIES).select("family", "other")
+    return own.join(tried, "family").join(weights, ["term", "other"])
+
+
+def _pair_with_all(own: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each family's terms with their weights in all larger families. A pair that shares none has negative affinity."""
+    return join_lookup(own, weights, ["term"], "inner").where("standing < other_standing")
+
+
+def _score() -> Column:
+    return F.sum(F.col("rate") * F.col("weight"))
+
+
 def _moved(rows: DataFrame, moves: DataFrame) -> DataFrame:
     rooted = attach(rows, moves.withColumnRenamed("node", "family"), ["family"])
     return rooted.withColumn("family", F.coalesce("root", "family")).drop("root")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakemart.analytics.sql import SALARY
 from lakemart.models import families, forecast, markets, salary, titles
 from lakemart.sources.tables import load
-from tests.support import assert_same, frame, posting, rows_of, run_sql
+from tests.support import AS_IF_LARGE, assert_same, frame, posting, rows_of, run_sql, settings
 
 CUTOFF = datetime(2024, 7, 1)
 TEXTS_SCHEMA = "title string, skills string, job_description string"
@@ -202,6 +202,22 @@ def test_there_are_as_many_families_as_the_data_holds(spark):
     assert len({(title.split()[0], family) for title, family in found}) == len({family for _, family in found}) == 80
 
 
+@pytest.mark.parametrize("changes", [{}, AS_IF_LARGE], ids=["broadcast", "salted"])
+def test_a_small_trade_is_one_family_though_larger_ones_lead_in_all_its_skills(spark, changes):
+    chance = random.Random(5)
+    trades = {f"large{trade}": (1, 600, [f"skill {trade} {k}" for k in range(8)]) for trade in range(8)}
+    trades["small"] = (12, 20, [f"skill {trade} 0" for trade in range(8)])
+    rows = [
+        (f"{trade} {n}", ",".join(chance.sample(skills, 3)), None)
+        for trade, (n_titles, n_postings, skills) in trades.items()
+        for n in range(n_titles)
+        for _ in range(n_postings)
+    ]
+    with settings(spark, changes):
+        found = rows_of(families.discover_families(frame(spark, TEXTS_SCHEMA, rows)).titles, "title", "family_id")
+    assert len({(title.split()[0], family) for title, family in found}) == len({family for _, family in found}) == 9
+
+
 def test_families_cover_all_titled_postings_and_keep_related_titles_together(spark, sample_tables):
     training, others = split_by_time(sample_tables, TITLE)
     described = families.job_family_discovery(spark, sample_tables).collect()
