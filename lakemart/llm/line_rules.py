@@ -1,8 +1,8 @@
 """Quality rules: plain counts that fail a document outright, and a verdict from the labels of its lines.
 
 A conditional random field marks each line that has a word as content or boilerplate. It sees the line's shape, its
-place in the document, whether the document has had it before and, for lines that recur in training, which line it
-is. A document is kept if enough of its characters lie in content.
+place in the document, whether the document has had it before, whether it is a stock line of the whole corpus and, for
+lines that recur in training, which line it is. A document is kept if enough of its characters lie in content.
 """
 
 from functools import partial
@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.llm.arrays import (
@@ -27,12 +27,12 @@ from lakemart.llm.arrays import (
     window_hashes,
     window_starts,
 )
-from lakemart.llm.columns import whole_text, with_fields
+from lakemart.llm.columns import whole_text, with_lookup
 from lakemart.llm.crf import LabelledChains, viterbi
 from lakemart.llm.shape import N_SHAPE_FEATURES, shape_features
 from lakemart.llm.training import minimise, sample_each_label, texts_of
 from lakemart.llm.workers import Batches, batch_udf, map_batches, struct_of
-from lakemart.operators.joins import attach
+from lakemart.operators.joins import attach, join_lookup
 from lakemart.sources.workspace import materialize
 
 MIN_WORDS = 20
@@ -46,7 +46,7 @@ MAX_TRAINING_LINES = 50_000
 # A stock line is short and occurs in several documents.
 STOCK_LINE_CHARS, STOCK_LINE_DOCUMENTS = 120, 4
 
-_N_FEATURES = N_SHAPE_FEATURES + 4
+_N_FEATURES = N_SHAPE_FEATURES + 5
 _TRAINING_CHAIN_LINES = 32
 _FIELDS_TYPE = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
@@ -57,7 +57,7 @@ _FIELDS_TYPE = (
 class Lines:
     """The lines of a batch of texts. ``filled`` numbers those that have a word; only they form the chains."""
 
-    def __init__(self, strings: pa.Array):
+    def __init__(self, strings: pa.Array, stock_places: pa.Array):
         split = pc.split_pattern(strings, "\n")
         self.strings, self.bounds = split.values, split.offsets.to_numpy()
         self.owners = owners_of(self.bounds)
@@ -69,12 +69,15 @@ class Lines:
         self.hashes = string_hashes(self.strings)[self.filled]
         self.is_duplicate = np.ones(len(self.filled), bool)
         self.is_duplicate[np.unique(self.hashes ^ mix(self.owners[self.filled]), return_index=True)[1]] = False
+        holders = pc.list_parent_indices(stock_places).to_numpy()
+        self.is_stock = np.isin(self.filled, self.bounds[holders] + stock_places.flatten().to_numpy())
 
     def features(self) -> np.ndarray:
         """A row for each filled line; the last column is constant."""
         remaining = np.diff(self.chain_bounds)[self.owners[self.filled]] - self.positions
         shape = shape_features(self.words, self.numbers)[self.filled]
-        return np.column_stack([shape, 1 / (self.positions + 1), 1 / remaining, self.is_duplicate, np.ones(len(shape))])
+        context = [1 / (self.positions + 1), 1 / remaining, self.is_duplicate, self.is_stock]
+        return np.column_stack([shape, *context, np.ones(len(shape))])
 
     def total(self, values: np.ndarray) -> np.ndarray:
         """The sum of one whole number for each line, by text."""
@@ -98,35 +101,45 @@ class LineModel(NamedTuple):
         return is_content
 
 
+def find_stock_lines(docs: DataFrame) -> DataFrame:
+    """The ``line_hash`` and ``n_holders`` of every stock line, counted over all rows. Equal texts count once."""
+    holders = _short_lines(docs).groupBy("line_hash").agg(F.count_distinct("key").alias("n_holders"))
+    return materialize(holders.where(F.col("n_holders") >= STOCK_LINE_DOCUMENTS), "stock_lines")
+
+
 def label_lines_by_document(
-    docs: DataFrame, labels: DataFrame, max_per_label: int = MAX_DOCUMENTS_PER_LABEL
+    docs: DataFrame, labels: DataFrame, max_per_label: int = MAX_DOCUMENTS_PER_LABEL, stock: DataFrame | None = None
 ) -> DataFrame:
     """Examples for :func:`fit_line_model` from a sample of rows ``(doc_id, label)``, where no lines are labelled.
 
-    The lines of a good document (label 1) are content, except stock lines. No line of a bad document is.
+    The lines of a good document (label 1) are content, except stock lines. No line of a bad document is. ``stock``
+    comes from :func:`find_stock_lines`, by default for all of ``docs``.
     """
+    stock = find_stock_lines(docs) if stock is None else stock
     sample = texts_of(docs, sample_each_label(labels, max_per_label))
     distinct = sample.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
     lines = distinct.select("doc_id", "label", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = materialize(lines, "lines")
-    holders = lines.where(F.length("line") <= STOCK_LINE_CHARS).select("line", "doc_id").distinct().groupBy("line")
-    stock = holders.count().where(F.col("count") >= STOCK_LINE_DOCUMENTS)
-    is_content = (F.col("label") == 1) & F.col("count").isNull()
-    marked = attach(lines, stock, ["line"]).withColumn("is_content", is_content).groupBy("doc_id")
+    lines = materialize(lines.withColumn("line_hash", F.xxhash64("line")), "lines")
+    is_content = (F.col("label") == 1) & F.col("n_holders").isNull()
+    marked = attach(lines, stock, ["line_hash"]).withColumn("is_content", is_content).groupBy("doc_id")
     whole = marked.agg(F.sort_array(F.collect_list(F.struct("line_no", "line", "is_content"))).alias("lines"))
     return whole.select(F.array_join("lines.line", "\n").alias("text"), F.col("lines.is_content").alias("is_content"))
 
 
-def fit_line_model(examples: DataFrame, max_lines: int = MAX_TRAINING_LINES, penalty: float = 0.3) -> LineModel:
+def fit_line_model(
+    examples: DataFrame, max_lines: int = MAX_TRAINING_LINES, penalty: float = 0.3, stock: DataFrame | None = None
+) -> LineModel:
     """Maximise the likelihood of rows ``(text, is_content)``, which have a boolean for each line of the text.
 
     At most ``max_lines`` lines are used. Examples with nulls or with the wrong number of labels are left out, and
-    without any example every line is content.
+    without any example every line is content. If the examples are a sample, give the ``stock`` lines of their corpus;
+    by default they are taken as the whole corpus.
     """
     is_complete = (F.size("is_content") == F.size(F.split("text", "\n"))) & F.forall("is_content", F.isnotnull)
     complete = examples.where(is_complete).select(whole_text().alias("text"), "is_content").distinct()
     schema = "example bigint, position bigint, line bigint, features array<double>, label boolean"
-    described = map_batches(complete.withColumn("example", F.xxhash64("text", "is_content")), _describe_lines, schema)
+    marked = with_lookup(complete, _text_key(), _stock_places(complete, stock), F.struct("stock_places"))
+    described = map_batches(marked.withColumn("example", F.xxhash64("text", "is_content")), _describe_lines, schema)
     table = described.orderBy("example", "position").limit(max_lines).toArrow()
     hashes, features = table["line"].to_numpy().view(np.uint64), as_matrix(table["features"], _N_FEATURES)
     if not len(hashes):
@@ -148,8 +161,10 @@ def fit_line_model(examples: DataFrame, max_lines: int = MAX_TRAINING_LINES, pen
     return LineModel(by_feature / scale, known, by_line, moves.reshape(2, 2))
 
 
-def apply_line_rules(docs: DataFrame, model: LineModel, min_content_share: float = MIN_CONTENT_SHARE) -> DataFrame:
-    """Add the counts and verdicts of each row's whole ``text``, which nothing else affects.
+def apply_line_rules(
+    docs: DataFrame, model: LineModel, min_content_share: float = MIN_CONTENT_SHARE, stock: DataFrame | None = None
+) -> DataFrame:
+    """Add the counts and verdicts of each row's whole ``text``. The ``stock`` lines are by default those of ``docs``.
 
     ``n_words``, ``word_chars`` and ``n_symbols`` count words, their code points and ``SYMBOLS``. ``n_dup_lines``
     counts lines with a word that equal an earlier one, and ``n_repeat_words`` the words in windows that the text has
@@ -159,12 +174,32 @@ def apply_line_rules(docs: DataFrame, model: LineModel, min_content_share: float
     A null or empty text has no words, so it fails.
     """
     judge = partial(_judge, model=model, min_content_share=min_content_share)
-    return with_fields(docs, batch_udf(docs.sparkSession, judge, _FIELDS_TYPE)(whole_text()))
+    fields = batch_udf(docs.sparkSession, judge, _FIELDS_TYPE)(whole_text("row.text"), F.col("stock_places"))
+    return with_lookup(docs, _text_key(), _stock_places(docs, stock), fields)
+
+
+def _text_key() -> Column:
+    return F.xxhash64(whole_text())
+
+
+def _short_lines(docs: DataFrame) -> DataFrame:
+    """Rows ``(key, line_no, line_hash)`` of the lines that have a word and are short enough to be stock lines."""
+    texts = docs.select(_text_key().alias("key"), whole_text().alias("text"))
+    lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    short = lines.where((F.length("line") <= STOCK_LINE_CHARS) & F.col("line").rlike(r"\S"))
+    return short.select("key", "line_no", F.xxhash64("line").alias("line_hash"))
+
+
+def _stock_places(docs: DataFrame, stock: DataFrame | None) -> DataFrame:
+    """The ``key`` of each text that has stock lines, and their numbers in ``stock_places``."""
+    stock = find_stock_lines(docs) if stock is None else stock
+    found = join_lookup(_short_lines(docs), stock.select("line_hash"), ["line_hash"], "inner")
+    return materialize(found.groupBy("key").agg(F.collect_set("line_no").alias("stock_places")), "stock_places")
 
 
 def _describe_lines(batches: Batches) -> Batches:
     for batch in batches:
-        lines = Lines(batch["text"])
+        lines = Lines(batch["text"], batch["stock_places"])
         yield pa.record_batch(
             {
                 "example": batch["example"].take(lines.owners[lines.filled]),
@@ -176,8 +211,8 @@ def _describe_lines(batches: Batches) -> Batches:
         )
 
 
-def _judge(strings: pa.Array, model: LineModel, min_content_share: float) -> pa.StructArray:
-    lines = Lines(strings)
+def _judge(strings: pa.Array, stock_places: pa.Array, model: LineModel, min_content_share: float) -> pa.StructArray:
+    lines = Lines(strings, stock_places)
     words, is_content = lines.words, model.label(lines)
     line_chars = words.total(pc.utf8_length(lines.vocabulary).to_numpy()[lines.numbers])
     n_words, word_chars = lines.total(np.diff(words.bounds)), lines.total(line_chars)

@@ -67,9 +67,10 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def line_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts, the labels of its lines, and whether it is kept."""
-    labels = training_labels(spark, sf_dir, "quality")
-    model = line_rules.fit_line_model(line_rules.label_lines_by_document(load(spark, sf_dir, "documents"), labels))
-    return line_rules.apply_line_rules(_texts(spark, sf_dir), model).drop("text")
+    docs, labels = load(spark, sf_dir, "documents"), training_labels(spark, sf_dir, "quality")
+    stock = line_rules.find_stock_lines(docs)
+    model = line_rules.fit_line_model(line_rules.label_lines_by_document(docs, labels, stock=stock), stock=stock)
+    return line_rules.apply_line_rules(_texts(spark, sf_dir), model, stock=stock).drop("text")
 
 
 def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
