@@ -5,8 +5,9 @@ A gear hash rolls over the bytes of each text. A chunk ends after the word at wh
 the nearest, and two copies of a passage are cut alike wherever they stand.
 
 A few words recur by chance, so the digest of a chunk covers as many of the following chunks as make ``min_words``.
-The first occurrence of each digest stays and all later ones go. Nothing shorter than ``min_words`` is ever removed,
-and with the defaults every repeat of 50 words is found. Up to a few chunks at either end of it may remain.
+Equal digests show which passages are shared, but two copies are chunked differently near their ends. In and around
+those passages, every window of ``min_words`` words is therefore compared too: its first occurrence stays and all later
+ones go. Nothing shorter is ever removed, and with the defaults every repeat of 50 words goes from end to end.
 
 See Xia et al., "Ddelta", 2014, for the gear hash, and Bjørner et al., "Content-dependent chunking for differential
 compression, the local maximum approach", 2010, for cuts at extreme values.
@@ -16,15 +17,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakemart.llm.arrays import Texts, Words, window_starts
 from lakemart.llm.columns import whole_text, with_lookup
 from lakemart.llm.workers import Batches, map_batches
+from lakemart.operators.joins import join_lookup
 from lakemart.sources.tables import spread
-from lakemart.sources.workspace import materialize
+from lakemart.sources.workspace import materialize, supersede
 
 MAX_CHUNK_WORDS = 12
 MIN_WORDS = 20
@@ -33,7 +36,11 @@ GEAR_BITS = 16
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) & 0xFFFF for byte in range(256)], np.uint16)
 
 _LAST_ID = (1 << 63) - 1
-_CHUNKS_SCHEMA = "digest bigint, digest_rest int, place bigint, version bigint, start int, end int, is_repeat boolean"
+_DIGESTS_SCHEMA = (
+    "digest bigint, digest_rest int, place bigint, version bigint, start int, end int, "
+    "is_repeat boolean, is_copied boolean"
+)
+_OCCURRENCE = ("place", "version", "start")
 
 
 def gear_hashes(words: Words) -> np.ndarray:
@@ -71,26 +78,63 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, max_chunk_words:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("place"),
         F.xxhash64(whole_text()).alias("version"),
     )
-    texts = spread(docs.select(key.alias("key"), whole_text().alias("text"))).select("key.*", "text")
+    texts = docs.select(key.alias("key"), whole_text().alias("text"))
     digest = partial(_digest_chunks, min_words=min_words, max_chunk_words=max_chunk_words)
-    cuts = materialize(_merge_overlaps(_later_occurrences(map_batches(texts, digest, _CHUNKS_SCHEMA))), "cuts")
+    chunks = map_batches(spread(texts).select("key.*", "text"), digest, _DIGESTS_SCHEMA)
+    shared = materialize(_merge_overlaps(_shared_occurrences(chunks)), "shared")
+    sharing = spread(join_lookup(texts, shared, ["key"], "inner"), scan=texts)
+    digest = partial(_digest_windows, min_words=min_words, reach=_longest_ragged_end(min_words, max_chunk_words))
+    windows = map_batches(sharing.select("key.*", "text", "starts", "ends"), digest, _DIGESTS_SCHEMA)
+    cuts = supersede(shared, _merge_overlaps(_later_occurrences(windows)), "cuts")
     return with_lookup(docs, key, cuts, _cut_out(F.col("row.text"), F.col("starts"), F.col("ends")))
 
 
+def _longest_ragged_end(min_words: int, max_chunk_words: int) -> int:
+    """How many words a repeat can go on beyond the chunks that its copies share.
+
+    The gear hash forgets what came before within ``GEAR_BITS // 2`` words. The copies then have a common cut within
+    one chunk, a digest can overshoot ``min_words`` by a second, and the cuts of the last one depend on what follows.
+    A digest that is shorter than a chunk must start that much later to end at a common cut.
+    """
+    return GEAR_BITS // 2 + 3 * max_chunk_words + max(max_chunk_words - min_words, 0)
+
+
+def _distinct_documents(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
+    keys = np.column_stack([batch["place"].to_numpy(), batch["version"].to_numpy()])
+    keys, rows = np.unique(keys, axis=0, return_index=True)
+    return keys, batch.take(rows)
+
+
 def _digest_chunks(batches: Batches, min_words: int, max_chunk_words: int) -> Batches:
-    for batch in batches:
-        keys = np.column_stack([batch["place"].to_numpy(), batch["version"].to_numpy()])
-        keys, rows = np.unique(keys, axis=0, return_index=True)
-        words = Words(Texts.of(batch["text"].take(rows)))
+    for keys, batch in map(_distinct_documents, batches):
+        words = Words(Texts.of(batch["text"]))
         bounds = chunk_bounds(words, max_chunk_words)
         first = bounds[:-1][bounds[:-1] + min_words <= words.bounds[words.owners[bounds[:-1]] + 1]]
-        after = bounds[np.searchsorted(bounds, first + min_words)]
-        data, spans = words.texts.data.tobytes(), zip(words.starts[first].tolist(), words.ends[after - 1].tolist())
-        digests = np.frombuffer(b"".join([xxhash.xxh3_128_digest(data[start:end]) for start, end in spans]), np.int64)
-        owners, offsets = words.owners[first], words.texts.offsets
-        # The white space after a chunk goes with it.
-        ends = np.minimum(np.append(words.starts, len(data))[after], offsets[owners + 1]) - offsets[owners]
-        yield _settle_within_batch(digests.reshape(-1, 2), keys, owners, words.starts[first] - offsets[owners], ends)
+        yield _digest_runs(words, keys, first, bounds[np.searchsorted(bounds, first + min_words)])
+
+
+def _digest_windows(batches: Batches, min_words: int, reach: int) -> Batches:
+    """Digest each window that lies in a range from ``starts`` to ``ends``, widened by ``reach`` words."""
+    for keys, batch in map(_distinct_documents, batches):
+        words, owners = Words(Texts.of(batch["text"])), pc.list_parent_indices(batch["starts"]).to_numpy()
+        first, after = (
+            np.searchsorted(words.starts, batch[edge].flatten().to_numpy() + words.texts.offsets[owners])
+            for edge in ("starts", "ends")
+        )
+        steps = np.zeros(len(words.starts) + 1, np.int32)
+        np.add.at(steps, np.maximum(first - reach, words.bounds[owners]), 1)
+        np.add.at(steps, np.minimum(after + reach, words.bounds[owners + 1]) - min_words + 1, -1)
+        first = np.flatnonzero(np.cumsum(steps))
+        yield _digest_runs(words, keys, first, first + min_words)
+
+
+def _digest_runs(words: Words, keys: np.ndarray, first: np.ndarray, after: np.ndarray) -> pa.RecordBatch:
+    data, spans = words.texts.data.tobytes(), zip(words.starts[first].tolist(), words.ends[after - 1].tolist())
+    digests = np.fromiter((xxhash.xxh3_128_digest(data[start:end]) for start, end in spans), "S16").view(np.int64)
+    owners, offsets = words.owners[first], words.texts.offsets
+    # The white space after a run of words goes with it.
+    ends = np.minimum(np.append(words.starts, len(data))[after], offsets[owners + 1]) - offsets[owners]
+    return _settle_within_batch(digests.reshape(-1, 2), keys, owners, words.starts[first] - offsets[owners], ends)
 
 
 def _settle_within_batch(
@@ -99,12 +143,13 @@ def _settle_within_batch(
     """Send on each digest once, so that even one that every document holds makes only a row for each batch.
 
     The other occurrences are known to be repeats. Runs of them become one row, which is dealt out by its document.
+    The one that is sent on tells of them by ``is_copied``.
     """
     order = np.argsort(digests[:, 0], kind="stable")
-    is_repeat = np.zeros(len(order), bool)
-    is_repeat[order[1:]] = (digests[order[1:]] == digests[order[:-1]]).all(axis=1)
+    is_repeat, is_copied = np.zeros((2, len(order)), bool)
+    is_repeat[order[1:]] = is_copied[order[:-1]] = (digests[order[1:]] == digests[order[:-1]]).all(axis=1)
     continues = np.zeros(len(order) + 1, bool)
-    continues[1:-1] = is_repeat[1:] & is_repeat[:-1] & (owners[1:] == owners[:-1])
+    continues[1:-1] = is_repeat[1:] & is_repeat[:-1] & (owners[1:] == owners[:-1]) & (starts[1:] <= ends[:-1])
     opens, closes = np.flatnonzero(~continues[:-1]), np.flatnonzero(~continues[1:])
     place, version = keys[owners[opens]].T
     return pa.record_batch(
@@ -116,14 +161,26 @@ def _settle_within_batch(
             "start": starts[opens].astype(np.int32),
             "end": ends[closes].astype(np.int32),
             "is_repeat": is_repeat[opens],
+            "is_copied": is_copied[opens],
         }
     )
 
 
-def _later_occurrences(chunks: DataFrame) -> DataFrame:
-    occurrences = Window.partitionBy("digest", "digest_rest").orderBy("place", "version", "start")
-    ranked = chunks.withColumn("rank", F.rank().over(occurrences))
-    return ranked.where(F.col("is_repeat") | (F.col("rank") > 1)).select("place", "version", "start", "end")
+def _by_digest() -> WindowSpec:
+    return Window.partitionBy("digest", "digest_rest").orderBy(*_OCCURRENCE)
+
+
+def _shared_occurrences(digests: DataFrame) -> DataFrame:
+    """All occurrences of the digests that have several, the first included."""
+    occurrence = F.struct(*_OCCURRENCE)
+    has_others = (F.rank().over(_by_digest()) > 1) | (F.lead(occurrence).over(_by_digest()) != occurrence)
+    marked = digests.withColumn("is_shared", F.col("is_repeat") | F.col("is_copied") | has_others)
+    return marked.where("is_shared").select(*_OCCURRENCE, "end")
+
+
+def _later_occurrences(digests: DataFrame) -> DataFrame:
+    ranked = digests.withColumn("rank", F.rank().over(_by_digest()))
+    return ranked.where(F.col("is_repeat") | (F.col("rank") > 1)).select(*_OCCURRENCE, "end")
 
 
 def _merge_overlaps(ranges: DataFrame) -> DataFrame:

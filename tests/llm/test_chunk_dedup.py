@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -14,6 +15,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import AS_IF_LARGE, ordered, rows_of, settings
 
 SMALL_BATCHES = {**AS_IF_LARGE, "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+REACH_WORDS = 44
 
 
 def plain_cuts(data: bytes, ends: list[int]) -> list[int]:
@@ -24,18 +26,32 @@ def plain_cuts(data: bytes, ends: list[int]) -> list[int]:
     return sorted({0, len(ends)} | {1 + min(window, key=lambda n: (rolled[ends[n]], -n)) for window in windows})
 
 
+def plain_passages(text: str | None) -> list[tuple[bytes, int, int]]:
+    data = (text or "").encode()
+    words, passages = list(re.finditer(rb"\S+", data)), []
+    cuts = plain_cuts(data, [word.end() for word in words])
+    for place, first in enumerate(cuts):
+        after = next((cut for cut in cuts[place : place + MIN_WORDS + 1] if cut >= first + MIN_WORDS), None)
+        if after is not None:
+            passages.append((data[words[first].start() : words[after - 1].end()], first, after))
+    return passages
+
+
 def plain_dedup(rows: list[tuple[int, str | None]]) -> list[tuple[int, str | None]]:
+    passages = {doc_id: plain_passages(text) for doc_id, text in rows}
+    times = Counter(passage for own in passages.values() for passage, _, _ in own)
     seen, results = set(), []
     for doc_id, text in sorted(rows):
         data = (text or "").encode()
-        words, gone = list(re.finditer(rb"\S+", data)), set()
-        cuts, starts = plain_cuts(data, [word.end() for word in words]), [*(word.start() for word in words), len(data)]
-        for place, first in enumerate(cuts):
-            after = next((cut for cut in cuts[place : place + MIN_WORDS + 1] if cut >= first + MIN_WORDS), None)
-            if after is not None:
-                passage = data[starts[first] : words[after - 1].end()]
-                gone.update(range(starts[first], starts[after]) if passage in seen else ())
-                seen.add(passage)
+        words, gone, near = list(re.finditer(rb"\S+", data)), set(), set()
+        starts = [*(word.start() for word in words), len(data)]
+        for passage, first, after in passages[doc_id]:
+            if times[passage] > 1:
+                near.update(range(max(first - REACH_WORDS, 0), min(after + REACH_WORDS, len(words)) - MIN_WORDS + 1))
+        for first in sorted(near):
+            window = data[starts[first] : words[first + MIN_WORDS - 1].end()]
+            gone.update(range(starts[first], starts[first + MIN_WORDS]) if window in seen else ())
+            seen.add(window)
         results.append((doc_id, text and bytes(byte for n, byte in enumerate(data) if n not in gone).decode()))
     return results
 
@@ -70,6 +86,20 @@ def test_fifty_repeated_words_are_always_found_and_fewer_than_twenty_never(spark
         assert len(rows[doc_id][1].encode()) - len(text.encode()) == n_bytes
 
 
+@pytest.mark.parametrize("changes", [{}, SMALL_BATCHES], ids=["broadcast", "shuffled"])
+def test_a_repeat_goes_from_end_to_end_even_if_its_middle_is_older(spark, changes):
+    rows, expected = [], []
+    for n in range(0, 120, 3):
+        middle, head, tail = prose(n, 50 + n // 3), f"({n} opens", f"closes {n})"
+        whole = f"{head} {middle} {tail}"
+        for doc_id, (said, left) in enumerate([(middle, f"{middle} "), (whole, f"{head} {tail} "), (whole, "")], n):
+            before, after = f"{prose(1_000 + doc_id, 30)} <{doc_id} ", f"{doc_id}> {prose(2_000 + doc_id, 30)}"
+            rows.append((doc_id, f"{before}{said} {after}"))
+            expected.append((doc_id, f"{before}{left}{after}"))
+    with settings(spark, changes):
+        assert rows_of(remove_repeats(documents(spark, rows)), "doc_id", "text") == expected
+
+
 @pytest.mark.parametrize("changes", [{}, SMALL_BATCHES], ids=["broadcast", "shuffled"])
 def test_repeated_rows_are_one_document_and_rows_without_an_id_come_last(spark, changes):
     text = prose(1, MIN_WORDS)
