@@ -1,27 +1,36 @@
 """Recovering the title of a posting from its skills and its description, with naive Bayes.
 
 The model is a table with a weight for each title and each term that is telling for it. Every title is learned, and a
-title is taken to use all other terms as often as postings do in general. Predicting is a join with that table, so
-no task or process ever holds all titles or all terms.
+title is taken to use all other terms as often as postings do in general. To predict, blocks of postings meet blocks
+of that table, both of bounded size. A term can speak for thousands of titles, so the weights are summed where the
+blocks meet, and only a posting's best title of each block is shuffled.
 """
 
+import math
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakemart.functions.text import lower_key
 from lakemart.models.features import DEFAULT_CUTOFF, collected_before, latest_captures
 from lakemart.models.terms import SKILL, count_terms, terms
-from lakemart.operators.joins import attach, join_lookup
+from lakemart.operators.joins import attach, row_bytes
 from lakemart.operators.ranking import top_rows
 from lakemart.sources.tables import load
 from lakemart.sources.workspace import materialize
 
 # The words of a sentence come together, so at full weight they would outvote the skills, which say more.
 WORD_WEIGHT = 0.15
-# Every posting has this term. It nominates the title that is likeliest when no other term speaks for any.
+# This term has no weight. It keeps in the model the title that is likeliest when no term speaks for any.
 _ANY_POSTING = ""
+# About how much of the model, and how much of the postings, a task holds at a time.
+MODEL_BLOCK_BYTES, POSTING_BLOCK_BYTES = 64 << 20, 32 << 20
+_BLOCKS = ("_model_block", "_posting_block")
 
 
 def fit_title_model(training: DataFrame) -> DataFrame:
@@ -40,15 +49,23 @@ def fit_title_model(training: DataFrame) -> DataFrame:
     return materialize(weights.unionByName(fallback), "weights")
 
 
-def predict_titles(model: DataFrame, postings: DataFrame) -> DataFrame:
+def predict_titles(model: DataFrame, postings: DataFrame, model_block_bytes: int = MODEL_BLOCK_BYTES) -> DataFrame:
     """Replace ``skills`` and ``job_description`` by the ``predicted_title``, which is null only for an empty model.
 
-    The other columns must tell the postings apart.
+    The other columns must tell the postings apart. The postings are shuffled once for each block of the model; the
+    size of the blocks never changes a prediction.
     """
     others = [name for name in postings.columns if name not in ("skills", "job_description")]
-    used = postings.select(*others, F.explode(F.array_append(terms(), _ANY_POSTING)).alias("term"))
-    votes = join_lookup(used, model.withColumnRenamed("title", "predicted_title"), ["term"])
-    scores = votes.groupBy(*others, "predicted_title").agg((F.max("base") + F.sum("weight")).alias("score"))
+    cores = postings.sparkSession.sparkContext.defaultParallelism
+    n_model_blocks = _count_blocks(model, model_block_bytes)
+    n_posting_blocks = max(_count_blocks(postings, POSTING_BLOCK_BYTES), math.ceil(cores / n_model_blocks))
+    weights = model.withColumn("_model_block", F.pmod(F.hash("title"), n_model_blocks))
+    weights = weights.withColumn("_posting_block", _every_block(n_posting_blocks))
+    asked = postings.withColumn("_posting_block", F.pmod(F.hash(*others), n_posting_blocks))
+    asked = asked.withColumn("_model_block", _every_block(n_model_blocks))
+    # Texts are much smaller than their terms, so they are split after the shuffle.
+    dealt = asked.repartition(n_model_blocks * n_posting_blocks, *_BLOCKS)
+    scores = _best_of_each_block(weights, dealt.select(*_BLOCKS, *others, terms().alias("_terms")), others)
     return top_rows(scores, others, [F.desc("score"), "predicted_title"], 1).select(*others, "predicted_title")
 
 
@@ -61,6 +78,48 @@ def recover_titles(postings: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFr
     return scored.withColumnRenamed("title", "actual_title")
 
 
+def _count_blocks(rows: DataFrame, block_bytes: int) -> int:
+    return math.ceil((rows.agg(F.sum(row_bytes(rows))).first()[0] or 1) / block_bytes)
+
+
+def _every_block(n_blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+
+
+def _best_of_each_block(weights: DataFrame, postings: DataFrame, others: list[str]) -> DataFrame:
+    """Each posting's ``predicted_title`` and its ``score`` in each block of the model; null in an empty block."""
+
+    def find_best(used: pa.ChunkedArray, block: pa.Table) -> tuple[pa.Array, pa.Array]:
+        if not len(block):
+            return pa.nulls(len(used), block["title"].type), pa.nulls(len(used), pa.int64())
+        # Titles are numbered in Spark's order, so a tie goes the same way within a block as between blocks.
+        names = pc.unique(block["title"]).sort(null_placement="at_start")
+        numbers = pc.index_in(block["title"], names).to_numpy()
+        bases = np.zeros(len(names), np.int64)
+        bases[numbers] = block["base"].to_numpy()
+        known = pc.unique(block["term"])
+        places = pc.index_in(block["term"], known).to_numpy()
+        votes = np.stack([numbers, block["weight"].to_numpy()]).take(np.lexsort([numbers, places]), axis=1)
+        votes_of = dict(zip(known.to_pylist(), np.split(votes, np.bincount(places).cumsum(), axis=1)))
+
+        winners, scores = np.zeros((2, len(used)), np.int64)
+        for row, own_terms in enumerate(used.to_pandas()):
+            sums = bases.copy()
+            if own_votes := [votes_of[term] for term in own_terms if term in votes_of]:
+                np.add.at(sums, *np.concatenate(own_votes, axis=1))
+            winners[row] = sums.argmax()
+            scores[row] = sums[winners[row]]
+        return names.take(winners), pa.array(scores)
+
+    def choose(asked: pa.Table, block: pa.Table) -> pa.Table:
+        best, scores = find_best(asked["_terms"], block)
+        return asked.select(others).append_column("predicted_title", best).append_column("score", scores)
+
+    kept = StructType([postings.schema[name] for name in others])
+    schema = kept.add("predicted_title", "string").add("score", "long")
+    return postings.groupBy(*_BLOCKS).cogroup(weights.groupBy(*_BLOCKS)).applyInArrow(choose, schema)
+
+
 def _whole(score: Column) -> Column:
     """Scores are whole millionths, so that the order of summing cannot decide between titles."""
     return F.round(score * 1e6).cast("long")

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
@@ -83,6 +84,37 @@ def test_thousands_of_equally_common_titles_are_all_learned(spark):
     assert predicted.where("title = predicted_title").count() == 4_100
 
 
+def test_a_posting_is_not_shuffled_once_for_every_title_that_shares_its_skills(spark, capsys):
+    related = [(f"title {n}", f"skill {n}, welding", None) for n in range(200)]
+    unrelated = [("nurse", "triage", None)] * 10_000
+    model = titles.fit_title_model(frame(spark, TEXTS_SCHEMA, related * 3 + unrelated))
+    assert model.where("term = 'skill:welding'").count() == 200
+    asked = [(job_id, *row) for job_id, row in enumerate(related * 10)]
+    predicted = titles.predict_titles(model, frame(spark, f"job_id bigint, {TEXTS_SCHEMA}", asked))
+    assert rows_of(predicted) == [(job_id, title, title) for job_id, title, _, _ in asked]
+    predicted.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) <= 4 * len(asked)
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 2_000], ids=["one block", "several blocks"])
+def test_the_highest_score_wins_and_the_first_title_takes_a_tie(spark, block_bytes):
+    chance, skills = random.Random(2), [f"skill {k}" for k in range(30)]
+    needs = [",".join(chance.sample(skills, 3)) for _ in range(12)]
+    twins = [(f"{letter} {n}", needed, None) for n, needed in enumerate(needs) for letter in "zéa"]
+    model = titles.fit_title_model(frame(spark, TEXTS_SCHEMA, twins * 5))
+    offers, weights, expected = [chance.sample(skills, n % 6) for n in range(120)], model.collect(), []
+    for job_id, offered in enumerate(offers):
+        used, scores = {"", *(f"skill:{skill}" for skill in offered)}, {}
+        for vote in (vote for vote in weights if vote.term in used):
+            scores[vote.title] = scores.get(vote.title, vote.base) + vote.weight
+        expected.append((job_id, max(sorted(scores), key=scores.get)))
+    rows = [(job_id, ",".join(offered) or None, None) for job_id, offered in enumerate(offers)]
+    asked = frame(spark, "job_id bigint, skills string, job_description string", rows)
+    assert rows_of(titles.predict_titles(model, asked, block_bytes)) == expected
+    assert rows_of(titles.predict_titles(model, asked.limit(0), block_bytes)) == []
+
+
 def test_a_rare_country_gets_its_own_pay_level_beside_thousands_of_commoner_traits(spark):
     common = [posting(n, job_title=f"title{n % 2_000}") for n in range(24_000)]
     rare = [posting(-n, job_title=f"title{n}", country="Rare", salary_range="$130K-$140K") for n in range(1, 10)]
