@@ -2,14 +2,17 @@
 
 Pay is close to a product of factors for the title, the country, the contract and seniority, so the logarithm is
 close to their sum. The postings are read once, to merge those with the same traits in the same year into one
-weighted example. Every trait is hashed to a factor, so none is left out however many there are.
+weighted example. Every trait is hashed to a slot, so none is left out however many there are. Most slots stay empty,
+and the solver moves a whole gradient in every pass, so only the slots that training fills get a factor.
 """
 
 from dataclasses import dataclass
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.parsing import salary_midpoint
@@ -20,18 +23,42 @@ from lakemart.sources.workspace import materialize, supersede
 
 CATEGORIES = ("job_title", "country", "work_type", "qualifications")
 PREDICTORS = (*CATEGORIES, "experience")
-# There are this many factors for each trait, so that few traits share one. The most keeps a gradient within 32 MB.
+# There are this many slots for each trait, so that few traits share one. The most keeps a gradient within 32 MB.
 SLOTS_PER_TRAIT, MAX_SLOTS = 64, 1 << 22
 # The penalty, in postings: a trait seen this often gets half of its apparent effect.
 RIDGE_POSTINGS = 1.0
 TOLERANCE = 1e-4
 
 
+@dataclass(frozen=True, eq=False)
+class Slots:
+    """How many slots there are to hash traits to, and in ascending order those that the training traits fill."""
+
+    n_slots: int
+    filled: np.ndarray
+
+    def places(self, traits: str) -> Column:
+        """The different places in ``filled`` that an array of traits hashes to, in ascending order."""
+        # The function below must not capture this object, whose class the executors need not have.
+        filled = self.filled
+
+        @F.arrow_udf("array<int>")
+        def look_up(hashed: pa.Array) -> pa.Array:
+            slots = hashed.values.to_numpy()
+            places = np.searchsorted(filled, slots)
+            is_empty = filled.take(places, mode="clip") != slots
+            return pa.ListArray.from_arrays(hashed.offsets, pa.array(places, pa.int32(), mask=is_empty))
+
+        hashed = F.array_distinct(F.transform(traits, lambda trait: _slot(trait, self.n_slots)))
+        return F.array_compact(look_up(F.sort_array(hashed)))
+
+
 @dataclass(frozen=True)
 class SalaryModel:
     """A fitted model, and the range of the salaries that it learned from, which estimates never leave."""
 
     regression: LinearRegressionModel
+    slots: Slots
     # The mean logarithm, from which the regression measures.
     usual: float
     lowest_k: float
@@ -41,7 +68,7 @@ class SalaryModel:
         """Add ``predicted_k``, the estimated salary in thousands. Null and unseen values are fine."""
         unbounded = F.expm1(F.col("prediction") + self.usual)
         estimate = F.greatest(F.lit(self.lowest_k), F.least(F.lit(self.highest_k), unbounded))
-        scored = self.regression.transform(_with_features(_with_traits(postings), self.regression.numFeatures))
+        scored = self.regression.transform(_with_features(_with_traits(postings), self.slots))
         return scored.select(*postings.columns, F.round(estimate, 3).alias("predicted_k"))
 
 
@@ -59,14 +86,16 @@ def fit_salary_model(training: DataFrame) -> SalaryModel | None:
     # The penalty is one more example for each factor, which says that it has no effect. MLlib's own would depend on
     # the spread of the salaries, and stalls its solver when a column is constant.
     traits = examples.select(F.explode("traits").alias("trait")).distinct()
-    trend = traits.limit(1).selectExpr("array()", "1D")
+    trend = training.sparkSession.range(1, numPartitions=1).selectExpr("array()", "1D")
     factors = traits.selectExpr("array(trait) AS traits", "0D AS years").union(trend)
     doubts = factors.withColumns({"n_rows": F.lit(RIDGE_POSTINGS), "label": F.lit(0.0)})
     rows = examples.withColumn("label", F.col("label") - usual).drop("year").unionByName(doubts)
     n_slots = min(SLOTS_PER_TRAIT << traits.count().bit_length(), MAX_SLOTS)
+    filled = traits.select(_slot("trait", n_slots)).distinct().toArrow().column(0)
+    slots = Slots(n_slots, np.sort(filled.to_numpy()))
     regression = LinearRegression(solver="l-bfgs", weightCol="n_rows", fitIntercept=False, tol=TOLERANCE)
-    vectors = supersede(examples, _with_features(rows, n_slots), "vectors")
-    return SalaryModel(regression.fit(vectors), usual, lowest_k, highest_k)
+    vectors = supersede(examples, _with_features(rows, slots), "vectors")
+    return SalaryModel(regression.fit(vectors), slots, usual, lowest_k, highest_k)
 
 
 def impute_salaries(postings: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -85,11 +114,17 @@ def _with_traits(postings: DataFrame) -> DataFrame:
     return postings.withColumns({"traits": F.concat(categories, words("job_title")), "years": years})
 
 
-def _with_features(rows: DataFrame, n_slots: int) -> DataFrame:
-    """The last slot holds the years, and the others mark the traits that hash to them."""
-    slots = F.sort_array(F.array_distinct(F.transform("traits", lambda trait: F.pmod(F.hash(trait), n_slots - 1))))
-    values = F.array_append(F.array_repeat(F.lit(1.0), F.size(slots)), F.col("years"))
-    return rows.withColumn("features", vector_of(F.array_append(slots, n_slots - 1), values, n_slots))
+def _slot(trait: Column | str, n_slots: int) -> Column:
+    """The slot of a trait. The last slot is left for the years."""
+    return F.pmod(F.hash(trait), n_slots - 1)
+
+
+def _with_features(rows: DataFrame, slots: Slots) -> DataFrame:
+    """The last feature holds the years, and each other one marks the traits that hash to a filled slot."""
+    last = len(slots.filled)
+    values = F.array_append(F.array_repeat(F.lit(1.0), F.size("_places")), F.col("years"))
+    placed = rows.withColumn("_places", slots.places("traits"))
+    return placed.withColumn("features", vector_of(F.array_append("_places", last), values, last + 1)).drop("_places")
 
 
 def salary_imputation_model(spark: SparkSession, sf_dir: str) -> DataFrame:

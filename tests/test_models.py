@@ -123,6 +123,16 @@ def test_a_rare_country_gets_its_own_pay_level_beside_thousands_of_commoner_trai
     assert [row[2] for row in estimates] == [pytest.approx(45, rel=0.05), pytest.approx(135, rel=0.15)]
 
 
+def test_the_salary_gradient_has_entries_only_for_traits_that_occur(spark):
+    rows = [posting(n, job_title=f"title{n % 50}") for n in range(500)]
+    model = salary.fit_salary_model(frame(spark, "job_postings", rows).withColumn("actual_k", F.expr("job_id % 50D")))
+    # Each title is a category and a word. The four other categories have one value each, and the years come last.
+    assert model.regression.numFeatures <= 2 * 50 + 4 + 1
+    unseen = frame(spark, "job_postings", [posting(n, job_title="title40", country=f"New {n}") for n in range(5)])
+    estimates = {row.predicted_k for row in model.predict(unseen).collect()}
+    assert len(estimates) == 1 and estimates.pop() == pytest.approx(40, rel=0.1)
+
+
 def forecast_error_ratio(postings) -> float:
     """The forecast's absolute error over that of repeating the year before."""
     rows = rows_of(postings.select(F.upper(F.trim("country")), "collected_at"))
