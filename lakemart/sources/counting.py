silver_joined_postings: write a day without sorting it

Symptom: Writing one day of the joined table spilled 252 MB to disk for a million postings, and one task held 688 MB.
Evidence: All spill was in the write stage, which sorted 7.9 million joined rows by year, month and day. Those are the same in every row, but the row count sat between them and the writer and hid that from the planner.
Fix: When a single partition is replaced, set its values after the count. Spark drops the sort and streams the rows to Parquet; the day is still written aside and swapped in.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1076 -> 803 s, shuffle 0.00 -> 0.00 GB, spill 4.79 -> 0.00 GB, read 0.98 -> 0.87 GB, longest task 69 -> 47 s, peak JVM execution memory of a task 940 -> 34 MB; at 6 GB of input CPU 4610 -> 4221 s, shuffle 0.00 -> 0.00 GB, spill 28.53 -> 0.00 GB, read 5.94 -> 5.28 GB, longest task 114 -> 87 s, peak JVM execution memory of a task 3657 -> 34 MB; with hot keys, at 1 GB of input CPU 936 -> 826 s, shuffle 0.00 -> 0.00 GB, spill 4.78 -> 0.00 GB, read 0.97 -> 0.86 GB, longest task 62 -> 48 s, peak JVM execution memory of a task 940 -> 34 MB.

@@ -1,13 +1,22 @@
 """Row counts that ride on a write instead of costing a job of their own."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 
-def counted_write(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
-    """Call ``save`` with a writer of the rows and return how many rows it wrote."""
+def counted_write(
+    rows: DataFrame, save: Callable[[DataFrameWriter], None], constants: Mapping[str, str] | None = None
+) -> int:
+    """Call ``save`` with a writer of the rows and return how many rows it wrote.
+
+    ``constants`` are columns to set to one value in all rows. They are set after the count, as only there does the
+    planner see that they are constant. Otherwise a writer that partitions by them would sort all its rows first.
+    """
     seen = Observation()
-    save(rows.observe(seen, F.count("*").alias("n_rows")).write)
+    counted = rows.observe(seen, F.count("*").alias("n_rows"))
+    for name, value in (constants or {}).items():
+        counted = counted.withColumn(name, F.lit(value))
+    save(counted.write)
     return seen.get["n_rows"]

@@ -82,8 +82,7 @@ def replace_partition(
     rows: DataFrame, table: str, values: Mapping[str, str], options: Mapping[str, str] | None = None
 ) -> int:
     """Replace the one folder of a table that has these values of its partition columns. Returns the number of rows."""
-    stamped = rows.withColumns({name: F.lit(value) for name, value in values.items()})
-    n_rows = _overwrite(stamped, table, values, "dynamic", options)
+    n_rows = _overwrite(rows, table, values, "dynamic", options, constants=values)
     if not n_rows:
         _write_no_rows(rows.drop(*values), "/".join([table, *(f"{name}={value}" for name, value in values.items())]))
     return n_rows
@@ -120,10 +119,17 @@ def _reader(spark: SparkSession, schema: str | None):
 
 
 def _overwrite(
-    rows: DataFrame, table: str, partitions: Iterable[str], scope: str, options: Mapping[str, str] | None = None
+    rows: DataFrame,
+    table: str,
+    partitions: Iterable[str],
+    scope: str,
+    options: Mapping[str, str] | None = None,
+    constants: Mapping[str, str] | None = None,
 ) -> int:
     chosen = {"partitionOverwriteMode": scope, **(options or {})}
-    return counted_write(rows, lambda writer: writer.options(**chosen).parquet(table, "overwrite", list(partitions)))
+    return counted_write(
+        rows, lambda writer: writer.options(**chosen).parquet(table, "overwrite", list(partitions)), constants
+    )
 
 
 def _write_no_rows(rows: DataFrame, folder: str) -> None:

@@ -1,5 +1,6 @@
 """Builders of small inputs, and comparisons of results."""
 
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
@@ -157,6 +158,17 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+def write_operators(spark: SparkSession, table: str) -> list[str]:
+    """The operators that the latest write to a table ran, from the writer down to the scans."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+    while executions.hasNext():
+        plan = executions.next().physicalPlanDescription()
+        if f"Arguments: file:{table}," in plan:
+            return re.findall(r"- (?:\* )?(\w+)", plan.split("\n\n")[0].split("== Initial Plan ==")[0])
+    raise LookupError(f"nothing was written to {table}")
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     """Change settings of the session for a while."""

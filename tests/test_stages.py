@@ -33,7 +33,19 @@ from lakemart.plans.silver import (
 )
 from lakemart.sources import lake
 from lakemart.sources.jdbc import embedded_database
-from tests.support import assert_same, data_files, failing, figure, frame, posting, rows_of, unreadable
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same,
+    data_files,
+    failing,
+    figure,
+    frame,
+    posting,
+    rows_of,
+    settings,
+    unreadable,
+    write_operators,
+)
 
 MONDAY, TUESDAY = date(2025, 1, 13), date(2025, 1, 14)
 
@@ -51,6 +63,24 @@ def series(spark):
     return frame(spark, "jobseeker_series", [figure("100"), figure("201"), figure("n.d."), figure("7", categorie="B")])
 
 
+@pytest.fixture
+def odd_postings(spark, postings):
+    odd = [posting(None), posting(7, country=None), posting(8, job_title=None), posting(9, job_description="")]
+    return postings.union(frame(spark, "job_postings", odd))
+
+
+@pytest.fixture
+def odd_series(spark, series):
+    odd = [figure("100"), figure(None), figure(champ=None), figure(date_periode=None, tranche_age="")]
+    return series.union(frame(spark, "jobseeker_series", odd))
+
+
+@pytest.fixture(params=[{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def either_join(spark, request):
+    with settings(spark, request.param):
+        yield
+
+
 @pytest.fixture
 def sources(postings, series):
     return Sources(lambda: postings, lambda: series)
@@ -66,6 +96,12 @@ def fail(*_):
     raise ConnectionError("gone")
 
 
+def sorts_joined_rows(spark, table: str) -> bool:
+    operators = write_operators(spark, table)
+    (join,) = (place for place, name in enumerate(operators) if name.endswith("Join"))
+    return "Sort" in operators[:join]
+
+
 def test_offers_count_joined_rows_and_postings_count_once(postings, series):
     aggregates = job_aggregates(postings, series)
     columns = ("country", "job_title", "n_postings", "nb_offres", "avg_demandeurs", "rank_in_country")
@@ -149,6 +185,13 @@ def test_silver_replaces_its_own_day_and_logs_the_funnel(spark, house, sources,
     assert "{'input': 44, 'salary': 43, 'date': 43, 'country': 43, 'work_type': 42, 'title': 42}" in caplog.text
 
 
+def test_the_joined_rows_of_a_day_go_straight_to_its_files(spark, house, odd_postings, odd_series, either_join):
+    assert write_joined(odd_postings, odd_series, house.silver, MONDAY) == 14 * 5 + 30
+    stored = lake.read_only_days(spark, house.silver.joined, [MONDAY]).drop(*lake.DAY_COLUMNS)
+    assert_same(stored, joined_postings(odd_postings, odd_series))
+    assert not sorts_joined_rows(spark, house.silver.joined)
+
+
 def test_silver_opens_only_the_bronze_day_of_its_run(spark, house, sources, postings, series):
     for day in (MONDAY, TUESDAY):
         run_bronze(sources, house.bronze, day, keep_other_days=True)
