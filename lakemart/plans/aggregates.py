silver_history_rebuild: sort postings, not joined rows

Symptom: Rebuilding 36 days from a million postings spilled 208 MB to disk, and one task held 470 MB.
Evidence: All spill was in the write of the joined table. Spark dropped the sort by day that stood before the join, so the writer sorted the 7.9 million rows that the join made.
Fix: Sort the valid postings by day before a broadcast join, and observe them so that Spark keeps that sort. A shuffled join now has the day first in its keys and needs no extra sort. Either way the rebuild's joined rows stream to Parquet.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1368 -> 1098 s, shuffle 0.49 -> 0.49 GB, spill 4.41 -> 0.00 GB, read 1.83 -> 1.81 GB, longest task 77 -> 60 s, peak JVM execution memory of a task 1242 -> 705 MB; at 6 GB of input CPU 6088 -> 5003 s, shuffle 2.10 -> 2.10 GB, spill 38.58 -> 12.07 GB, read 10.91 -> 10.64 GB, longest task 92 -> 72 s, peak JVM execution memory of a task 1846 -> 1007 MB; with hot keys, at 1 GB of input CPU 1374 -> 1163 s, shuffle 0.48 -> 0.48 GB, spill 4.40 -> 0.00 GB, read 1.81 -> 1.79 GB, longest task 82 -> 63 s, peak JVM execution memory of a task 1242 -> 671 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.text import upper_key
-from lakemart.operators.joins import attach, join_lookup
+from lakemart.operators.joins import attach, fits_broadcast, join_lookup
 from lakemart.operators.ranking import rank_within, top_ranks
 from lakemart.plans.rules import valid_postings, valid_series
 
@@ -31,13 +31,23 @@ AGGREGATES_SCHEMA = (
 )
 
 
-def joined_postings(postings: DataFrame, series: DataFrame, same: Sequence[str] = ()) -> DataFrame:
+def joined_postings(
+    postings: DataFrame, series: DataFrame, same: Sequence[str] = (), filed_by: Sequence[str] = ()
+) -> DataFrame:
     """Each valid posting with each valid series row of its country, or once with nulls if there is none.
 
     The two must also agree in the columns ``same``, here and below. That keeps snapshots of the series apart.
+
+    A writer sorts its rows by its partition columns, ``filed_by``, unless they come in that order, and it is far
+    cheaper to sort the postings before the join repeats them. A broadcast join keeps their order. A shuffled join
+    gives the order of its keys, which therefore start with ``same``.
     """
+    valid = valid_postings(postings)
     figures = valid_series(series).select(*same, "join_country", "nb_demandeurs", "date_periode", "tranche_age")
-    return join_lookup(valid_postings(postings), figures, ["join_country", *same])
+    if filed_by and fits_broadcast(figures):
+        # Spark drops a sort that feeds a join, unless the sorted rows are observed on the way.
+        valid = valid.sortWithinPartitions(*filed_by).observe("sorted_postings", F.count("*").alias("n_rows"))
+    return join_lookup(valid, figures, [*same, "join_country"])
 
 
 def count_jobs(postings: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -214,6 +214,27 @@ def test_history_is_rebuilt_day_by_day_and_one_day_alone_can_be(spark, house, po
     assert all(set(rows_of(lake.read_days(spark, table), "day")) == {(13,)} for table in house.silver)
 
 
+def test_history_is_sorted_before_the_join_repeats_it(spark, house, odd_postings, series, odd_series, either_join):
+    snapshots = {MONDAY: odd_series, TUESDAY: series, date(2024, 12, 31): series.limit(0)}
+    for day, figures in snapshots.items():
+        run_bronze(Sources(lambda: odd_postings, lambda: figures), house.bronze, day, keep_other_days=True)
+    assert rebuild_history(spark, house.bronze, house.silver)["joined"] == 100 + 72 + 44
+    for day, figures in snapshots.items():
+        stored = lake.read_only_days(spark, house.silver.joined, [day]).drop(*lake.DAY_COLUMNS)
+        assert_same(stored, joined_postings(odd_postings, figures))
+    assert not sorts_joined_rows(spark, house.silver.joined)
+    operators = write_operators(spark, house.silver.joined)
+    assert operators.count("Sort") == (2 if "SortMergeJoin" in operators else 1)
+
+
+def test_a_backfill_sorts_mixed_days_before_the_join(spark, house, series):
+    loads = [posting(n, ingest_date=date(2025, 1, 1 + n % 9)) for n in range(45)]
+    backfill_aggregates(frame(spark, "job_postings", loads), series, house.silver, joined=True)
+    stored = rows_of(lake.read_days(spark, house.silver.joined), "job_id", "day")
+    assert stored == [(n, 1 + n % 9) for n in range(45) for _ in range(3)]
+    assert not sorts_joined_rows(spark, house.silver.joined)
+
+
 def test_a_repeated_backfill_empties_a_day_that_lost_its_valid_postings(spark, house, series):
     for second in (posting(2, ingest_date=TUESDAY), posting(2, ingest_date=TUESDAY, country="")):
         loads = frame(spark, "job_postings", [posting(ingest_date=MONDAY), second])
