@@ -192,6 +192,16 @@ def test_the_joined_rows_of_a_day_go_straight_to_its_files(spark, house, odd_pos
     assert not sorts_joined_rows(spark, house.silver.joined)
 
 
+def test_silver_sorts_neither_table_to_write_it(spark, house, odd_postings, odd_series):
+    run_bronze(Sources(lambda: odd_postings, lambda: odd_series), house.bronze, MONDAY)
+    assert run_silver(spark, house.bronze, house.silver, TUESDAY) == {"joined": 100, "aggregates": 4}
+    for table, build in zip(house.silver, (joined_postings, job_aggregates)):
+        stored = lake.read_only_days(spark, table, [TUESDAY]).drop(*lake.DAY_COLUMNS)
+        assert_same(stored, build(odd_postings, odd_series))
+        operators = write_operators(spark, table)
+        assert "Sort" not in operators[: operators.index("CollectMetrics")]
+
+
 def test_silver_opens_only_the_bronze_day_of_its_run(spark, house, sources, postings, series):
     for day in (MONDAY, TUESDAY):
         run_bronze(sources, house.bronze, day, keep_other_days=True)
